@@ -1,8 +1,8 @@
 """Overlaps between filters, computed from baskets.
 
 A basket is the sorted array `filters` of the ids that fired on an ad. Many ads share a basket, so
-the input everywhere is one row per site and distinct basket, weighted by `ads` and `rejected_ads`.
-The work then follows the variety of baskets instead of the number of ads.
+the input everywhere is one row per site and distinct basket, with a `basket_id` and the weights
+`ads` and `rejected_ads`. The work then follows the variety of baskets, not the number of ads.
 """
 
 from functools import reduce
@@ -39,13 +39,31 @@ def filter_sizes(baskets: DataFrame) -> DataFrame:
     return members(baskets).groupBy(FILTER).agg(*_sums())
 
 
+def twins(baskets: DataFrame) -> DataFrame:
+    """Each filter with its `twin_id`, the least filter with just the same baskets.
+
+    Sets of baskets are compared by 128-bit fingerprints, so that none is gathered in one place.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(salt), "basket_id")) for salt in ("first", "second")]
+    printed = members(baskets).groupBy(FILTER).agg(F.struct(*halves).alias("fingerprint"))
+    alike = Window.partitionBy("site_code", "fingerprint")
+    return printed.select(*FILTER, F.min("filter_id").over(alike).alias("twin_id"))
+
+
+def restricted_to(baskets: DataFrame, filters: DataFrame) -> DataFrame:
+    """The baskets with only the given filters left in them."""
+    kept = lookup(members(baskets).drop("filters"), filters, FILTER, "semi")
+    remaining = F.sort_array(F.collect_list("filter_id")).alias("filters")
+    return kept.groupBy("site_code", "basket_id", *WEIGHTS).agg(remaining)
+
+
 def co_occurrences(baskets: DataFrame) -> DataFrame:
     """The `ads` and `rejected_ads` of every `filter_a` < `filter_b` that share a basket.
 
     A basket gives each result row at most one contribution, and nothing that is not a result row.
     """
     heads = baskets.select("*", F.posexplode("filters").alias("index", "filter_a"))
-    heads = heads.select("site_code", "filter_a", _after("filters", "index").alias("rest"), *WEIGHTS)
+    heads = heads.withColumn("rest", _after("filters", "index")).drop("filters")
     is_long = F.array_size("rest") > _LONG_BASKET
     spread = heads.where(~is_long).unionByName(heads.where(is_long).hint("rebalance"))
     partners = spread.withColumn("filter_b", F.explode("rest"))
@@ -64,11 +82,9 @@ def covering_partners(baskets: DataFrame, percent: int, min_ads: int = 1) -> Dat
     """
     sized = members(baskets).withColumn("length", F.array_size("filters"))
     whole = Window.partitionBy(FILTER)
+    so_far, total = F.sum("ads").over(whole.orderBy("length")), F.sum("ads").over(whole)
     lengths = sized.groupBy(*FILTER, "length").agg(*_sums())
-    lengths = lengths.withColumn(
-        "enough",
-        100 * F.sum("ads").over(whole.orderBy("length")) > (100 - percent) * F.sum("ads").over(whole),
-    )
+    lengths = lengths.withColumn("enough", 100 * so_far > (100 - percent) * total)
     prefixes = lengths.groupBy(FILTER).agg(
         F.min(F.when(F.col("enough"), F.col("length"))).alias("prefix_length"),
         F.struct(*_sums()).alias("totals"),
@@ -100,7 +116,8 @@ def frequent_sets(baskets: DataFrame, min_ads: int, min_percent: int, max_size:
     Returns `items`, its `ads` and `rejected_ads`, and `site_ads`, the weight of all site baskets.
     """
     site_ads = baskets.groupBy("site_code").agg(F.sum("ads").alias("site_ads"))
-    is_frequent = (F.col("ads") >= min_ads) & (100 * F.col("ads") >= min_percent * F.col("site_ads"))
+    ads = F.col("ads")
+    is_frequent = (ads >= min_ads) & (100 * ads >= min_percent * F.col("site_ads"))
     prefix = ["site_code", "site_ads", "items"]
     projected = lookup(baskets, site_ads, ["site_code"], "inner").withColumn(
         "items", F.array().cast("array<string>")

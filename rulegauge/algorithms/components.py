@@ -1,8 +1,8 @@
 """Connected components by alternating star steps (Kiveris et al., SoCC 2014).
 
-Nodes are texts within a site. Each step hooks nodes to the least node that they can see, which takes
-a number of steps logarithmic in the length of a chain. The least neighbour is found by a combining
-aggregate, so a node with very many links is never gathered in one task.
+Nodes are texts within a site. Each step hooks nodes to the least node that they can see, which
+about halves the length of every chain. The least neighbour is found by a combining aggregate, so a
+node with very many links is never gathered in one task.
 """
 
 from collections.abc import Iterator

@@ -1,31 +1,34 @@
-"""Running aggregates along each key's time order, without one task reading a whole key.
-
-A plain window sends all rows of a key to one task, and one resubmitted ad can hold a third of a
-log. Here a key's rows are cut into slices of time. Each slice is summarised in one row, a window
-over those summaries works out what every slice inherits from the others, and that inheritance
-re-enters the slice as a seed row. No task sees more of a key than one slice, or one row per slice.
+"""Running aggregates along each key's time order, without one task reading a whole hot key.
 
 As-of joins, `lag`, `lead` and running counts are all special cases.
+
+Ordinary keys take one shuffle and a plain window. That would send a hot key, such as a resubmitted
+ad with a third of a log, to a single task, so a hot key is cut into slices of time instead. Each
+slice is summarised in one row, a window over those summaries works out what every slice inherits
+from the others, and that inheritance re-enters the slice as a seed row. No task then sees more of
+the key than one slice, or one row per slice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rulegauge.algorithms.skew import hot_key_test
 from rulegauge.functions.times import HOUR, slot_of
+from rulegauge.session import materialize
 
 # An aggregate that can be applied to its own partial results: `F.max`, `F.min` or `F.sum`.
 Combine = Callable[[Column | str], Column]
 
-_SLICE, _SEED, _WANTED = "_slice", "_seed", "_wanted"
+_SLICE, _SEED, _TIMED = "_slice", "_seed", "_timed"
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the rows on one side of each row. Null values take no part."""
+    """An aggregate over the points on one side of each point. Null values take no part."""
 
     combine: Combine
     value: Column
@@ -38,51 +41,75 @@ class Running:
 
 
 def earlier(combine: Combine, value: Column) -> Running:
-    """Aggregate `value` over the key's strictly earlier rows."""
+    """Aggregate `value` over the key's strictly earlier points."""
     return Running(combine, value, looks_ahead=False)
 
 
 def later(combine: Combine, value: Column) -> Running:
-    """Aggregate `value` over the key's strictly later rows."""
+    """Aggregate `value` over the key's strictly later points."""
     return Running(combine, value, looks_ahead=True)
 
 
-def along_timeline(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    *,
-    keep: Column | None = None,
-    slice_width: timedelta = HOUR,
-    **measures: Running,
-) -> DataFrame:
-    """Add one column per measure to `rows`.
-
-    Args:
-        rows: Unique in `key` and `order` together. Callers aggregate to that grain first, which
-            also removes repeated rows before they are shuffled.
-        key: The columns whose values each have a timeline of their own.
+@dataclass(frozen=True)
+class Timeline:
+    """How events line up. Those that are equal in `key`, `lanes` and `order` make one point.
+
+    Attributes:
+        key: The columns whose values each have a timeline of their own, and may be hot.
         order: A time column, followed by any columns that break its ties.
-        keep: The rows to return, by default all. The others still feed the measures.
-        slice_width: How much of a key's time one task handles. It does not affect the result.
+        per_point: Named aggregates over the events of a point.
+        lanes: Further columns that split a key's timeline into independent ones.
+        slice_width: How much of a hot key's time one task handles. It does not affect results.
     """
-    group = [*key, _SLICE]
-    sliced = rows.withColumns(
-        {
-            _SLICE: slot_of(F.col(order[0]), slice_width),
-            _WANTED: F.lit(True) if keep is None else keep,
-            **{name: measure.value for name, measure in measures.items()},
+
+    key: Sequence[str]
+    order: Sequence[str]
+    per_point: Sequence[Column] = ()
+    lanes: Sequence[str] = ()
+    slice_width: timedelta = HOUR
+
+    def scan(self, events: DataFrame, **measures: Running) -> DataFrame:
+        """The points of `events`, with one more column per measure. Events need a time to count."""
+        is_hot = hot_key_test(events, self.key)
+        if is_hot is None:
+            return self._scan_whole(events, measures)
+        hot_points = materialize(self._points(events.where(is_hot)))
+        ordinary = self._scan_whole(events.where(~is_hot), measures)
+        return ordinary.unionByName(self._scan_sliced(hot_points, measures))
+
+    def scan_in_slices(self, events: DataFrame, **measures: Running) -> DataFrame:
+        """Like `scan`, but treat every key as hot without looking."""
+        return self._scan_sliced(self._points(events), measures)
+
+    @property
+    def _line(self) -> list[str]:
+        return [*self.key, *self.lanes]
+
+    def _points(self, events: DataFrame) -> DataFrame:
+        # A test on the time itself would be pushed to the scan, and parse the time a second time.
+        points = events.groupBy(*self._line, *self.order)
+        counted = points.agg(F.count(self.order[0]).alias(_TIMED), *self.per_point)
+        return counted.where(F.col(_TIMED) > 0).drop(_TIMED)
+
+    def _scan_whole(self, events: DataFrame, measures: Mapping[str, Running]) -> DataFrame:
+        running = {
+            name: measure.combine(measure.value).over(measure.frame(self._line, self.order))
+            for name, measure in measures.items()
         }
-    )
-    summaries = sliced.groupBy(*group).agg(
-        F.max(_WANTED).alias(_SEED),
-        *(measure.combine(name).alias(name) for name, measure in measures.items()),
-    )
-    inherited = {name: m.combine(name).over(m.frame(key, [_SLICE])) for name, m in measures.items()}
-    has_value = F.array_contains(F.array(*(F.isnotnull(name) for name in measures)), True)
-    seeds = summaries.withColumns(inherited).where(F.col(_SEED) & has_value)
-
-    seed_first = F.asc_nulls_last(_SEED)
-    running = {n: m.combine(n).over(m.frame(group, order, seed_first)) for n, m in measures.items()}
-    seeded = sliced.unionByName(seeds, allowMissingColumns=True)
-    return seeded.withColumns(running).where(_WANTED).drop(_SLICE, _SEED, _WANTED)
+        return self._points(events.repartition(*self.key)).withColumns(running)
+
+    def _scan_sliced(self, points: DataFrame, measures: Mapping[str, Running]) -> DataFrame:
+        group, seed_first = [*self._line, _SLICE], F.asc_nulls_last(_SEED)
+        values, summary, inherited, running = {}, [], {}, {}
+        for name, measure in measures.items():
+            combined = measure.combine(name)
+            values[name] = measure.value
+            summary.append(combined.alias(name))
+            inherited[name] = combined.over(measure.frame(self._line, [_SLICE]))
+            running[name] = combined.over(measure.frame(group, self.order, seed_first))
+
+        slice_number = slot_of(F.col(self.order[0]), self.slice_width)
+        sliced = points.withColumns({**values, _SLICE: slice_number})
+        seeds = sliced.groupBy(*group).agg(*summary).withColumns({**inherited, _SEED: F.lit(True)})
+        seeded = sliced.unionByName(seeds, allowMissingColumns=True)
+        return seeded.withColumns(running).where(F.isnull(_SEED)).drop(_SLICE, _SEED)

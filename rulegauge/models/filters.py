@@ -51,19 +51,19 @@ def filter_rejection_strength(reviews: DataFrame, iterations: int = 10) -> DataF
     iterations run over distinct filter sets, not over reviews.
     """
     sets = materialize(
-        reviews.groupBy("site_code", filter_set(F.col("match_list")).alias("filters")).agg(
-            F.count("*").alias("set_reviews"), F.count_if(ended_in("reject")).alias("set_rejected")
-        )
+        reviews.groupBy("site_code", filter_set(F.col("match_list")).alias("filters"))
+        .agg(F.count("*").alias("set_reviews"), F.count_if(ended_in("reject")).alias("set_rejects"))
+        .withColumn("set_id", F.monotonically_increasing_id())
     )
     totals = materialize(
         members(sets)
         .groupBy(FILTER)
-        .agg(F.sum("set_reviews").alias("reviews"), F.sum("set_rejected").alias("rejected"))
+        .agg(F.sum("set_reviews").alias("reviews"), F.sum("set_rejects").alias("rejected"))
     )
     filter_count = totals.count()
-    blamed = members(sets.where(F.col("set_rejected") > 0))
-    any_rejects = 1 - F.product(1 - F.col("strength")).over(Window.partitionBy("site_code", "filters"))
-    credit = F.col("set_rejected") * F.least(F.col("strength") / any_rejects, F.lit(1.0))
+    blamed = members(sets.where(F.col("set_rejects") > 0))
+    any_rejects = 1 - F.product(1 - F.col("strength")).over(Window.partitionBy("set_id"))
+    credit = F.col("set_rejects") * F.least(F.col("strength") / any_rejects, F.lit(1.0))
 
     strengths = totals.withColumn("strength", F.lit(0.5))
     for _ in range(iterations):

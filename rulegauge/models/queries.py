@@ -67,7 +67,9 @@ def review_latency_model(
     return predicted.select(*AD, "action_at", "latency_min", "predicted_min")
 
 
-def queue_volume_forecast(spark: SparkSession, folder: str, start: date = FORECAST_FROM) -> DataFrame:
+def queue_volume_forecast(
+    spark: SparkSession, folder: str, start: date = FORECAST_FROM
+) -> DataFrame:
     """Three days of forecast queued ads per site and hour, beside the real counts."""
     logs = Logs.in_folder(spark, folder)
     return workload.queue_volume_forecast(logs.decisions, logs.zones, start)

@@ -15,7 +15,7 @@ _MOST_CERTAIN = 1e-6
 
 
 def _signals() -> Column:
-    """What a trigger tells: its queue and site, and its filters overall, on the site and by version."""
+    """A trigger's queue and site, and its filters overall, on that site and by version."""
     filters, site = filter_set(F.col("match_list")), F.col("site_code")
 
     def signal(kind: str, *values: Column) -> Column:
@@ -44,8 +44,8 @@ def train_rejection_model(reviews: DataFrame, location: str, prior_spread: float
         _signals().alias("signals"), ended_in("reject").cast("long").alias("label")
     ).agg(F.count("*").alias("weight"))
     # One example of each outcome keeps the fit defined when there are few reviews or none.
-    anchors = reviews.sparkSession.range(2, numPartitions=1).select(F.lit(["anchor"]), "id", F.lit(1))
-    examples = materialize(examples.union(anchors))
+    outcomes = reviews.sparkSession.range(2, numPartitions=1)
+    examples = materialize(examples.union(outcomes.select(F.lit(["anchor"]), "id", F.lit(1))))
     (total,) = examples.agg(F.sum("weight")).first()
     regression = LogisticRegression(
         weightCol="weight", regParam=1 / (total * prior_spread**2), standardization=False, tol=1e-4
@@ -57,7 +57,7 @@ def train_rejection_model(reviews: DataFrame, location: str, prior_spread: float
 def score_triggers(triggers: DataFrame, location: str) -> DataFrame:
     """Add `reject_probability` from the stored model.
 
-    `triggers` needs `site_code`, `filter_decision` and `match_list`. Unseen filters count as average.
+    `triggers` needs `site_code`, `filter_decision` and `match_list`. An unseen filter is ignored.
     """
     scored = PipelineModel.load(location).transform(triggers.withColumn("signals", _signals()))
     probability = vector_to_array("probability")[1]

@@ -19,6 +19,7 @@ from rulegauge.session import materialize
 
 _CASE = ["site_code", "filters", "scored"]
 _RULE = ["site_code", "condition"]
+_FLAGGED, _PASSED = "the scorer flags the ad", "the scorer passes the ad"
 
 
 def review_cases(reviews: DataFrame, verdicts: DataFrame, held_out: Column) -> DataFrame:
@@ -35,7 +36,7 @@ def review_cases(reviews: DataFrame, verdicts: DataFrame, held_out: Column) -> D
 
 def _with_conditions(cases: DataFrame) -> DataFrame:
     """One row per case and `condition` that it meets."""
-    scorer = F.when(F.col("scored"), "the scorer flags the ad").otherwise("the scorer passes the ad")
+    scorer = F.when(F.col("scored"), _FLAGGED).otherwise(_PASSED)
 
     def naming(filter_id: Column) -> Column:
         fires = F.concat(F.lit("filter "), filter_id, F.lit(" fires"))
@@ -48,7 +49,7 @@ def _with_conditions(cases: DataFrame) -> DataFrame:
 def learn_rules(
     cases: DataFrame, max_rules: int = 10, reject_from: float = 0.8, accept_up_to: float = 0.1
 ) -> DataFrame:
-    """Up to `max_rules` rules per site: `priority`, `condition` and `route`. Rejections go first."""
+    """Each site's rules with `priority`, `condition` and `route`. Those that reject go first."""
     met = _with_conditions(cases.where(~F.col("held_out")))
     lower, upper = wilson_interval(F.sum("rejected"), F.sum("reviews"))
     route = F.when(lower >= reject_from, "reject").when(upper <= accept_up_to, "accept")
@@ -85,10 +86,11 @@ def evaluate_rules(cases: DataFrame, rules: DataFrame) -> DataFrame:
         for name, value in (("reviews", F.col("reviews")), ("errors", wrong))
     ]
     site = Window.partitionBy("site_code")
+    site_holdout = F.sum("holdout_reviews").over(site)
     return (
         routed.groupBy("site_code", *rule)
         .agg(*figures)
         .fillna({"condition": "otherwise", "route": "review"})
         .withColumn("priority", F.row_number().over(site.orderBy(F.asc_nulls_last("priority"))))
-        .withColumn("holdout_share", F.try_divide("holdout_reviews", F.sum("holdout_reviews").over(site)))
+        .withColumn("holdout_share", F.try_divide("holdout_reviews", site_holdout))
     )

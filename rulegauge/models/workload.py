@@ -69,7 +69,10 @@ def _hourly_queue(
         filter_triggers(decisions)
         .where(is_queued())
         .groupBy("site_code", slot_of(F.col("trigger_at"), HOUR).alias("hour"))
-        .agg(F.count("*").alias("actual"), F.count_if(F.col("partition_day") < start).alias("known"))
+        .agg(
+            F.count("*").alias("actual"),
+            F.count_if(F.col("partition_day") < start).alias("known"),
+        )
     )
     hour_start = slot_start(F.col("hour"), HOUR)
     return grid.join(counts, ["site_code", "hour"], "left").select(

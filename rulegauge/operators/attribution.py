@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulegauge.algorithms.joins import lookup
-from rulegauge.algorithms.timeline import along_timeline, earlier
+from rulegauge.algorithms.timeline import Timeline, earlier
 from rulegauge.functions.times import MINUTE, elapsed
-from rulegauge.operators.events import filter_triggers, final_moderator_actions, is_queued, placed
+from rulegauge.operators.events import filter_triggers, final_moderator_actions, has_ad, is_queued
 from rulegauge.operators.matches import decode_matches
 from rulegauge.vocabulary import AD, QUEUES
 
@@ -26,41 +26,49 @@ REVIEW_COLUMNS = [
 ]
 
 
-def attribute_actions(
+def preceding_triggers(
     triggers: DataFrame, actions: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Give each action its ad's latest queued trigger that is strictly earlier: an as-of join.
+    """Give each action its ad's latest queued trigger that is strictly earlier: a left as-of join.
 
-    Actions on one ad at one instant collapse to the least. An action without such a trigger drops
-    out, and one trigger may serve several actions. `within` names further columns that a trigger
-    and its action must share.
+    Actions on one ad at one instant collapse to the least, and `copies` counts them. One trigger
+    may serve several actions. `within` names further columns that the two must share.
 
     Both inputs go on one timeline per ad, along which the latest trigger is carried forward, so no
     pairs of triggers and actions are ever formed.
     """
     key = [*AD, *within]
-    queued = placed(triggers.where(is_queued()), "trigger_at").select(
-        *key, F.col("trigger_at").alias("at"), F.struct(*TRIGGER_PRECEDENCE).alias("queued")
-    )
-    acted = placed(actions, "action_at").select(
-        *key, F.col("action_at").alias("at"), "moderator_decision"
+    queued = triggers.where(is_queued()).select(
+        *key, F.col("trigger_at").alias("at"), F.struct(*TRIGGER_PRECEDENCE[1:]).alias("queued")
     )
-    instants = (
-        queued.unionByName(acted, allowMissingColumns=True)
-        .groupBy(*key, "at")
-        .agg(F.max("queued").alias("queued"), F.min("moderator_decision").alias("action"))
+    acted = actions.select(*key, F.col("action_at").alias("at"), "moderator_decision")
+    per_instant = [
+        F.max("queued").alias("queued"),
+        F.min("moderator_decision").alias("moderator_decision"),
+        F.count("moderator_decision").alias("copies"),
+    ]
+    instants = Timeline(AD, ["at"], per_instant, lanes=within).scan(
+        queued.unionByName(acted, allowMissingColumns=True).where(has_ad()),
+        trigger=earlier(F.max, F.when(F.isnotnull("queued"), F.struct("at", "queued"))),
     )
-    answered = along_timeline(
-        instants, key, ["at"], keep=F.isnotnull("action"), trigger=earlier(F.max, F.col("queued"))
-    )
-    return answered.where(F.isnotnull("trigger")).select(
+    return instants.where(F.isnotnull("moderator_decision")).select(
         *key,
         F.col("at").alias("action_at"),
-        F.col("action").alias("moderator_decision"),
-        "trigger.*",
+        "moderator_decision",
+        "copies",
+        F.col("trigger.at").alias("trigger_at"),
+        "trigger.queued.*",
     )
 
 
+def attribute_actions(
+    triggers: DataFrame, actions: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
+    """The actions for which `preceding_triggers` finds a trigger."""
+    attributed = preceding_triggers(triggers, actions, within)
+    return attributed.where(F.isnotnull("trigger_at")).drop("copies")
+
+
 def decision_latency(pairs: DataFrame) -> DataFrame:
     """Add `latency_min`, the whole minutes that really passed from trigger to action."""
     return pairs.withColumn("latency_min", elapsed(F.col("trigger_at"), F.col("action_at"), MINUTE))

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulegauge.functions.days import DateRange, day_parts
@@ -22,13 +22,13 @@ def in_trailing_days(rows: DataFrame, days: DateRange, days_back: int) -> DataFr
 
 def site_local_time(rows: DataFrame, zones: Mapping[str, str], **utc_columns: str) -> DataFrame:
     """Add the site's wall clock for UTC columns, as in `trigger_local="trigger_at"`."""
-    return rows.withColumns({new: local_time(F.col(utc), zones) for new, utc in utc_columns.items()})
+    clocks = {name: local_time(F.col(utc), zones) for name, utc in utc_columns.items()}
+    return rows.withColumns(clocks)
 
 
-def on_local_day(rows: DataFrame, local: str, days: DateRange) -> DataFrame:
-    """The rows whose local time falls in `days`, with that date as `run_date`."""
-    dated = rows.withColumn("run_date", F.col(local).cast("date"))
-    return dated.where(days.holds(F.col("run_date")))
+def on_local_day(rows: DataFrame, local: str, day: date | Column) -> DataFrame:
+    """The rows whose local time falls on `day`."""
+    return rows.where(F.col(local).cast("date") == day)
 
 
 def calendar_columns(rows: DataFrame, local: str) -> DataFrame:

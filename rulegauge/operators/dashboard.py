@@ -1,10 +1,11 @@
-"""The two dashboard tables that are derived from stored hits: decision counts and review samples."""
+"""The two tables that are derived from stored hits: decision counts and review samples."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rulegauge.algorithms.timeline import along_timeline, later
+from rulegauge.algorithms.timeline import Timeline, later
 from rulegauge.options import DEFAULTS
+from rulegauge.session import materialize
 from rulegauge.sources.schemas import FILTER_DECISION_COUNTS, FILTER_REVIEW_SAMPLES
 from rulegauge.vocabulary import VERSION
 
@@ -39,12 +40,10 @@ def recency_rank(hits: DataFrame) -> DataFrame:
     moment = [*VERSION, "trigger_timestamp"]
     copies = hits.groupBy(FILTER_REVIEW_SAMPLES.names).agg(F.count("*").alias("copies"))
     last_tie_first = Window.partitionBy(moment).orderBy(*map(F.desc_nulls_first, _TIES))
-    counted = along_timeline(
-        copies.withColumn("tie", F.row_number().over(last_tie_first)),
-        VERSION,
-        ["trigger_timestamp", "tie"],
-        ahead=later(F.sum, F.col("copies")),
-    )
+    tied = materialize(copies.withColumn("tie", F.row_number().over(last_tie_first)))
+    carried = [F.first(name).alias(name) for name in (*_TIES, "copies")]
+    timeline = Timeline(VERSION, ["trigger_timestamp", "tie"], carried)
+    counted = timeline.scan(tied, ahead=later(F.sum, F.col("copies")))
     ahead = F.zeroifnull("ahead")
     ranks = F.explode(F.sequence(ahead + 1, ahead + F.col("copies")))
     return counted.select(*FILTER_REVIEW_SAMPLES.names, ranks.alias("recency_rank"))

@@ -109,17 +109,19 @@ def scorer_flags(verdicts: DataFrame) -> DataFrame:
 
 
 def steps(decisions: DataFrame, actions: DataFrame) -> DataFrame:
-    """The steps in the ads' lives, named `trigger_<decision>` and `action_<action>`."""
-    triggered = placed(filter_triggers(decisions), "trigger_at").dropna(subset="filter_decision")
-    triggered = triggered.select(
+    """The steps in the ads' lives, named `trigger_<decision>` and `action_<action>`.
+
+    Their time `at` may be null.
+    """
+    triggered = filter_triggers(decisions.dropna(subset="decision")).select(
         *AD,
         F.col("trigger_at").alias("at"),
         F.concat(F.lit("trigger_"), "filter_decision").alias("step"),
     )
-    acted = placed(final_moderator_actions(actions), "action_at").select(
+    acted = final_moderator_actions(actions).select(
         *AD,
         F.col("action_at").alias("at"),
         F.concat(F.lit("action_"), "moderator_decision").alias("step"),
         "moderator_decision",
     )
-    return triggered.unionByName(acted, allowMissingColumns=True)
+    return triggered.unionByName(acted, allowMissingColumns=True).where(has_ad())

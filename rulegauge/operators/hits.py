@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulegauge.functions.days import ALL_DAYS, DateRange
@@ -23,15 +23,10 @@ from rulegauge.vocabulary import AD
 _OUTCOME = [*AD, "moderator_decision", "filter_decision", "matches_json", "trigger_at", "action_at"]
 
 
-def read_by_run(lookback_days: int) -> Column:
-    """Whether the run of the row's `run_date` reads the partition that the row arrived in."""
-    return F.datediff("run_date", "partition_day").between(0, lookback_days)
-
-
-def for_each_run(triggers: DataFrame, days: DateRange, lookback_days: int) -> DataFrame:
-    """One copy of each trigger per `run_date` in `days` that reads the trigger's partition."""
+def for_each_run(events: DataFrame, days: DateRange, lookback_days: int) -> DataFrame:
+    """One copy of each event per `run_date` in `days` whose run reads the event's partition."""
     run_dates = F.array(*(F.date_add("partition_day", n) for n in range(lookback_days + 1)))
-    copies = triggers.withColumn("run_date", F.explode(run_dates))
+    copies = events.withColumn("run_date", F.explode(run_dates))
     return copies.where(days.holds(F.col("run_date")))
 
 
@@ -61,8 +56,8 @@ def daily_outcomes(
     back = options.lookback_days
 
     def of_own_run(events: DataFrame, time: str) -> DataFrame:
-        localized = site_local_time(events, zones, local=time)
-        return on_local_day(localized, "local", days).where(read_by_run(back))
+        copies = for_each_run(site_local_time(events, zones, local=time), days, back)
+        return on_local_day(copies, "local", F.col("run_date"))
 
     triggers = filter_triggers(in_trailing_days(decisions, days, back).where(has_zone(zones)))
     finals = final_moderator_actions(in_trailing_days(actions, days, back))
@@ -72,6 +67,22 @@ def daily_outcomes(
     return all_outcomes(attributed, of_own_run(auto_rejects(triggers), "trigger_at"))
 
 
+def in_site_time(outcomes: DataFrame, zones: Mapping[str, str]) -> DataFrame:
+    """Add the local times, and the hour and day of the action or, without one, of the trigger."""
+    localized = site_local_time(
+        outcomes, zones, trigger_timestamp="trigger_at", moderator_decision_timestamp="action_at"
+    )
+    settled_at = F.coalesce("moderator_decision_timestamp", "trigger_timestamp")
+    return calendar_columns(localized.withColumn("settled_at", settled_at), "settled_at")
+
+
+def as_hits(local_outcomes: DataFrame) -> DataFrame:
+    """One row of the hits table per outcome and match."""
+    timed = local_outcomes.withColumn("date_diff_min", F.col("latency_min").cast("string"))
+    hits = match_fields(explode_matches(decode_matches(timed)))
+    return hits.withColumnRenamed("match_list", "filter_legacy").select(FILTER_HITS.names)
+
+
 def filter_hits(
     decisions: DataFrame,
     actions: DataFrame,
@@ -79,17 +90,5 @@ def filter_hits(
     days: DateRange = ALL_DAYS,
     options: LoadOptions = DEFAULTS,
 ) -> DataFrame:
-    """The rows of the hits table for `days`: one per outcome and match, in the site's time."""
-    outcomes = site_local_time(
-        daily_outcomes(decisions, actions, zones, days, options),
-        zones,
-        trigger_timestamp="trigger_at",
-        moderator_decision_timestamp="action_at",
-    ).withColumns(
-        {
-            "settled_at": F.coalesce("moderator_decision_timestamp", "trigger_timestamp"),
-            "date_diff_min": F.col("latency_min").cast("string"),
-        }
-    )
-    hits = match_fields(explode_matches(decode_matches(calendar_columns(outcomes, "settled_at"))))
-    return hits.withColumnRenamed("match_list", "filter_legacy").select(FILTER_HITS.names)
+    """The rows of the hits table for `days`."""
+    return as_hits(in_site_time(daily_outcomes(decisions, actions, zones, days, options), zones))

@@ -65,7 +65,7 @@ def site_local_time(spark: SparkSession, folder: str) -> DataFrame:
 def on_local_day(spark: SparkSession, folder: str, day: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The final actions of one local day, whenever they arrived."""
     actions = final_moderator_actions(spark, folder)
-    return calendar.on_local_day(actions, "action_local", DateRange.of(day))
+    return calendar.on_local_day(actions, "action_local", day)
 
 
 def calendar_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,12 +182,21 @@ def scorer_ads(spark: SparkSession, folder: str) -> DataFrame:
 
 def mark_rejected(spark: SparkSession, folder: str) -> DataFrame:
     """Every verdict hit, and whether its ad was rejected that day."""
-    return redundancy.mark_ads(all_verdict_hits(spark, folder), rejected=rejected_ads(spark, folder))
+    verdict_hits = all_verdict_hits(spark, folder)
+    return redundancy.mark_ads(verdict_hits, rejected=rejected_ads(spark, folder))
 
 
 def mark_scored(spark: SparkSession, folder: str) -> DataFrame:
-    """Every verdict hit, and whether the scorer flagged its ad that day."""
-    return redundancy.mark_ads(all_verdict_hits(spark, folder), scored=scorer_ads(spark, folder))
+    """Every verdict hit, and whether the scorer flagged its ad that day.
+
+    The unmended scores heed that flag only on rejected ads, which `scored_rejection` shows.
+    """
+    marked = redundancy.mark_ads(
+        all_verdict_hits(spark, folder),
+        rejected=rejected_ads(spark, folder),
+        scored=scorer_ads(spark, folder),
+    )
+    return marked.withColumn("scored_rejection", F.col("rejected") & F.col("scored"))
 
 
 def classify_hits(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,7 +211,8 @@ def classify_hits(spark: SparkSession, folder: str) -> DataFrame:
 def filter_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """The redundancy scores of every day, with the number of hits behind each."""
     logs = Logs.in_folder(spark, folder)
-    return redundancy.filter_scorecard(redundancy.classified_verdicts(logs.verdicts, logs.decisions))
+    classified = redundancy.classified_verdicts(logs.verdicts, logs.decisions)
+    return redundancy.filter_scorecard(classified)
 
 
 def filter_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,8 @@ Partition days are scored independently, so `partition_day` is part of every key
 serves one day or the whole history.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,10 +100,9 @@ def mark_ads(rows: DataFrame, **ad_sets: DataFrame) -> DataFrame:
 
     The sets are merged first, so the wide rows are joined once however many there are.
     """
-    first, *others = (ads.select(*AD_DAY, F.lit(name).alias("set")) for name, ads in ad_sets.items())
-    for other in others:
-        first = first.unionByName(other)
-    marks = first.groupBy(*AD_DAY).agg(*(F.max(F.col("set") == n).alias(n) for n in ad_sets))
+    named = (ads.select(*AD_DAY, F.lit(name).alias("set")) for name, ads in ad_sets.items())
+    memberships = (F.max(F.col("set") == name).alias(name) for name in ad_sets)
+    marks = reduce(DataFrame.unionByName, named).groupBy(AD_DAY).agg(*memberships)
     return lookup(rows, marks, AD_DAY).fillna(False, subset=list(ad_sets))
 
 
@@ -138,8 +139,8 @@ def filter_scorecard(classified: DataFrame) -> DataFrame:
 
     Matches are counted by their text first, so that each distinct text is split only once.
     """
-    measures = ["hit_count", "filter_detection", "filter_detection_only", "filter_fp", "filter_fp_only"]
-    sums = [F.sum(name).alias(name) for name in measures]
+    flags = ["filter_detection", "filter_detection_only", "filter_fp", "filter_fp_only"]
+    sums = [F.sum(name).alias(name) for name in ("hit_count", *flags)]
     hits = explode_matches(classified).withColumn("hit_count", F.lit(1))
     per_text = hits.groupBy("site_code", "partition_day", "match_text").agg(*sums)
     per_filter = match_fields(per_text).groupBy("site_code", "partition_day", *MATCH_FIELDS)

@@ -1 +1,2 @@
-SELECT * EXCLUDE (mended, rejected) FROM verdict_hits WHERE NOT mended
+SELECT * EXCLUDE (mended), rejected AND scored AS scored_rejection
+FROM verdict_hits WHERE NOT mended

@@ -1,17 +1,19 @@
 """Rebuilding a range of days at once, with the same rows as a daily run for each of them."""
 
+import dataclasses
 from datetime import date
 
 from pyspark.sql import functions as F
 
 from rulegauge.functions.days import ALL_DAYS, DateRange
 from rulegauge.operators.dashboard import count_decisions
-from rulegauge.operators.hits import filter_hits
+from rulegauge.operators.hits import as_hits, daily_outcomes, in_site_time
 from rulegauge.operators.redundancy import filter_redundancy
 from rulegauge.options import DEFAULTS, LoadOptions
 from rulegauge.quality import gate
 from rulegauge.sources import files
 from rulegauge.sources.logs import Logs
+from rulegauge.sources.tables import balanced_by_day
 from rulegauge.sources.warehouse import Warehouse
 
 
@@ -19,8 +21,10 @@ def backfill_hits(
     logs: Logs, target: Warehouse, days: DateRange = ALL_DAYS, options: LoadOptions = DEFAULTS
 ) -> None:
     gate.require_readable(logs, days, options, [gate.HITS])
-    hits = filter_hits(logs.decisions, logs.actions, logs.zones, days, options)
-    target.hits.replace_days(hits, days)
+    outcomes = daily_outcomes(logs.decisions, logs.actions, logs.zones, days, options)
+    # Every hit carries its whole list, so outcomes are far cheaper to shuffle than their hits.
+    hits = as_hits(balanced_by_day(in_site_time(outcomes, logs.zones)))
+    target.hits.replace_days(hits, days, rebalance=False)
 
 
 def backfill_redundancy(
@@ -65,3 +69,14 @@ def backfill_counts(
         target.counts.replace_days(count_decisions(target.hits.read(chunk)), chunk)
         progress.record(chunk)
     return open_days
+
+
+def backfill_tables(
+    logs: Logs, target: Warehouse, days: DateRange = ALL_DAYS, options: LoadOptions = DEFAULTS
+) -> None:
+    """Rebuild hits, redundancy scores and counts. The next daily run renews the samples."""
+    gate.require_readable(logs, days, options)
+    checked = dataclasses.replace(options, strict=False)
+    backfill_hits(logs, target, days, checked)
+    backfill_redundancy(logs, target, days, checked)
+    target.counts.replace_days(count_decisions(target.hits.read(days)), days)

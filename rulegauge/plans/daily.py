@@ -35,7 +35,10 @@ class LoadFailed(RuntimeError):
         self.run_date, self.table, self.finished = run_date, table, finished
 
 
-def load_hits(logs: Logs, target: Warehouse, run_date: date, options: LoadOptions = DEFAULTS) -> None:
+def load_hits(
+    logs: Logs, target: Warehouse, run_date: date, options: LoadOptions = DEFAULTS
+) -> None:
+    """Store the hits that were settled on `run_date` in their site's time."""
     day = DateRange.of(run_date)
     gate.require_readable(logs, day, options, [gate.HITS])
     hits = filter_hits(logs.decisions, logs.actions, logs.zones, day, options)
@@ -45,6 +48,7 @@ def load_hits(logs: Logs, target: Warehouse, run_date: date, options: LoadOption
 def load_redundancy(
     logs: Logs, target: Warehouse, run_date: date, options: LoadOptions = DEFAULTS
 ) -> None:
+    """Store the scores of the verdicts that arrived on `run_date`."""
     day = DateRange.of(run_date)
     gate.require_readable(logs, day, options, [gate.REDUNDANCY])
     scores = filter_redundancy(logs.verdicts, logs.decisions, day, options)
@@ -125,7 +129,8 @@ def rerun_day(
     before = materialize(_stored_totals(target, report_days, "before"))
     load_hits(logs, target, run_date, options)
     load_counts(target, run_date)
-    both = before.unionByName(_stored_totals(target, report_days, "after"), allowMissingColumns=True)
+    after = _stored_totals(target, report_days, "after")
+    both = before.unionByName(after, allowMissingColumns=True)
     figures = ["hits_before", "hits_after", "decisions_before", "decisions_after"]
     return both.groupBy("run_date", "site_code").agg(
         *(F.zeroifnull(F.sum(name)).alias(name) for name in figures)
@@ -136,9 +141,8 @@ def control_totals(target: Warehouse, days: DateRange = ALL_DAYS) -> DataFrame:
     """Per stored table, day and site: figures with which to compare two warehouses or two runs."""
 
     def totals(table: DayTable, control: Column) -> DataFrame:
-        groups = table.read(days).groupBy(
-            F.lit(table.name).alias("table_name"), partition_day().alias("partition_day"), "site_code"
-        )
+        stored = table.read(days).withColumn("table_name", F.lit(table.name))
+        groups = stored.groupBy("table_name", partition_day().alias("partition_day"), "site_code")
         return groups.agg(
             F.count("*").alias("row_count"),
             F.count_distinct("filter_id").alias("distinct_filters"),

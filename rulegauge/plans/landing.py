@@ -20,9 +20,13 @@ def land_logs(logs: Logs, target: Database, names: Iterable[str] = LOGS) -> list
     All logs are checked against their declared columns before the first is written.
     """
     verified = {name: logs.verified_log(name) for name in names}
-    tables = [DayTable(target, name, LOGS[name]).ensure() for name in verified]
-    run_concurrently(logs.spark, lambda table: table.replace_partitions(verified[table.name]), tables)
-    return tables
+
+    def land(name: str) -> DayTable:
+        table = DayTable(target, name, LOGS[name]).ensure()
+        table.replace_partitions(verified[name])
+        return table
+
+    return run_concurrently(logs.spark, land, verified)
 
 
 def log_census(log: DataFrame, name: str) -> DataFrame:

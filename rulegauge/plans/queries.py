@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rulegauge.functions.days import ALL_DAYS, DateRange
 from rulegauge.options import DEFAULT_RUN_DATE, DEFAULTS
-from rulegauge.plans import backfill, daily, landing, upserts
+from rulegauge.plans import daily, landing, upserts
+from rulegauge.plans.backfill import (
+    backfill_counts,
+    backfill_hits,
+    backfill_redundancy,
+    backfill_tables,
+)
 from rulegauge.session import fresh_location
 from rulegauge.sources.logs import Logs
 from rulegauge.sources.snapshots import SnapshotTable
@@ -29,7 +35,7 @@ def filter_hits(spark: SparkSession, folder: str, run_date: date = DEFAULT_RUN_D
 def filter_redundancy(
     spark: SparkSession, folder: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """How many rejected ads each filter caught on one day, how many alone, and how often wrongly."""
+    """The rejected ads each filter caught on one day, those it caught alone, and its errors."""
     target = Warehouse.fresh(spark)
     daily.load_redundancy(Logs.in_folder(spark, folder), target, run_date)
     return target.redundancy.read(DateRange.of(run_date))
@@ -51,7 +57,7 @@ def filter_review_samples(
     """The five latest accepted hits per filter version, from three days of stored hits."""
     target = Warehouse.fresh(spark)
     days = DateRange.of(run_date).reaching_back(DEFAULTS.sample_days_back)
-    backfill.backfill_hits(Logs.in_folder(spark, folder), target, days)
+    backfill_hits(Logs.in_folder(spark, folder), target, days)
     daily.load_samples(target, run_date)
     return target.samples.read()
 
@@ -72,16 +78,23 @@ def refresh_rolling_sample(
     """The samples table after a purge and an append for each day in turn."""
     target = Warehouse.fresh(spark)
     sampled_days = days.reaching_back(DEFAULTS.sample_days_back)
-    backfill.backfill_hits(Logs.in_folder(spark, folder), target, sampled_days)
+    backfill_hits(Logs.in_folder(spark, folder), target, sampled_days)
     for day in days.dates():
         daily.load_samples(target, day)
     return target.samples.read()
 
 
+def backfill(spark: SparkSession, folder: str, days: DateRange = ALL_DAYS) -> DataFrame:
+    """Control totals of the hits, redundancy and counts tables, rebuilt for the whole history."""
+    target = Warehouse.fresh(spark)
+    backfill_tables(Logs.in_folder(spark, folder), target, days)
+    return daily.control_totals(target, days)
+
+
 def backfill_filter_hits(spark: SparkSession, folder: str, days: DateRange = ALL_DAYS) -> DataFrame:
     """The hits table for the whole history, built in one job."""
     target = Warehouse.fresh(spark)
-    backfill.backfill_hits(Logs.in_folder(spark, folder), target, days)
+    backfill_hits(Logs.in_folder(spark, folder), target, days)
     return target.hits.read(days)
 
 
@@ -90,7 +103,7 @@ def backfill_filter_redundancy(
 ) -> DataFrame:
     """The redundancy table for the whole history, built in one job."""
     target = Warehouse.fresh(spark)
-    backfill.backfill_redundancy(Logs.in_folder(spark, folder), target, days)
+    backfill_redundancy(Logs.in_folder(spark, folder), target, days)
     return target.redundancy.read(days)
 
 
@@ -99,9 +112,9 @@ def backfill_decision_counts(
 ) -> DataFrame:
     """The counts table for the whole history, from a backfill that pauses once and resumes."""
     target = Warehouse.fresh(spark)
-    backfill.backfill_hits(Logs.in_folder(spark, folder), target)
-    backfill.backfill_counts(target, "history", DateRange(last=pause_at - timedelta(1)))
-    backfill.backfill_counts(target, "history")
+    backfill_hits(Logs.in_folder(spark, folder), target)
+    backfill_counts(target, "history", DateRange(last=pause_at - timedelta(1)))
+    backfill_counts(target, "history")
     return target.counts.read()
 
 

@@ -1,35 +1,16 @@
--- The run of 03-31 purges the samples of the run before it; that of 04-01 spares March.
-WITH stored AS (
-    SELECT unnest(['filter_hits', 'filter_decision_counts']) AS table_name,
-        hit_date AS partition_day, site_code,
-        unnest([count(*), count(DISTINCT (filter_id, filter_version, filter_body,
-            filter_default_decision, moderator_decision, filter_decision, trigger_timestamp,
-            hours))]) AS row_count,
-        count(DISTINCT filter_id) AS distinct_filters,
-        unnest([coalesce(sum(date_diff_min::BIGINT), 0)::BIGINT, count(ad_id)]) AS control_total
-    FROM dated_hits GROUP BY hit_date, site_code
-    UNION ALL
-    SELECT 'filter_redundancy', partition_day, site_code, count(*), count(DISTINCT filter_id),
-        sum(filter_detection)::BIGINT
-    FROM scorecards WHERE NOT mended GROUP BY ALL
-)
-SELECT * FROM stored WHERE partition_day BETWEEN DATE '2024-03-30' AND DATE '2024-04-01'
-UNION ALL
-SELECT 'filter_review_samples', hit_date, site_code, count(*), count(DISTINCT filter_id),
-    count(DISTINCT ad_id)
-FROM samples_by_run
-WHERE run_date = DATE '2024-04-01' AND hit_date = DATE '2024-04-01'
-GROUP BY ALL
+-- The run of 03-31 purges the samples of the run before it, and finds two days of stored hits.
+-- The run of 04-01 spares March and adds to it.
+SELECT * FROM daily_totals WHERE partition_day BETWEEN DATE '2024-03-30' AND DATE '2024-04-01'
 UNION ALL
 SELECT 'filter_review_samples', hit_date, site_code, count(*), count(DISTINCT filter_id),
     count(DISTINCT ad_id)
 FROM (
-    SELECT hit_date, site_code, filter_id, ad_id FROM samples_by_run
-    WHERE run_date = DATE '2024-04-01' AND hit_date < DATE '2024-04-01'
-    UNION ALL
     SELECT hit_date, site_code, filter_id, ad_id FROM ranked_accepts
     WHERE hit_date IN (DATE '2024-03-30', DATE '2024-03-31')
     QUALIFY row_number() OVER (
         PARTITION BY site_code, filter_id, filter_version ORDER BY recency_rank) <= 5
+    UNION ALL
+    SELECT hit_date, site_code, filter_id, ad_id FROM samples_by_run
+    WHERE run_date = DATE '2024-04-01'
 )
 GROUP BY ALL

@@ -32,8 +32,8 @@ def merge_filter_catalog(catalog: SnapshotTable, batch: str, decisions: DataFram
         F.max("trigger_at").alias("last_seen"),
         F.count("*").alias("match_count"),
     )
-    versions = match_fields(seen).dropna(subset=VERSION).drop("filter_body", "filter_default_decision")
-    return catalog.merge(batch, versions, _combine_versions)
+    versions = match_fields(seen).drop("filter_body", "filter_default_decision")
+    return catalog.merge(batch, versions.dropna(subset=VERSION), _combine_versions)
 
 
 def read_filter_catalog(catalog: SnapshotTable) -> DataFrame:
@@ -44,6 +44,7 @@ def read_filter_catalog(catalog: SnapshotTable) -> DataFrame:
 
 
 def _combine_states(rows: DataFrame) -> DataFrame:
+    # The latest action is the one of least age, and among those the least name wins too.
     age = (instant(EPOCH) - F.col("last_action_at")).alias("age")
     action = F.when(F.isnotnull("last_action"), F.struct(age, "last_action", "last_action_at"))
     combined = rows.groupBy(AD).agg(
@@ -51,14 +52,15 @@ def _combine_states(rows: DataFrame) -> DataFrame:
         F.max(F.struct("last_at", "last_step")).alias("latest"),
         F.min(action).alias("action"),
     )
-    return combined.select(*AD, "first_at", "latest.*", "action.last_action", "action.last_action_at")
+    return combined.select(*AD, "first_at", "latest.*", "action.*").drop("age")
 
 
 def merge_ad_states(
     states: SnapshotTable, batch: str, decisions: DataFrame, actions: DataFrame
 ) -> bool:
     """Merge a batch of triggers and actions. A late, older step never overwrites a newer one."""
-    rows = steps(decisions, actions).select(
+    timed = steps(decisions, actions).dropna(subset="at")
+    rows = timed.select(
         *AD,
         F.col("at").alias("first_at"),
         F.col("at").alias("last_at"),

@@ -48,7 +48,7 @@ def _verdict_per_run(faults: DataFrame) -> DataFrame:
 
 
 def strict_load_gate(logs: Logs, options: LoadOptions = DEFAULTS) -> DataFrame:
-    """Tell for every partition day in either log whether its two loads would pass in strict mode."""
+    """For every partition day in either log, whether its two loads would pass in strict mode."""
     faults = _faults(logs.decisions, HITS, options.lookback_days + 1, logs.zones).unionByName(
         _faults(logs.verdicts, REDUNDANCY, 1, None)
     )

@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulegauge.algorithms.joins import lookup
-from rulegauge.algorithms.timeline import along_timeline, earlier
 from rulegauge.functions.days import ALL_DAYS, partition_day
 from rulegauge.functions.payloads import decode_list
 from rulegauge.functions.times import local_time, parse_time
 from rulegauge.operators import events
-from rulegauge.operators.attribution import TRIGGER_PRECEDENCE
-from rulegauge.operators.hits import for_each_run, read_by_run
+from rulegauge.operators.attribution import preceding_triggers
+from rulegauge.operators.hits import for_each_run
 from rulegauge.options import DEFAULTS, LoadOptions
 from rulegauge.vocabulary import AD
 
@@ -35,9 +34,9 @@ def late_arrival_profile(
     counts = (
         lags(decisions, "decision_events", parse_time(F.col("received")))
         .unionByName(lags(actions, "moderator_actions", F.col("received_at")))
-        .dropna(subset="lag_days")
         .groupBy("table_name", "site_code", "lag_days")
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.count("lag_days").alias("row_count"))
+        .where(F.col("row_count") > 0)
     )
     site = Window.partitionBy("table_name", "site_code")
     total = F.sum("row_count").over(site)
@@ -52,25 +51,14 @@ def late_arrival_profile(
 
 def _attribution_fates(triggers: DataFrame, actions: DataFrame, lookback_days: int) -> DataFrame:
     """The fates of the actions that a run reads, as counts in `actions` per site and `fate`."""
-    key = [*AD, "run_date"]
-    queued = events.placed(triggers.where(events.is_queued()), "trigger_at")
-    visible = for_each_run(queued, ALL_DAYS, lookback_days).select(
-        *key, F.col("trigger_at").alias("at"), F.struct(*TRIGGER_PRECEDENCE).alias("queued")
-    )
-    acted = actions.select(*key, F.col("action_at").alias("at"), "moderator_decision")
-    instants = (
-        visible.unionByName(acted, allowMissingColumns=True)
-        .groupBy(*key, "at")
-        .agg(F.max("queued").alias("queued"), F.count("moderator_decision").alias("copies"))
-    )
-    answered = along_timeline(
-        instants, key, ["at"], keep=F.col("copies") > 0, trigger=earlier(F.max, F.col("queued"))
-    )
+    queued = triggers.where(events.is_queued() & events.has_ad())
+    visible = for_each_run(queued, ALL_DAYS, lookback_days)
+    answered = preceding_triggers(visible, actions, within=["run_date"])
     first_triggers = queued.groupBy(AD).agg(F.min("trigger_at").alias("first_trigger_at"))
     fate = (
-        F.when(F.array_size(decode_list(F.col("trigger.matches_json"))) > 0, "counted")
-        .when(F.isnotnull("trigger"), "no_matches")
-        .when(F.col("first_trigger_at") < F.col("at"), "trigger_outside_window")
+        F.when(F.array_size(decode_list(F.col("matches_json"))) > 0, "counted")
+        .when(F.isnotnull("trigger_at"), "no_matches")
+        .when(F.col("first_trigger_at") < F.col("action_at"), "trigger_outside_window")
         .otherwise("no_trigger")
     )
     one = F.lit(1).cast("long")
@@ -85,11 +73,12 @@ def attribution_loss_funnel(
     options: LoadOptions = DEFAULTS,
 ) -> DataFrame:
     """Account for every moderator action: counted in the hits table, or lost at which step."""
+    is_read = F.datediff("run_date", "partition_day").between(0, options.lookback_days)
     unusable = (
         F.when(~F.coalesce(events.is_final(), F.lit(False)), "not_final")
         .when(~events.has_ad(), "no_ad")
         .when(F.isnull("run_date"), "no_local_time")
-        .when(~read_by_run(options.lookback_days), "outside_window")
+        .when(~is_read, "outside_window")
     )
     screened = (
         events.moderator_actions(actions)
@@ -100,6 +89,7 @@ def attribution_loss_funnel(
     read = _attribution_fates(
         events.filter_triggers(decisions), screened.where(F.isnull("fate")), options.lookback_days
     )
-    fates = unread.unionByName(read).groupBy("site_code", "fate").agg(F.sum("actions").alias("actions"))
+    both = unread.unionByName(read)
+    fates = both.groupBy("site_code", "fate").agg(F.sum("actions").alias("actions"))
     site_total = F.sum("actions").over(Window.partitionBy("site_code"))
     return fates.where(F.col("actions") > 0).withColumn("site_share", F.col("actions") / site_total)

@@ -1,4 +1,4 @@
-"""Audits of the match lists: texts that split wrongly, lists that are missed, logs that disagree."""
+"""Audits of the match lists: texts that split wrongly, missed lists, logs that disagree."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,8 @@ def match_format_audit(decisions: DataFrame) -> DataFrame:
     """The match texts without exactly four pieces, with what unescaped pipes cut off recovered."""
     split = pieces(F.col("match_text"))
     piped = F.array_size(split) > 4
-    problem = F.when(split.isNull(), "null").when(F.array_size(split) < 4, "short").when(piped, "piped")
+    short = F.array_size(split) < 4
+    problem = F.when(split.isNull(), "null").when(short, "short").when(piped, "piped")
     audited = match_fields(match_texts(decisions)).select(
         "site_code",
         "match_text",

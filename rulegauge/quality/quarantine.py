@@ -37,13 +37,14 @@ def with_reasons(log: DataFrame, zones: Mapping[str, str]) -> DataFrame:
 def quarantine_logs(
     logs: Logs, clean: Database, quarantine: Database, days: DateRange = ALL_DAYS
 ) -> DataFrame:
-    """Split `days` of each log into a clean and a quarantined table, and list what was set aside."""
+    """Split `days` of each log into a clean and a quarantined table, and list the bad rows."""
     zones = logs.zones
 
     def split(name: str) -> DataFrame:
         schema = schemas.LOGS[name]
         good = DayTable(clean, name, schema).ensure()
-        bad = DayTable(quarantine, name, StructType([*schemas.columns("reasons"), *schema])).ensure()
+        explained = StructType([*schemas.columns("reasons"), *schema])
+        bad = DayTable(quarantine, name, explained).ensure()
         judged = with_reasons(logs.log(name).where(days.partitions()), zones).persist()
         try:
             bad.replace_days(judged.where(F.col("reasons") != ""), days)

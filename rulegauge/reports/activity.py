@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulegauge.algorithms.joins import lookup
-from rulegauge.algorithms.timeline import along_timeline, earlier, later
+from rulegauge.algorithms.timeline import Combine, Timeline, earlier, later
 from rulegauge.functions.days import partition_day
 from rulegauge.functions.matches import version_set
 from rulegauge.functions.statistics import wide
@@ -37,7 +37,7 @@ def _with_days_before(daily: DataFrame, days: int) -> DataFrame:
     )
 
 
-def _log_edge(decisions: DataFrame, pick) -> Column:
+def _log_edge(decisions: DataFrame, pick: Combine) -> Column:
     return decisions.agg(pick(partition_day())).scalar()
 
 
@@ -88,6 +88,7 @@ def filter_mix_drift(decisions: DataFrame) -> DataFrame:
 def filter_activity_streaks(decisions: DataFrame) -> DataFrame:
     """Each filter's unbroken runs of active days, and the silence after each run."""
     by_day = Window.partitionBy(FILTER).orderBy("partition_day")
+    by_streak = Window.partitionBy(FILTER).orderBy("streak")
     streaks = (
         daily_firings(decisions)
         .withColumn("streak", F.unix_date("partition_day") - F.row_number().over(by_day))
@@ -97,7 +98,7 @@ def filter_activity_streaks(decisions: DataFrame) -> DataFrame:
             F.max("partition_day").alias("last_day"),
             F.sum("firings").alias("firings"),
         )
-        .withColumn("resumed", F.lead("first_day").over(Window.partitionBy(FILTER).orderBy("streak")))
+        .withColumn("resumed", F.lead("first_day").over(by_streak))
     )
     last_silent_day = F.coalesce(F.date_sub("resumed", 1), _log_edge(decisions, F.max))
     return streaks.select(
@@ -112,17 +113,14 @@ def filter_activity_streaks(decisions: DataFrame) -> DataFrame:
 
 def _version_changes(decisions: DataFrame) -> DataFrame:
     """The instants at which a filter's version changed, with its `instants_left` from there on."""
-    triggers = filter_triggers(decisions).dropna(subset=["site_code", "trigger_at"])
-    instants = (
-        decode_matches(triggers)
-        .select("site_code", "trigger_at", F.inline(version_set(F.col("match_list"))))
-        .groupBy(*FILTER, F.col("trigger_at").alias("valid_from"))
-        .agg(F.max("filter_version").alias("filter_version"))
+    triggers = decode_matches(filter_triggers(decisions.dropna(subset="site_code")))
+    sightings = triggers.withColumnRenamed("trigger_at", "valid_from").select(
+        "site_code", "valid_from", F.inline(version_set(F.col("match_list")))
     )
-    sequenced = along_timeline(
-        instants,
-        FILTER,
-        ["valid_from"],
+    timeline = Timeline(FILTER, ["valid_from"], [F.max("filter_version").alias("filter_version")])
+    # A few filters always make most firings, so there is no need to look for hot ones first.
+    sequenced = timeline.scan_in_slices(
+        sightings,
         previous=earlier(F.max, F.struct("valid_from", "filter_version")),
         following=later(F.sum, F.lit(1)),
     )
@@ -139,10 +137,8 @@ def filter_version_history(decisions: DataFrame) -> DataFrame:
     filter are treated as just as many as its firings.
     """
     changes = materialize(_version_changes(decisions))
-    periods = along_timeline(
+    periods = Timeline(FILTER, ["valid_from", "filter_version", "instants_left"]).scan(
         changes,
-        FILTER,
-        ["valid_from"],
         periods_before=earlier(F.sum, F.lit(1)),
         next=later(F.min, F.struct("valid_from", "instants_left")),
     )

@@ -1,5 +1,6 @@
 """What happens to single ads over time: transitions, appeals, evasion and campaigns."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rulegauge.algorithms.components import connected_components
 from rulegauge.algorithms.joins import lookup
-from rulegauge.algorithms.timeline import along_timeline, later
+from rulegauge.algorithms.timeline import Running, Timeline, later
 from rulegauge.functions.matches import filter_set
 from rulegauge.functions.payloads import decode_list
 from rulegauge.functions.times import SECOND, elapsed, parse_time, slot_of
@@ -18,8 +19,8 @@ from rulegauge.vocabulary import AD, FILTER
 
 def ad_decision_transitions(decisions: DataFrame, actions: DataFrame) -> DataFrame:
     """Per site, how often and how fast each step of an ad leads to each next one, or to 'end'."""
-    steps = events.steps(decisions, actions).select(*AD, "at", "step").distinct()
-    moves = along_timeline(steps, AD, ["at", "step"], next=later(F.min, F.struct("at", "step")))
+    steps = events.steps(decisions, actions)
+    moves = Timeline(AD, ["at", "step"]).scan(steps, next=later(F.min, F.struct("at", "step")))
     counted = moves.groupBy(
         "site_code",
         F.col("step").alias("from_step"),
@@ -39,25 +40,24 @@ def ad_decision_transitions(decisions: DataFrame, actions: DataFrame) -> DataFra
     )
 
 
-def _instants(decisions: DataFrame, fires: Column, **flags: Column) -> DataFrame:
-    """One row per ad and time `at` at which a decision `fires` filters or meets a named flag.
+def _instants(
+    decisions: DataFrame, fires: Column, flags: Mapping[str, Column], **measures: Running
+) -> DataFrame:
+    """Scan each ad's times `at` at which a decision `fires` filters or meets one of `flags`.
 
     `filters` is the union of the filter sets of the decisions that fire.
     """
-    timed = decisions.where(F.greatest(fires, *flags.values()))
-    timed = events.placed(timed.withColumn("at", parse_time(F.col("received"))), "at")
+    relevant = decisions.where(events.has_ad() & F.greatest(fires, *flags.values()))
+    marked = relevant.withColumns({**flags, "at": parse_time(F.col("received"))})
     fired = filter_set(decode_list(F.when(fires, F.col("matches_json"))))
-    return (
-        timed.withColumn("filter_id", F.explode_outer(fired))
-        .groupBy(*AD, "at")
-        .agg(
-            F.collect_set("filter_id").alias("filters"),
-            *(F.max(test.eqNullSafe(True)).alias(name) for name, test in flags.items()),
-        )
-    )
+    per_instant = [
+        F.array_distinct(F.flatten(F.collect_set("fired"))).alias("filters"),
+        *(F.max(name).alias(name) for name in flags),
+    ]
+    return Timeline(AD, ["at"], per_instant).scan(marked.withColumn("fired", fired), **measures)
 
 
-def _next_time_of(flag: str):
+def _next_time_of(flag: str) -> Running:
     return later(F.min, F.when(F.col(flag), F.col("at")))
 
 
@@ -66,17 +66,10 @@ def overturned_autorejects(
 ) -> DataFrame:
     """Per filter, how many of its automatic rejections were appealed in time, and overturned."""
     is_appeal = F.col("moderation_category") == "appeal"
-    instants = _instants(
+    cases = _instants(
         decisions,
         fires=events.is_from_filters() & (F.col("decision") == "reject"),
-        appeal=is_appeal,
-        granted=is_appeal & (F.col("decision") == "accept"),
-    )
-    cases = along_timeline(
-        instants,
-        AD,
-        ["at"],
-        keep=F.array_size("filters") > 0,
+        flags={"appeal": is_appeal, "granted": is_appeal & (F.col("decision") == "accept")},
         appealed_at=_next_time_of("appeal"),
         granted_at=_next_time_of("granted"),
     )
@@ -98,20 +91,13 @@ def filter_evasion(decisions: DataFrame) -> DataFrame:
     instants = _instants(
         decisions,
         fires=events.is_from_filters(),
-        submitted=events.is_from_filters(),
-        rejected=events.is_rejection(),
-    )
-    submissions = along_timeline(
-        instants,
-        AD,
-        ["at"],
-        keep=F.col("submitted"),
+        flags={"submitted": events.is_from_filters(), "rejected": events.is_rejection()},
         next=later(F.min, F.when(F.col("submitted"), F.struct("at", "filters"))),
         rejected_at=_next_time_of("rejected"),
     )
     rejected_at = F.when(F.col("rejected"), F.col("at")).otherwise(F.col("rejected_at"))
     return (
-        submissions.where(rejected_at < F.col("next.at"))
+        instants.where(rejected_at < F.col("next.at"))
         .withColumn("filter_id", F.explode("filters"))
         .groupBy(FILTER)
         .agg(
@@ -153,7 +139,9 @@ def ad_campaign_groups(
 ) -> DataFrame:
     """Group the ads that are chained by tripping the same filters at nearly the same time."""
     components = connected_components(_campaign_links(decisions, min_filters, gap))
-    ads = components.select(F.col("node").alias("ad_id"), "site_code", F.col("root").alias("campaign_id"))
+    ads = components.select(
+        F.col("node").alias("ad_id"), "site_code", F.col("root").alias("campaign_id")
+    )
     campaign = ["site_code", "campaign_id"]
     sizes = (
         events.mark_ever_rejected(ads, decisions)

@@ -46,9 +46,7 @@ def decision_rollup(hits: DataFrame) -> DataFrame:
     tasks and turns the distinct counts into plain ones. No ad is on two sites, so the overall rows
     are sums of the site rows.
     """
-    sets = [
-        [*VERSION[:depth], *day, "ad_id"] for depth in (1, 2, 3) for day in (["hit_date"], [])
-    ]
+    sets = [[*VERSION[:depth], *day, "ad_id"] for depth in (1, 2, 3) for day in (["hit_date"], [])]
     grains = (
         F.when(F.grouping("filter_id") == 1, F.lit(["site", "all"]))
         .when(F.grouping("filter_version") == 1, F.lit(["filter"]))
@@ -106,9 +104,10 @@ def rolling_filter_precision(scores: DataFrame, days: int = 7) -> DataFrame:
     by_day = Window.partitionBy(FILTER).orderBy(F.unix_date("partition_day"))
     trailing = daily.withColumns({n: F.sum(n).over(by_day.rangeBetween(1 - days, 0)) for n in sums})
     detections = F.col("detections")
+    judged = detections + F.col("false_positives")
     return trailing.withColumns(
         {
-            "precision_pct": F.try_divide(100.0 * detections, detections + F.col("false_positives")),
+            "precision_pct": F.try_divide(100.0 * detections, judged),
             "coverage_pct": coverage_percent(detections, F.col("sole_detections")),
         }
     )

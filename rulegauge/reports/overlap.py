@@ -24,17 +24,22 @@ def ad_baskets(decisions: DataFrame) -> DataFrame:
     fired = filter_set(decode_list(F.when(is_from_filters(), F.col("matches_json"))))
     return (
         decisions.where(has_ad() & (is_from_filters() | is_rejection()))
-        .select(*AD, is_rejection().eqNullSafe(True).alias("rejected"), F.explode_outer(fired))
+        .withColumn("filter_id", F.explode_outer(fired))
         .groupBy(AD)
-        .agg(F.sort_array(F.collect_set("col")).alias("filters"), F.max("rejected").alias("rejected"))
+        .agg(
+            F.sort_array(F.collect_set("filter_id")).alias("filters"),
+            F.max(is_rejection().eqNullSafe(True)).alias("rejected"),
+        )
     )
 
 
 def weighted_baskets(ads: DataFrame) -> DataFrame:
     """The distinct non-empty baskets of `ad_baskets`, computed once for the passes that follow."""
-    distinct = ads.where(F.array_size("filters") > 0).groupBy("site_code", "filters")
     return materialize(
-        distinct.agg(F.count("*").alias("ads"), F.count_if("rejected").alias("rejected_ads"))
+        ads.where(F.array_size("filters") > 0)
+        .groupBy("site_code", "filters")
+        .agg(F.count("*").alias("ads"), F.count_if("rejected").alias("rejected_ads"))
+        .withColumn("basket_id", F.monotonically_increasing_id())
     )
 
 
@@ -63,7 +68,7 @@ def filter_overlap_pairs(ads: DataFrame) -> DataFrame:
 
 
 def subsumed_filters(ads: DataFrame, percent: int = 95, min_ads: int = 10) -> DataFrame:
-    """The filters of which one other filter catches nearly all ads, and what dropping them loses."""
+    """The filters whose ads nearly all have one other filter, and what dropping them loses."""
     baskets = weighted_baskets(ads)
     closest_first = Window.partitionBy(FILTER).orderBy(F.desc("shared_ads"), "partner_id")
     closest = (
@@ -81,24 +86,37 @@ def subsumed_filters(ads: DataFrame, percent: int = 95, min_ads: int = 10) -> Da
     )
 
 
-def redundant_filter_groups(ads: DataFrame, percent: int = 50) -> DataFrame:
-    """Group the filters that are chained by a Jaccard similarity of at least `percent`."""
-    baskets = weighted_baskets(ads)
-    partners = overlaps.covering_partners(baskets, percent)
+def _similarity_links(baskets: DataFrame, percent: int) -> DataFrame:
+    """The pairs `a`, `b` of filters whose Jaccard similarity is at least `percent`.
+
+    A similarity of t means that the larger filter has at least 2t / (1 + t) of the smaller's ads.
+    """
+    partners = overlaps.covering_partners(baskets, 200 * percent // (100 + percent))
     partners = _with_ads_of(partners, baskets, "partner_id", "partner_ads")
     either = F.col("ads") + F.col("partner_ads") - F.col("shared_ads")
-    links = partners.where(100 * F.col("shared_ads") >= percent * either).select(
+    return partners.where(100 * F.col("shared_ads") >= percent * either).select(
         "site_code", F.col("filter_id").alias("a"), F.col("partner_id").alias("b")
     )
-    roots = connected_components(links).withColumnRenamed("node", "filter_id")
-    grouped = lookup(overlaps.members(baskets), roots, FILTER).withColumn(
-        "group_id", F.coalesce("root", "filter_id")
-    )
+
+
+def redundant_filter_groups(ads: DataFrame, percent: int = 50) -> DataFrame:
+    """Group the filters that are chained by a Jaccard similarity of at least `percent`.
+
+    Of the filters with just the same ads, such as the one-off ids of a single long list, only one
+    is compared with the others.
+    """
+    baskets = weighted_baskets(ads)
+    filters = materialize(overlaps.twins(baskets))
+    compared = filters.where(F.col("filter_id") == F.col("twin_id"))
+    links = _similarity_links(materialize(overlaps.restricted_to(baskets, compared)), percent)
+    roots = connected_components(links)
+    rooted = lookup(filters, roots.withColumnRenamed("node", "twin_id"), ["site_code", "twin_id"])
+    grouped = rooted.select(*FILTER, F.coalesce("root", "twin_id").alias("group_id"))
+
     group = ["site_code", "group_id"]
-    touched = grouped.select(*group, "filters", "ads").distinct()
-    group_ads = touched.groupBy(group).agg(F.sum("ads").alias("group_ads"))
-    filters = grouped.select(*FILTER, "group_id").distinct()
-    sized = filters.withColumn("group_size", F.count("*").over(Window.partitionBy(group)))
+    caught = lookup(overlaps.members(baskets), grouped, FILTER).select(*group, "basket_id", "ads")
+    group_ads = caught.distinct().groupBy(group).agg(F.sum("ads").alias("group_ads"))
+    sized = grouped.withColumn("group_size", F.count("*").over(Window.partitionBy(group)))
     return lookup(sized, group_ads, group)
 
 
@@ -117,7 +135,7 @@ def frequent_filter_sets(
 
 
 def minimal_filter_cover(ads: DataFrame, percent: int = 95) -> DataFrame:
-    """Per site, a short list of filters that catches `percent` of what all of them rightly catch."""
+    """Per site, a short list of filters that makes `percent` of the catches that all make."""
     return greedy_cover(weighted_baskets(ads.where("rejected")), percent).select(
         "site_code",
         "pick",
@@ -164,4 +182,4 @@ def duplicate_filter_bodies(decisions: DataFrame) -> DataFrame:
             F.sum("occurrences").alias("match_count"),
         )
     )
-    return groups.where(F.when(F.array_size("filter_ids") > 1, F.col("body_key") != ""))
+    return groups.where((F.col("body_key") != "") & (F.array_size("filter_ids") > 1))

@@ -43,7 +43,8 @@ def filter_retirement_impact(decisions: DataFrame) -> DataFrame:
         .withColumn("strictest", F.array_max("levels"))
         .withColumn("runner_up", F.array_max(others))
     )
-    remaining = F.when(F.col("filter_id") == strictest["id"], F.col("runner_up")).otherwise(strictest)
+    is_decisive = F.col("filter_id") == strictest["id"]
+    remaining = F.when(is_decisive, F.col("runner_up")).otherwise(strictest)
     routes = {"route_with": route(strictest["level"]), "route_without": route(remaining["level"])}
     per_ad = explode_filters(judged).withColumns(routes).groupBy(*FILTER, *routes, "ad_id").count()
     return (

@@ -1,23 +1,23 @@
 """Approximate figures from summaries of bounded size, for when exact ones cost too much."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType
+from pyspark.sql.types import BinaryType
 
+from rulegauge.algorithms.baskets import members
 from rulegauge.algorithms.joins import lookup
 from rulegauge.functions.days import ALL_DAYS, DateRange, day_parts, partition_day
 from rulegauge.functions.times import SECOND, elapsed
 from rulegauge.operators.events import firings, has_ad
 from rulegauge.operators.matches import explode_filters
 from rulegauge.session import materialize
-from rulegauge.sources.schemas import columns
+from rulegauge.sources.schemas import LONG, columns
 from rulegauge.sources.tables import Database, DayTable
 from rulegauge.vocabulary import AD, DAY_PARTS, FILTER
 
-REACH_SKETCHES = columns(*FILTER, ("firings", LongType()), ("sketch", BinaryType()), *DAY_PARTS)
+REACH_SKETCHES = columns(*FILTER, ("firings", LONG), ("sketch", BinaryType()), *DAY_PARTS)
 
 # 2^13 HyperLogLog registers: at most 8 KB per sketch and a standard error of 1.2%.
 _REGISTER_BITS = 13
@@ -52,11 +52,11 @@ def filter_reach(sketches: DataFrame) -> DataFrame:
 
 
 def latency_quantiles(
-    reviews: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001
+    reviews: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 1000
 ) -> DataFrame:
-    """Percentiles of the seconds that each filter's ads waited, from mergeable summaries."""
+    """Percentiles of the seconds that each filter's ads waited, to a rank of 1 in `accuracy`."""
     timed = reviews.withColumn("seconds", elapsed(F.col("trigger_at"), F.col("action_at"), SECOND))
-    quantiles = F.percentile_approx("seconds", [p / 100 for p in percents], math.ceil(1 / rank_error))
+    quantiles = F.percentile_approx("seconds", [p / 100 for p in percents], accuracy)
     estimates = (quantiles[i].alias(f"p{p}_seconds") for i, p in enumerate(percents))
     return explode_filters(timed).groupBy(FILTER).agg(F.count("*").alias("reviews"), *estimates)
 
@@ -79,7 +79,8 @@ def heavy_ads(verdicts: DataFrame, one_in: int = 500) -> DataFrame:
         F.collect_list(F.struct("candidate.*", "estimated_verdicts")).alias("candidates"),
         F.sum("estimated_verdicts").alias("total_verdicts"),
     ).select(F.inline("candidates"), "total_verdicts")
-    return totalled.where(has_ad() & (F.col("estimated_verdicts") * one_in >= F.col("total_verdicts")))
+    is_heavy = F.col("estimated_verdicts") * one_in >= F.col("total_verdicts")
+    return totalled.where(has_ad() & is_heavy)
 
 
 def similar_filters(
@@ -93,7 +94,7 @@ def similar_filters(
     """
     slots = [f"min_{index}" for index in range(bands * band_rows)]
     summaries = (
-        ads.select("site_code", F.xxhash64("ad_id").alias("ad"), F.explode("filters").alias("filter_id"))
+        members(ads.withColumn("ad", F.xxhash64("ad_id")))
         .groupBy(FILTER)
         .agg(
             F.count("*").alias("ads"),

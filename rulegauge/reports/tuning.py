@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rulegauge.algorithms.timeline import along_timeline, earlier
+from rulegauge.algorithms.timeline import Timeline, earlier
 from rulegauge.functions.matches import filter_set, version_set
 from rulegauge.functions.statistics import two_proportion_z, wilson_interval
 from rulegauge.operators.events import firings, has_ad, is_auto_reject
@@ -111,11 +111,12 @@ def filter_version_comparison(reviews: DataFrame) -> DataFrame:
 
 
 def repeat_reviews(reviews: DataFrame) -> DataFrame:
-    """Per filter, the reviews of ads that a moderator had just cleared for the very same filters."""
-    review = ["action_at", "moderator_decision", "trigger_at", "filters"]
-    with_sets = reviews.withColumn("filters", filter_set(F.col("match_list"))).select(*AD, *review)
-    sequenced = along_timeline(
-        materialize(with_sets), AD, ["action_at"], previous=earlier(F.max, F.struct(*review))
+    """Per filter, the reviews of ads that a moderator had just cleared for the same filters."""
+    facts = ["moderator_decision", "trigger_at", "filters"]
+    with_sets = reviews.withColumn("filters", filter_set(F.col("match_list")))
+    sequenced = Timeline(AD, ["action_at"], [F.first(name).alias(name) for name in facts]).scan(
+        materialize(with_sets.select(*AD, "action_at", *facts)),
+        previous=earlier(F.max, F.struct("action_at", *facts)),
     )
     is_repeat = (
         (F.col("previous.moderator_decision") == "accept")

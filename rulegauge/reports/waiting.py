@@ -6,9 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rulegauge.algorithms.timeline import along_timeline, later
+from rulegauge.algorithms.timeline import Timeline, later
 from rulegauge.functions.times import HOUR, MINUTE, elapsed, has_zone, instant, local_time
-from rulegauge.operators.events import filter_triggers, final_moderator_actions, is_queued, placed
+from rulegauge.operators.events import filter_triggers, final_moderator_actions, has_ad, is_queued
 from rulegauge.vocabulary import AD, QUEUES
 
 _QUEUE = ["site_code", "filter_decision"]
@@ -16,11 +16,10 @@ _QUEUE = ["site_code", "filter_decision"]
 
 def queue_events(decisions: DataFrame, actions: DataFrame) -> DataFrame:
     """Queued triggers with their `filter_decision`, and final actions with none, at time `at`."""
-    queued = placed(filter_triggers(decisions).where(is_queued()), "trigger_at")
-    acted = placed(final_moderator_actions(actions), "action_at")
-    return queued.select(*AD, F.col("trigger_at").alias("at"), "filter_decision").unionByName(
-        acted.select(*AD, F.col("action_at").alias("at")), allowMissingColumns=True
-    )
+    queued = filter_triggers(decisions).where(is_queued()).withColumnRenamed("trigger_at", "at")
+    acted = final_moderator_actions(actions).withColumnRenamed("action_at", "at")
+    both = queued.unionByName(acted, allowMissingColumns=True)
+    return both.where(has_ad()).select(*AD, "at", "filter_decision")
 
 
 def waits(events: DataFrame) -> DataFrame:
@@ -29,25 +28,22 @@ def waits(events: DataFrame) -> DataFrame:
     The booleans `premoderate` and `postmoderate` tell which queues the ad entered at that time.
     """
     decision = F.col("filter_decision")
-    instants = events.groupBy(*AD, "at").agg(
+    per_instant = [
         F.count_if(decision.isNull()).alias("actions"),
         *(F.max(decision.eqNullSafe(queue)).alias(queue) for queue in QUEUES),
-    )
+    ]
     triggered = F.greatest(*QUEUES)
-    followed = along_timeline(
-        instants,
-        AD,
-        ["at"],
-        keep=triggered,
+    followed = Timeline(AD, ["at"], per_instant).scan(
+        events,
         later_actions=later(F.sum, F.col("actions")),
         first_action_at=later(F.min, F.when(F.col("actions") > 0, F.col("at"))),
         next_trigger_at=later(F.min, F.when(triggered, F.col("at"))),
     )
-    return followed.withColumnRenamed("at", "trigger_at").withColumns(
-        {
-            "later_actions": F.zeroifnull("later_actions"),
-            "ended_at": F.least("first_action_at", "next_trigger_at"),
-        }
+    return (
+        followed.where(triggered)
+        .withColumnRenamed("at", "trigger_at")
+        .withColumn("later_actions", F.zeroifnull("later_actions"))
+        .withColumn("ended_at", F.least("first_action_at", "next_trigger_at"))
     )
 
 
@@ -93,7 +89,8 @@ def review_backlog(events: DataFrame, first_hour: datetime, last_hour: datetime)
         }
     )
     hourly = steady.withColumn("hour", F.explode(F.sequence("hour", "until")))
-    return hourly.select("site_code", (origin + F.lit(HOUR) * F.col("hour")).alias("hour_at"), *levels)
+    hour_at = origin + F.lit(HOUR) * F.col("hour")
+    return hourly.select("site_code", hour_at.alias("hour_at"), *levels)
 
 
 def review_wait_survival(

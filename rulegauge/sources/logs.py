@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 
 from rulegauge.functions.times import EPOCH, instant
 from rulegauge.sources import schemas
-from rulegauge.vocabulary import DAY_PARTS, SITE_ZONES
+from rulegauge.vocabulary import SITE_ZONES
 
 # The zone table becomes a literal in query plans, so its size is checked as it is read.
 MAX_SITES = 10_000
@@ -74,9 +74,10 @@ class Logs:
         """Like `log`, but look at the files first: Parquet reads a missing column as nulls."""
         source, declared = getattr(self, name), schemas.LOGS[name]
         if isinstance(source, str):
-            files = self.spark.read.parquet(source, recursiveFileLookup=True).schema
-            expected = [c for c in declared if c.name not in DAY_PARTS or c.name in files.names]
-            schemas.require_columns(files, StructType(expected), name)
+            in_files = self.spark.read.parquet(source, recursiveFileLookup=True).schema
+            in_paths = set(self.spark.read.parquet(source).columns) - set(in_files.names)
+            found = StructType([*in_files, *schemas.columns(*in_paths)])
+            schemas.require_columns(found, declared, name)
         return self.log(name)
 
     @cached_property

@@ -9,6 +9,7 @@ from rulegauge.operators.hits import filter_hits
 from rulegauge.operators.redundancy import classified_verdicts, filter_scorecard
 from rulegauge.options import DEFAULT_RUN_DATE
 from rulegauge.sources.logs import Logs
+from rulegauge.sources.tables import balanced_by_day
 from rulegauge.sources.warehouse import Warehouse
 from rulegauge.vocabulary import DAY_PARTS
 
@@ -42,7 +43,7 @@ def scan_filter_hits(spark: SparkSession, folder: str) -> DataFrame:
 def ensure_table(spark: SparkSession, folder: str) -> DataFrame:
     """All hits, from a table that was created over day folders which already existed."""
     target = Warehouse.fresh(spark)
-    hits = _hits(Logs.in_folder(spark, folder)).hint("rebalance", *DAY_PARTS)
+    hits = balanced_by_day(_hits(Logs.in_folder(spark, folder)))
     hits.write.parquet(f"{target.location}/filter_hits", partitionBy=DAY_PARTS)
     return target.hits.read()
 

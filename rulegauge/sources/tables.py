@@ -47,6 +47,11 @@ def on_days(days: Days) -> Column:
     return DateRange(min(days), max(days)).partitions() & partition_day().isin(list(days))
 
 
+def balanced_by_day(rows: DataFrame) -> DataFrame:
+    """Shuffle rows for writing, so that a large day gets many writers and a small one one file."""
+    return rows.hint("rebalance", *DAY_PARTS)
+
+
 @dataclass(frozen=True)
 class Database:
     """A folder of tables, and the catalog database under which dashboards can query them.
@@ -123,7 +128,9 @@ class DayTable:
 
     def append(self, rows: DataFrame, order: Sequence[Column] = ()) -> None:
         """Add each row to its own day, sorted by `order` within the files."""
-        self._arranged(rows, order).write.insertInto(self.identifier)
+        balanced = balanced_by_day(self._conformed(rows))
+        ordered = balanced.sortWithinPartitions(*self.partition_columns, *order)
+        ordered.write.insertInto(self.identifier)
 
     def replace_day(self, rows: DataFrame, day: date) -> None:
         """Make `rows` the whole content of one day. No rows clear it."""
@@ -132,14 +139,23 @@ class DayTable:
             rows=self._conformed(rows).drop(*DAY_PARTS),
         )
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace just the partitions that `rows` fall in, once all new files are written."""
-        self._arranged(rows).write.insertInto(self.identifier, overwrite=True)
+    def replace_partitions(self, rows: DataFrame, *, rebalance: bool = True) -> None:
+        """Replace just the partitions that `rows` fall in, once all new files are written.
 
-    def replace_days(self, rows: DataFrame, days: Days = ALL_DAYS) -> None:
-        """Make `rows` the whole content of `days` in one job, and leave all other days alone."""
-        old_files = set(self.read(days).inputFiles())
-        self.replace_partitions(rows.where(on_days(days)))
+        Turn `rebalance` off for rows that have been through `balanced_by_day` already.
+        """
+        conformed = self._conformed(rows)
+        arranged = balanced_by_day(conformed) if rebalance else conformed
+        arranged.write.insertInto(self.identifier, overwrite=True)
+
+    def replace_days(
+        self, rows: DataFrame, days: Days = ALL_DAYS, *, rebalance: bool = True
+    ) -> None:
+        """Make `rows`, which lie within `days`, the whole content of those days in one job."""
+        old_files = set()
+        if any(day in days for day in self.days()):
+            old_files.update(self.read(days).inputFiles())
+        self.replace_partitions(rows, rebalance=rebalance)
         if old_files:
             not_replaced = old_files.intersection(self.read(days).inputFiles())
             self.clear_days({_day_in(path) for path in not_replaced})
@@ -149,17 +165,11 @@ class DayTable:
 
         Dropping alone would leave the files in place, and they would reappear on the next append.
         """
-        nulls = [F.lit(None).alias(name) for name in self.schema.names]
         for day in days:
-            self.replace_day(self.spark.range(0).select(nulls), day)
+            self.replace_day(self.spark.range(0).to(self.schema), day)
             self.spark.sql(
                 f"ALTER TABLE {self.identifier} DROP IF EXISTS PARTITION ({_partition_spec(day)})"
             )
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-
-    def _arranged(self, rows: DataFrame, order: Sequence[Column] = ()) -> DataFrame:
-        """Rebalance so that a large day is split over many writers and a small one gets one file."""
-        balanced = self._conformed(rows).hint("rebalance", *DAY_PARTS)
-        return balanced.sortWithinPartitions(*self.partition_columns, *order)
+        return rows.select(self.schema.names).to(self.schema)

@@ -1,4 +1,4 @@
-"""Ads that are submitted again and again in quick succession, as when someone probes the filters."""
+"""Ads that are submitted over and over in a short time, as when someone probes the filters."""
 
 from datetime import timedelta
 

@@ -90,12 +90,11 @@ class RunawayFilterAlerts(StreamJob):
         self.table = ResultTable(target, self.name, schema, dated_by="window_start")
 
     def writer(self, feeds: Logs) -> DataStreamWriter:
-        triggers = decode_matches(events.placed(events.filter_triggers(feeds.decisions), "trigger_at"))
+        triggers = events.placed(events.filter_triggers(feeds.decisions), "trigger_at")
         # A null filter id stands for the site as a whole, which sees every ad.
         watchers = F.array_append(filter_set(F.col("match_list")), F.lit(None).cast("string"))
-        sightings = triggers.withColumn("hour", slot_of(F.col("trigger_at"), HOUR)).select(
-            *AD, "hour", F.explode(watchers).alias("filter_id")
-        )
+        hourly = decode_matches(triggers).withColumn("hour", slot_of(F.col("trigger_at"), HOUR))
+        sightings = hourly.select(*AD, "hour", F.explode(watchers).alias("filter_id"))
         return sightings.writeStream.foreachBatch(self.apply)
 
     def apply(self, sightings: DataFrame, batch_id: int) -> None:
@@ -141,7 +140,8 @@ class FilterRedundancy(StreamJob):
         return together.writeStream.foreachBatch(self.apply)
 
     def apply(self, evidence: DataFrame, batch_id: int) -> None:
-        days = self.journal.record(redundancy.collapse_verdicts(evidence), batch_id, "partition_day")
+        collapsed = redundancy.collapse_verdicts(evidence)
+        days = self.journal.record(collapsed, batch_id, "partition_day")
         known = self.journal.read(days).withColumn("partition_day", partition_day())
         marked = redundancy.mark_ads(
             redundancy.collapse_verdicts(known.where(F.array_size("match_list") > 0)),

@@ -25,8 +25,9 @@ CATCH_UP_BATCHES = 3
 
 def _caught_up(kind: type[Job], spark: SparkSession, folder: str) -> Job:
     target = Database(spark, fresh_location(spark, kind.name))
+    feeds = land_and_follow(Logs.in_folder(spark, folder), target, kind.reads, CATCH_UP_BATCHES)
     job = kind(target)
-    job.catch_up(land_and_follow(Logs.in_folder(spark, folder), target, job.reads, CATCH_UP_BATCHES))
+    job.catch_up(feeds)
     return job
 
 

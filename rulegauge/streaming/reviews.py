@@ -66,7 +66,8 @@ class ActionAttribution(StreamJob):
         recent = self.journal.read(DateRange(first=days[0])).where(events.is_final())
         actions = lookup(recent, touched, AD, "inner").where(F.col("at") >= F.col("since"))
         attributed = attribute_actions(
-            triggers.withColumnRenamed("at", "trigger_at"), actions.withColumnRenamed("at", "action_at")
+            triggers.withColumnRenamed("at", "trigger_at"),
+            actions.withColumnRenamed("at", "action_at"),
         )
         self.on_change(self.reviews.merge(as_reviews(attributed), [*AD, "action_at"], batch_id))
 
@@ -93,8 +94,8 @@ class ReviewSamples(ActionAttribution):
         self.samples = ResultTable(target, "live_review_samples", _SAMPLES, "action_at")
 
     def _latest(self, candidates: DataFrame, group: Sequence[Column | str]) -> DataFrame:
-        newest_first = Window.partitionBy(*group).orderBy(F.desc("trigger_at"), "ad_id", "action_at")
-        ranked = candidates.withColumn("place", F.row_number().over(newest_first))
+        in_order = Window.partitionBy(*group).orderBy(F.desc("trigger_at"), "ad_id", "action_at")
+        ranked = candidates.withColumn("place", F.row_number().over(in_order))
         return ranked.where(F.col("place") <= self.size)
 
     def on_change(self, days: list[date]) -> None:
@@ -102,7 +103,7 @@ class ReviewSamples(ActionAttribution):
         per_version = accepted.select("*", F.inline(version_set(F.col("match_list"))))
         per_day = [*VERSION, F.col("action_at").cast("date")]
         self.candidates.replace_days(self._latest(per_version, per_day), days)
-        self.samples.replace_days(self._latest(self.candidates.read(), VERSION))
+        self.samples.replace_all(self._latest(self.candidates.read(), VERSION))
 
     def read(self) -> DataFrame:
         return self.samples.read()
@@ -126,7 +127,7 @@ class OverdueReviews(StreamJob):
         self.table = ResultTable(target, self.name, schema, dated_by="trigger_at")
 
     def writer(self, feeds: Logs) -> DataStreamWriter:
-        queue = queue_events(feeds.decisions, feeds.actions)
+        queue = queue_events(feeds.decisions, feeds.actions).dropna(subset="at")
         held_back = queue.where(~F.col("filter_decision").eqNullSafe("postmoderate"))
         return held_back.writeStream.foreachBatch(self.apply)
 

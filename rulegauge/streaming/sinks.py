@@ -1,6 +1,6 @@
 """Tables that a micro-batch can write to, and write to again after a stop with the same outcome."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -24,7 +24,7 @@ def with_neighbours(days: Iterable[date], reach: timedelta) -> set[date]:
 
 
 class Journal:
-    """The facts that a stream has seen, partitioned by their day and by the batch that brought them.
+    """The facts that a stream has seen, partitioned by their day and by their batch.
 
     It serves as the state of the jobs whose results depend on an ad's whole history. A state store
     would hold that history in one row, which a resubmitted ad grows without bound; a table can be
@@ -54,18 +54,24 @@ class Journal:
 
 
 class ResultTable:
-    """A result that is partitioned by the day of one of its time columns, and corrected in place."""
+    """A result that is partitioned by the day of a time column, and corrected in place."""
 
     def __init__(self, target: Database, name: str, schema: StructType, dated_by: str) -> None:
         self._table = DayTable(target, name, StructType([*schema, *columns(*DAY_PARTS)])).ensure()
-        self._partitions = day_parts(F.col(dated_by))
+        self._day = F.col(dated_by).cast("date")
+        self._partitions = day_parts(self._day)
         self._safe_copy = f"{target.location}/stream_progress/{name}_unchanged"
 
     def read(self, days: Days = ALL_DAYS) -> DataFrame:
         return self._table.read(days).drop(*DAY_PARTS)
 
-    def replace_days(self, rows: DataFrame, days: Days = ALL_DAYS) -> None:
-        self._table.replace_days(rows.withColumns(self._partitions), days)
+    def replace_all(self, rows: DataFrame) -> None:
+        self._table.replace_days(rows.withColumns(self._partitions))
+
+    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Replace `days` with those of `rows` that fall on them."""
+        wanted = rows.where(self._day.isin(list(days)))
+        self._table.replace_days(wanted.withColumns(self._partitions), days)
 
     def merge(
         self, rows: DataFrame, key: Sequence[str], batch_id: int, withdrawn: DataFrame | None = None
@@ -86,7 +92,9 @@ class ResultTable:
                 self._save_unchanged(self._table.read(days).join(changes, [*key], "anti"), batch_id)
                 unchanged = self._saved_unchanged(batch_id)
             merged = changes.where("is_new").drop("is_new")
-            self._table.replace_days(merged if unchanged is None else unchanged.unionByName(merged), days)
+            if unchanged is not None:
+                merged = unchanged.unionByName(merged)
+            self._table.replace_days(merged, days)
         finally:
             changes.unpersist()
         return days

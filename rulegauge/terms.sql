@@ -223,4 +223,18 @@ scorecards AS (
         strftime(partition_day, '%d') AS day
     FROM verdict_hits GROUP BY ALL
 ),
-scores AS (SELECT * EXCLUDE (mended, partition_day, hit_count) FROM scorecards WHERE NOT mended)
+scores AS (SELECT * EXCLUDE (mended, partition_day, hit_count) FROM scorecards WHERE NOT mended),
+daily_totals AS (
+    SELECT 'filter_hits' AS table_name, hit_date AS partition_day, site_code,
+        count(*) AS row_count, count(DISTINCT filter_id) AS distinct_filters,
+        coalesce(sum(date_diff_min::BIGINT), 0)::BIGINT AS control_total
+    FROM dated_hits GROUP BY ALL
+    UNION ALL
+    SELECT 'filter_redundancy', partition_day, site_code, count(*), count(DISTINCT filter_id),
+        sum(filter_detection)::BIGINT
+    FROM scorecards WHERE NOT mended GROUP BY ALL
+    UNION ALL
+    SELECT 'filter_decision_counts', make_date(year::INT, month::INT, day::INT), site_code,
+        count(*), count(DISTINCT filter_id), sum(total_decisions)::BIGINT
+    FROM decision_counts GROUP BY ALL
+)

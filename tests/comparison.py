@@ -24,12 +24,12 @@ def ask(select: str, folder: str) -> list[tuple]:
     return run_sql(with_terms(select), folder)[1]
 
 
-def _sorted(rows: Iterable[tuple]) -> list[tuple]:
+def _sorted(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [value for value in row if not isinstance(value, float)]
         return repr(exact), [value for value in row if isinstance(value, float)]
 
-    return sorted(map(tuple, rows), key=key)
+    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=key)
 
 
 def _same(left: object, right: object) -> bool:
@@ -40,9 +40,7 @@ def _same(left: object, right: object) -> bool:
 
 def assert_same_rows(found: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]):
     """Equal rows equally often, in any order. Floats may differ by rounding error."""
-    found, expected = (
-        _sorted(side.collect() if isinstance(side, DataFrame) else side) for side in (found, expected)
-    )
+    found, expected = _sorted(found), _sorted(expected)
     for left, right in zip(found, expected):
         assert len(left) == len(right) and all(map(_same, left, right)), f"{left} != {right}"
     assert len(found) == len(expected), f"{len(found)} rows, expected {len(expected)}"
