@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulegauge.functions.matches import filter_set, version_set
+from rulegauge.functions.matches import filter_set
 from rulegauge.reports.tuning import ended_in
 from rulegauge.session import materialize
 
@@ -15,13 +15,15 @@ _MOST_CERTAIN = 1e-6
 
 
 def _signals() -> Column:
-    """A trigger's queue and site, and its filters overall, on that site and by version."""
+    """A trigger's queue and site, and its filters both overall and on that site.
+
+    Versions are left out: what was learnt about a filter would be lost with each new one.
+    """
     filters, site = filter_set(F.col("match_list")), F.col("site_code")
 
     def signal(kind: str, *values: Column) -> Column:
         return F.concat_ws("|", F.lit(kind), *values)
 
-    versions = F.sort_array(version_set(F.coalesce("match_list", F.array())))
     return F.concat(
         F.array(
             signal("queue", F.col("filter_decision")),
@@ -30,11 +32,10 @@ def _signals() -> Column:
         ),
         F.transform(filters, lambda id_: signal("filter", id_)),
         F.transform(filters, lambda id_: signal("site filter", site, id_)),
-        F.transform(versions, lambda pair: signal("version", pair.filter_id, pair.filter_version)),
     )
 
 
-def train_rejection_model(reviews: DataFrame, location: str, prior_spread: float = 0.5) -> None:
+def train_rejection_model(reviews: DataFrame, location: str, prior_spread: float = 0.6) -> None:
     """Fit a logistic regression to `reviews` and store it at `location`, which must be new.
 
     Weights get a normal prior with standard deviation `prior_spread`, so a rare filter stays near

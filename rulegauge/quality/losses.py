@@ -1,4 +1,4 @@
-"""What the daily hits load loses: events that arrive outside its window, and unmatched actions."""
+"""What the daily loads lose: late events, unmatched actions, and hits behind known faults."""
 
 from collections.abc import Mapping
 
@@ -12,8 +12,9 @@ from rulegauge.functions.times import local_time, parse_time
 from rulegauge.operators import events
 from rulegauge.operators.attribution import preceding_triggers
 from rulegauge.operators.hits import for_each_run
+from rulegauge.operators.redundancy import classified_verdicts, filter_scorecard
 from rulegauge.options import DEFAULTS, LoadOptions
-from rulegauge.vocabulary import AD
+from rulegauge.vocabulary import AD, FILTER
 
 
 def late_arrival_profile(
@@ -93,3 +94,24 @@ def attribution_loss_funnel(
     fates = both.groupBy("site_code", "fate").agg(F.sum("actions").alias("actions"))
     site_total = F.sum("actions").over(Window.partitionBy("site_code"))
     return fates.where(F.col("actions") > 0).withColumn("site_share", F.col("actions") / site_total)
+
+
+def redundancy_mend_impact(verdicts: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Per filter, how its totals would move if both faults of the redundancy scores were mended."""
+
+    def totals(mended: bool) -> DataFrame:
+        options = LoadOptions(mend_first_slot=mended, mend_shared_false_positives=mended)
+        scores = filter_scorecard(classified_verdicts(verdicts, decisions, options))
+        return scores.withColumn("mended", F.lit(mended))
+
+    measures = {
+        "hits": "hit_count",
+        "detections": "filter_detection",
+        "sole_false_positives": "filter_false_positive_only",
+    }
+    figures = (
+        F.sum(F.when(F.col("mended") == mended, F.col(score)).otherwise(0)).alias(prefix + name)
+        for name, score in measures.items()
+        for prefix, mended in (("", False), ("mended_", True))
+    )
+    return totals(False).unionByName(totals(True)).groupBy(FILTER).agg(*figures)

@@ -11,7 +11,7 @@ from rulegauge.functions.days import ALL_DAYS, DateRange, partition_day
 from rulegauge.functions.payloads import is_bad_list
 from rulegauge.functions.times import has_zone, parse_time
 from rulegauge.operators.events import has_ad
-from rulegauge.session import run_concurrently
+from rulegauge.session import cached, run_concurrently
 from rulegauge.sources import schemas
 from rulegauge.sources.logs import Logs
 from rulegauge.sources.tables import Database, DayTable
@@ -45,12 +45,9 @@ def quarantine_logs(
         good = DayTable(clean, name, schema).ensure()
         explained = StructType([*schemas.columns("reasons"), *schema])
         bad = DayTable(quarantine, name, explained).ensure()
-        judged = with_reasons(logs.log(name).where(days.partitions()), zones).persist()
-        try:
+        with cached(with_reasons(logs.log(name).where(days.partitions()), zones)) as judged:
             bad.replace_days(judged.where(F.col("reasons") != ""), days)
             good.replace_days(judged.where(F.col("reasons") == ""), days)
-        finally:
-            judged.unpersist()
         return bad.read(days).select(
             F.lit(name).alias("table_name"),
             F.col("ad_id").cast("string"),

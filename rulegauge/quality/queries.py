@@ -32,6 +32,12 @@ def attribution_loss_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return losses.attribution_loss_funnel(logs.decisions, logs.actions, logs.zones)
 
 
+def redundancy_mend_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How each filter's redundancy totals would move if the known faults were mended."""
+    logs = Logs.in_folder(spark, folder)
+    return losses.redundancy_mend_impact(logs.verdicts, logs.decisions)
+
+
 def match_format_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The match texts that do not split into four fields."""
     return payloads.match_format_audit(Logs.in_folder(spark, folder).decisions)

@@ -1,6 +1,6 @@
 """The filters as a whole against the other detectors."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulegauge.functions.days import partition_day
@@ -10,14 +10,17 @@ from rulegauge.operators.events import has_ad, is_from_filters, is_scorer_flag,
 from rulegauge.vocabulary import AD
 
 
+def _filters_fired() -> Column:
+    return is_from_filters() & (F.array_size(decode_list(F.col("matches_json"))) > 0)
+
+
 def scorer_agreement(verdicts: DataFrame) -> DataFrame:
     """Per site and day, the ads that the filters, the scorer, both or neither flag, and kappa."""
-    has_matches = is_from_filters() & (F.array_size(decode_list(F.col("matches_json"))) > 0)
     ads = (
         verdicts.where(has_ad())
         .groupBy(*AD, partition_day().alias("partition_day"))
         .agg(
-            F.max(has_matches.eqNullSafe(True)).alias("filters"),
+            F.max(_filters_fired().eqNullSafe(True)).alias("filters"),
             F.max(is_scorer_flag().eqNullSafe(True)).alias("scorer"),
         )
     )
@@ -47,3 +50,23 @@ def detector_combinations(verdicts: DataFrame, decisions: DataFrame) -> DataFram
         .agg(F.count("*").alias("ads"), F.count_if("rejected").alias("rejected_ads"))
         .withColumn("reject_rate", F.col("rejected_ads") / F.col("ads"))
     )
+
+
+def filter_blind_spots(decisions: DataFrame) -> DataFrame:
+    """The rejected ads on which no filter ever fired, by who rejected them and in which category.
+
+    The redundancy scores start from hits, so they cannot show what the filters miss altogether.
+    """
+    fired = decisions.where(has_ad() & _filters_fired())
+    caught = fired.select(*AD, F.lit(True).alias("caught")).distinct()
+    channel = ["site_code", "source", "moderation_category"]
+    by_others = has_ad() & ~is_from_filters() & (F.col("decision") == "reject")
+    return (
+        decisions.where(by_others)
+        .select("ad_id", *channel)
+        .distinct()
+        .join(caught, AD, "left")
+        .groupBy(channel)
+        .agg(F.count("*").alias("rejected_ads"), F.count_if(F.isnull("caught")).alias("missed_ads"))
+        .withColumn("miss_rate", F.col("missed_ads") / F.col("rejected_ads"))
+    )

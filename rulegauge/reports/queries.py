@@ -96,6 +96,11 @@ def filter_tuning_advice(spark: SparkSession, folder: str) -> DataFrame:
     return tuning.filter_tuning_advice(_reviews(Logs.in_folder(spark, folder)))
 
 
+def filter_queue_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per filter, how long good ads were held back and how long bad ones stayed online."""
+    return tuning.filter_queue_costs(_reviews(Logs.in_folder(spark, folder)))
+
+
 def filter_version_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each new version of a filter finds bad ads at another rate than the one before."""
     return tuning.filter_version_comparison(_reviews(Logs.in_folder(spark, folder)))
@@ -188,6 +193,11 @@ def detector_combinations(spark: SparkSession, folder: str) -> DataFrame:
     return detectors.detector_combinations(logs.verdicts, logs.decisions)
 
 
+def filter_blind_spots(spark: SparkSession, folder: str) -> DataFrame:
+    """The rejected ads that no filter caught, by who found them instead."""
+    return detectors.filter_blind_spots(Logs.in_folder(spark, folder).decisions)
+
+
 def ad_decision_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How ads move between filter decisions and moderator actions."""
     logs = Logs.in_folder(spark, folder)

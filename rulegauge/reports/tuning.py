@@ -80,6 +80,21 @@ def noisiest_filters(reviews: DataFrame, top: int = 10) -> DataFrame:
     return ranked.where(F.col("place") <= top)
 
 
+def filter_queue_costs(reviews: DataFrame) -> DataFrame:
+    """What the waits in each queue cost per filter, to choose between the two queues.
+
+    Premoderation holds an ad back, which delays the good ones. Postmoderation leaves it online,
+    which exposes buyers to the bad ones.
+    """
+    held_back = F.col("filter_decision") == "premoderate"
+    costs = {"delayed": held_back & ~ended_in("reject"), "exposed": ~held_back & ended_in("reject")}
+    figures = [F.count("*").alias("reviews")]
+    for name, applies in costs.items():
+        minutes = F.when(applies, F.col("latency_min")).otherwise(0)
+        figures += [F.count_if(applies).alias(name), F.sum(minutes).alias(f"{name}_minutes")]
+    return explode_filters(reviews).groupBy(FILTER).agg(*figures)
+
+
 def filter_version_comparison(reviews: DataFrame) -> DataFrame:
     """Test each version's reject rate against that of the version that was reviewed before it."""
     versions = (

@@ -2,14 +2,13 @@
 
 import dataclasses
 import math
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rulegauge.plans.landing import land_logs
-from rulegauge.sources.logs import Logs
+from rulegauge.session import run_concurrently
+from rulegauge.sources.logs import Logs, read_parquet
 from rulegauge.sources.schemas import LOGS
-from rulegauge.sources.tables import Database
 
 
 def follow(spark: SparkSession, name: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -18,10 +17,20 @@ def follow(spark: SparkSession, name: str, folder: str, files_per_batch: int = 1
     return reader.parquet(folder)
 
 
-def land_and_follow(logs: Logs, target: Database, names: Iterable[str], batches: int) -> Logs:
-    """Land the named logs and follow the landed tables, catching up in about `batches` steps."""
-    feeds = {}
-    for table in land_logs(logs, target, names):
-        files_per_batch = math.ceil(len(table.read().inputFiles()) / batches) or 1
-        feeds[table.name] = follow(logs.spark, table.name, table.location, files_per_batch)
-    return dataclasses.replace(logs, **feeds)
+def replay(logs: Logs, names: Sequence[str], batches: int, spool: str) -> Logs:
+    """The named logs as streams that deliver their history in about `batches` steps.
+
+    A folder of many files is followed where it lies. A batch cannot take part of a file, so any
+    other source is first written to `spool` in smaller files.
+    """
+    spark = logs.spark
+
+    def as_stream(name: str) -> DataFrame:
+        folder, log = getattr(logs, name), logs.log(name)
+        if not isinstance(folder, str) or len(log.inputFiles()) < batches:
+            folder, pieces = f"{spool}/{name}", batches * spark.sparkContext.defaultParallelism
+            log.write.option("maxRecordsPerFile", math.ceil(log.count() / pieces)).parquet(folder)
+        file_count = len(read_parquet(spark, folder, LOGS[name]).inputFiles())
+        return follow(spark, name, folder, math.ceil(file_count / batches))
+
+    return dataclasses.replace(logs, **dict(zip(names, run_concurrently(spark, as_stream, names))))

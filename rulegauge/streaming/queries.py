@@ -1,7 +1,7 @@
 """The streaming jobs as ready-made queries over a folder of logs.
 
-Each lands the logs in the cluster's shared folder, follows the landed tables in several batches
-until it has caught up, and returns its stored table.
+Each replays the logs in several batches into a new location in the cluster's shared folder, and
+returns its stored table once it has caught up.
 """
 
 from typing import TypeVar
@@ -13,7 +13,7 @@ from rulegauge.sources.logs import Logs
 from rulegauge.sources.tables import Database
 from rulegauge.streaming.appends import AutoRejects, DistinctDecisions
 from rulegauge.streaming.bursts import ResubmissionBursts
-from rulegauge.streaming.feeds import land_and_follow
+from rulegauge.streaming.feeds import replay
 from rulegauge.streaming.job import StreamJob
 from rulegauge.streaming.monitoring import FilterFirings, FilterRedundancy, RunawayFilterAlerts
 from rulegauge.streaming.reviews import ActionAttribution, OverdueReviews, ReviewSamples
@@ -24,9 +24,9 @@ CATCH_UP_BATCHES = 3
 
 
 def _caught_up(kind: type[Job], spark: SparkSession, folder: str) -> Job:
-    target = Database(spark, fresh_location(spark, kind.name))
-    feeds = land_and_follow(Logs.in_folder(spark, folder), target, kind.reads, CATCH_UP_BATCHES)
-    job = kind(target)
+    location = fresh_location(spark, kind.name)
+    feeds = replay(Logs.in_folder(spark, folder), kind.reads, CATCH_UP_BATCHES, f"{location}/feeds")
+    job = kind(Database(spark, location))
     job.catch_up(feeds)
     return job
 

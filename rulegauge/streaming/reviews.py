@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rulegauge.algorithms.joins import lookup
-from rulegauge.functions.days import DateRange
 from rulegauge.functions.matches import version_set
 from rulegauge.functions.times import HOUR
 from rulegauge.operators import events
 from rulegauge.operators.attribution import as_reviews, attribute_actions
 from rulegauge.reports.waiting import queue_events, waits
+from rulegauge.session import cached
 from rulegauge.sources.logs import Logs
 from rulegauge.sources.schemas import INT, LONG, TEXTS, TIME, columns
 from rulegauge.sources.tables import Database
@@ -34,6 +34,17 @@ _REVIEWS = columns(
 _SAMPLES = columns(*VERSION, ("place", INT), "ad_id", ("trigger_at", TIME), ("action_at", TIME))
 
 
+def _still_relevant(history: DataFrame) -> DataFrame:
+    """Each ad's events from its time `since` on, and of all earlier ones just the last trigger."""
+    is_recent = F.col("at") >= F.col("since")
+    return (
+        history.where(is_recent | events.is_queued())
+        .groupBy(*AD, "moderator_decision", F.when(is_recent, F.col("at")))
+        .agg(F.max(F.struct("at", "filter_decision", "matches_json")).alias("event"))
+        .select(*AD, "moderator_decision", "event.*")
+    )
+
+
 class ActionAttribution(StreamJob):
     """Keeps every final action tied to its trigger, in whatever order the two arrive.
 
@@ -58,18 +69,16 @@ class ActionAttribution(StreamJob):
         return events.placed(both, "at").drop("partition_day").writeStream.foreachBatch(self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.journal.record(batch.distinct(), batch_id, "at")
-        if not days:
+        if not self.journal.record(batch.distinct(), batch_id, "at"):
             return
-        touched = self.journal.touched_ads(batch_id)
-        triggers = lookup(self.journal.read(), touched, AD, "inner")
-        recent = self.journal.read(DateRange(first=days[0])).where(events.is_final())
-        actions = lookup(recent, touched, AD, "inner").where(F.col("at") >= F.col("since"))
-        attributed = attribute_actions(
-            triggers.withColumnRenamed("at", "trigger_at"),
-            actions.withColumnRenamed("at", "action_at"),
-        )
-        self.on_change(self.reviews.merge(as_reviews(attributed), [*AD, "action_at"], batch_id))
+        history = lookup(self.journal.read(), self.journal.touched_ads(batch_id), AD, "inner")
+        with cached(_still_relevant(history)) as relevant:
+            attributed = attribute_actions(
+                relevant.withColumnRenamed("at", "trigger_at"),
+                relevant.where(events.is_final()).withColumnRenamed("at", "action_at"),
+            )
+            days = self.reviews.merge(as_reviews(attributed), [*AD, "action_at"], batch_id)
+        self.on_change(days)
 
     def on_change(self, days: list[date]) -> None:
         """Called within a batch, once the reviews of `days` have changed."""

@@ -1,5 +1,6 @@
 """Tables that a micro-batch can write to, and write to again after a stop with the same outcome."""
 
+import math
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date, timedelta
 
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from rulegauge.algorithms.joins import broadcast_if_small
 from rulegauge.functions.days import ALL_DAYS, day_parts, partition_day
+from rulegauge.session import cached
 from rulegauge.sources import files
 from rulegauge.sources.schemas import LONG, columns
 from rulegauge.sources.tables import Database, Days, DayTable
@@ -18,11 +20,15 @@ from rulegauge.vocabulary import AD, DAY_PARTS
 def with_neighbours(days: Iterable[date], reach: timedelta) -> set[date]:
     """The days, and those that a time on them can get to by moving `reach` forward or backward."""
     step = 1 if reach > timedelta(0) else -1
-    distance = -(-abs(reach) // timedelta(days=1))
+    distance = math.ceil(abs(reach) / timedelta(days=1))
     ordinals = {day.toordinal() + step * n for day in days for n in range(distance + 1)}
     return {date.fromordinal(n) for n in ordinals if 1 <= n <= date.max.toordinal()}
 
 
+def _days_of(rows: DataFrame) -> set[date]:
+    return {day for (day,) in rows.select(partition_day()).distinct().collect()}
+
+
 class Journal:
     """The facts that a stream has seen, partitioned by their day and by their batch.
 
@@ -78,26 +84,24 @@ class ResultTable:
     ) -> list[date]:
         """Insert or update `rows` by `key` and remove `withdrawn`, rewriting only their days.
 
-        Returns those days.
+        Returns those days. A replayed batch starts from the copy saved by the first attempt.
         """
         changes = rows.withColumn("is_new", F.lit(True))
         if withdrawn is not None:
             changes = changes.unionByName(withdrawn.withColumn("is_new", F.lit(False)))
-        changes = changes.withColumns(self._partitions).persist()
-        try:
+        with cached(changes.withColumns(self._partitions)) as changes:
             unchanged = self._saved_unchanged(batch_id)
-            touched = changes if unchanged is None else changes.unionByName(unchanged, True)
-            days = [day for (day,) in touched.select(partition_day()).distinct().collect()]
-            if unchanged is None and set(days).intersection(self._table.days()):
+            days = _days_of(changes)
+            if unchanged is not None:
+                days |= _days_of(unchanged)
+            elif days.intersection(self._table.days()):
                 self._save_unchanged(self._table.read(days).join(changes, [*key], "anti"), batch_id)
                 unchanged = self._saved_unchanged(batch_id)
             merged = changes.where("is_new").drop("is_new")
             if unchanged is not None:
                 merged = unchanged.unionByName(merged)
             self._table.replace_days(merged, days)
-        finally:
-            changes.unpersist()
-        return days
+        return sorted(days)
 
     def _save_unchanged(self, rows: DataFrame, batch_id: int) -> None:
         """Copy the rows that a rewrite must keep, since one that stops half way could lose them."""
