@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulegauge.algorithms.joins import lookup
-from rulegauge.session import materialize
+from rulegauge.session import materialize, shuffle_partitions
 from rulegauge.vocabulary import FILTER
 
 WEIGHTS = ["ads", "rejected_ads"]
 
-# Members of longer baskets are spread over the cluster before their partners are listed.
-_LONG_BASKET = 32
+# How many members of one basket a task lists the partners of.
+_BLOCK = 32
 
 
 def _sums() -> list[Column]:
@@ -30,8 +30,8 @@ def _after(items: str, index: str) -> Column:
 
 
 def members(baskets: DataFrame) -> DataFrame:
-    """One row per basket and `filter_id` in it."""
-    return baskets.withColumn("filter_id", F.explode("filters"))
+    """One row per basket and `filter_id` in it, without a copy of the whole array in each."""
+    return baskets.withColumn("filter_id", F.explode("filters")).drop("filters")
 
 
 def filter_sizes(baskets: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def twins(baskets: DataFrame) -> DataFrame:
 
 def restricted_to(baskets: DataFrame, filters: DataFrame) -> DataFrame:
     """The baskets with only the given filters left in them."""
-    kept = lookup(members(baskets).drop("filters"), filters, FILTER, "semi")
+    kept = lookup(members(baskets), filters, FILTER, "semi")
     remaining = F.sort_array(F.collect_list("filter_id")).alias("filters")
     return kept.groupBy("site_code", "basket_id", *WEIGHTS).agg(remaining)
 
@@ -61,49 +61,78 @@ def co_occurrences(baskets: DataFrame) -> DataFrame:
     """The `ads` and `rejected_ads` of every `filter_a` < `filter_b` that share a basket.
 
     A basket gives each result row at most one contribution, and nothing that is not a result row.
+    A long basket is cut into blocks first, which are spread over the cluster.
     """
-    heads = baskets.select("*", F.posexplode("filters").alias("index", "filter_a"))
-    heads = heads.withColumn("rest", _after("filters", "index")).drop("filters")
-    is_long = F.array_size("rest") > _LONG_BASKET
-    spread = heads.where(~is_long).unionByName(heads.where(is_long).hint("rebalance"))
-    partners = spread.withColumn("filter_b", F.explode("rest"))
-    return partners.groupBy("site_code", "filter_a", "filter_b").agg(*_sums())
-
+    length = F.array_size("filters")
+    starts = F.explode(F.sequence(F.lit(1), length, F.lit(_BLOCK)))
+    blocks = (
+        baskets.where(length > _BLOCK)
+        .withColumn("start", starts)
+        .withColumn("filters", F.slice("filters", F.col("start"), length))
+        .repartition(shuffle_partitions(baskets.sparkSession), "basket_id", "start")
+    )
+    heads = F.posexplode(F.slice("filters", 1, _BLOCK)).alias("index", "filter_a")
+    return (
+        baskets.where(length <= _BLOCK)
+        .unionByName(blocks.drop("start"))
+        .select("*", heads)
+        .withColumn("filter_b", F.explode(_after("filters", "index")))
+        .groupBy("site_code", "filter_a", "filter_b")
+        .agg(*_sums())
+    )
 
-def covering_partners(baskets: DataFrame, percent: int, min_ads: int = 1) -> DataFrame:
-    """For each filter with `min_ads`, every partner that shares at least `percent` of its ads.
 
-    This is an exact set-containment join by prefix filtering (Chaudhuri et al., ICDE 2006). Such a
-    partner cannot miss more than the remaining share of the filter's ads, so it occurs in any
-    selection that is larger. Candidates come from the filter's shortest baskets that make up such a
-    selection. Its longer baskets are only probed for those candidates and never paired up.
+def _likely_partners(baskets: DataFrame, percent: int, min_ads: int) -> DataFrame:
+    """Each filter's `totals`, and the `candidates` that its shortest baskets do not rule out.
 
-    Returns the filter's `ads` and `rejected_ads`, `partner_id`, `shared_ads` and `shared_rejected`.
+    The prefix holds the ads that a partner may miss and a fifth of the others. A candidate must be
+    on that fifth, so a filter has few, however many other filters it has met.
     """
-    sized = members(baskets).withColumn("length", F.array_size("filters"))
+    sized = members(baskets.withColumn("length", F.array_size("filters")))
     whole = Window.partitionBy(FILTER)
     so_far, total = F.sum("ads").over(whole.orderBy("length")), F.sum("ads").over(whole)
-    lengths = sized.groupBy(*FILTER, "length").agg(*_sums())
-    lengths = lengths.withColumn("enough", 100 * so_far > (100 - percent) * total)
-    prefixes = lengths.groupBy(FILTER).agg(
-        F.min(F.when(F.col("enough"), F.col("length"))).alias("prefix_length"),
-        F.struct(*_sums()).alias("totals"),
+    is_enough = 500 * so_far >= (500 - 4 * percent) * total
+    prefixes = (
+        sized.groupBy(*FILTER, "length")
+        .agg(*_sums())
+        .withColumn("prefix", F.when(is_enough, F.struct("length", so_far.alias("ads"))))
+        .groupBy(FILTER)
+        .agg(F.min("prefix").alias("prefix"), F.struct(*_sums()).alias("totals"))
+        .where(F.col("totals.ads") >= min_ads)
     )
-    candidates = (
-        lookup(sized, prefixes.where(F.col("totals.ads") >= min_ads), FILTER, "inner")
-        .where(F.col("length") <= F.col("prefix_length"))
+    in_prefix = lookup(sized, prefixes, FILTER).where(F.col("length") <= F.col("prefix.length"))
+    missed = F.col("prefix.ads") - F.sum("ads")
+    return (
+        in_prefix.join(baskets.select("basket_id", "filters"), "basket_id")
         .withColumn("partner_id", F.explode(F.array_remove("filters", F.col("filter_id"))))
+        .groupBy(*FILTER, "totals", "prefix", "partner_id")
+        .agg((100 * missed <= (100 - percent) * F.col("totals.ads")).alias("possible"))
+        .where("possible")
         .groupBy(*FILTER, "totals")
-        .agg(F.collect_set("partner_id").alias("candidates"))
+        .agg(F.collect_list("partner_id").alias("candidates"))
     )
-    shared = (
-        lookup(sized, candidates, FILTER, "inner")
-        .withColumn("partner_id", F.explode(F.array_intersect("candidates", "filters")))
+
+
+def covering_partners(baskets: DataFrame, percent: int, min_ads: int = 1) -> DataFrame:
+    """For each filter with `min_ads`, every partner that shares at least `percent` of its ads.
+
+    This is an exact set-containment join by prefix filtering (Chaudhuri et al., ICDE 2006). Such a
+    partner misses at most the remaining share of the filter's ads, so it shows up in any larger
+    selection of them. Only a filter's shortest baskets are therefore searched for candidates. Its
+    longer ones are just probed for those, and never paired up.
+
+    Returns the filter's `ads` and `rejected_ads`, `partner_id`, `shared_ads` and `shared_rejected`.
+    """
+    present = members(baskets).select("basket_id", F.col("filter_id").alias("partner_id"))
+    return (
+        lookup(members(baskets), _likely_partners(baskets, percent, min_ads), FILTER, "inner")
+        .withColumn("partner_id", F.explode("candidates"))
+        .join(present, ["basket_id", "partner_id"], "semi")
         .groupBy(*FILTER, "totals", "partner_id")
         .agg(F.sum("ads").alias("shared_ads"), F.sum("rejected_ads").alias("shared_rejected"))
+        .where(100 * F.col("shared_ads") >= percent * F.col("totals.ads"))
+        .select(*FILTER, "totals.*", "partner_id", "shared_ads", "shared_rejected")
     )
-    covering = shared.where(100 * F.col("shared_ads") >= percent * F.col("totals.ads"))
-    return covering.select(*FILTER, "totals.*", "partner_id", "shared_ads", "shared_rejected")
 
 
 def frequent_sets(baskets: DataFrame, min_ads: int, min_percent: int, max_size: int) -> DataFrame:

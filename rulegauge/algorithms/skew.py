@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rulegauge.session import shuffle_partitions
+
 # The session setting for the number of rows from which a key counts as hot, and its default.
 HOT_KEY_ROWS = "spark.rulegauge.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 20_000
@@ -19,9 +21,8 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     The answer only chooses between two exact ways of treating a key, so an estimate is enough. At
     most four keys per shuffle partition are named: any other is below a quarter of a partition.
     """
-    settings = rows.sparkSession.conf
-    hot_rows = int(settings.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    most_keys = 4 * int(settings.get("spark.sql.shuffle.partitions"))
+    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    most_keys = 4 * shuffle_partitions(rows.sparkSession)
     draws = min(_DRAWS, hot_rows)
     fingerprint = f"xxhash64({', '.join(key)})"
     probe = rows.select(*key).sample(draws / hot_rows, seed=0).groupBy(F.expr(fingerprint)).count()

@@ -8,12 +8,14 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rulegauge.vocabulary import DAY_PARTS
+_SAME_DAY = "year = '{0}' AND month = '{1}' AND day = '{2}'"
+_FROM_DAY = "(year > '{0}' OR year = '{0}' AND (month > '{1}' OR month = '{1}' AND day >= '{2}'))"
+_UNTIL_DAY = "(year < '{0}' OR year = '{0}' AND (month < '{1}' OR month = '{1}' AND day <= '{2}'))"
 
 
 def partition_day() -> Column:
     """The date in the row's `year`, `month` and `day`."""
-    return F.make_date(*(F.col(part).cast("int") for part in DAY_PARTS))
+    return F.expr("make_date(int(year), int(month), int(day))")
 
 
 def day_parts(when: Column) -> dict[str, Column]:
@@ -71,17 +73,11 @@ class DateRange:
         The texts are compared as they are, so that a metastore can prune partitions and Parquet
         can skip row groups. Neither can do so for a date computed from them.
         """
-        year, month, day = (F.col(part) for part in DAY_PARTS)
-        inside = F.lit(True)
-        if self.first:
-            y, m, d = day_texts(self.first)
-            if self.first == self.last:
-                return (year == y) & (month == m) & (day == d)
-            inside &= (year > y) | (year == y) & ((month > m) | (month == m) & (day >= d))
-        if self.last:
-            y, m, d = day_texts(self.last)
-            inside &= (year < y) | (year == y) & ((month < m) | (month == m) & (day <= d))
-        return inside
+        if self.first and self.first == self.last:
+            return F.expr(_SAME_DAY.format(*day_texts(self.first)))
+        bounds = ((_FROM_DAY, self.first), (_UNTIL_DAY, self.last))
+        tests = [test.format(*day_texts(day)) for test, day in bounds if day]
+        return F.expr(" AND ".join(tests) or "true")
 
 
 ALL_DAYS = DateRange()

@@ -5,6 +5,7 @@ Every time is a `timestamp_ntz`: instants are held in UTC, local times as the si
 shifts them around clock changes, so this module uses interval arithmetic instead.
 """
 
+import json
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 
@@ -36,13 +37,12 @@ def has_zone(zones: Mapping[str, str]) -> Column:
 
 def local_time(utc: Column, zones: Mapping[str, str]) -> Column:
     """The wall clock at `utc` on the row's site; null for a site without a zone."""
-    zone_of = F.create_map(*(F.lit(text) for entry in zones.items() for text in entry))
-    zone = F.try_element_at(zone_of.cast("map<string,string>"), F.col("site_code"))
-    return F.convert_timezone(F.lit("UTC"), zone, utc)
+    zone_of = F.from_json(F.lit(json.dumps(dict(zones))), "map<string,string>")
+    return F.convert_timezone(F.lit("Z"), F.try_element_at(zone_of, "site_code"), utc)
 
 
 def elapsed(start: Column, end: Column, unit: timedelta) -> Column:
-    """Whole units from `start` to `end`, rounded down."""
+    """The whole seconds from `start` to `end`, rounded down to whole units."""
     return F.floor((end - start).cast("long") / unit.total_seconds())
 
 

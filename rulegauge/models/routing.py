@@ -17,7 +17,6 @@ from rulegauge.operators.redundancy import mark_ads
 from rulegauge.reports.tuning import ended_in
 from rulegauge.session import materialize
 
-_CASE = ["site_code", "filters", "scored"]
 _RULE = ["site_code", "condition"]
 _FLAGGED, _PASSED = "the scorer flags the ad", "the scorer passes the ad"
 
@@ -28,9 +27,9 @@ def review_cases(reviews: DataFrame, verdicts: DataFrame, held_out: Column) -> D
     marked = mark_ads(dated, scored=scorer_flags(verdicts))
     cases = marked.withColumn("filters", filter_set(F.col("match_list")))
     return materialize(
-        cases.groupBy(*_CASE, held_out.alias("held_out")).agg(
-            F.count("*").alias("reviews"), F.count_if(ended_in("reject")).alias("rejected")
-        )
+        cases.groupBy("site_code", "filters", "scored", held_out.alias("held_out"))
+        .agg(F.count("*").alias("reviews"), F.count_if(ended_in("reject")).alias("rejected"))
+        .withColumn("case_id", F.monotonically_increasing_id())
     )
 
 
@@ -56,7 +55,7 @@ def learn_rules(
     safe = materialize(met.groupBy(_RULE).agg(route.alias("route")).dropna(subset="route"))
     settled = (
         lookup(met, safe, _RULE, "inner")
-        .groupBy(*_CASE, "reviews")
+        .groupBy("site_code", "case_id", "reviews")
         .agg(F.sort_array(F.collect_set("condition")).alias("conditions"))
         .select("site_code", F.col("conditions").alias("filters"), F.col("reviews").alias("ads"))
     )
@@ -74,9 +73,10 @@ def evaluate_rules(cases: DataFrame, rules: DataFrame) -> DataFrame:
     """
     rule = ["priority", "condition", "route"]
     first_match = F.min(F.when(F.isnotnull("priority"), F.struct(*rule))).alias("rule")
-    routed = lookup(_with_conditions(cases), rules, _RULE).groupBy(cases.columns).agg(first_match)
+    case = ["site_code", "case_id", "held_out", "reviews", "rejected"]
+    routed = lookup(_with_conditions(cases), rules, _RULE).groupBy(case).agg(first_match)
     # A rule that earlier ones leave nothing to is listed all the same.
-    routed = routed.select(*cases.columns, "rule.*").unionByName(rules, allowMissingColumns=True)
+    routed = routed.select(*case, "rule.*").unionByName(rules, allowMissingColumns=True)
 
     wrong = F.when(F.col("route") == "accept", F.col("rejected"))
     wrong = wrong.when(F.col("route") == "reject", F.col("reviews") - F.col("rejected"))

@@ -15,6 +15,7 @@ from rulegauge.algorithms.components import connected_components
 from rulegauge.algorithms.cover import greedy_cover
 from rulegauge.algorithms.skew import HOT_KEY_ROWS, hot_key_test
 from rulegauge.algorithms.timeline import Timeline, earlier, later
+from rulegauge.session import materialize
 from tests.comparison import assert_same_rows
 from tests.made_up import at
 
@@ -89,7 +90,8 @@ def ads() -> list[tuple[str, tuple[str, ...]]]:
 def baskets(spark, ads):
     rows = [(site, basket, count, 0) for (site, basket), count in Counter(ads).items()]
     schema = "site_code string, filters array<string>, ads long, rejected_ads long"
-    return spark.createDataFrame(rows, schema).coalesce(2).cache()
+    weighted = spark.createDataFrame(rows, schema).coalesce(2)
+    return materialize(weighted.withColumn("basket_id", F.monotonically_increasing_id()))
 
 
 def support(ads, size: int, arrange=combinations) -> Counter:
