@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from rulegauge.algorithms.baskets import members
 from rulegauge.algorithms.joins import broadcast_if_small, lookup
 from rulegauge.functions.matches import filter_set
-from rulegauge.reports.tuning import ended_in, review_counts
+from rulegauge.operators.attribution import review_counts
+from rulegauge.operators.events import ended_in
 from rulegauge.session import materialize
 from rulegauge.vocabulary import FILTER
 

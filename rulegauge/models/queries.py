@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rulegauge.functions.times import instant
 from rulegauge.models import filters, rejection, routing, workload
 from rulegauge.operators.attribution import reviews
-from rulegauge.reports.tuning import ended_in
+from rulegauge.operators.events import ended_in
 from rulegauge.session import fresh_location, materialize
 from rulegauge.sources.logs import Logs
 from rulegauge.vocabulary import AD

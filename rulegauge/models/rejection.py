@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulegauge.functions.matches import filter_set
-from rulegauge.reports.tuning import ended_in
+from rulegauge.operators.events import ended_in
 from rulegauge.session import materialize
 
 _MOST_CERTAIN = 1e-6

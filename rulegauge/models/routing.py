@@ -12,9 +12,8 @@ from rulegauge.algorithms.cover import greedy_cover
 from rulegauge.algorithms.joins import lookup
 from rulegauge.functions.matches import filter_set
 from rulegauge.functions.statistics import wilson_interval
-from rulegauge.operators.events import scorer_flags
+from rulegauge.operators.events import ended_in, scorer_flags
 from rulegauge.operators.redundancy import mark_ads
-from rulegauge.reports.tuning import ended_in
 from rulegauge.session import materialize
 
 _RULE = ["site_code", "condition"]

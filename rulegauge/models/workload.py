@@ -39,7 +39,8 @@ def train_latency_model(
     """
     examples = reviews.withColumn("estimate", F.lit(0.0))
     trust = F.count("*") / (F.count("*") + prior_reviews)
-    effect = F.percentile_approx(F.log1p("latency_min") - F.col("estimate"), 0.5) * trust
+    # The median keeps a count per distinct value, so rounding bounds its memory.
+    effect = F.median(F.rint(1000 * (F.log1p("latency_min") - F.col("estimate")))) / 1000 * trust
     model = []
     for factor, level in _latency_factors(zones).items():
         levels = examples.groupBy(F.lit(factor).alias("factor"), level.alias("level"))

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from rulegauge.algorithms.joins import lookup
 from rulegauge.algorithms.timeline import Timeline, earlier
 from rulegauge.functions.times import MINUTE, elapsed
-from rulegauge.operators.events import filter_triggers, final_moderator_actions, has_ad, is_queued
-from rulegauge.operators.matches import decode_matches
-from rulegauge.vocabulary import AD, QUEUES
+from rulegauge.operators.events import (
+    ended_in,
+    filter_triggers,
+    final_moderator_actions,
+    has_ad,
+    is_queued,
+)
+from rulegauge.operators.matches import decode_matches, explode_filters
+from rulegauge.vocabulary import AD, FILTER, QUEUES
 
 # Of two triggers before an action, the one that is greater in these columns takes it.
 TRIGGER_PRECEDENCE = ["trigger_at", "filter_decision", "matches_json"]
@@ -86,6 +92,20 @@ def reviews(decisions: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
+def review_counts(reviews: DataFrame) -> DataFrame:
+    """Per filter: its `reviews`, and how many were `accepted`, `edited` and `rejected`."""
+    return (
+        explode_filters(reviews)
+        .groupBy(FILTER)
+        .agg(
+            F.count("*").alias("reviews"),
+            F.count_if(ended_in("accept")).alias("accepted"),
+            F.count_if(ended_in("edit")).alias("edited"),
+            F.count_if(ended_in("reject")).alias("rejected"),
+        )
+    )
+
+
 def trigger_action_pairs(triggers: DataFrame, actions: DataFrame) -> DataFrame:
     """Left-join the distinct triggers to the later actions that they compete for.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rulegauge.functions.days import partition_day
 from rulegauge.functions.times import parse_time
-from rulegauge.operators.matches import decode_matches, explode_filters
+from rulegauge.operators.matches import decode_matches, explode_filters, explode_matches
 from rulegauge.vocabulary import (
     AD,
     FILTERS_SOURCE,
@@ -49,6 +49,10 @@ def is_final() -> Column:
     return F.col("moderator_decision").isin(*FINAL_ACTIONS)
 
 
+def ended_in(action: str) -> Column:
+    return F.col("moderator_decision") == action
+
+
 def filter_triggers(decisions: DataFrame) -> DataFrame:
     """The decisions that the filters made, with their time as `trigger_at`.
 
@@ -90,6 +94,12 @@ def firings(decisions: DataFrame) -> DataFrame:
     return explode_filters(decode_matches(on_site))
 
 
+def match_texts(decisions: DataFrame) -> DataFrame:
+    """The distinct match texts of each site's triggers, with their `occurrences`."""
+    matches = explode_matches(decode_matches(filter_triggers(decisions)))
+    return matches.groupBy("site_code", "match_text").agg(F.count("*").alias("occurrences"))
+
+
 def rejections(decisions: DataFrame) -> DataFrame:
     """The ad and partition day of every rejection, repeats included."""
     rejected = decisions.where(is_rejection() & has_ad())

@@ -6,22 +6,11 @@ from pyspark.sql import functions as F
 from rulegauge.functions.days import partition_day
 from rulegauge.functions.matches import full_body, pieces
 from rulegauge.functions.payloads import SLOTS, json_elements
-from rulegauge.operators.events import filter_triggers, has_ad, is_from_filters
-from rulegauge.operators.matches import (
-    decode_matches,
-    explode_filters,
-    explode_matches,
-    match_fields,
-)
+from rulegauge.operators.events import has_ad, is_from_filters, match_texts
+from rulegauge.operators.matches import decode_matches, explode_filters, match_fields
 from rulegauge.vocabulary import FILTER, MATCHES_KEY, MISSPELT_MATCHES_KEY
 
 
-def match_texts(decisions: DataFrame) -> DataFrame:
-    """The distinct match texts of each site's triggers, with their `occurrences`."""
-    matches = explode_matches(decode_matches(filter_triggers(decisions)))
-    return matches.groupBy("site_code", "match_text").agg(F.count("*").alias("occurrences"))
-
-
 def match_format_audit(decisions: DataFrame) -> DataFrame:
     """The match texts without exactly four pieces, with what unescaped pipes cut off recovered."""
     split = pieces(F.col("match_text"))

@@ -9,9 +9,14 @@ from rulegauge.algorithms.cover import greedy_cover
 from rulegauge.algorithms.joins import lookup
 from rulegauge.functions.matches import filter_set, full_body, pieces
 from rulegauge.functions.payloads import decode_list
-from rulegauge.operators.events import has_ad, is_from_filters, is_rejection, scorer_flags
+from rulegauge.operators.events import (
+    has_ad,
+    is_from_filters,
+    is_rejection,
+    match_texts,
+    scorer_flags,
+)
 from rulegauge.operators.matches import match_fields
-from rulegauge.quality.payloads import match_texts
 from rulegauge.session import materialize
 from rulegauge.vocabulary import AD, FILTER
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rulegauge.operators.attribution import reviews
 from rulegauge.operators.hits import filter_hits
 from rulegauge.operators.redundancy import filter_redundancy
+from rulegauge.operators.waits import queue_events
 from rulegauge.reports import (
     activity,
     detectors,
@@ -31,7 +32,7 @@ def _reviews(logs: Logs) -> DataFrame:
 
 
 def _queue(logs: Logs) -> DataFrame:
-    return waiting.queue_events(logs.decisions, logs.actions)
+    return queue_events(logs.decisions, logs.actions)
 
 
 def _ads(logs: Logs) -> DataFrame:

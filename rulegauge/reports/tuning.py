@@ -1,35 +1,18 @@
 """Which filters to tighten, promote or retire, judged by what moderators did with their ads."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulegauge.algorithms.timeline import Timeline, earlier
 from rulegauge.functions.matches import filter_set, version_set
 from rulegauge.functions.statistics import two_proportion_z, wilson_interval
-from rulegauge.operators.events import firings, has_ad, is_auto_reject
+from rulegauge.operators.attribution import review_counts
+from rulegauge.operators.events import ended_in, firings, has_ad, is_auto_reject
 from rulegauge.operators.matches import explode_filters
 from rulegauge.session import materialize
 from rulegauge.vocabulary import AD, FILTER, VERSION
 
 
-def ended_in(action: str) -> Column:
-    return F.col("moderator_decision") == action
-
-
-def review_counts(reviews: DataFrame) -> DataFrame:
-    """Per filter: its `reviews`, and how many were `accepted`, `edited` and `rejected`."""
-    return (
-        explode_filters(reviews)
-        .groupBy(FILTER)
-        .agg(
-            F.count("*").alias("reviews"),
-            F.count_if(ended_in("accept")).alias("accepted"),
-            F.count_if(ended_in("edit")).alias("edited"),
-            F.count_if(ended_in("reject")).alias("rejected"),
-        )
-    )
-
-
 def filter_tuning_advice(
     reviews: DataFrame, autoreject_from: float = 0.8, retire_up_to: float = 0.1
 ) -> DataFrame:

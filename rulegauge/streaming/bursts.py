@@ -2,9 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import ArrayType
 
 from rulegauge.algorithms.joins import lookup
 from rulegauge.functions.days import DateRange
@@ -13,13 +14,14 @@ from rulegauge.functions.times import slot_of
 from rulegauge.operators import events
 from rulegauge.operators.matches import decode_matches
 from rulegauge.sources.logs import Logs
-from rulegauge.sources.schemas import FLAG, LONG, TEXTS, TIME, columns
+from rulegauge.sources.schemas import LONG, TEXTS, TIME, columns
 from rulegauge.sources.tables import Database
 from rulegauge.streaming.job import StreamJob
 from rulegauge.streaming.sinks import Journal, ResultTable, with_neighbours
 from rulegauge.vocabulary import AD
 
-_SUBMISSIONS = columns(*AD, ("at", TIME), ("auto_rejected", FLAG), ("filters", TEXTS))
+_TIMES = ArrayType(TIME)
+_SLOTS = columns(*AD, ("at", TIME), ("times", _TIMES), ("rejections", _TIMES), ("filters", TEXTS))
 _SESSIONS = columns(
     *AD,
     ("started_at", TIME),
@@ -30,23 +32,40 @@ _SESSIONS = columns(
 )
 
 
-def sessions(submissions: DataFrame, gap: timedelta) -> DataFrame:
-    """Split each ad's submissions wherever more than `gap` passes between two of them.
+def _union_of(arrays: str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
-    No session ends within a slot as wide as the gap, so slots are summed up first. The window that
-    joins them then sees at most one row per slot, however busy the ad is.
+
+def slot_summaries(triggers: DataFrame, gap: timedelta) -> DataFrame:
+    """Each ad's distinct times, auto-reject times and filters per slot as wide as `gap`.
+
+    No session ends within such a slot, and a slot has only so many seconds, so a summary loses
+    nothing and stays small however busy the ad is.
     """
-    slots = (
-        submissions.withColumn("filter_id", F.explode_outer("filters"))
-        .groupBy(*AD, slot_of(F.col("at"), gap).alias("slot"))
+    fired = F.explode_outer(filter_set(F.col("match_list")))
+    time = F.col("trigger_at")
+    return (
+        decode_matches(triggers)
+        .withColumn("filter_id", fired)
+        .groupBy(*AD, slot_of(time, gap))
         .agg(
-            F.min("at").alias("first"),
-            F.max("at").alias("last"),
-            F.size(F.collect_set("at")).alias("times"),
-            F.size(F.collect_set(F.when(F.col("auto_rejected"), F.col("at")))).alias("rejections"),
+            F.min(time).alias("at"),
+            F.collect_set(time).alias("times"),
+            F.collect_set(F.when(events.is_auto_reject(), time)).alias("rejections"),
             F.collect_set("filter_id").alias("filters"),
         )
     )
+
+
+def sessions(summaries: DataFrame, gap: timedelta) -> DataFrame:
+    """Join each ad's slot summaries, of any batches, unless more than `gap` lies between them."""
+    slots = summaries.groupBy(*AD, slot_of(F.col("at"), gap).alias("slot")).agg(
+        F.min("at").alias("first"),
+        F.max(F.array_max("times")).alias("last"),
+        F.size(_union_of("times")).alias("times"),
+        F.size(_union_of("rejections")).alias("rejections"),
+        _union_of("filters").alias("filters"),
+    )
     in_order = Window.partitionBy(AD).orderBy("slot")
     opens_session = F.col("first") > F.lag("last").over(in_order) + F.lit(gap)
     return (
@@ -58,7 +77,7 @@ def sessions(submissions: DataFrame, gap: timedelta) -> DataFrame:
             F.max("last").alias("ended_at"),
             F.sum("times").alias("submissions"),
             F.sum("rejections").alias("autorejects"),
-            F.size(F.array_distinct(F.flatten(F.collect_set("filters")))).alias("filter_count"),
+            F.size(_union_of("filters")).alias("filter_count"),
         )
         .drop("session")
     )
@@ -78,21 +97,15 @@ class ResubmissionBursts(StreamJob):
     ) -> None:
         super().__init__(target)
         self.gap, self.min_submissions = gap, min_submissions
-        self.journal = Journal(target, self.name, _SUBMISSIONS)
+        self.journal = Journal(target, self.name, _SLOTS)
         self.table = ResultTable(target, self.name, _SESSIONS, dated_by="ended_at")
 
     def writer(self, feeds: Logs) -> DataStreamWriter:
         triggers = events.placed(events.filter_triggers(feeds.decisions), "trigger_at")
-        submissions = decode_matches(triggers).select(
-            *AD,
-            F.col("trigger_at").alias("at"),
-            events.is_auto_reject().alias("auto_rejected"),
-            filter_set(F.col("match_list")).alias("filters"),
-        )
-        return submissions.writeStream.foreachBatch(self.apply)
+        return triggers.writeStream.foreachBatch(self.apply)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.journal.record(batch.distinct(), batch_id, "at")
+    def apply(self, triggers: DataFrame, batch_id: int) -> None:
+        days = self.journal.record(slot_summaries(triggers, self.gap), batch_id, "at")
         if not days:
             return
         touched = self.journal.touched_ads(batch_id)

@@ -12,7 +12,7 @@ from rulegauge.functions.matches import version_set
 from rulegauge.functions.times import HOUR
 from rulegauge.operators import events
 from rulegauge.operators.attribution import as_reviews, attribute_actions
-from rulegauge.reports.waiting import queue_events, waits
+from rulegauge.operators.waits import queue_events, waits
 from rulegauge.session import cached
 from rulegauge.sources.logs import Logs
 from rulegauge.sources.schemas import INT, LONG, TEXTS, TIME, columns
@@ -108,7 +108,7 @@ class ReviewSamples(ActionAttribution):
         return ranked.where(F.col("place") <= self.size)
 
     def on_change(self, days: list[date]) -> None:
-        accepted = self.reviews.read(days).where(F.col("moderator_decision") == "accept")
+        accepted = self.reviews.read(days).where(events.ended_in("accept"))
         per_version = accepted.select("*", F.inline(version_set(F.col("match_list"))))
         per_day = [*VERSION, F.col("action_at").cast("date")]
         self.candidates.replace_days(self._latest(per_version, per_day), days)
