@@ -72,12 +72,17 @@ def _options(args: argparse.Namespace) -> LoadOptions:
     return LoadOptions(*(getattr(args, field.name) for field in dataclasses.fields(LoadOptions)))
 
 
+def _verified(logs: Logs) -> Logs:
+    """Refuse files with other columns, which would load as empty days over the stored ones."""
+    return dataclasses.replace(logs, **{name: logs.verified_log(name) for name in LOGS})
+
+
 def _refresh(logs: Logs, target: Warehouse, args: argparse.Namespace) -> None:
-    refresh_day(logs, target, args.date, _options(args))
+    refresh_day(_verified(logs), target, args.date, _options(args))
 
 
 def _backfill(logs: Logs, target: Warehouse, args: argparse.Namespace) -> None:
-    backfill_tables(logs, target, DateRange(args.first, args.last), _options(args))
+    backfill_tables(_verified(logs), target, DateRange(args.first, args.last), _options(args))
 
 
 def _land(logs: Logs, target: Warehouse, args: argparse.Namespace) -> None:

@@ -1,4 +1,6 @@
-"""Listing of paths on whatever file system the cluster uses."""
+"""Paths on whatever file system the cluster uses."""
+
+import re
 
 from pyspark.sql import SparkSession
 
@@ -7,8 +9,24 @@ COMPLETE = "_SUCCESS"
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+def _resolve(spark: SparkSession, location: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The one absolute spelling of a location, with its scheme."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match `pattern`, in ascending order."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}")
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or [])
+    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    file_system, path = _resolve(spark, f"{literal_folder}/{pattern}")
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])

@@ -63,6 +63,10 @@ class Database:
     location: str
     name: str | None = None
 
+    def __post_init__(self) -> None:
+        # The catalog would resolve a relative location against its own warehouse folder.
+        object.__setattr__(self, "location", files.qualified(self.spark, self.location))
+
     @property
     def identifier(self) -> str:
         digest = hashlib.sha256(self.location.encode()).hexdigest()
@@ -104,14 +108,14 @@ class DayTable:
             require_columns(self.spark.table(self.identifier).schema, self.schema, self.name)
             return self
         self.database.ensure()
-        has_days = files.glob(self.spark, self.location, "year=*")
+        files.make_folder(self.spark, self.location)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.identifier} ({self.schema.toDDL()}) USING parquet"
             " OPTIONS (partitionOverwriteMode 'dynamic')"
             f" PARTITIONED BY ({', '.join(self.partition_columns)})"
             f" LOCATION {_sql_text(self.location)}"
         )
-        if has_days:
+        if files.glob(self.spark, self.location, "year=*"):
             self.spark.catalog.recoverPartitions(self.identifier)
         return self
 

@@ -3,6 +3,7 @@
 import pytest
 
 from rulegauge.cli import main
+from rulegauge.sources.schemas import SchemaMismatch
 from tests.comparison import assert_same_rows
 from tests.made_up import SPAM, action, in_slot, trigger, verdict, write_logs
 
@@ -35,6 +36,12 @@ def test_land_then_refresh_backfill_and_stream(spark, folder, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/auto_rejects").count() == 1
 
 
+def test_a_log_with_other_columns_is_refused(folder, tmp_path):
+    swapped = ["--logs", folder, "--verdict-events", f"{folder}/decision_events.parquet"]
+    with pytest.raises(SchemaMismatch, match="verdict_type is missing"):
+        main(["refresh", *swapped, "--target", f"{tmp_path}/out", "--date", "2024-04-01"])
+
+
 def test_query_writes_its_result(spark, folder, tmp_path):
     main(["query", "trigger_fates", "--logs", folder, "--output", f"{tmp_path}/fates"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/fates").select("fate"), [("reviewed",)])

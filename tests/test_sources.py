@@ -1,5 +1,6 @@
 """Opening logs, and the guarantees of stored tables."""
 
+import os
 from datetime import date
 
 import pytest
@@ -83,6 +84,15 @@ def test_a_catalog_that_lacks_the_table_adopts_its_files(spark, table):
     assert content(DayTable(elsewhere, "numbers", SCHEMA).ensure()) == content(table)
 
 
+def test_every_spelling_of_a_location_is_the_same_database(spark, tmp_path, rows):
+    folder = tmp_path / "it's [mine]"
+    relative = Database(spark, f"{os.path.relpath(folder)}/")
+    assert relative == Database(spark, str(folder))
+    DayTable(relative, "numbers", SCHEMA).ensure().append(rows((1, 10)))
+    adopted = DayTable(Database(spark, str(folder), name="respelt"), "numbers", SCHEMA).ensure()
+    assert content(adopted) == [(1, 10)]
+
+
 def test_a_table_with_other_columns_is_refused(table):
     with pytest.raises(schemas.SchemaMismatch, match="n is int, expected string"):
         DayTable(table.database, "numbers", schemas.columns("n", "year", "month", "day")).ensure()
