@@ -20,11 +20,15 @@ _EDGES = "site_code string, node string, root string"
 
 
 def _contract_locally(edges: DataFrame, chunk_rows: int) -> DataFrame:
-    """Replace each chunk of a task's edges by stars, which saves most of the global steps."""
+    """Replace each chunk of a task's edges by stars, which saves most of the global steps.
+
+    The helpers are nested so that they travel with the job, and executors need not import them.
+    """
 
     def stars(chunk: pd.DataFrame) -> pd.DataFrame:
-        site_of, sites = pd.factorize(chunk["site_code"])
-        name_of, names = pd.factorize(pd.concat([chunk["node"], chunk["root"]]), sort=True)
+        """Number the nodes in order, then hook roots to lesser ones until no edge joins two."""
+        sites, site_of = np.unique(chunk["site_code"], return_inverse=True)
+        names, name_of = np.unique(pd.concat([chunk["node"], chunk["root"]]), return_inverse=True)
         nodes, ends = np.unique(np.tile(site_of, 2) * len(names) + name_of, return_inverse=True)
         left, right = np.split(ends, 2)
         root = np.arange(len(nodes))

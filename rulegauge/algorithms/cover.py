@@ -48,7 +48,7 @@ def _pick_from_shortlists(uncovered: DataFrame, percent: int, budget: int) -> Da
         site, site_ads, rival_gain, rival_id = key
         ads = summary["ads"].to_numpy()
         basket_of = np.repeat(np.arange(len(summary)), summary["filters"].map(len))
-        filter_of, ids = pd.factorize(np.concatenate(summary["filters"].tolist()), sort=True)
+        ids, filter_of = np.unique(np.concatenate(summary["filters"].tolist()), return_inverse=True)
         covered, picks = site_ads - ads.sum(), []
         while 100 * covered < percent * site_ads and len(basket_of):
             gains = np.bincount(filter_of, weights=ads[basket_of]).astype(np.int64)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rulegauge.algorithms.skew import hot_key_test
-from rulegauge.functions.times import HOUR, slot_of
+from rulegauge.functions.times import slot_of
 from rulegauge.session import materialize
 
 # An aggregate that can be applied to its own partial results: `F.max`, `F.min` or `F.sum`.
@@ -66,7 +66,7 @@ class Timeline:
     order: Sequence[str]
     per_point: Sequence[Column] = ()
     lanes: Sequence[str] = ()
-    slice_width: timedelta = HOUR
+    slice_width: timedelta = timedelta(minutes=5)
 
     def scan(self, events: DataFrame, **measures: Running) -> DataFrame:
         """The points of `events`, with one more column per measure. Events need a time to count."""

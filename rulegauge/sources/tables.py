@@ -111,7 +111,6 @@ class DayTable:
         files.make_folder(self.spark, self.location)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.identifier} ({self.schema.toDDL()}) USING parquet"
-            " OPTIONS (partitionOverwriteMode 'dynamic')"
             f" PARTITIONED BY ({', '.join(self.partition_columns)})"
             f" LOCATION {_sql_text(self.location)}"
         )
@@ -138,10 +137,8 @@ class DayTable:
 
     def replace_day(self, rows: DataFrame, day: date) -> None:
         """Make `rows` the whole content of one day. No rows clear it."""
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.identifier} PARTITION ({_partition_spec(day)}) TABLE {{rows}}",
-            rows=self._conformed(rows).drop(*DAY_PARTS),
-        )
+        values = self._conformed(rows).drop(*DAY_PARTS)
+        self._overwrite(f"PARTITION ({_partition_spec(day)})", values)
 
     def replace_partitions(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Replace just the partitions that `rows` fall in, once all new files are written.
@@ -150,7 +147,7 @@ class DayTable:
         """
         conformed = self._conformed(rows)
         arranged = balanced_by_day(conformed) if rebalance else conformed
-        arranged.write.insertInto(self.identifier, overwrite=True)
+        self._overwrite("WITH ('partitionOverwriteMode' = 'dynamic')", arranged)
 
     def replace_days(
         self, rows: DataFrame, days: Days = ALL_DAYS, *, rebalance: bool = True
@@ -177,3 +174,8 @@ class DayTable:
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.names).to(self.schema)
+
+    def _overwrite(self, scope: str, rows: DataFrame) -> None:
+        # A stream's batch belongs to a session of its own, and only that one can refer to it.
+        statement = f"INSERT OVERWRITE {self.identifier} {scope} TABLE {{rows}}"
+        rows.sparkSession.sql(statement, rows=rows)

@@ -13,12 +13,11 @@ from rulegauge.functions.times import HOUR
 from rulegauge.operators import events
 from rulegauge.operators.attribution import as_reviews, attribute_actions
 from rulegauge.operators.waits import queue_events, waits
-from rulegauge.session import cached
 from rulegauge.sources.logs import Logs
 from rulegauge.sources.schemas import INT, LONG, TEXTS, TIME, columns
 from rulegauge.sources.tables import Database
 from rulegauge.streaming.job import StreamJob
-from rulegauge.streaming.sinks import Journal, ResultTable, with_neighbours
+from rulegauge.streaming.sinks import Journal, ResultTable, staged, with_neighbours
 from rulegauge.vocabulary import AD, VERSION
 
 _BOTH_FEEDS = ("decision_events", "moderator_actions")
@@ -72,13 +71,12 @@ class ActionAttribution(StreamJob):
         if not self.journal.record(batch.distinct(), batch_id, "at"):
             return
         history = lookup(self.journal.read(), self.journal.touched_ads(batch_id), AD, "inner")
-        with cached(_still_relevant(history)) as relevant:
-            attributed = attribute_actions(
-                relevant.withColumnRenamed("at", "trigger_at"),
-                relevant.where(events.is_final()).withColumnRenamed("at", "action_at"),
-            )
-            days = self.reviews.merge(as_reviews(attributed), [*AD, "action_at"], batch_id)
-        self.on_change(days)
+        relevant = staged(_still_relevant(history), self.target, f"{self.name}_events")
+        attributed = attribute_actions(
+            relevant.withColumnRenamed("at", "trigger_at"),
+            relevant.where(events.is_final()).withColumnRenamed("at", "action_at"),
+        )
+        self.on_change(self.reviews.merge(as_reviews(attributed), [*AD, "action_at"], batch_id))
 
     def on_change(self, days: list[date]) -> None:
         """Called within a batch, once the reviews of `days` have changed."""

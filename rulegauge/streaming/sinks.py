@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from rulegauge.algorithms.joins import broadcast_if_small
 from rulegauge.functions.days import ALL_DAYS, day_parts, partition_day
-from rulegauge.session import cached
 from rulegauge.sources import files
 from rulegauge.sources.schemas import LONG, columns
 from rulegauge.sources.tables import Database, Days, DayTable
@@ -29,6 +28,13 @@ def _days_of(rows: DataFrame) -> set[date]:
     return {day for (day,) in rows.select(partition_day()).distinct().collect()}
 
 
+def staged(rows: DataFrame, target: Database, name: str) -> DataFrame:
+    """Compute a batch's `rows` once, into a folder of `target` that the next batch reuses."""
+    folder = f"{target.location}/stream_work/{name}"
+    rows.write.parquet(folder, mode="overwrite")
+    return target.spark.read.schema(rows.schema).parquet(folder)
+
+
 class Journal:
     """The facts that a stream has seen, partitioned by their day and by their batch.
 
@@ -66,7 +72,7 @@ class ResultTable:
         self._table = DayTable(target, name, StructType([*schema, *columns(*DAY_PARTS)])).ensure()
         self._day = F.col(dated_by).cast("date")
         self._partitions = day_parts(self._day)
-        self._safe_copy = f"{target.location}/stream_progress/{name}_unchanged"
+        self._safe_copy = f"{target.location}/stream_work/{name}_unchanged"
 
     def read(self, days: Days = ALL_DAYS) -> DataFrame:
         return self._table.read(days).drop(*DAY_PARTS)
@@ -89,18 +95,19 @@ class ResultTable:
         changes = rows.withColumn("is_new", F.lit(True))
         if withdrawn is not None:
             changes = changes.unionByName(withdrawn.withColumn("is_new", F.lit(False)))
-        with cached(changes.withColumns(self._partitions)) as changes:
+        table = self._table
+        dated = changes.withColumns(self._partitions)
+        changes = staged(dated, table.database, f"{table.name}_changes")
+
+        days, unchanged = _days_of(changes), self._saved_unchanged(batch_id)
+        if unchanged is not None:
+            days |= _days_of(unchanged)
+        elif days.intersection(table.days()):
+            self._save_unchanged(table.read(days).join(changes, [*key], "anti"), batch_id)
             unchanged = self._saved_unchanged(batch_id)
-            days = _days_of(changes)
-            if unchanged is not None:
-                days |= _days_of(unchanged)
-            elif days.intersection(self._table.days()):
-                self._save_unchanged(self._table.read(days).join(changes, [*key], "anti"), batch_id)
-                unchanged = self._saved_unchanged(batch_id)
-            merged = changes.where("is_new").drop("is_new")
-            if unchanged is not None:
-                merged = unchanged.unionByName(merged)
-            self._table.replace_days(merged, days)
+
+        new = changes.where("is_new").drop("is_new")
+        table.replace_days(new if unchanged is None else unchanged.unionByName(new), days)
         return sorted(days)
 
     def _save_unchanged(self, rows: DataFrame, batch_id: int) -> None:

@@ -58,7 +58,7 @@ def test_only_keys_with_many_rows_are_hot(spark):
 @pytest.mark.parametrize("chunk_rows", [7, 500_000])
 def test_components_of_a_long_chain_a_hub_and_a_tangle(spark, settings, chunk_rows):
     dice = random.Random(3)
-    names = dice.sample([*map(str, range(60)), "", "😀", "～"], 63)
+    names = dice.sample([*map(str, range(60)), "", "😀", "～", "\0a", "\0b"], 65)
     links = [("chain", a, b) for a, b in zip(names, names[1:])]
     links += [("hub", "7", name) for name in names]
     links += [("tangle", *dice.choices(names, k=2)) for _ in range(40)]

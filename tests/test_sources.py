@@ -67,6 +67,15 @@ def test_replacing_a_range_clears_its_days_without_rows(table, rows):
     assert content(table) == [(1, 10), (3, 31), (4, 40)]
 
 
+def test_a_table_made_elsewhere_keeps_the_days_outside_a_range(spark, warehouse, rows):
+    warehouse.ensure()
+    table = DayTable(warehouse, "inherited", SCHEMA)
+    old_rows = rows((1, 10), (2, 20)).to(SCHEMA)
+    old_rows.write.saveAsTable(table.identifier, partitionBy=table.partition_columns)
+    table.ensure().replace_days(rows((2, 21)), DateRange(first=date(2024, 1, 2)))
+    assert content(table) == [(1, 10), (2, 21)]
+
+
 def test_a_range_that_fails_to_load_keeps_its_old_rows(table, rows):
     with pytest.raises(Exception, match="lost"):
         table.replace_days(failing(rows((2, 21))))
