@@ -5,7 +5,7 @@ import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +41,12 @@ STREAMS = {
 
 _SOURCES = (*LOGS, "site_zones")
 _TABLE_PREFIX = "table:"
+_READERS = {
+    int: int,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    DateRange: DateRange.parse,
+}
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -99,6 +105,22 @@ def _stream(logs: Logs, target: Warehouse, args: argparse.Namespace) -> None:
     job.start(dataclasses.replace(logs, **feeds), **trigger).awaitTermination()
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    query = ready_made_queries()[args.name]
+    _, _, *optional = inspect.signature(query).parameters.values()
+    kinds = {parameter.name: parameter.annotation for parameter in optional}
+    settings = {}
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        if name not in kinds:
+            raise SystemExit(f"{args.name} has no setting {name}; it has: {list(kinds)}")
+        settings[name] = _READERS[kinds[name]](text)
+    result = query(spark, args.logs, **settings)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)
+
+
 def _parser() -> argparse.ArgumentParser:
     places = argparse.ArgumentParser(add_help=False)
     places.add_argument("--logs", help="a folder that holds each source as <name>.parquet")
@@ -135,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a ready-made query")
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("--logs", required=True)
+    query.add_argument("--set", action="append", default=[], help="such as run_date=2024-04-02")
     query.add_argument("--output", help="a new Parquet folder; by default the first rows are shown")
 
     commands.add_parser("list", help="name the ready-made queries")
@@ -151,9 +174,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rulegauge").setLevel(logging.INFO)
     spark = build_session()
-    if args.command != "query":
-        args.run(_logs(spark, args), Warehouse(spark, args.target, args.database), args)
-    elif args.output:
-        ready_made_queries()[args.name](spark, args.logs).write.parquet(args.output)
+    if args.command == "query":
+        _query(spark, args)
     else:
-        ready_made_queries()[args.name](spark, args.logs).show(truncate=60)
+        args.run(_logs(spark, args), Warehouse(spark, args.target, args.database), args)

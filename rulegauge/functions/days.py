@@ -47,6 +47,12 @@ class DateRange:
     def of(cls, day: date) -> DateRange:
         return cls(day, day)
 
+    @classmethod
+    def parse(cls, text: str) -> DateRange:
+        """Read `FIRST..LAST` as ISO dates, of which either may be left out."""
+        first, last = (date.fromisoformat(end) if end else None for end in text.split(".."))
+        return cls(first, last)
+
     def reaching_back(self, days: int) -> DateRange:
         """The same range with an earlier start."""
         return DateRange(self.first and self.first - timedelta(days), self.last)

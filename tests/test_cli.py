@@ -47,6 +47,14 @@ def test_query_writes_its_result(spark, folder, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/fates").select("fate"), [("reviewed",)])
 
 
+def test_query_takes_settings(spark, folder, tmp_path):
+    query = ["query", "backfill_filter_hits", "--logs", folder, "--output", f"{tmp_path}/hits"]
+    with pytest.raises(SystemExit, match="it has: .'days'"):
+        main([*query, "--set", "day=2024-04-02"])
+    main([*query, "--set", "days=2024-04-02.."])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/hits").select("day"), [("02",)])
+
+
 def test_list_describes_every_query(capsys):
     main(["list"])
     described = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
