@@ -12,7 +12,7 @@ _KEY = "_lookup_key"
 
 
 def lookup(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Attach `facts`, which has one row per key, to `rows`, where one key may be very frequent.
+    """Attach the `facts` about each key to `rows`, in which one key may be very frequent.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle. A side that was just aggregated by the join key does not: it reuses the aggregate's

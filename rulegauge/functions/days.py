@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -27,6 +28,20 @@ def day_parts(when: Column) -> dict[str, Column]:
     }
 
 
+def day_literal(day: date) -> Column:
+    """Like `F.lit`, which fails for the years before 1000 that placeholder times have."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
+def day_of(time: Column) -> Column:
+    """The date of a time, held within the years that a Python date can name."""
+    return F.least(F.greatest(time.cast("date"), day_literal(date.min)), day_literal(date.max))
+
+
+def is_among(day: Column, days: Iterable[date]) -> Column:
+    return day.isin([day_literal(wanted) for wanted in days])
+
+
 def day_texts(day: date) -> list[str]:
     """The values of the partition columns for one date."""
     return day.isoformat().split("-")
@@ -68,9 +83,9 @@ class DateRange:
         """Whether a date column lies in the range."""
         inside = day.isNotNull()
         if self.first:
-            inside &= day >= F.lit(self.first)
+            inside &= day >= day_literal(self.first)
         if self.last:
-            inside &= day <= F.lit(self.last)
+            inside &= day <= day_literal(self.last)
         return inside
 
     def partitions(self) -> Column:

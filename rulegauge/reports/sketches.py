@@ -83,17 +83,10 @@ def heavy_ads(verdicts: DataFrame, one_in: int = 500) -> DataFrame:
     return totalled.where(has_ad() & is_heavy)
 
 
-def similar_filters(
-    ads: DataFrame, min_ads: int = 10, threshold: float = 0.65, bands: int = 16, band_rows: int = 4
-) -> DataFrame:
-    """The pairs of a site's filters that catch almost the same ads, without comparing all pairs.
-
-    Filters meet only if a band of their MinHash signatures is equal, which by default a pair with
-    similarity 0.8 fails to do twice in 10,000 times. Theta sketches of their ads then estimate the
-    similarity: exactly for small filters, and within about 0.02 for large ones.
-    """
+def _min_hashed(ads: DataFrame, min_ads: int, bands: int, band_rows: int) -> DataFrame:
+    """Per filter: its `ads`, their theta `sketch`, its MinHash `signature` and `buckets`."""
     slots = [f"min_{index}" for index in range(bands * band_rows)]
-    summaries = (
+    return (
         members(ads.withColumn("ad", F.xxhash64("ad_id")))
         .groupBy(FILTER)
         .agg(
@@ -102,23 +95,36 @@ def similar_filters(
             *(F.expr(f"min(xxhash64('{slot}', ad)) AS {slot}") for slot in slots),
         )
         .where(F.col("ads") >= min_ads)
+        .withColumn("signature", F.xxhash64(*slots))
+        .withColumn("buckets", F.array(*(F.xxhash64(*slots[n::bands]) for n in range(bands))))
+        .drop(*slots)
     )
-    buckets = F.array(*(F.xxhash64(*slots[band::bands]) for band in range(bands)))
-    summaries = materialize(summaries.withColumn("buckets", buckets).drop(*slots))
 
-    def side(letter: str) -> DataFrame:
-        names = {"filter_id": "filter", "ads": "ads", "sketch": "sketch"}
-        return summaries.withColumnsRenamed({old: f"{new}_{letter}" for old, new in names.items()})
 
-    left, right = (
-        side(letter).select("site_code", f"filter_{letter}", F.explode("buckets").alias("bucket"))
-        for letter in "ab"
+def similar_filters(
+    ads: DataFrame, min_ads: int = 10, threshold: float = 0.65, bands: int = 16, band_rows: int = 4
+) -> DataFrame:
+    """The pairs of a site's filters that catch almost the same ads, without comparing all pairs.
+
+    Filters meet only if a band of their MinHash signatures is equal, which by default a pair with
+    similarity 0.8 fails to do twice in 10,000 times. Copies of a filter enter a bucket only once.
+    Theta sketches then give the similarity: exactly for small filters, within 0.02 for large ones.
+    """
+    filters = materialize(_min_hashed(ads, min_ads, bands, band_rows))
+    bucketed = filters.select("site_code", "signature", F.explode("buckets").alias("bucket"))
+    left, right = (bucketed.distinct().withColumnRenamed("signature", side) for side in "ab")
+    pairs = left.join(right, ["site_code", "bucket"]).drop("bucket").distinct()
+    for side in "ab":
+        summary = F.struct("filter_id", "ads", "sketch").alias(f"of_{side}")
+        signed = filters.select("site_code", F.col("signature").alias(side), summary)
+        pairs = lookup(pairs, signed, ["site_code", side], "inner")
+
+    shared = F.theta_sketch_estimate(F.theta_intersection("of_a.sketch", "of_b.sketch"))
+    either = F.theta_sketch_estimate(F.theta_union("of_a.sketch", "of_b.sketch"))
+    estimated = pairs.where(F.col("of_a.filter_id") < F.col("of_b.filter_id")).select(
+        "site_code",
+        *(F.col(f"of_{side}.filter_id").alias(f"filter_{side}") for side in "ab"),
+        *(F.col(f"of_{side}.ads").alias(f"ads_{side}") for side in "ab"),
+        F.least(shared / either, F.lit(1.0)).alias("similarity"),
     )
-    pairs = left.join(right, ["site_code", "bucket"]).where(F.col("filter_a") < F.col("filter_b"))
-    pairs = pairs.drop("bucket").distinct()
-    for letter in "ab":
-        pairs = lookup(pairs, side(letter).drop("buckets"), ["site_code", f"filter_{letter}"])
-    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b"))
-    estimated = pairs.withColumn("similarity", F.least(shared / either, F.lit(1.0)))
-    return estimated.where(F.col("similarity") >= threshold).drop("sketch_a", "sketch_b")
+    return estimated.where(F.col("similarity") >= threshold)

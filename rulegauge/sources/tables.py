@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rulegauge.functions.days import ALL_DAYS, DateRange, day_texts, partition_day
+from rulegauge.functions.days import ALL_DAYS, DateRange, day_texts, is_among, partition_day
 from rulegauge.sources import files
 from rulegauge.sources.schemas import require_columns
 from rulegauge.vocabulary import DAY_PARTS
@@ -44,7 +44,7 @@ def on_days(days: Days) -> Column:
         return days.partitions()
     if not days:
         return F.lit(False)
-    return DateRange(min(days), max(days)).partitions() & partition_day().isin(list(days))
+    return DateRange(min(days), max(days)).partitions() & is_among(partition_day(), days)
 
 
 def balanced_by_day(rows: DataFrame) -> DataFrame:

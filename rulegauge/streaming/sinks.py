@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rulegauge.algorithms.joins import broadcast_if_small
-from rulegauge.functions.days import ALL_DAYS, day_parts, partition_day
+from rulegauge.functions.days import ALL_DAYS, day_of, day_parts, is_among, partition_day
 from rulegauge.sources import files
 from rulegauge.sources.schemas import LONG, columns
 from rulegauge.sources.tables import Database, Days, DayTable
@@ -49,7 +49,7 @@ class Journal:
 
     def record(self, facts: DataFrame, batch_id: int, dated_by: str) -> list[date]:
         """Store a batch, in place of any earlier attempt at it, and return the days that it has."""
-        partitions = {**day_parts(F.col(dated_by)), "batch_id": F.lit(batch_id)}
+        partitions = {**day_parts(day_of(F.col(dated_by))), "batch_id": F.lit(batch_id)}
         self._table.replace_partitions(facts.withColumns(partitions))
         return self._table.days(batch_id=batch_id)
 
@@ -70,7 +70,7 @@ class ResultTable:
 
     def __init__(self, target: Database, name: str, schema: StructType, dated_by: str) -> None:
         self._table = DayTable(target, name, StructType([*schema, *columns(*DAY_PARTS)])).ensure()
-        self._day = F.col(dated_by).cast("date")
+        self._day = day_of(F.col(dated_by))
         self._partitions = day_parts(self._day)
         self._safe_copy = f"{target.location}/stream_work/{name}_unchanged"
 
@@ -82,7 +82,7 @@ class ResultTable:
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Replace `days` with those of `rows` that fall on them."""
-        wanted = rows.where(self._day.isin(list(days)))
+        wanted = rows.where(is_among(self._day, days))
         self._table.replace_days(wanted.withColumns(self._partitions), days)
 
     def merge(

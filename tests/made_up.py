@@ -88,6 +88,7 @@ _ODD_JSON += ["7", '"a"', '["1|1|a|reject"] junk', '["1|1|a|reject"],["2"]', "['
 _ODD_TIMES = [None, "", "2024-04-01", "2024-02-30T10:00:00Z", "2024-04-01T24:00:00Z"]
 _ODD_TIMES += ["01.04.2024 10:00:00", "2024-04-01t10:00:00", " 2024-04-01T10:00:00"]
 _ODD_TIMES += ["2024-03-31 02:30:00", "2024-04-01T10:00:00+02:00", "2023-12-31T23:59:59.999"]
+_ODD_TIMES += ["0001-01-02T00:00:00Z", "1969-12-31T23:59:59Z", "9999-12-30T00:00:00Z"]
 _WAITS = [0, 0.5, 59.999999, 60, 600, 3600, 3600.5, 200_000]
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from rulegauge import Logs
 from rulegauge.sources.schemas import LOGS
@@ -92,6 +93,14 @@ def test_a_late_trigger_makes_a_review_and_a_nearer_one_corrects_it(live, delive
     assert_same_rows(stored, [("1", [SCAM], 60), ("2", [SPAM], 1440)])
 
 
+def test_placeholder_times_do_not_stop_a_stream(live):
+    placeholders = ["0000-01-01T00:00:00Z", "0001-01-01T00:00:00Z", "9999-12-31T23:59:59Z"]
+    triggers = [trigger(ad, "04-01 09:00:00", received=t) for ad, t in enumerate(placeholders)]
+    actions = [action(ad, "04-01 10:00:00") for ad in range(3)]
+    stored = live.deliver(ActionAttribution, triggers, actions)
+    assert_same_rows(stored.select("ad_id", F.year("trigger_at")), [("0", 0), ("1", 1)])
+
+
 def test_an_undone_sample_gives_way_to_the_next_candidate(live):
     def job(target):
         return ReviewSamples(target, size=2)
