@@ -64,6 +64,10 @@ def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 
 
+def _assignments(texts: Sequence[str]) -> dict[str, str]:
+    return {name: value for name, _, value in (text.partition("=") for text in texts)}
+
+
 def _logs(spark: SparkSession, args: argparse.Namespace) -> Logs:
     def opened(source: str) -> DataFrame | str:
         is_table = source.startswith(_TABLE_PREFIX)
@@ -110,7 +114,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _, _, *optional = inspect.signature(query).parameters.values()
     kinds = {parameter.name: parameter.annotation for parameter in optional}
     settings = {}
-    for name, _, text in (setting.partition("=") for setting in args.set):
+    for name, text in _assignments(args.set).items():
         if name not in kinds:
             raise SystemExit(f"{args.name} has no setting {name}; it has: {list(kinds)}")
         settings[name] = _READERS[kinds[name]](text)
@@ -135,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument(_flag(field.name), default=field.default, **kind)
 
     parser = argparse.ArgumentParser("rulegauge", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], help="a Spark setting, KEY=VALUE")
     commands = parser.add_subparsers(dest="command", required=True)
 
     refresh = commands.add_parser("refresh", parents=[places, options], help="load one day")
@@ -173,7 +178,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rulegauge").setLevel(logging.INFO)
-    spark = build_session()
+    spark = build_session(settings=_assignments(args.conf))
     if args.command == "query":
         _query(spark, args)
     else:

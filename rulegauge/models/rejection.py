@@ -11,6 +11,7 @@ from rulegauge.functions.matches import filter_set
 from rulegauge.operators.events import ended_in
 from rulegauge.session import materialize
 
+# How close a probability may come to 0 or to 1.
 _MOST_CERTAIN = 1e-6
 
 

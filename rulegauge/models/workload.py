@@ -12,6 +12,7 @@ from rulegauge.functions.times import HOUR, instant, local_time, slot_of, slot_s
 from rulegauge.operators.events import filter_triggers, is_queued
 from rulegauge.session import materialize
 
+# An hour with more than this many times its usual count is a flood, not part of the rhythm.
 _FLOOD_FACTOR = 5
 
 

@@ -51,10 +51,11 @@ def _instants(
     marked = relevant.withColumns({**flags, "at": parse_time(F.col("received"))})
     fired = filter_set(decode_list(F.when(fires, F.col("matches_json"))))
     per_instant = [
-        F.array_distinct(F.flatten(F.collect_set("fired"))).alias("filters"),
+        F.collect_set("filter_id").alias("filters"),
         *(F.max(name).alias(name) for name in flags),
     ]
-    return Timeline(AD, ["at"], per_instant).scan(marked.withColumn("fired", fired), **measures)
+    firings = marked.withColumn("filter_id", F.explode_outer(fired))
+    return Timeline(AD, ["at"], per_instant).scan(firings, **measures)
 
 
 def _next_time_of(flag: str) -> Running:
@@ -116,11 +117,13 @@ def _campaign_links(decisions: DataFrame, min_filters: int, gap: timedelta) -> D
     linked to the least of them. Two slots are linked if their nearest triggers are close.
     """
     triggers = events.placed(events.filter_triggers(decisions), "trigger_at")
-    filters = F.array(filter_set(decode_list(F.col("matches_json"))))
+    # Exploding an array of at most one set drops the small sets without decoding the JSON twice.
+    only_set = F.array(filter_set(decode_list(F.col("matches_json"))))
+    large_set = F.explode(F.filter(only_set, lambda ids: F.size(ids) >= min_filters))
     slot = ["site_code", "filters", "slot"]
     visits = materialize(
         triggers.withColumn("slot", slot_of(F.col("trigger_at"), gap))
-        .withColumn("filters", F.explode(F.filter(filters, lambda ids: F.size(ids) >= min_filters)))
+        .withColumn("filters", large_set)
         .groupBy(*slot, "ad_id")
         .agg(F.min("trigger_at").alias("first"), F.max("trigger_at").alias("last"))
     )
