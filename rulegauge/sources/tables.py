@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -132,13 +133,12 @@ class DayTable:
     def append(self, rows: DataFrame, order: Sequence[Column] = ()) -> None:
         """Add each row to its own day, sorted by `order` within the files."""
         balanced = balanced_by_day(self._conformed(rows))
-        ordered = balanced.sortWithinPartitions(*self.partition_columns, *order)
-        ordered.write.insertInto(self.identifier)
+        self._insert("INTO", balanced.sortWithinPartitions(*self.partition_columns, *order))
 
     def replace_day(self, rows: DataFrame, day: date) -> None:
         """Make `rows` the whole content of one day. No rows clear it."""
         values = self._conformed(rows).drop(*DAY_PARTS)
-        self._overwrite(f"PARTITION ({_partition_spec(day)})", values)
+        self._insert("OVERWRITE", values, f"PARTITION ({_partition_spec(day)})")
 
     def replace_partitions(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Replace just the partitions that `rows` fall in, once all new files are written.
@@ -146,8 +146,7 @@ class DayTable:
         Turn `rebalance` off for rows that have been through `balanced_by_day` already.
         """
         conformed = self._conformed(rows)
-        arranged = balanced_by_day(conformed) if rebalance else conformed
-        self._overwrite("WITH ('partitionOverwriteMode' = 'dynamic')", arranged)
+        self._insert("OVERWRITE", balanced_by_day(conformed) if rebalance else conformed)
 
     def replace_days(
         self, rows: DataFrame, days: Days = ALL_DAYS, *, rebalance: bool = True
@@ -175,7 +174,17 @@ class DayTable:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.names).to(self.schema)
 
-    def _overwrite(self, scope: str, rows: DataFrame) -> None:
+    def _insert(self, mode: str, rows: DataFrame, partition: str = "") -> None:
+        """Write so that an overwrite never reaches other partitions, whatever the session's mode.
+
+        Each write also gets an attempt number of its own. Under the shared default, it would commit
+        the files that finished tasks of a killed write have left behind, and double their rows.
+        """
+        attempt = secrets.randbelow(2**31)
+        options = (
+            "'partitionOverwriteMode' = 'dynamic',"
+            f" 'mapreduce.job.application.attempt.id' = '{attempt}'"
+        )
+        statement = f"INSERT {mode} {self.identifier} WITH ({options}) {partition} TABLE {{rows}}"
         # A stream's batch belongs to a session of its own, and only that one can refer to it.
-        statement = f"INSERT OVERWRITE {self.identifier} {scope} TABLE {{rows}}"
         rows.sparkSession.sql(statement, rows=rows)

@@ -82,6 +82,21 @@ def test_a_range_that_fails_to_load_keeps_its_old_rows(table, rows):
     assert content(table) == [(1, 10), (2, 20), (3, 30)]
 
 
+@pytest.mark.parametrize(
+    "write",
+    [
+        lambda table, new: table.replace_day(new, date(2024, 1, 4)),
+        lambda table, new: table.replace_days(new, [date(2024, 1, 4)]),
+        DayTable.append,
+    ],
+)
+def test_files_left_by_a_killed_write_are_not_taken_in(table, rows, write):
+    finished_task = "_temporary/0/task_202401040000_0001_m_000000/year=2024/month=01/day=04"
+    rows((4, 99)).to(SCHEMA).select("n").write.parquet(f"{table.location}/{finished_task}")
+    write(table, rows((4, 40)))
+    assert content(table) == [(1, 10), (2, 20), (3, 30), (4, 40)]
+
+
 def test_cleared_rows_do_not_reappear_after_an_append(table, rows):
     table.clear_days([date(2024, 1, 2)])
     table.append(rows((2, 22)))
