@@ -24,7 +24,7 @@ _PICKS = "site_code string, filter_id string, new_ads long, covered_ads long, si
 
 
 def _shortlists(uncovered: DataFrame, budget: int) -> DataFrame:
-    """Per site: the `shortlist` of the filters with most gain, and the best one left out.
+    """Per filter: whether it is `listed`, and the gain and id of its site's best unlisted one.
 
     The summary of n filters holds at most n * 2^(n-1) ids, and at most one id per basket that each
     of them is in. A shortlist grows while either bound fits the budget.
@@ -34,12 +34,14 @@ def _shortlists(uncovered: DataFrame, budget: int) -> DataFrame:
     best_first = Window.partitionBy(_SITE).orderBy(F.desc("gain"), "filter_id")
     place = F.row_number().over(best_first)
     bound = F.least(place * F.pow(2, place - 1), F.sum("baskets").over(best_first))
-    ranked = gains.withColumns({"place": place, "listed": bound <= budget})
-    left_out_place = F.when(~F.col("listed"), F.col("place"))
-    return ranked.groupBy(_SITE).agg(
-        F.collect_list(F.when(F.col("listed"), F.col("filter_id"))).alias("shortlist"),
-        F.zeroifnull(F.min_by("gain", left_out_place)).alias("rival_gain"),
-        F.coalesce(F.min_by("filter_id", left_out_place), F.lit("")).alias("rival_id"),
+    is_listed = bound <= budget
+    unlisted = F.when(~is_listed, F.struct(place.alias("place"), "gain", "filter_id"))
+    ranked = gains.withColumns({"listed": is_listed, "unlisted": unlisted})
+    return ranked.withColumn("rival", F.min("unlisted").over(Window.partitionBy(_SITE))).select(
+        *FILTER,
+        "listed",
+        F.zeroifnull("rival.gain").alias("rival_gain"),
+        F.coalesce("rival.filter_id", F.lit("")).alias("rival_id"),
     )
 
 
@@ -62,9 +64,12 @@ def _pick_from_shortlists(uncovered: DataFrame, percent: int, budget: int) -> Da
         return pd.DataFrame(picks)
 
     key = [*_SITE, "site_ads", "rival_gain", "rival_id"]
+    listed_ids = F.sort_array(F.collect_list(F.when(F.col("listed"), F.col("filter_id"))))
     summaries = (
-        lookup(uncovered, _shortlists(uncovered, budget), _SITE, "inner")
-        .groupBy(*key, F.array_intersect("filters", "shortlist").alias("filters"))
+        lookup(members(uncovered), _shortlists(uncovered, budget), FILTER, "inner")
+        .groupBy(*key, "basket_id", "ads")
+        .agg(listed_ids.alias("filters"))
+        .groupBy(*key, "filters")
         .agg(F.sum("ads").alias("ads"))
     )
     return summaries.groupBy(key).applyInPandas(pick, _PICKS)
@@ -79,7 +84,7 @@ def greedy_cover(baskets: DataFrame, percent: int, budget: int = 250_000) -> Dat
     Returns `pick` from 1, `filter_id`, `new_ads`, `covered_ads` so far and `site_ads`.
     """
     site_ads = baskets.groupBy(_SITE).agg(F.sum("ads").alias("site_ads"))
-    uncovered = lookup(baskets.select(*_SITE, "filters", "ads"), site_ads, _SITE, "inner")
+    uncovered = lookup(baskets, site_ads, _SITE, "inner")
     passes = []
     while True:
         uncovered = materialize(uncovered)

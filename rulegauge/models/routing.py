@@ -54,9 +54,9 @@ def learn_rules(
     safe = materialize(met.groupBy(_RULE).agg(route.alias("route")).dropna(subset="route"))
     settled = (
         lookup(met, safe, _RULE, "inner")
-        .groupBy("site_code", "case_id", "reviews")
-        .agg(F.sort_array(F.collect_set("condition")).alias("conditions"))
-        .select("site_code", F.col("conditions").alias("filters"), F.col("reviews").alias("ads"))
+        .withColumnsRenamed({"case_id": "basket_id", "reviews": "ads"})
+        .groupBy("site_code", "basket_id", "ads")
+        .agg(F.sort_array(F.collect_set("condition")).alias("filters"))
     )
     chosen = greedy_cover(settled, percent=95).where(F.col("pick") <= max_rules)
     in_order = Window.partitionBy("site_code").orderBy(F.col("route") != "reject", "pick")

@@ -72,4 +72,5 @@ def sample_order() -> list[Column]:
 
 
 def order_samples(samples: DataFrame) -> DataFrame:
+    """The samples in the order in which they are stored and shown."""
     return samples.orderBy(sample_order())

@@ -22,6 +22,7 @@ def has_ad() -> Column:
 
 
 def is_from_filters() -> Column:
+    """A decision or verdict that the filters made themselves."""
     return F.col("source") == FILTERS_SOURCE
 
 
@@ -31,6 +32,7 @@ def is_rejection() -> Column:
 
 
 def is_scorer_flag() -> Column:
+    """A verdict with which the scorer would reject an ad or hold it back."""
     return (F.col("source") == SCORER_SOURCE) & F.col("verdict_type").isin(*SCORER_FLAGS)
 
 
@@ -50,6 +52,7 @@ def is_final() -> Column:
 
 
 def ended_in(action: str) -> Column:
+    """A review that the moderator closed with `action`."""
     return F.col("moderator_decision") == action
 
 

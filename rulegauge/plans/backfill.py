@@ -20,6 +20,7 @@ from rulegauge.sources.warehouse import Warehouse
 def backfill_hits(
     logs: Logs, target: Warehouse, days: DateRange = ALL_DAYS, options: LoadOptions = DEFAULTS
 ) -> None:
+    """Replace the hits of `days`, clearing those that have none. Other days stay."""
     gate.require_readable(logs, days, options, [gate.HITS])
     outcomes = daily_outcomes(logs.decisions, logs.actions, logs.zones, days, options)
     # Every hit carries its whole list, so outcomes are far cheaper to shuffle than their hits.
@@ -30,6 +31,7 @@ def backfill_hits(
 def backfill_redundancy(
     logs: Logs, target: Warehouse, days: DateRange = ALL_DAYS, options: LoadOptions = DEFAULTS
 ) -> None:
+    """Replace the scores of `days`, clearing those that have none. Other days stay."""
     gate.require_readable(logs, days, options, [gate.REDUNDANCY])
     scores = filter_redundancy(logs.verdicts, logs.decisions, days, options)
     target.redundancy.replace_days(scores, days)

@@ -44,4 +44,5 @@ def log_census(log: DataFrame, name: str) -> DataFrame:
 
 
 def landed_census(tables: Iterable[DayTable]) -> DataFrame:
+    """The `log_census` of landed tables, to compare with that of their sources."""
     return reduce(DataFrame.unionByName, (log_census(table.read(), table.name) for table in tables))
