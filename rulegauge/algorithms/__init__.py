@@ -1 +1,8 @@
 """Distributed building blocks that stay balanced when one key holds a large share of the rows."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task code travels with the job, so executors need not have this library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

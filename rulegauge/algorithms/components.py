@@ -1,11 +1,11 @@
 """Connected components by alternating star steps (Kiveris et al., SoCC 2014).
 
-Nodes are texts within a site. Each step hooks nodes to the least node that they can see, which
-about halves the length of every chain. The least neighbour is found by a combining aggregate, so a
-node with very many links is never gathered in one task.
+Nodes are texts or numbers, within a scope such as a site. Each step hooks nodes to the least node
+that they can see, which about halves the length of every chain. The least neighbour is found by a
+combining aggregate, so a node with very many links is never gathered in one task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -15,86 +15,83 @@ from pyspark.sql import functions as F
 from rulegauge.algorithms.joins import lookup
 from rulegauge.session import materialize
 
-_NODE = ["site_code", "node"]
-_EDGES = "site_code string, node string, root string"
 
+def hook_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each numbered node's least connected node, once the edges `left`-`right` are added."""
+    while (root[left] != root[right]).any():
+        ends = root[left], root[right]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
-def _contract_locally(edges: DataFrame, chunk_rows: int) -> DataFrame:
-    """Replace each chunk of a task's edges by stars, which saves most of the global steps.
 
-    The helpers are nested so that they travel with the job, and executors need not import them.
-    """
+def _stars(edges: pd.DataFrame, scope: Sequence[str]) -> pd.DataFrame:
+    """The same components as `edges`, with every node hooked straight to its least node."""
+    key = [*scope, "node"]
+    ends = pd.concat([edges[key], edges[[*scope, "root"]].set_axis(key, axis=1)])
+    numbers = ends.groupby(key).ngroup().to_numpy()
+    nodes = ends.iloc[np.unique(numbers, return_index=True)[1]]
+    root = hook_roots(np.arange(len(nodes)), *np.split(numbers, 2))
+    return nodes.assign(root=nodes["node"].to_numpy()[root])[root != np.arange(len(nodes))]
+
 
-    def stars(chunk: pd.DataFrame) -> pd.DataFrame:
-        """Number the nodes in order, then hook roots to lesser ones until no edge joins two."""
-        sites, site_of = np.unique(chunk["site_code"], return_inverse=True)
-        names, name_of = np.unique(pd.concat([chunk["node"], chunk["root"]]), return_inverse=True)
-        nodes, ends = np.unique(np.tile(site_of, 2) * len(names) + name_of, return_inverse=True)
-        left, right = np.split(ends, 2)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            lower, higher = np.sort([root[left], root[right]], axis=0)
-            np.minimum.at(root, higher, lower)
-            while (root[root] != root).any():
-                root = root[root]
-        leaves = root != np.arange(len(nodes))
-        site, name = np.divmod(nodes, len(names))
-        return pd.DataFrame(
-            {
-                "site_code": sites[site[leaves]],
-                "node": names[name[leaves]],
-                "root": names[name[root[leaves]]],
-            }
-        )
+def _contract_locally(edges: DataFrame, scope: Sequence[str], chunk_rows: int) -> DataFrame:
+    """Replace each chunk of a task's edges by stars, which saves most of the global steps."""
 
     def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = []
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= chunk_rows:
-                yield stars(pd.concat(held))
+                yield _stars(pd.concat(held), scope)
                 held = []
         if held:
-            yield stars(pd.concat(held))
+            yield _stars(pd.concat(held), scope)
 
-    return edges.mapInPandas(contract, _EDGES)
+    return edges.mapInPandas(contract, edges.schema)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Hook each node's greater neighbours to its least neighbour."""
-    least = edges.groupBy("site_code", F.col("node").alias("via")).agg(F.min("root").alias("least"))
-    hooked = lookup(edges.withColumnRenamed("root", "via"), least, ["site_code", "via"])
-    return hooked.select(*_NODE, F.coalesce("least", "via").alias("root"))
+    least = edges.groupBy(*scope, F.col("node").alias("via")).agg(F.min("root").alias("least"))
+    hooked = lookup(edges.withColumnRenamed("root", "via"), least, [*scope, "via"])
+    return hooked.select(*scope, "node", F.coalesce("least", "via").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Hook each node and its lesser neighbours to the least of them."""
-    least = edges.groupBy(_NODE).agg(F.min("root").alias("least"))
+    least = edges.groupBy(*scope, "node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return lookup(edges, least, _NODE).select(
-        "site_code", moved.alias("node"), F.col("least").alias("root")
+    return lookup(edges, least, [*scope, "node"]).select(
+        *scope, moved.alias("node"), F.col("least").alias("root")
     )
 
 
-def _are_stars(edges: DataFrame) -> bool:
+def _are_stars(edges: DataFrame, scope: Sequence[str]) -> bool:
     """Whether every node that points to a root has no other edge."""
     ends = F.stack(F.lit(2), "node", F.lit(True), "root", F.lit(False)).alias("node", "is_leaf")
-    degrees = edges.select("site_code", ends).groupBy(_NODE)
+    degrees = edges.select(*scope, ends).groupBy(*scope, "node")
     unsettled = degrees.agg((F.max("is_leaf") & (F.count("*") > 1)).alias("unsettled"))
-    return unsettled.where("unsettled").isEmpty()
+    return unsettled.where("unsettled").count() == 0
 
 
-def connected_components(links: DataFrame, chunk_rows: int = 500_000) -> DataFrame:
-    """Label the nodes of undirected `links`, which has the columns `site_code`, `a` and `b`.
+def connected_components(
+    links: DataFrame, chunk_rows: int = 500_000, scope: Sequence[str] = ("site_code",)
+) -> DataFrame:
+    """Label the nodes of undirected `links`, which has the `scope` columns, `a` and `b`.
 
-    Returns `site_code`, `node` and `root`, the least node of its component, for every node that is
-    linked to another. `chunk_rows` bounds the edges that a task holds at once.
+    Returns the scope, `node` and `root`, the least node of its component, for every node that is
+    linked to another. `chunk_rows` bounds the edges that a task holds at once, and there is a task
+    for every such chunk.
     """
     edges = links.where(F.col("a") != F.col("b")).select(
-        "site_code", F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
+        *scope, F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
     )
+    edges = materialize(edges)
+    tasks = edges.count() // chunk_rows + 1
     while True:
-        edges = materialize(_contract_locally(edges.distinct(), chunk_rows))
-        if _are_stars(edges):
+        edges = materialize(_contract_locally(edges.coalesce(tasks), scope, chunk_rows))
+        if _are_stars(edges, scope):
             return edges.unionByName(edges.withColumn("node", F.col("root")).distinct())
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(_large_star(edges, scope), scope).distinct()
