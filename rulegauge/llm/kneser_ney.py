@@ -8,19 +8,18 @@ sum of weights over its n-grams, and a single join on their hashes scores it.
 
 import math
 from collections.abc import Mapping
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulegauge.llm.arrays import map_texts, owners, ranges
 from rulegauge.llm.count_join import HOT_KEYS, sum_by_document
 from rulegauge.llm.tables import attach
 from rulegauge.llm.words import RunHasher, Words, split_words
-from rulegauge.session import cached, materialize
+from rulegauge.session import materialize
 
 # The discounts of counts 1, 2 and 3 or more, for texts too small or too regular to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -56,15 +55,16 @@ def _token_grams(texts: DataFrame, order: int) -> DataFrame:
     return map_texts(texts, hash_grams, ", ".join(f"{name} long" for name in names))
 
 
-def _discounted(counts: DataFrame) -> DataFrame:
+def _discount(counts: DataFrame) -> Column:
+    """The discount of each row of one order's `counts`."""
     rare = counts.where(F.col("times") <= 4).groupBy("times").count().collect()
     choices = F.array(*map(F.lit, discounts(dict(rare))))
-    return counts.withColumn("discount", choices[F.least("times", F.lit(3)).cast("int") - 1])
+    return choices[F.least("times", F.lit(3)).cast("int") - 1]
 
 
-def _interpolated(grams: DataFrame, n: int) -> DataFrame:
+def _interpolated(grams: DataFrame, n: int, discount: Column) -> DataFrame:
     """From counts, their context's `total` and `spare` mass and the `lower`-order probability."""
-    own, borrowed = F.col("times") - F.col("discount"), F.col("spare") * F.col("lower")
+    own, borrowed = F.col("times") - discount, F.col("spare") * F.col("lower")
     return grams.select(
         F.col(f"gram_{n}").alias("key"),
         F.log10(1 + own / borrowed).alias("weight"),
@@ -73,6 +73,10 @@ def _interpolated(grams: DataFrame, n: int) -> DataFrame:
     )
 
 
+def _masses(discount: Column) -> list[Column]:
+    return [F.sum("times").alias("total"), F.sum(discount).alias("spare")]
+
+
 def _backoffs(contexts: DataFrame, n: int) -> DataFrame:
     return contexts.select(
         F.col(f"context_{n}").alias("key"),
@@ -92,33 +96,31 @@ class KneserNeyModel:
     @classmethod
     def train(cls, texts: DataFrame, order: int = 3) -> "KneserNeyModel":
         """Count the n-grams of every `text`: its words as they are, and a mark for its end."""
-        sums = F.sum("times").alias("total"), F.sum("discount").alias("spare")
-        with ExitStack() as stack:
-            counts, level = {}, _token_grams(texts.select("text"), order)
-            for n in range(order, 0, -1):
-                # Below the top order, this counts the distinct words that precede an n-gram.
-                level = level.drop("times", f"gram_{n + 1}", f"context_{n + 1}")
-                level = level.groupBy(*level.columns).agg(F.count("*").alias("times"))
-                counts[n] = _discounted(stack.enter_context(cached(level)))
-
-            total, spare, vocabulary = counts[1].agg(*sums, F.count("*")).first()
-            total, spare, uniform = total or 1, spare or 1, 1 / (vocabulary + 1)
-            no_context = {"total": F.lit(total), "spare": F.lit(spare), "lower": F.lit(uniform)}
-            terms = grams = _interpolated(counts[1].withColumns(no_context), 1)
-            for n in range(2, order + 1):
-                context, suffix = f"context_{n}", f"gram_{n - 1}"
-                contexts = counts[n].groupBy(context).agg(*sums)
-                lower = grams.select("key", "probability").toDF(suffix, "lower")
-                joined = attach(attach(counts[n], lower, suffix), contexts, context)
-                grams = _interpolated(joined, n)
-                if n < order:
-                    stack.enter_context(cached(grams))
-                terms = terms.union(grams).unionByName(_backoffs(contexts, n), True)
-
-            weights = terms.groupBy("key").agg(
-                F.max("frequency").alias("frequency"), F.sum("weight").alias("weight")
-            )
-            return cls(order, materialize(weights), math.log10(spare / total * uniform))
+        counts, level = {}, _token_grams(texts.select("text"), order)
+        for n in range(order, 0, -1):
+            # Below the top order, this counts the distinct words that precede an n-gram.
+            level = level.drop("times", f"gram_{n + 1}", f"context_{n + 1}")
+            level = materialize(level.groupBy(*level.columns).agg(F.count("*").alias("times")))
+            counts[n] = level
+
+        discount = _discount(counts[1])
+        total, spare, vocabulary = counts[1].agg(*_masses(discount), F.count("*")).first()
+        total, spare, uniform = total or 1, spare or 1, 1 / (vocabulary + 1)
+        no_context = {"total": F.lit(total), "spare": F.lit(spare), "lower": F.lit(uniform)}
+        terms = grams = _interpolated(counts[1].withColumns(no_context), 1, discount)
+        for n in range(2, order + 1):
+            context, suffix, discount = f"context_{n}", f"gram_{n - 1}", _discount(counts[n])
+            contexts = counts[n].groupBy(context).agg(*_masses(discount))
+            lower = grams.select("key", "probability").toDF(suffix, "lower")
+            joined = attach(counts[n].join(lower, suffix), contexts, context)
+            grams = _interpolated(joined, n, discount)
+            grams = materialize(grams) if n < order else grams
+            terms = terms.union(grams).unionByName(_backoffs(contexts, n), allowMissingColumns=True)
+
+        weights = terms.groupBy("key").agg(
+            F.max("frequency").alias("frequency"), F.sum("weight").alias("weight")
+        )
+        return cls(order, materialize(weights), math.log10(spare / total * uniform))
 
     def score(self, docs: DataFrame, hot_keys: int = HOT_KEYS) -> DataFrame:
         """`n_tokens`, `log10_probability` and `perplexity` for each unique `doc_id` and `text`."""
