@@ -30,6 +30,7 @@ _GNU_FAMILIES = {
     "LGPL": ("Lesser General Public License", ["2.1", "3.0"]),
     "AGPL": ("Affero General Public License", ["3.0"]),
 }
+_BEFORE_VERSION = [" ", "v", " v", " version "]
 _COMMONS_TERMS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -57,8 +58,8 @@ def _names() -> Iterator[tuple[str, str]]:
     for family, (title, versions) in _GNU_FAMILIES.items():
         for version in versions:
             stems = [family, f"GNU {family}", f"GNU {title}"]
-            spellings = product(stems, ["", "v", "version"], {version, version.removesuffix(".0")})
-            names[f"{family}-{version}-only"] = list(map(" ".join, spellings))
+            spellings = product(stems, _BEFORE_VERSION, {version, version.removesuffix(".0")})
+            names[f"{family}-{version}-only"] = list(map("".join, spellings))
             names[f"{family}-{version}-or-later"] = []
     for terms, title in _COMMONS_TERMS.items():
         names[f"CC-{terms}-3.0"] = [f"Creative Commons {title} 3.0 Unported License"]

@@ -52,17 +52,21 @@ _COPYRIGHT = (
 _LIST_NUMBER = r"(?:\d{1,2}\.|\(?(?:\d{1,2}|[a-z])\))\h"
 _IGNORED_LINE_START = rf"(?md)^[\h#*/;%!-]*+(?:{_COPYRIGHT}|{_LIST_NUMBER})"
 
+# At the start of a line, and in words like "non-commercial" that are also written as one.
+_NEEDLESS_SPACE = r" (?<=\n | non | sub )"
+
 
 def _canonical_lines(text: str) -> Column:
-    """The letters and digits that matter, with nothing between them but the line feeds."""
+    """The words and numbers that matter, each followed by a space, and the line feeds."""
     stripped = F.regexp_replace(F.lower(F.ifnull(text, F.lit(""))), _IGNORED_LINE_START, "")
-    words = F.regexp_extract_all(stripped, F.lit(r"[\p{L}\p{N}]+|[&\n]"), 0)
+    words = F.regexp_extract_all(stripped, F.lit(r"\p{L}+|\p{N}+|[&\n]"), 0)
     usual = F.create_map(*(F.lit(word) for pair in EQUIVALENT_SPELLINGS.items() for word in pair))
 
     def respell(word: Column) -> Column:
         return F.when(word.isin(*EQUIVALENT_SPELLINGS), usual[word]).otherwise(word)
 
-    return F.array_join(F.transform(words, respell), "")
+    spaced = F.concat_ws(" ", F.transform(words, respell), F.lit(""))
+    return F.regexp_replace(spaced, _NEEDLESS_SPACE, "")
 
 
 def _digest(lines: Column) -> Column:
