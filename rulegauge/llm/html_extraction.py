@@ -19,7 +19,7 @@ from rulegauge.llm.html_nodes import DECLARED, HEADINGS, SUSPECTED, Node, read_n
 _FURTHER_CONTENT = 0.5
 
 # Siblings that show a subtree to be only a section of an article.
-_PROSE = HEADINGS | {"p", "header", "hgroup"}
+_PROSE = HEADINGS | {"blockquote", "header", "hgroup", "p", "pre"}
 
 
 def composite_density(
@@ -82,26 +82,31 @@ class _Page:
                 yield child
             child = self.nodes[child].end
 
-    def _is_section(self, at: int) -> bool:
-        """Whether a node stands beside headings, paragraphs or others of its own kind."""
+    def _plain_chars(self, at: int) -> int:
+        return self.chars[at] - self.link_chars[at]
+
+    def _with_its_kin(self, at: int) -> list[int]:
+        """A node's siblings from the first to the last that is prose or of its own kind."""
         node = self.nodes[at]
-        is_distinctive = node.classes or node.tag == "section"
-        return any(
-            other.tag in _PROSE
-            or (is_distinctive and (other.tag, other.classes) == (node.tag, node.classes))
-            for other in (self.nodes[n] for n in self._children(node.parent) if n != at)
-        )
+        kind = (node.tag, node.classes) if node.classes or node.tag == "section" else None
+        siblings = {n: self.nodes[n] for n in self._children(node.parent)}
+        kin = [
+            n
+            for n, other in siblings.items()
+            if n == at or other.tag in _PROSE or (other.tag, other.classes) == kind
+        ]
+        return [n for n in siblings if kin[0] <= n <= kin[-1]]
 
     def _content_roots(self, path: list[int], threshold: float) -> Iterator[int]:
         """The whole of the article around the densest subtree, and any further content."""
         articles = [at for at in path if self.nodes[at].tag == "article"]
-        root = articles[0] if articles else path[0]
+        yield (root := articles[0] if articles else path[0])
         while root and self.nodes[root].tag not in ("article", "main"):
-            parent = self.nodes[root].parent
-            if self.chars[parent] > self.chars[root] and not self._is_section(root):
+            section, parent = self._with_its_kin(root), self.nodes[root].parent
+            yield from (at for at in section if at != root)
+            if sum(map(self._plain_chars, section)) < self._plain_chars(parent):
                 break
             root = parent
-        yield root
 
         pending = [0]
         while pending:
