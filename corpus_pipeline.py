@@ -20,8 +20,8 @@ from rulegauge.session import fresh_location, materialize
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    ids = counted(materialize(unwanted.select("doc_id")))
-    return identified(docs).join(ids, "doc_id", "anti").to(docs.schema)
+    docs, ids = identified(docs), counted(materialize(unwanted.select("doc_id").toDF("id")))
+    return docs.join(ids, docs["doc_id"] == ids["id"], "anti")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
