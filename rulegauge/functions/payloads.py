@@ -2,7 +2,8 @@
 
 Spark's JSON readers stop after the first value, so they would take `["a"] junk` for a list. Each
 text is therefore parsed as the first element of an envelope, and counts as well-formed only if the
-envelope's own second element comes right after it.
+envelope's own second element, a hash of the text, comes right after it. Every list is decoded by
+this one parser, which accepts repeated keys and does not depend on session settings.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,7 +20,7 @@ _LATER_SLOTS = ((1, MATCHES_KEY), (2, MATCHES_KEY), (3, MATCHES_KEY))
 SLOTS = ((0, MISSPELT_MATCHES_KEY), *_LATER_SLOTS)
 MENDED_SLOTS = ((0, MISSPELT_MATCHES_KEY), (0, MATCHES_KEY), *_LATER_SLOTS)
 
-_SEAL = "~sealed~"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -28,24 +29,19 @@ def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def _envelope(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit(f',["{_SEAL}"]]'))
-
-
 def _from_list(text: Column, use: Callable[[Column], Column]) -> Column:
     """Apply `use` to a decoded JSON array or JSON null; null for any other text."""
-    parsed = F.from_json(_envelope(text), "array<array<string>>", _STANDARD_JSON)
+    seal = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit("["), text, F.lit(',["'), seal, F.lit('"]]'))
     return _with_value(
-        parsed, lambda both: F.when(F.get(F.get(both, 1), 0) == _SEAL, use(F.get(both, 0)))
+        F.from_json(envelope, "array<array<string>>", _STANDARD_JSON),
+        lambda both: F.when(F.get(F.get(both, 1), 0) == seal, use(F.get(both, 0))),
     )
 
 
-def _from_document(text: Column, use: Callable[[Column], Column]) -> Column:
-    """Apply `use` to the parsed envelope, whose element `$[0]` is the text's value."""
-    return _with_value(
-        F.try_parse_json(_envelope(text)),
-        lambda both: F.when(F.try_variant_get(both, "$[1][0]", "string") == _SEAL, use(both)),
-    )
+def _with_marked_strings(text: Column) -> Column:
+    """The same JSON with a tilde at the start of every string, so that none can pass for JSON."""
+    return F.regexp_replace(text, _STRING, '"~$1"')
 
 
 def decode_list(text: Column) -> Column:
@@ -58,15 +54,26 @@ def is_bad_list(text: Column) -> Column:
     return text.isNotNull() & _from_list(text, lambda elements: F.lit(True)).isNull()
 
 
-def json_elements(text: Column) -> Column:
-    """The elements of a JSON array as variants; null unless `text` is a well-formed array."""
-    return _from_document(text, lambda both: F.try_variant_get(both, "$[0]", "array<variant>"))
-
-
 def text_elements(text: Column) -> Column:
     """Those elements of a JSON array that are JSON strings."""
-    strings = F.filter(json_elements(text), lambda item: F.schema_of_variant(item) == "STRING")
-    return strings.cast("array<string>")
+    strings = F.filter(decode_list(_with_marked_strings(text)), lambda item: item.startswith("~"))
+    return F.transform(strings, lambda item: F.substr(item, F.lit(2)))
+
+
+def embedded_lengths(text: Column, keys: Sequence[str]) -> Column:
+    """Per embedded verdict, a map from those of `keys` that it has to the length of their list."""
+
+    def lengths(verdict: Column) -> Column:
+        extra = F.from_json(F.get_json_object(verdict, "$['~extra']"), "map<string,string>")
+        return _with_value(extra, measure)
+
+    def measure(extra: Column) -> Column:
+        sizes = (F.zeroifnull(F.json_array_length(extra[f"~{key}"])) for key in keys)
+        every = F.map_from_arrays(F.lit(list(keys)), F.array(*sizes))
+        present = F.transform(F.map_keys(extra), lambda key: F.substr(key, F.lit(2)))
+        return F.map_filter(every, lambda key, _: F.array_contains(present, key))
+
+    return F.transform(decode_list(_with_marked_strings(text)), lengths)
 
 
 def embedded_list(text: Column, slots: Sequence[Slot] = SLOTS) -> Column:
@@ -74,10 +81,14 @@ def embedded_list(text: Column, slots: Sequence[Slot] = SLOTS) -> Column:
 
     An empty list and JSON null count as present, so they hide the lists of later slots.
     """
-
-    def first_present(both: Column) -> Column:
-        paths = (f"$[0][{position}].extra.{key}" for position, key in slots)
-        value = F.coalesce(*(F.try_variant_get(both, path, "variant") for path in paths))
-        return value.try_cast("array<string>")
-
-    return _from_document(text, first_present)
+    # A path lookup takes null for absent and unquotes a string, so both are made a number first.
+    no_list = rf'("(?:{MATCHES_KEY}|{MISSPELT_MATCHES_KEY})"\s*:\s*)(?:null|{_STRING})'
+    paths = [f"$[{position}].extra.{key}" for position, key in slots]
+    first_present = _with_value(
+        F.regexp_replace(text, no_list, "$1 0"),
+        lambda plain: F.coalesce(*(F.get_json_object(plain, path) for path in paths)),
+    )
+    return _with_value(
+        first_present,
+        lambda value: F.when(value.isNotNull() & ~is_bad_list(text), decode_list(value)),
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rulegauge.functions.days import partition_day
 from rulegauge.functions.matches import full_body, pieces
-from rulegauge.functions.payloads import SLOTS, json_elements
+from rulegauge.functions.payloads import SLOTS, embedded_lengths
 from rulegauge.operators.events import has_ad, is_from_filters, match_texts
 from rulegauge.operators.matches import decode_matches, explode_filters, match_fields
 from rulegauge.vocabulary import FILTER, MATCHES_KEY, MISSPELT_MATCHES_KEY
@@ -30,27 +30,26 @@ def match_format_audit(decisions: DataFrame) -> DataFrame:
     return audited.dropna(subset="problem")
 
 
-def _entries(verdict: Column, slot: Column) -> Column:
+def _entries(lengths: Column, slot: Column) -> Column:
     """The match keys that one embedded verdict holds, each with the length of its list."""
 
     def entry(key: str) -> Column:
-        value = F.try_variant_get(verdict, f"$.extra.{key}", "variant")
-        length = F.zeroifnull(F.array_size(value.try_cast("array<variant>")))
         is_read = slot.isin([position for position, name in SLOTS if name == key])
         found = F.struct(
             slot.alias("slot"),
             F.lit(key).alias("key_name"),
-            length.alias("length"),
+            lengths[key].alias("length"),
             is_read.alias("readable"),
         )
-        return F.when(value.isNotNull(), found)
+        return F.when(lengths[key].isNotNull(), found)
 
     return F.array_compact(F.array(entry(MATCHES_KEY), entry(MISSPELT_MATCHES_KEY)))
 
 
 def embedded_slot_audit(verdicts: DataFrame) -> DataFrame:
     """Per source, slot and key spelling: the embedded matches there are, and how many are read."""
-    entries = F.flatten(F.transform(json_elements(F.col("other_verdicts_json")), _entries))
+    lengths = embedded_lengths(F.col("other_verdicts_json"), [MATCHES_KEY, MISSPELT_MATCHES_KEY])
+    entries = F.flatten(F.transform(lengths, _entries))
     listed = verdicts.where(~is_from_filters()).select("source", entries.alias("entries"))
     first_readable = F.get(F.filter("entries", lambda entry: entry.readable), 0)
     flat = listed.select(

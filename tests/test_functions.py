@@ -26,7 +26,7 @@ def check(spark):
 
 
 NO_LISTS = ["", " ", "[", '["a"', '["a",]', "['a']", "{}", '"a"']
-NO_LISTS += ['["a"] x', '["a"]]', '["a"],["b"]']
+NO_LISTS += ['["a"] x', '["a"]]', '["a"],["b"]', '["a"],["0"]] x']
 
 
 def test_only_well_formed_arrays_decode(check):
@@ -61,6 +61,23 @@ def test_embedded_list_is_the_first_value_present(check):
     check(payloads.embedded_list, expected)
 
 
+def test_embedded_lists_decode_like_own_lists(check):
+    listed, matches = '[1.0, {"b": 1, "a": 2}, "😀", null]', ["1.0", '{"b":1,"a":2}', "😀", None]
+    with_repeated_key = f'[{{"s":1,"s":2}},{{"extra":{{"matchesCompressed":{listed}}}}}]'
+    as_text = '[{"extra":{"matchesComressed":"[1]"}},{"extra":{"matchesCompressed":[2]}}]'
+    check(payloads.decode_list, {listed: matches})
+    check(payloads.embedded_list, {with_repeated_key: matches, as_text: None})
+    check(payloads.is_bad_list, {with_repeated_key: False})
+    check(
+        lambda text: payloads.embedded_lengths(text, ["matchesCompressed", "matchesComressed"]),
+        {
+            with_repeated_key: [{}, {"matchesCompressed": 4}],
+            as_text: [{"matchesComressed": 0}, {"matchesCompressed": 1}],
+        },
+    )
+    check(payloads.text_elements, {'[{"s":1,"s":2}, "a\\"", "[]", ""]': ['a"', "[]", ""]})
+
+
 def test_text_elements_leave_out_other_values(check):
     check(payloads.text_elements, {'["a", 1, null, ["b"], "1"]': ["a", "1"], "[ ]": [], "": None})
 
