@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulegauge.functions.days import partition_day
+from rulegauge.functions.matches import filter_set
 from rulegauge.functions.payloads import decode_list, text_elements
 from rulegauge.functions.statistics import cohen_kappa
 from rulegauge.operators.events import has_ad, is_from_filters, is_scorer_flag, mark_ever_rejected
@@ -56,13 +57,14 @@ def filter_blind_spots(decisions: DataFrame) -> DataFrame:
     """The rejected ads on which no filter ever fired, by who rejected them and in which category.
 
     The redundancy scores start from hits, so they cannot show what the filters miss altogether.
+    Every source is a group, a missing one and the filters' own included.
     """
-    fired = decisions.where(has_ad() & _filters_fired())
+    names_a_filter = F.size(filter_set(decode_list(F.col("matches_json")))) > 0
+    fired = decisions.where(has_ad() & is_from_filters() & names_a_filter)
     caught = fired.select(*AD, F.lit(True).alias("caught")).distinct()
     channel = ["site_code", "source", "moderation_category"]
-    by_others = has_ad() & ~is_from_filters() & (F.col("decision") == "reject")
     return (
-        decisions.where(by_others)
+        decisions.where(has_ad() & (F.col("decision") == "reject"))
         .select("ad_id", *channel)
         .distinct()
         .join(caught, AD, "left")

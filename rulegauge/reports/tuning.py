@@ -67,15 +67,22 @@ def filter_queue_costs(reviews: DataFrame) -> DataFrame:
     """What the waits in each queue cost per filter, to choose between the two queues.
 
     Premoderation holds an ad back, which delays the good ones. Postmoderation leaves it online,
-    which exposes buyers to the bad ones.
+    which exposes buyers to the bad ones. A wait ends with its first review, so later reviews of the
+    same trigger count among `reviews` but cost nothing.
     """
+    first = F.min(F.struct("action_at", "moderator_decision", "latency_min")).alias("first")
+    waits = (
+        reviews.groupBy(*AD, "trigger_at", "filter_decision", "match_list")
+        .agg(first, F.count("*").alias("reviews"))
+        .select("*", "first.*")
+    )
     held_back = F.col("filter_decision") == "premoderate"
     costs = {"delayed": held_back & ~ended_in("reject"), "exposed": ~held_back & ended_in("reject")}
-    figures = [F.count("*").alias("reviews")]
+    figures = [F.sum("reviews").alias("reviews")]
     for name, applies in costs.items():
         minutes = F.when(applies, F.col("latency_min")).otherwise(0)
         figures += [F.count_if(applies).alias(name), F.sum(minutes).alias(f"{name}_minutes")]
-    return explode_filters(reviews).groupBy(FILTER).agg(*figures)
+    return explode_filters(waits).groupBy(FILTER).agg(*figures)
 
 
 def filter_version_comparison(reviews: DataFrame) -> DataFrame:
