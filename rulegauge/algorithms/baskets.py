@@ -69,12 +69,11 @@ def co_occurrences(baskets: DataFrame) -> DataFrame:
         baskets.where(length > _BLOCK)
         .withColumn("start", starts)
         .withColumn("filters", F.slice("filters", F.col("start"), length))
-        .repartition(shuffle_partitions(baskets.sparkSession), "basket_id", "start")
     )
     heads = F.posexplode(F.slice("filters", 1, _BLOCK)).alias("index", "filter_a")
     return (
         baskets.where(length <= _BLOCK)
-        .unionByName(blocks.drop("start"))
+        .unionByName(_spread(blocks, "basket_id", "start").drop("start"))
         .select("*", heads)
         .withColumn("filter_b", F.explode(_after("filters", "index")))
         .groupBy("site_code", "filter_a", "filter_b")
@@ -82,11 +81,24 @@ def co_occurrences(baskets: DataFrame) -> DataFrame:
     )
 
 
+def _in_blocks(sized_members: DataFrame, *columns: str) -> DataFrame:
+    """Gather the given columns of each basket's members into `heads`, a block of them per row."""
+    block = F.pmod(F.xxhash64("filter_id"), F.ceil(F.col("length") / _BLOCK)).alias("block")
+    heads = F.collect_list(F.struct("filter_id", *columns)).alias("heads")
+    return sized_members.groupBy("site_code", "basket_id", "ads", block).agg(heads)
+
+
+def _spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows that are about to multiply over all tasks, however few they are so far."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+
+
 def _likely_partners(baskets: DataFrame, percent: int, min_ads: int) -> DataFrame:
     """Each filter's `totals`, and the `candidates` that its shortest baskets do not rule out.
 
     The prefix holds the ads that a partner may miss and a fifth of the others. A candidate must be
-    on that fifth, so a filter has few, however many other filters it has met.
+    on that fifth, so a filter has few, however many other filters it has met. Filters too small
+    to be a partner are left out first, and a long basket is searched in blocks by many tasks.
     """
     sized = members(baskets.withColumn("length", F.array_size("filters")))
     whole = Window.partitionBy(FILTER)
@@ -98,13 +110,20 @@ def _likely_partners(baskets: DataFrame, percent: int, min_ads: int) -> DataFram
         .withColumn("prefix", F.when(is_enough, F.struct("length", so_far.alias("ads"))))
         .groupBy(FILTER)
         .agg(F.min("prefix").alias("prefix"), F.struct(*_sums()).alias("totals"))
-        .where(F.col("totals.ads") >= min_ads)
+        .where(100 * F.col("totals.ads") >= percent * min_ads)
     )
-    in_prefix = lookup(sized, prefixes, FILTER).where(F.col("length") <= F.col("prefix.length"))
+    known, own_ads = materialize(lookup(sized, prefixes, FILTER, "inner")), F.col("totals.ads")
+    in_prefix = known.where((own_ads >= min_ads) & (F.col("length") <= F.col("prefix.length")))
+    partner = F.struct(F.col("filter_id").alias("partner_id"), own_ads.alias("partner_ads"))
+    partners = known.groupBy("basket_id").agg(F.collect_list(partner).alias("partners"))
+    blocks = _in_blocks(in_prefix, "totals", "prefix").join(partners, "basket_id")
+    is_large_enough = 100 * F.col("partner_ads") >= percent * own_ads
     missed = F.col("prefix.ads") - F.sum("ads")
     return (
-        in_prefix.join(baskets.select("basket_id", "filters"), "basket_id")
-        .withColumn("partner_id", F.explode(F.array_remove("filters", F.col("filter_id"))))
+        _spread(blocks, "basket_id", "block")
+        .select("site_code", "ads", "partners", F.inline("heads"))
+        .select(*FILTER, "ads", "totals", "prefix", F.inline("partners"))
+        .where(is_large_enough & (F.col("partner_id") != F.col("filter_id")))
         .groupBy(*FILTER, "totals", "prefix", "partner_id")
         .agg((100 * missed <= (100 - percent) * F.col("totals.ads")).alias("possible"))
         .where("possible")
@@ -124,8 +143,9 @@ def covering_partners(baskets: DataFrame, percent: int, min_ads: int = 1) -> Dat
     Returns the filter's `ads` and `rejected_ads`, `partner_id`, `shared_ads` and `shared_rejected`.
     """
     present = members(baskets).select("basket_id", F.col("filter_id").alias("partner_id"))
+    likely = lookup(members(baskets), _likely_partners(baskets, percent, min_ads), FILTER, "inner")
     return (
-        lookup(members(baskets), _likely_partners(baskets, percent, min_ads), FILTER, "inner")
+        _spread(likely, "basket_id", "filter_id")
         .withColumn("partner_id", F.explode("candidates"))
         .join(present, ["basket_id", "partner_id"], "semi")
         .groupBy(*FILTER, "totals", "partner_id")

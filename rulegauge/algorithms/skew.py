@@ -18,13 +18,15 @@ _DRAWS = 50
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A test for the hot keys of `rows`, or None if there are none. Runs a job on the key columns.
 
-    The answer only chooses between two exact ways of treating a key, so an estimate is enough. At
-    most four keys per shuffle partition are named: any other is below a quarter of a partition.
+    The answer only chooses between two exact ways of treating a key, so an estimate is enough. If
+    there are too many hot keys to name, every key is treated as hot.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     most_keys = 4 * shuffle_partitions(rows.sparkSession)
     draws = min(_DRAWS, hot_rows)
     fingerprint = f"xxhash64({', '.join(key)})"
     probe = rows.select(*key).sample(draws / hot_rows, seed=0).groupBy(F.expr(fingerprint)).count()
-    hot = probe.where(F.col("count") >= draws).orderBy(F.desc("count")).take(most_keys)
+    hot = probe.where(F.col("count") >= draws).orderBy(F.desc("count")).take(most_keys + 1)
+    if len(hot) > most_keys:
+        return F.lit(True)
     return F.expr(f"{fingerprint} IN ({', '.join(str(row[0]) for row in hot)})") if hot else None

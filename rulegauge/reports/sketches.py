@@ -12,7 +12,7 @@ from rulegauge.functions.days import ALL_DAYS, DateRange, day_parts, partition_d
 from rulegauge.functions.times import SECOND, elapsed
 from rulegauge.operators.events import firings, has_ad
 from rulegauge.operators.matches import explode_filters
-from rulegauge.session import materialize
+from rulegauge.session import materialize, shuffle_partitions
 from rulegauge.sources.schemas import LONG, columns
 from rulegauge.sources.tables import Database, DayTable
 from rulegauge.vocabulary import AD, DAY_PARTS, FILTER
@@ -22,6 +22,9 @@ REACH_SKETCHES = columns(*FILTER, ("firings", LONG), ("sketch", BinaryType()), *
 # 2^13 HyperLogLog registers: at most 8 KB per sketch and a standard error of 1.2%.
 _REGISTER_BITS = 13
 
+# How many members of a MinHash bucket a task lists the partners of.
+_BUCKET_BLOCK = 64
+
 
 def store_reach_sketches(
     decisions: DataFrame, target: Database, days: DateRange = ALL_DAYS
@@ -101,6 +104,23 @@ def _min_hashed(ads: DataFrame, min_ads: int, bands: int, band_rows: int) -> Dat
     )
 
 
+def _colliding(filters: DataFrame) -> DataFrame:
+    """The signatures `a` <= `b` that share a bucket. A crowded bucket is spread over many tasks."""
+    bucket = ["site_code", "bucket"]
+    slots = filters.select("site_code", "signature", F.explode("buckets").alias("bucket")).distinct()
+    sizes = slots.groupBy(bucket).agg(F.ceil(F.count("*") / _BUCKET_BLOCK).alias("blocks"))
+    sized, tasks = materialize(lookup(slots, sizes, bucket)), shuffle_partitions(slots.sparkSession)
+    own_block = F.pmod("signature", "blocks")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left, right = (
+        sized.select(*bucket, F.col("signature").alias(side), block.alias("block"))
+        for side, block in (("a", own_block), ("b", every_block))
+    )
+    key = [*bucket, "block"]
+    met = left.repartition(tasks, *key).join(right.repartition(tasks, *key), key)
+    return met.where(F.col("a") <= F.col("b")).select("site_code", "a", "b").distinct()
+
+
 def similar_filters(
     ads: DataFrame, min_ads: int = 10, threshold: float = 0.65, bands: int = 16, band_rows: int = 4
 ) -> DataFrame:
@@ -111,17 +131,24 @@ def similar_filters(
     Theta sketches then give the similarity: exactly for small filters, within 0.02 for large ones.
     """
     filters = materialize(_min_hashed(ads, min_ads, bands, band_rows))
-    bucketed = filters.select("site_code", "signature", F.explode("buckets").alias("bucket"))
-    left, right = (bucketed.distinct().withColumnRenamed("signature", side) for side in "ab")
-    pairs = left.join(right, ["site_code", "bucket"]).drop("bucket").distinct()
+    pairs = _colliding(filters)
     for side in "ab":
-        summary = F.struct("filter_id", "ads", "sketch").alias(f"of_{side}")
+        summary = F.struct("filter_id", "ads").alias(f"of_{side}")
         signed = filters.select("site_code", F.col("signature").alias(side), summary)
         pairs = lookup(pairs, signed, ["site_code", side], "inner")
+    is_once = (F.col("a") < F.col("b")) | (F.col("of_a") < F.col("of_b"))
+    sizes = "of_a.ads", "of_b.ads"
+    pairs = pairs.where(is_once & (F.least(*sizes) >= threshold * F.greatest(*sizes))).select(
+        "site_code", F.least("of_a", "of_b").alias("a"), F.greatest("of_a", "of_b").alias("b")
+    )
+    for side in "ab":
+        summary = F.struct("filter_id", "ads", "sketch").alias(f"of_{side}")
+        sketched = filters.select("site_code", F.struct("filter_id", "ads").alias(side), summary)
+        pairs = lookup(pairs, sketched, ["site_code", side], "inner")
 
     shared = F.theta_sketch_estimate(F.theta_intersection("of_a.sketch", "of_b.sketch"))
     either = F.theta_sketch_estimate(F.theta_union("of_a.sketch", "of_b.sketch"))
-    estimated = pairs.where(F.col("of_a.filter_id") < F.col("of_b.filter_id")).select(
+    estimated = pairs.select(
         "site_code",
         *(F.col(f"of_{side}.filter_id").alias(f"filter_{side}") for side in "ab"),
         *(F.col(f"of_{side}.ads").alias(f"ads_{side}") for side in "ab"),

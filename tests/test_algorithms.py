@@ -48,6 +48,12 @@ def test_timeline_equals_a_plain_scan(spark, settings, events, hot_rows):
     assert_same_rows(scanned, expected)
 
 
+def test_with_too_many_hot_keys_all_are_treated_as_hot(spark, settings):
+    rows = spark.range(1001).withColumn("key", F.floor(F.col("id") / 10))
+    with settings({HOT_KEY_ROWS: 10}):
+        assert rows.where(hot_key_test(rows, ["key"])).count() == 1001
+
+
 def test_only_keys_with_many_rows_are_hot(spark):
     even = spark.range(300_000).withColumnRenamed("id", "key")
     assert hot_key_test(even, ["key"]) is None
@@ -115,6 +121,26 @@ def test_prefix_filtering_misses_no_partner(ads, baskets, percent):
     assert_same_rows(found.select("site_code", "filter_id", "partner_id", "shared_ads"), expected)
 
 
+def test_long_overlapping_baskets_are_searched_by_all_tasks(spark):
+    dice, ids = random.Random(8), [str(n) for n in range(400)]
+    rows = [("pl", sorted(dice.sample(ids, 200)), 1, 0, n) for n in range(12)]
+    schema = "site_code string, filters array<string>, ads long, rejected_ads long, basket_id long"
+    context = spark.sparkContext
+    context.setJobGroup("long baskets", "")
+    found = overlaps.covering_partners(spark.createDataFrame(rows, schema), 95).collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    held = {id_: {row[-1] for row in rows if id_ in row[1]} for id_ in ids}
+    covered = {(a, b) for a, b in permutations(ids, 2) if held[a] and held[a] <= held[b]}
+    assert {(row.filter_id, row.partner_id) for row in found} == covered
+
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("long baskets"))
+    stages = [store.lastStageAttempt(stage) for job in jobs for stage in job.stageIds]
+    tasks = [stage.numTasks() for stage in stages if stage.shuffleWriteRecords() > 50_000]
+    assert tasks and min(tasks) >= 8
+
+
 def test_frequent_sets_equal_counting_all_subsets(ads, baskets):
     site_ads = Counter(site for site, _ in ads)
     expected = [
