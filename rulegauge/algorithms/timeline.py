@@ -3,27 +3,27 @@
 As-of joins, `lag`, `lead` and running counts are all special cases.
 
 Ordinary keys take one shuffle and a plain window. That would send a hot key, such as a resubmitted
-ad with a third of a log, to a single task, so a hot key is cut into slices of time instead. Each
-slice is summarised in one row, a window over those summaries works out what every slice inherits
-from the others, and that inheritance re-enters the slice as a seed row. No task then sees more of
-the key than one slice, or one row per slice.
+ad with a third of a log, to a single task, so a hot key is cut into slices at the quantiles of its
+times instead. Each slice is summarised in one row, a window over those summaries works out what
+every slice inherits from the others, and that inheritance re-enters the slice as a seed row. No
+task then sees more of the key than a few slices, or one row per slice.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from rulegauge.algorithms.skew import hot_key_test
-from rulegauge.functions.times import slot_of
-from rulegauge.session import materialize
+from rulegauge.session import materialize, shuffle_partitions
 
 # An aggregate that can be applied to its own partial results: `F.max`, `F.min` or `F.sum`.
 Combine = Callable[[Column | str], Column]
 
 _SLICE, _SEED, _TIMED = "_slice", "_seed", "_timed"
+_SLICES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -58,24 +58,22 @@ class Timeline:
         key: The columns whose values each have a timeline of their own, and may be hot.
         order: A time column, followed by any columns that break its ties.
         per_point: Named aggregates over the events of a point.
-        lanes: Further columns that split a key's timeline into independent ones.
-        slice_width: How much of a hot key's time one task handles. It does not affect results.
+        lanes: Further columns that split a key's timeline into independent ones. An event with an
+            array there is on each of those lanes, though it is shuffled only once.
     """
 
     key: Sequence[str]
     order: Sequence[str]
     per_point: Sequence[Column] = ()
     lanes: Sequence[str] = ()
-    slice_width: timedelta = timedelta(minutes=5)
 
     def scan(self, events: DataFrame, **measures: Running) -> DataFrame:
         """The points of `events`, with one more column per measure. Events need a time to count."""
         is_hot = hot_key_test(events, self.key)
         if is_hot is None:
             return self._scan_whole(events, measures)
-        hot_points = materialize(self._points(events.where(is_hot)))
         ordinary = self._scan_whole(events.where(~is_hot), measures)
-        return ordinary.unionByName(self._scan_sliced(hot_points, measures))
+        return ordinary.unionByName(self.scan_in_slices(events.where(is_hot), **measures))
 
     def scan_in_slices(self, events: DataFrame, **measures: Running) -> DataFrame:
         """Like `scan`, but treat every key as hot without looking."""
@@ -86,6 +84,9 @@ class Timeline:
         return [*self.key, *self.lanes]
 
     def _points(self, events: DataFrame) -> DataFrame:
+        for lane in self.lanes:
+            if isinstance(events.schema[lane].dataType, ArrayType):
+                events = events.withColumn(lane, F.explode(lane))
         # A test on the time itself would be pushed to the scan, and parse the time a second time.
         points = events.groupBy(*self._line, *self.order)
         counted = points.agg(F.count(self.order[0]).alias(_TIMED), *self.per_point)
@@ -108,8 +109,9 @@ class Timeline:
             inherited[name] = combined.over(measure.frame(self._line, [_SLICE]))
             running[name] = combined.over(measure.frame(group, self.order, seed_first))
 
-        slice_number = slot_of(F.col(self.order[0]), self.slice_width)
-        sliced = points.withColumns({**values, _SLICE: slice_number})
+        slices = _SLICES_PER_TASK * shuffle_partitions(points.sparkSession)
+        ranged = points.repartitionByRange(slices, *self._line, *self.order)
+        sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id())).withColumns(values)
         seeds = sliced.groupBy(*group).agg(*summary).withColumns({**inherited, _SEED: F.lit(True)})
         seeded = sliced.unionByName(seeds, allowMissingColumns=True)
         return seeded.withColumns(running).where(F.isnull(_SEED)).drop(_SLICE, _SEED)

@@ -16,6 +16,7 @@ from rulegauge.operators.events import (
     is_queued,
 )
 from rulegauge.operators.matches import decode_matches, explode_filters
+from rulegauge.operators.waits import in_queue, waits
 from rulegauge.vocabulary import AD, FILTER, QUEUES
 
 # Of two triggers before an action, the one that is greater in these columns takes it.
@@ -38,7 +39,8 @@ def preceding_triggers(
     """Give each action its ad's latest queued trigger that is strictly earlier: a left as-of join.
 
     Actions on one ad at one instant collapse to the least, and `copies` counts them. One trigger
-    may serve several actions. `within` names further columns that the two must share.
+    may serve several actions. `within` names further columns that the two must share. Those may
+    hold arrays on both sides, of which the two must share an element.
 
     Both inputs go on one timeline per ad, along which the latest trigger is carried forward, so no
     pairs of triggers and actions are ever formed.
@@ -113,17 +115,25 @@ def trigger_action_pairs(triggers: DataFrame, actions: DataFrame) -> DataFrame:
     an action occurs at most once per queue. Pairing it with all older triggers would grow with the
     square of an ad's events, and none of those could be the nearest. Triggers without an action,
     which include all that were not queued, stay with null action columns.
+
+    No count is lost: a trigger has its `copies` and, if it was queued, its ad's `later_actions`,
+    repeats included. Their product is the number of rows that it has in the full join.
     """
     identity = [*AD, *TRIGGER_PRECEDENCE]
     pairs = attribute_actions(
-        triggers.withColumn("queue", F.col("filter_decision")),
-        actions.withColumn("queue", F.explode(F.lit(list(QUEUES)))),
+        triggers.withColumn("queue", F.array("filter_decision")),
+        actions.withColumn("queue", F.lit(list(QUEUES))),
         within=["queue"],
     ).drop("queue")
-    unpaired = lookup(
-        triggers.select(identity).distinct(), pairs.select(identity).distinct(), identity, "anti"
+    distinct = triggers.groupBy(identity).agg(F.count("*").alias("copies"))
+    moment = [*AD, "trigger_at"]
+    followed = waits(in_queue(triggers, actions)).select(*moment, "later_actions")
+    return decision_latency(lookup(lookup(distinct, followed, moment), pairs, identity)).select(
+        *pairs.columns,
+        "latency_min",
+        "copies",
+        F.zeroifnull(F.when(is_queued(), F.col("later_actions"))).alias("later_actions"),
     )
-    return decision_latency(pairs.unionByName(unpaired, allowMissingColumns=True))
 
 
 def nearest_trigger(pairs: DataFrame) -> DataFrame:
@@ -132,4 +142,4 @@ def nearest_trigger(pairs: DataFrame) -> DataFrame:
         "latency_min", *map(F.desc_nulls_last, TRIGGER_PRECEDENCE)
     )
     ranked = pairs.dropna(subset="action_at").withColumn("rank", F.row_number().over(nearest_first))
-    return ranked.where(F.col("rank") == 1).drop("rank")
+    return ranked.where(F.col("rank") == 1).drop("rank", "copies", "later_actions")

@@ -2,18 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulegauge.functions.days import ALL_DAYS, DateRange
-from rulegauge.functions.times import has_zone
+from rulegauge.functions.times import has_zone, local_time
 from rulegauge.operators.attribution import attribute_actions, decision_latency
-from rulegauge.operators.calendar import (
-    calendar_columns,
-    in_trailing_days,
-    on_local_day,
-    site_local_time,
-)
+from rulegauge.operators.calendar import calendar_columns, in_trailing_days, site_local_time
 from rulegauge.operators.events import filter_triggers, final_moderator_actions, is_auto_reject
 from rulegauge.operators.matches import decode_matches, explode_matches, match_fields
 from rulegauge.options import DEFAULTS, LoadOptions
@@ -23,11 +18,10 @@ from rulegauge.vocabulary import AD
 _OUTCOME = [*AD, "moderator_decision", "filter_decision", "matches_json", "trigger_at", "action_at"]
 
 
-def for_each_run(events: DataFrame, days: DateRange, lookback_days: int) -> DataFrame:
-    """One copy of each event per `run_date` in `days` whose run reads the event's partition."""
+def reading_runs(days: DateRange, lookback_days: int) -> Column:
+    """The dates in `days` whose runs read the row's partition."""
     run_dates = F.array(*(F.date_add("partition_day", n) for n in range(lookback_days + 1)))
-    copies = events.withColumn("run_date", F.explode(run_dates))
-    return copies.where(days.holds(F.col("run_date")))
+    return F.filter(run_dates, lambda run_date: days.holds(run_date))
 
 
 def auto_rejects(triggers: DataFrame) -> DataFrame:
@@ -56,13 +50,18 @@ def daily_outcomes(
     back = options.lookback_days
 
     def of_own_run(events: DataFrame, time: str) -> DataFrame:
-        copies = for_each_run(site_local_time(events, zones, local=time), days, back)
-        return on_local_day(copies, "local", F.col("run_date"))
+        # Without the explode, each test would be pushed to the scan and parse the time again.
+        own_date = local_time(F.col(time), zones).cast("date")
+        dated = events.withColumn("run_date", F.explode(F.array(own_date)))
+        is_read = F.datediff("run_date", "partition_day").between(0, back)
+        return dated.where(is_read & days.holds(F.col("run_date")))
 
     triggers = filter_triggers(in_trailing_days(decisions, days, back).where(has_zone(zones)))
     finals = final_moderator_actions(in_trailing_days(actions, days, back))
     attributed = attribute_actions(
-        for_each_run(triggers, days, back), of_own_run(finals, "action_at"), within=["run_date"]
+        triggers.withColumn("run_date", reading_runs(days, back)),
+        of_own_run(finals, "action_at").withColumn("run_date", F.array("run_date")),
+        within=["run_date"],
     )
     return all_outcomes(attributed, of_own_run(auto_rejects(triggers), "trigger_at"))
 

@@ -1,5 +1,6 @@
 WITH distinct_triggers AS (
-    SELECT DISTINCT ad_id, site_code, trigger_at, filter_decision, matches_json FROM triggers
+    SELECT ad_id, site_code, trigger_at, filter_decision, matches_json, count(*) AS copies
+    FROM triggers GROUP BY ALL
 ),
 spans AS (
     SELECT *, lead(trigger_at) OVER (PARTITION BY ad_id, site_code, filter_decision
@@ -7,7 +8,11 @@ spans AS (
     FROM distinct_triggers
 )
 SELECT t.ad_id, t.site_code, action_at, moderator_decision, trigger_at, filter_decision,
-    matches_json, date_sub('minute', trigger_at, action_at) AS latency_min
+    matches_json, date_sub('minute', trigger_at, action_at) AS latency_min, copies, (
+        SELECT count(*) FROM final_actions f
+        WHERE f.ad_id = t.ad_id AND f.site_code = t.site_code AND f.action_at > t.trigger_at
+            AND t.filter_decision IN ('premoderate', 'postmoderate')
+    ) AS later_actions
 FROM spans t
 LEFT JOIN (
     SELECT ad_id, site_code, action_at, min(action) AS moderator_decision

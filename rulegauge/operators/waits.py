@@ -8,12 +8,17 @@ from rulegauge.operators.events import filter_triggers, final_moderator_actions,
 from rulegauge.vocabulary import AD, QUEUES
 
 
-def queue_events(decisions: DataFrame, actions: DataFrame) -> DataFrame:
+def in_queue(triggers: DataFrame, final_actions: DataFrame) -> DataFrame:
     """Queued triggers with their `filter_decision`, and final actions with none, at time `at`."""
-    queued = filter_triggers(decisions).where(is_queued()).withColumnRenamed("trigger_at", "at")
-    acted = final_moderator_actions(actions).withColumnRenamed("action_at", "at")
+    queued = triggers.where(is_queued()).withColumnRenamed("trigger_at", "at")
+    acted = final_actions.withColumnRenamed("action_at", "at")
     both = queued.unionByName(acted, allowMissingColumns=True)
-    return both.where(has_ad()).select(*AD, "at", "filter_decision")
+    return both.where(has_ad()).select(*AD, "at", "filter_decision", "partition_day")
+
+
+def queue_events(decisions: DataFrame, actions: DataFrame) -> DataFrame:
+    """The events `in_queue` of the two logs."""
+    return in_queue(filter_triggers(decisions), final_moderator_actions(actions))
 
 
 def waits(events: DataFrame) -> DataFrame:

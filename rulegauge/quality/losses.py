@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from rulegauge.algorithms.joins import lookup
 from rulegauge.functions.days import ALL_DAYS, partition_day
-from rulegauge.functions.payloads import decode_list
+from rulegauge.functions.matches import filter_id
+from rulegauge.functions.payloads import MENDED_SLOTS, SLOTS, decode_list, embedded_list
 from rulegauge.functions.times import local_time, parse_time
-from rulegauge.operators import events
+from rulegauge.operators import events, redundancy
 from rulegauge.operators.attribution import preceding_triggers
-from rulegauge.operators.hits import for_each_run
-from rulegauge.operators.redundancy import classified_verdicts, filter_scorecard
+from rulegauge.operators.hits import reading_runs
 from rulegauge.options import DEFAULTS, LoadOptions
 from rulegauge.vocabulary import AD, FILTER
 
@@ -53,8 +53,11 @@ def late_arrival_profile(
 def _attribution_fates(triggers: DataFrame, actions: DataFrame, lookback_days: int) -> DataFrame:
     """The fates of the actions that a run reads, as counts in `actions` per site and `fate`."""
     queued = triggers.where(events.is_queued() & events.has_ad())
-    visible = for_each_run(queued, ALL_DAYS, lookback_days)
-    answered = preceding_triggers(visible, actions, within=["run_date"])
+    answered = preceding_triggers(
+        queued.withColumn("run_date", reading_runs(ALL_DAYS, lookback_days)),
+        actions.withColumn("run_date", F.array("run_date")),
+        within=["run_date"],
+    )
     first_triggers = queued.groupBy(AD).agg(F.min("trigger_at").alias("first_trigger_at"))
     fate = (
         F.when(F.array_size(decode_list(F.col("matches_json"))) > 0, "counted")
@@ -97,21 +100,31 @@ def attribution_loss_funnel(
 
 
 def redundancy_mend_impact(verdicts: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Per filter, how its totals would move if both faults of the redundancy scores were mended."""
+    """Per filter, how its totals would move if both faults of the redundancy scores were mended.
 
-    def totals(mended: bool) -> DataFrame:
-        options = LoadOptions(mend_first_slot=mended, mend_shared_false_positives=mended)
-        scores = filter_scorecard(classified_verdicts(verdicts, decisions, options))
-        return scores.withColumn("mended", F.lit(mended))
+    Both variants come from one scan of the verdicts and share one join.
+    """
+    own = F.array_repeat(decode_list(F.col("matches_json")), 2)
+    quoted = (embedded_list(F.col("other_verdicts_json"), slots) for slots in (SLOTS, MENDED_SLOTS))
+    lists = F.when(events.is_from_filters(), own).otherwise(F.array(*quoted))
+    variants = redundancy.split_verdict_sources(verdicts).select(
+        *redundancy.AD_DAY, "origin", F.posexplode(lists).alias("mended", "match_list")
+    )
+    hits = redundancy.mark_ads(
+        variants.distinct(),
+        rejected=events.rejections(decisions),
+        scored=events.scorer_flags(verdicts),
+    ).withColumn("filter_id", F.explode(F.transform("match_list", filter_id)))
 
+    mended, rejected = F.col("mended") == 1, F.col("rejected")
     measures = {
-        "hits": "hit_count",
-        "detections": "filter_detection",
-        "sole_false_positives": "filter_false_positive_only",
+        "hits": F.lit(True),
+        "detections": rejected,
+        "sole_false_positives": F.isnotnull("ad_id") & ~rejected & ~(mended & F.col("scored")),
     }
     figures = (
-        F.sum(F.when(F.col("mended") == mended, F.col(score)).otherwise(0)).alias(prefix + name)
-        for name, score in measures.items()
-        for prefix, mended in (("", False), ("mended_", True))
+        F.count_if(variant & applies).alias(prefix + name)
+        for name, applies in measures.items()
+        for prefix, variant in (("", ~mended), ("mended_", mended))
     )
-    return totals(False).unionByName(totals(True)).groupBy(FILTER).agg(*figures)
+    return hits.groupBy(FILTER).agg(*figures)

@@ -8,7 +8,6 @@ from rulegauge.algorithms.timeline import Combine, Timeline, earlier, later
 from rulegauge.functions.days import partition_day
 from rulegauge.functions.matches import version_set
 from rulegauge.functions.statistics import wide
-from rulegauge.functions.times import HOUR
 from rulegauge.operators.events import filter_triggers, firings
 from rulegauge.operators.matches import decode_matches
 from rulegauge.session import materialize
@@ -120,7 +119,7 @@ def _version_changes(decisions: DataFrame) -> DataFrame:
     )
     greatest = F.max("filter_version").alias("filter_version")
     # A few filters always make most firings, so there is no need to look for hot ones first.
-    sequenced = Timeline(FILTER, ["valid_from"], [greatest], slice_width=HOUR).scan_in_slices(
+    sequenced = Timeline(FILTER, ["valid_from"], [greatest]).scan_in_slices(
         sightings,
         previous=earlier(F.max, F.struct("valid_from", "filter_version")),
         following=later(F.sum, F.lit(1)),

@@ -15,6 +15,7 @@ from rulegauge.operators.dashboard import review_samples
 from rulegauge.operators.hits import filter_hits
 from rulegauge.operators.redundancy import filter_redundancy
 from rulegauge.plans.landing import land_logs
+from rulegauge.quality.losses import redundancy_mend_impact
 from tests.made_up import at
 
 DAY = DateRange.of(date(2024, 4, 1))
@@ -48,25 +49,39 @@ def test_hits_take_one_shuffle_no_join_and_one_decode_per_kind_of_outcome(unruly
     assert not re.search("Join|Cartesian|Python", text)
 
 
-def test_redundancy_parses_each_payload_once_and_joins_once(unruly, plan):
+def test_a_trigger_is_copied_for_its_runs_only_after_the_shuffle(unruly, plan):
+    text = plan(filter_hits(unruly.decisions, unruly.actions, unruly.zones))
+    above, _, below = text.partition("Exchange")
+    assert "explode(run_date" in above and "explode(filter(" not in below
+
+
+def test_redundancy_searches_each_payload_once_and_joins_once(unruly, plan):
     text = plan(filter_redundancy(unruly.verdicts, unruly.decisions))
-    assert (text.count("from_json"), text.count("parseJson"), text.count("Join ")) == (1, 1, 1)
+    assert (text.count("$[1].extra"), text.count("from_json"), text.count("Join ")) == (1, 3, 1)
     assert not re.search("Cartesian|NestedLoop|Python", text)
 
 
+def test_the_mend_impact_takes_no_more_scans_than_the_scores(unruly, plan):
+    jobs = redundancy_mend_impact, filter_redundancy
+    impact, scores = (plan(job(unruly.verdicts, unruly.decisions)) for job in jobs)
+    for step in ("FileScan", "Exchange"):
+        assert 0 < impact.count(step) <= scores.count(step)
+
+
 def test_samples_are_cut_before_the_shuffle(warehouse, plan):
     assert re.search(r"WindowGroupLimit .* Partial", plan(review_samples(warehouse.hits.read())))
 
 
-def test_a_hot_ad_is_spread_over_the_tasks(spark, settings):
+@pytest.mark.parametrize("tick", [SECOND, SECOND / 100_000])
+def test_a_hot_ad_is_spread_over_the_tasks(spark, settings, tick):
     ad = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).cast("string")
-    time = instant(at("03-25 00:00:00")) + F.lit(SECOND) * F.col("id") * 10
+    time = instant(at("03-25 00:00:00")) + F.lit(tick) * F.col("id") * 10
     base = spark.range(90_000).withColumns({"ad_id": ad, "site_code": F.lit("pl")})
     triggers = base.withColumns(
         {"trigger_at": time, "filter_decision": F.lit("premoderate"), "matches_json": F.lit("[]")}
     )
     actions = base.withColumns(
-        {"action_at": time + F.lit(SECOND), "moderator_decision": F.lit("edit")}
+        {"action_at": time + F.lit(tick), "moderator_decision": F.lit("edit")}
     )
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": False}):
         attributed = attribute_actions(triggers, actions)
