@@ -1,6 +1,5 @@
 """Rebuilding a range of days at once, with the same rows as a daily run for each of them."""
 
-import dataclasses
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -17,24 +16,32 @@ from rulegauge.sources.tables import balanced_by_day
 from rulegauge.sources.warehouse import Warehouse
 
 
-def backfill_hits(
-    logs: Logs, target: Warehouse, days: DateRange = ALL_DAYS, options: LoadOptions = DEFAULTS
-) -> None:
-    """Replace the hits of `days`, clearing those that have none. Other days stay."""
-    gate.require_readable(logs, days, options, [gate.HITS])
+def _store_hits(logs: Logs, target: Warehouse, days: DateRange, options: LoadOptions) -> None:
     outcomes = daily_outcomes(logs.decisions, logs.actions, logs.zones, days, options)
     # Every hit carries its whole list, so outcomes are far cheaper to shuffle than their hits.
     hits = as_hits(balanced_by_day(in_site_time(outcomes, logs.zones)))
     target.hits.replace_days(hits, days, rebalance=False)
 
 
+def _store_redundancy(logs: Logs, target: Warehouse, days: DateRange, options: LoadOptions) -> None:
+    scores = filter_redundancy(logs.verdicts, logs.decisions, days, options)
+    target.redundancy.replace_days(scores, days)
+
+
+def backfill_hits(
+    logs: Logs, target: Warehouse, days: DateRange = ALL_DAYS, options: LoadOptions = DEFAULTS
+) -> None:
+    """Replace the hits of `days`, clearing those that have none. Other days stay."""
+    gate.require_loadable(logs, days, options, [gate.HITS])
+    _store_hits(logs, target, days, options)
+
+
 def backfill_redundancy(
     logs: Logs, target: Warehouse, days: DateRange = ALL_DAYS, options: LoadOptions = DEFAULTS
 ) -> None:
     """Replace the scores of `days`, clearing those that have none. Other days stay."""
-    gate.require_readable(logs, days, options, [gate.REDUNDANCY])
-    scores = filter_redundancy(logs.verdicts, logs.decisions, days, options)
-    target.redundancy.replace_days(scores, days)
+    gate.require_loadable(logs, days, options, [gate.REDUNDANCY])
+    _store_redundancy(logs, target, days, options)
 
 
 class Progress:
@@ -77,8 +84,7 @@ def backfill_tables(
     logs: Logs, target: Warehouse, days: DateRange = ALL_DAYS, options: LoadOptions = DEFAULTS
 ) -> None:
     """Rebuild hits, redundancy scores and counts. The next daily run renews the samples."""
-    gate.require_readable(logs, days, options)
-    checked = dataclasses.replace(options, strict=False)
-    backfill_hits(logs, target, days, checked)
-    backfill_redundancy(logs, target, days, checked)
+    gate.require_loadable(logs, days, options)
+    _store_hits(logs, target, days, options)
+    _store_redundancy(logs, target, days, options)
     target.counts.replace_days(count_decisions(target.hits.read(days)), days)

@@ -4,7 +4,6 @@ Every load replaces what an earlier attempt stored for the date, so a run that s
 missed late events, is mended by running it again with the same arguments.
 """
 
-import dataclasses
 import logging
 from collections.abc import Iterable
 from datetime import date
@@ -35,24 +34,30 @@ class LoadFailed(RuntimeError):
         self.run_date, self.table, self.finished = run_date, table, finished
 
 
+def _store_hits(logs: Logs, target: Warehouse, run_date: date, options: LoadOptions) -> None:
+    hits = filter_hits(logs.decisions, logs.actions, logs.zones, DateRange.of(run_date), options)
+    target.hits.replace_day(hits, run_date)
+
+
+def _store_redundancy(logs: Logs, target: Warehouse, run_date: date, options: LoadOptions) -> None:
+    scores = filter_redundancy(logs.verdicts, logs.decisions, DateRange.of(run_date), options)
+    target.redundancy.replace_day(scores, run_date)
+
+
 def load_hits(
     logs: Logs, target: Warehouse, run_date: date, options: LoadOptions = DEFAULTS
 ) -> None:
-    """Store the hits that were settled on `run_date` in their site's time."""
-    day = DateRange.of(run_date)
-    gate.require_readable(logs, day, options, [gate.HITS])
-    hits = filter_hits(logs.decisions, logs.actions, logs.zones, day, options)
-    target.hits.replace_day(hits, run_date)
+    """Check the input, and store the hits that were settled on `run_date` in their site's time."""
+    gate.require_loadable(logs, DateRange.of(run_date), options, [gate.HITS])
+    _store_hits(logs, target, run_date, options)
 
 
 def load_redundancy(
     logs: Logs, target: Warehouse, run_date: date, options: LoadOptions = DEFAULTS
 ) -> None:
-    """Store the scores of the verdicts that arrived on `run_date`."""
-    day = DateRange.of(run_date)
-    gate.require_readable(logs, day, options, [gate.REDUNDANCY])
-    scores = filter_redundancy(logs.verdicts, logs.decisions, day, options)
-    target.redundancy.replace_day(scores, run_date)
+    """Check the input, and store the scores of the verdicts that arrived on `run_date`."""
+    gate.require_loadable(logs, DateRange.of(run_date), options, [gate.REDUNDANCY])
+    _store_redundancy(logs, target, run_date, options)
 
 
 def load_counts(target: Warehouse, run_date: date) -> None:
@@ -88,16 +93,16 @@ def refresh_day(
     """Load hits, redundancy, counts and samples for `run_date`, in that order.
 
     Raises:
+        SchemaMismatch: If a file that the run needs lacks a column, before any table is touched.
         UnreadableInput: In strict mode, before any table is touched.
         LoadFailed: If a load stops. Other days keep their hits, scores and counts.
     """
-    gate.require_readable(logs, DateRange.of(run_date), options)
-    checked = dataclasses.replace(options, strict=False)
+    gate.require_loadable(logs, DateRange.of(run_date), options)
     loads = {
-        "filter_hits": lambda: load_hits(logs, target, run_date, checked),
-        "filter_redundancy": lambda: load_redundancy(logs, target, run_date, checked),
+        "filter_hits": lambda: _store_hits(logs, target, run_date, options),
+        "filter_redundancy": lambda: _store_redundancy(logs, target, run_date, options),
         "filter_decision_counts": lambda: load_counts(target, run_date),
-        "filter_review_samples": lambda: load_samples(target, run_date, checked),
+        "filter_review_samples": lambda: load_samples(target, run_date, options),
     }
     finished = []
     for table, load in loads.items():

@@ -1,6 +1,6 @@
 """Storing raw logs as the day-partitioned tables that the loads can prune."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,19 +14,20 @@ from rulegauge.sources.tables import Database, DayTable
 from rulegauge.vocabulary import AD, DAY_PARTS
 
 
-def land_logs(logs: Logs, target: Database, names: Iterable[str] = LOGS) -> list[DayTable]:
+def land_logs(logs: Logs, target: Database, names: Collection[str] = LOGS) -> list[DayTable]:
     """Store every row unchanged, replacing the days that the logs hold.
 
-    All logs are checked against their declared columns before the first is written.
+    Every file is checked against its log's declared columns before the first log is written.
     """
-    verified = {name: logs.verified_log(name) for name in names}
+    for name in names:
+        logs.require_columns(name)
 
     def land(name: str) -> DayTable:
         table = DayTable(target, name, LOGS[name]).ensure()
-        table.replace_partitions(verified[name])
+        table.replace_partitions(logs.log(name))
         return table
 
-    return run_concurrently(logs.spark, land, verified)
+    return run_concurrently(logs.spark, land, names)
 
 
 def log_census(log: DataFrame, name: str) -> DataFrame:

@@ -33,7 +33,7 @@ def merge_filter_catalog(catalog: SnapshotTable, batch: str, decisions: DataFram
         F.count("*").alias("match_count"),
     )
     versions = match_fields(seen).drop("filter_body", "filter_default_decision")
-    return catalog.merge(batch, versions.dropna(subset=VERSION), _combine_versions)
+    return catalog.merge(batch, versions.dropna(subset=VERSION), VERSION, _combine_versions)
 
 
 def read_filter_catalog(catalog: SnapshotTable) -> DataFrame:
@@ -68,7 +68,7 @@ def merge_ad_states(
         F.col("moderator_decision").alias("last_action"),
         F.when(F.isnotnull("moderator_decision"), F.col("at")).alias("last_action_at"),
     )
-    return states.merge(batch, rows, _combine_states)
+    return states.merge(batch, rows, AD, _combine_states)
 
 
 def read_ad_states(states: SnapshotTable) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The check that a strict load runs before it touches any table."""
+"""The checks that a load runs before it touches any table."""
 
 from collections.abc import Collection, Mapping
 from functools import reduce
@@ -57,10 +57,21 @@ def strict_load_gate(logs: Logs, options: LoadOptions = DEFAULTS) -> DataFrame:
     return _verdict_per_run(runs.join(faults, ["run_date", "load_name"], "left"))
 
 
-def require_readable(
+def require_loadable(
     logs: Logs, days: DateRange, options: LoadOptions, loads: Collection[str] = (HITS, REDUNDANCY)
 ) -> None:
-    """In strict mode, raise `UnreadableInput` if one of `loads` fails the gate on any of `days`."""
+    """Make sure that `loads` can use their input for `days`.
+
+    Raises:
+        SchemaMismatch: If a file of the partitions that they read lacks a column.
+        UnreadableInput: In strict mode, if one of them fails the gate.
+    """
+    read_days = days.reaching_back(options.lookback_days if HITS in loads else 0)
+    logs.require_columns("decision_events", read_days)
+    if HITS in loads:
+        logs.require_columns("moderator_actions", read_days)
+    if REDUNDANCY in loads:
+        logs.require_columns("verdict_events", days)
     if not options.strict:
         return
     faults = []
@@ -74,7 +85,9 @@ def require_readable(
     causes = [
         f"{run.load_name} for {run.run_date} reads {run.bad_lists} unreadable match lists"
         f" and {run.bad_times} unreadable times"
-        for run in failing.orderBy("run_date", "load_name").take(_FAULTS_NAMED)
+        for run in failing.orderBy("run_date", "load_name").collect()
     ]
+    if unnamed := causes[_FAULTS_NAMED:]:
+        causes[_FAULTS_NAMED:] = [f"{len(unnamed)} more runs fail"]
     if causes:
         raise UnreadableInput("; ".join(causes))

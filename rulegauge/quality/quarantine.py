@@ -11,10 +11,11 @@ from rulegauge.functions.days import ALL_DAYS, DateRange, partition_day
 from rulegauge.functions.payloads import is_bad_list
 from rulegauge.functions.times import has_zone, parse_time
 from rulegauge.operators.events import has_ad
-from rulegauge.session import cached, run_concurrently
+from rulegauge.session import run_concurrently
 from rulegauge.sources import schemas
 from rulegauge.sources.logs import Logs
-from rulegauge.sources.tables import Database, DayTable
+from rulegauge.sources.tables import Database, PartitionedTable
+from rulegauge.vocabulary import DAY_PARTS
 
 
 def with_reasons(log: DataFrame, zones: Mapping[str, str]) -> DataFrame:
@@ -34,21 +35,22 @@ def with_reasons(log: DataFrame, zones: Mapping[str, str]) -> DataFrame:
     return log.withColumn("reasons", F.concat_ws(",", *broken))
 
 
-def quarantine_logs(
-    logs: Logs, clean: Database, quarantine: Database, days: DateRange = ALL_DAYS
-) -> DataFrame:
-    """Split `days` of each log into a clean and a quarantined table, and list the bad rows."""
+def quarantine_logs(logs: Logs, target: Database, days: DateRange = ALL_DAYS) -> DataFrame:
+    """Split `days` of each log in a single write, and list the bad rows.
+
+    A log's table has the folders `status=clean` and `status=quarantined`, each partitioned by day.
+    The clean one can be given to the loads as it is.
+    """
     zones = logs.zones
+    status = F.when(F.col("reasons") == "", "clean").otherwise("quarantined")
 
     def split(name: str) -> DataFrame:
-        schema = schemas.LOGS[name]
-        good = DayTable(clean, name, schema).ensure()
-        explained = StructType([*schemas.columns("reasons"), *schema])
-        bad = DayTable(quarantine, name, explained).ensure()
-        with cached(with_reasons(logs.log(name).where(days.partitions()), zones)) as judged:
-            bad.replace_days(judged.where(F.col("reasons") != ""), days)
-            good.replace_days(judged.where(F.col("reasons") == ""), days)
-        return bad.read(days).select(
+        values = [column for column in schemas.LOGS[name] if column.name not in DAY_PARTS]
+        schema = StructType([*values, *schemas.columns("reasons", "status", *DAY_PARTS)])
+        table = PartitionedTable(target, name, schema, ["status", *DAY_PARTS]).ensure()
+        judged = with_reasons(logs.log(name).where(days.partitions()), zones)
+        table.replace_where(judged.withColumn("status", status), days.partitions())
+        return table.read_where(days.partitions() & (F.col("status") == "quarantined")).select(
             F.lit(name).alias("table_name"),
             F.col("ad_id").cast("string"),
             "site_code",

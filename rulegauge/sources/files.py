@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The file that Spark leaves in a folder once a write is complete, and the option that ensures it.
 COMPLETE = "_SUCCESS"
@@ -20,6 +20,21 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.isFile(path)
+
+
+def count_files(rows: DataFrame) -> int:
+    """How many files `rows` are read from. Their names stay in the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)

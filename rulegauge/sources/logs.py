@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cache, cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
+from rulegauge.functions.days import ALL_DAYS, DateRange
 from rulegauge.functions.times import EPOCH, instant
-from rulegauge.sources import schemas
+from rulegauge.sources import files, footers, schemas
 from rulegauge.vocabulary import SITE_ZONES
 
 # The zone table becomes a literal in query plans, so its size is checked as it is read.
@@ -25,19 +27,30 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def _stored_names(log: str, declared: StructType, found: Collection[str]) -> dict[str, str]:
+    """What each declared column is called in a source in which the names `found` were seen."""
+    flattened = schemas.FLATTENED_NAMES.get(log, {})
+    is_export = any(name in found for name in flattened.values())
+    return {
+        name: flattened.get(name, name) if is_export and name not in found else name
+        for name in declared.names
+    }
+
+
+def _renamed(schema: StructType, names: Mapping[str, str]) -> StructType:
+    return schemas.columns(*((names[column.name], column.dataType) for column in schema))
+
+
 def conform(rows: DataFrame, schema: StructType, name: str) -> DataFrame:
     """Bring any table to a log's schema, or raise `SchemaMismatch`.
 
     Flattened event columns are renamed, and zoned timestamps become UTC wall clocks.
     """
-    declared = set(schema.names)
-    found = {column.name: column for column in rows.schema if column.name in declared}
-    for column in rows.schema:
-        if (alias := schemas.FLATTENED_NAMES.get(column.name)) in declared:
-            found.setdefault(alias, column)
+    names = _stored_names(name, schema, rows.columns)
+    found = {ours: rows.schema[theirs] for ours, theirs in names.items() if theirs in rows.columns}
     conformed = rows.select([_without_zone(column).alias(alias) for alias, column in found.items()])
     schemas.require_columns(conformed.schema, schema, name)
-    return conformed.select(schema.names)
+    return conformed
 
 
 def _without_zone(column: StructField) -> Column:
@@ -51,7 +64,8 @@ def _without_zone(column: StructField) -> Column:
 class Logs:
     """The sources of a run. Each is a Parquet path or a DataFrame, such as `spark.table(name)`.
 
-    A source is opened on first use, so a job needs only the ones that it reads.
+    A source is opened on first use, so a job needs only the ones that it reads. Its columns may
+    have their plain names or those of flattened events.
     """
 
     spark: SparkSession
@@ -59,26 +73,42 @@ class Logs:
     moderator_actions: Source | None = None
     verdict_events: Source | None = None
     site_zones: Source | Mapping[str, str] = field(default_factory=SITE_ZONES.copy)
+    timed_verdicts: Source | None = None
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Logs:
-        """The sources that lie in `folder` as `<name>.parquet`, each a file or a folder."""
-        names = [*schemas.LOGS, "site_zones"]
+        """The sources that lie in `folder` as `<name>.parquet`, each a file or a folder.
+
+        Without a `site_zones` there, the built-in zones apply.
+        """
+        names = [*schemas.LOGS, "timed_verdicts"]
+        if files.exists(spark, f"{folder}/site_zones.parquet"):
+            names.append("site_zones")
         return cls(spark, **{name: f"{folder}/{name}.parquet" for name in names})
 
     def log(self, name: str) -> DataFrame:
         """One of the three logs with its declared schema."""
         return self._open(name, schemas.LOGS[name])
 
-    def verified_log(self, name: str) -> DataFrame:
-        """Like `log`, but look at the files first: Parquet reads a missing column as nulls."""
-        source, declared = getattr(self, name), schemas.LOGS[name]
-        if isinstance(source, str):
-            in_files = self.spark.read.parquet(source, recursiveFileLookup=True).schema
-            in_paths = set(self.spark.read.parquet(source).columns) - set(in_files.names)
-            found = StructType([*in_files, *schemas.columns(*in_paths)])
-            schemas.require_columns(found, declared, name)
-        return self.log(name)
+    def require_columns(self, name: str, days: DateRange = ALL_DAYS) -> None:
+        """Raise `SchemaMismatch` if a file of a log's `days` lacks a column or has it mistyped.
+
+        Parquet would read the column as nulls, and a load would store an empty day over a full one.
+        """
+        source, declared = self._source(name), schemas.LOGS[name]
+        if isinstance(source, DataFrame):
+            self.log(name)
+            listed, scanned = footers.files_behind(source, days)
+            stored = _renamed(declared, _stored_names(name, declared, scanned))
+            if listed is not None:
+                expected = StructType([column for column in stored if column.name in scanned])
+                footers.require_columns_in_files(listed, expected, name)
+        elif files.is_file(self.spark, source):
+            stored, found = self._stored_schema(name, declared), self._sampled_types(source)
+            schemas.require_types(found, stored, f"{name}, file {source}")
+        else:
+            listed = footers.files_in(self.spark, source, days)
+            footers.require_columns_in_files(listed, self._stored_schema(name, declared), name)
 
     @cached_property
     def decisions(self) -> DataFrame:
@@ -92,6 +122,10 @@ class Logs:
     def verdicts(self) -> DataFrame:
         return self.log("verdict_events")
 
+    @cached_property
+    def timed(self) -> DataFrame:
+        return self._open("timed_verdicts", schemas.TIMED_VERDICTS)
+
     @cached_property
     def zones(self) -> dict[str, str]:
         """The IANA zone of each site."""
@@ -102,10 +136,34 @@ class Logs:
             raise ValueError(f"site_zones has more than {MAX_SITES} rows.")
         return dict(sorted(sites))
 
-    def _open(self, name: str, schema: StructType) -> DataFrame:
-        source = getattr(self, name)
-        if source is None:
+    @cached_property
+    def _sampled_types(self) -> Callable[[str], dict[str, str]]:
+        """Gives the column types of some file at a path, and looks only once."""
+
+        def sample(path: str) -> dict[str, str]:
+            try:
+                types = self.spark.read.parquet(path).dtypes
+            except AnalysisException as error:
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+                return {}
+            return {name: "timestamp_ntz" if kind == "timestamp" else kind for name, kind in types}
+
+        return cache(sample)
+
+    def _source(self, name: str) -> Source:
+        if (source := getattr(self, name)) is None:
             raise ValueError(f"This job reads {name}, but no such source was given.")
-        if isinstance(source, str):
-            return read_parquet(self.spark, source, schema)
-        return conform(source, schema, name)
+        return source
+
+    def _stored_schema(self, name: str, declared: StructType) -> StructType:
+        found = self._sampled_types(self._source(name)) if name in schemas.FLATTENED_NAMES else ()
+        return _renamed(declared, _stored_names(name, declared, found))
+
+    def _open(self, name: str, schema: StructType) -> DataFrame:
+        source = self._source(name)
+        if isinstance(source, DataFrame):
+            return conform(source, schema, name)
+        stored = self._stored_schema(name, schema)
+        rows = read_parquet(self.spark, source, stored)
+        return rows if stored == schema else rows.toDF(*schema.names)

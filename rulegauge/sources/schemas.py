@@ -20,7 +20,11 @@ TIME, TEXTS = TimestampNTZType(), ArrayType(StringType())
 
 
 class SchemaMismatch(ValueError):
-    """A table lacks a declared column, or holds it with another type."""
+    """A table lacks a declared column, or holds it with another type. `columns` names them."""
+
+    def __init__(self, message: str, columns: list[str]) -> None:
+        super().__init__(message)
+        self.columns = columns
 
 
 def columns(*specs: str | tuple[str, DataType]) -> StructType:
@@ -31,14 +35,18 @@ def columns(*specs: str | tuple[str, DataType]) -> StructType:
 
 def require_columns(found: StructType, declared: StructType, table: str) -> None:
     """Raise `SchemaMismatch` unless `found` has every declared column with its declared type."""
-    types = {field.name: field.dataType.simpleString() for field in found}
-    faults = [
-        f"{field.name} is {types.get(field.name, 'missing')}, expected {expected}"
+    require_types({field.name: field.dataType.simpleString() for field in found}, declared, table)
+
+
+def require_types(types: dict[str, str], declared: StructType, table: str) -> None:
+    """Like `require_columns`, for the names of the types that were found."""
+    faults = {
+        field.name: f"{field.name} is {types.get(field.name, 'missing')}, expected {expected}"
         for field in declared
         if types.get(field.name) != (expected := field.dataType.simpleString())
-    ]
+    }
     if faults:
-        raise SchemaMismatch(f"{table}: {'; '.join(faults)}")
+        raise SchemaMismatch(f"{table}: {'; '.join(faults.values())}", list(faults))
 
 
 DECISION_EVENTS = columns(
@@ -50,6 +58,9 @@ MODERATOR_ACTIONS = columns(
 VERDICT_EVENTS = columns(
     *AD, "source", "verdict_type", "matches_json", "rules_json", "other_verdicts_json", *DAY_PARTS
 )
+TIMED_VERDICTS = columns(
+    ("ad_id", LONG), "site_code", "source", "verdict_type", ("received_at", TIME), *DAY_PARTS
+)
 SITE_ZONES = columns("site_code", "time_zone")
 
 LOGS = {
@@ -58,21 +69,28 @@ LOGS = {
     "verdict_events": VERDICT_EVENTS,
 }
 
-# The column names of logs that are exported as flattened events, and what they are called here.
+# Per log, what its columns are called where it is exported as flattened events.
+_FLATTENED_EVENT = {
+    "ad_id": "params_content_event_adid",
+    "site_code": "params_content_event_sitecode",
+    "source": "params_content_event_source",
+}
 FLATTENED_NAMES = {
-    "params_content_event_adid": "ad_id",
-    "params_content_event_sitecode": "site_code",
-    "params_content_event_source": "source",
-    "params_content_event_type": "decision",
-    "params_content_event_moderationcategory": "moderation_category",
-    "params_content_event_extras_matchescompressed": "matches_json",
-    "params_content_event_extra_matchescompressed": "matches_json",
-    "params_content_event_extra_verdictsrules": "rules_json",
-    "params_content_event_extra_otherverdicts": "other_verdicts_json",
-    "params_content_meta_type": "verdict_type",
-    "params_content_meta_received": "received",
-    "event_type": "action",
-    "meta_received_timestamp": "received_at",
+    "decision_events": {
+        **_FLATTENED_EVENT,
+        "decision": "params_content_event_type",
+        "moderation_category": "params_content_event_moderationcategory",
+        "matches_json": "params_content_event_extras_matchescompressed",
+        "received": "params_content_meta_received",
+    },
+    "moderator_actions": {"action": "event_type", "received_at": "meta_received_timestamp"},
+    "verdict_events": {
+        **_FLATTENED_EVENT,
+        "verdict_type": "params_content_meta_type",
+        "matches_json": "params_content_event_extra_matchescompressed",
+        "rules_json": "params_content_event_extra_verdictsrules",
+        "other_verdicts_json": "params_content_event_extra_otherverdicts",
+    },
 }
 
 FILTER_HITS = columns(

@@ -1,11 +1,14 @@
 """Tables that are maintained by merging batches into them."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from rulegauge.session import materialize
 from rulegauge.sources import files
 
 _BATCH_NAME = re.compile(r"[\w.-]+")
@@ -13,16 +16,18 @@ _BATCH_NAME = re.compile(r"[\w.-]+")
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """A Parquet table that gets a new folder, `<number>-<batch>`, with every merge.
+    """A Parquet table in hash buckets, of which a merge rewrites only those that it touches.
 
-    Readers see the newest folder that Spark marked as complete, so a merge that stops leaves the
-    earlier table readable. The folder names also record which batches are in. Old folders are left
-    to the storage's retention rules; their `_SUCCESS` files must stay for as long as their batch
-    may be delivered again.
+    Every merge gets a new folder, `<number>-<batch>`. It first writes its buckets there, and then a
+    manifest that names the current folder of every bucket. Readers follow the newest manifest that
+    Spark marked as complete, so a merge that stops leaves the earlier table readable. The folder
+    names also record which batches are in, so a manifest must stay for as long as its batch may be
+    delivered again. Buckets that the newest manifest does not name can be left to retention rules.
     """
 
     spark: SparkSession
     location: str
+    buckets: int = 32
 
     def batches(self) -> list[str]:
         """The batches merged so far, oldest first."""
@@ -32,25 +37,58 @@ class SnapshotTable:
         folders = self._complete_folders()
         if not folders:
             raise FileNotFoundError(f"No batch has been merged into {self.location} yet.")
-        return self.spark.read.parquet(f"{self.location}/{folders[-1]}")
+        manifest = self._manifest(folders[-1])
+        return self._read(manifest.schema["row"].dataType, dict(manifest.drop("row").collect()))
 
-    def merge(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> bool:
+    def merge(
+        self,
+        batch: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+    ) -> bool:
         """Merge a named batch in, unless it is in already. Returns whether anything was written.
 
-        `combine` reduces the stored rows and the batch's rows together to one row per key.
+        `combine` reduces any mix of stored rows and the batch's rows to one row per `key`.
         """
         if not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"A batch name takes letters, digits, '_', '.' and '-': {batch!r}")
         if batch in self.batches():
             return False
-        number = 0
+        number, homes = 0, {}
         if folders := self._complete_folders():
             number = int(folders[-1].partition("-")[0]) + 1
-            rows = self.read().unionByName(rows)
-        writer = combine(rows).write.options(**files.MARK_COMPLETE)
-        writer.parquet(f"{self.location}/{number:010d}-{batch}", mode="overwrite")
+            homes = dict(self._manifest(folders[-1]).drop("row").collect())
+            if len(homes) != self.buckets:
+                raise ValueError(f"{self.location} has {len(homes)} buckets, not {self.buckets}.")
+
+        news, bucket = materialize(combine(rows)), F.pmod(F.xxhash64(*key), F.lit(self.buckets))
+        touched = {row[0] for row in news.select(bucket).distinct().collect()}
+        stored = self._read(news.schema, {n: homes.get(n) for n in touched})
+        merged = combine(stored.unionByName(news)) if homes else news
+        folder = f"{number:010d}-{batch}"
+        writer = merged.withColumn("bucket", bucket).hint("rebalance", "bucket").write
+        writer.parquet(f"{self.location}/{folder}/rows", mode="overwrite", partitionBy="bucket")
+        homes = [folder if n in touched else homes.get(n) for n in range(self.buckets)]
+        self._commit(folder, homes, news.schema)
         return True
 
+    def _read(self, schema: StructType, homes: dict[int, str | None]) -> DataFrame:
+        paths = (f"{self.location}/{home}/rows/bucket={n}" for n, home in homes.items() if home)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _commit(self, folder: str, homes: list[str | None], schema: StructType) -> None:
+        """Write the manifest. Its empty column `row` has the table's schema as its type."""
+        manifest = self.spark.range(1, numPartitions=1).select(
+            F.posexplode(F.lit(homes).cast("array<string>")).alias("bucket", "home"),
+            F.lit(None).cast(schema).alias("row"),
+        )
+        writer = manifest.write.options(**files.MARK_COMPLETE)
+        writer.parquet(f"{self.location}/{folder}/manifest", mode="overwrite")
+
+    def _manifest(self, folder: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.location}/{folder}/manifest")
+
     def _complete_folders(self) -> list[str]:
-        markers = files.glob(self.spark, self.location, f"[0-9]*-*/{files.COMPLETE}")
-        return [marker.split("/")[-2] for marker in markers]
+        markers = files.glob(self.spark, self.location, f"[0-9]*-*/manifest/{files.COMPLETE}")
+        return [marker.split("/")[-3] for marker in markers]

@@ -1,13 +1,13 @@
-"""Parquet tables that are partitioned by day and loaded a day or a range of days at a time."""
+"""Partitioned Parquet tables, most of them by day, that are loaded a partition at a time."""
 
 from __future__ import annotations
 
 import hashlib
-import re
 import secrets
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +20,6 @@ from rulegauge.vocabulary import DAY_PARTS
 
 Days = DateRange | Collection[date]
 
-_PARTITION = re.compile(r"year=(\d+)/month=(\d+)/day=(\d+)")
-
-
-def _day_in(path: str) -> date:
-    return date(*map(int, _PARTITION.findall(path)[-1]))
-
-
-def _partition_spec(day: date) -> str:
-    return ", ".join(f"{part} = '{text}'" for part, text in zip(DAY_PARTS, day_texts(day)))
-
 
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -80,12 +70,13 @@ class Database:
 
 
 @dataclass(frozen=True)
-class DayTable:
-    """A table whose schema ends in `year`, `month`, `day` and any finer partition columns."""
+class PartitionedTable:
+    """A table whose schema ends in its `partition_columns`, which hold plain words or numbers."""
 
     database: Database
     name: str
     schema: StructType
+    partition_columns: Sequence[str]
 
     @property
     def spark(self) -> SparkSession:
@@ -99,12 +90,8 @@ class DayTable:
     def location(self) -> str:
         return f"{self.database.location}/{self.name}"
 
-    @property
-    def partition_columns(self) -> list[str]:
-        return self.schema.names[self.schema.names.index(DAY_PARTS[0]) :]
-
-    def ensure(self) -> DayTable:
-        """Create the table unless it exists. Days that already lie at its location are adopted."""
+    def ensure(self) -> Self:
+        """Create the table unless it exists, and adopt the partitions that lie at its location."""
         if self.spark.catalog.tableExists(self.identifier):
             require_columns(self.spark.table(self.identifier).schema, self.schema, self.name)
             return self
@@ -115,61 +102,62 @@ class DayTable:
             f" PARTITIONED BY ({', '.join(self.partition_columns)})"
             f" LOCATION {_sql_text(self.location)}"
         )
-        if files.glob(self.spark, self.location, "year=*"):
+        if files.glob(self.spark, self.location, f"{self.partition_columns[0]}=*"):
             self.spark.catalog.recoverPartitions(self.identifier)
         return self
 
-    def days(self, **finer_partition: int) -> list[date]:
-        """The stored days in ascending order, from the catalog alone."""
-        spec = ", ".join(f"{name} = {value:d}" for name, value in finer_partition.items())
-        clause = f"PARTITION ({spec})" if spec else ""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.identifier} {clause}").collect()
-        return sorted({_day_in(partition) for (partition,) in partitions})
+    def partitions(self) -> list[tuple[str, ...]]:
+        """The values of each stored partition as texts, from the catalog alone."""
+        paths = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
+        return [tuple(part.partition("=")[2] for part in path.split("/")) for (path,) in paths]
 
-    def read(self, days: Days = ALL_DAYS) -> DataFrame:
+    def read_where(self, condition: Column) -> DataFrame:
         self.spark.catalog.refreshTable(self.identifier)
-        return self.spark.table(self.identifier).where(on_days(days))
+        return self.spark.table(self.identifier).where(condition)
 
     def append(self, rows: DataFrame, order: Sequence[Column] = ()) -> None:
-        """Add each row to its own day, sorted by `order` within the files."""
-        balanced = balanced_by_day(self._conformed(rows))
+        """Add each row to its own partition, sorted by `order` within the files."""
+        balanced = self._conformed(rows).hint("rebalance", *self.partition_columns)
         self._insert("INTO", balanced.sortWithinPartitions(*self.partition_columns, *order))
 
-    def replace_day(self, rows: DataFrame, day: date) -> None:
-        """Make `rows` the whole content of one day. No rows clear it."""
-        values = self._conformed(rows).drop(*DAY_PARTS)
-        self._insert("OVERWRITE", values, f"PARTITION ({_partition_spec(day)})")
-
     def replace_partitions(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Replace just the partitions that `rows` fall in, once all new files are written.
 
-        Turn `rebalance` off for rows that have been through `balanced_by_day` already.
+        Turn `rebalance` off for rows that have been shuffled for writing already.
         """
         conformed = self._conformed(rows)
-        self._insert("OVERWRITE", balanced_by_day(conformed) if rebalance else conformed)
+        balanced = conformed.hint("rebalance", *self.partition_columns) if rebalance else conformed
+        self._insert("OVERWRITE", balanced)
 
-    def replace_days(
-        self, rows: DataFrame, days: Days = ALL_DAYS, *, rebalance: bool = True
-    ) -> None:
-        """Make `rows`, which lie within `days`, the whole content of those days in one job."""
-        old_files = set()
-        if any(day in days for day in self.days()):
-            old_files.update(self.read(days).inputFiles())
+    def replace_where(self, rows: DataFrame, condition: Column, *, rebalance: bool = True) -> None:
+        """Make `rows` the whole content of the partitions that meet `condition`, as the rows do.
+
+        One file name is noted per partition. Where that file is still there after the write, the
+        partition got no rows, and is cleared.
+        """
+        file_name, witnesses = F.col("_metadata.file_name"), []
+        if self.partitions():
+            stored = self.read_where(condition).groupBy(*self.partition_columns)
+            witnesses = stored.agg(F.min(file_name)).collect()
         self.replace_partitions(rows, rebalance=rebalance)
-        if old_files:
-            not_replaced = old_files.intersection(self.read(days).inputFiles())
-            self.clear_days({_day_in(path) for path in not_replaced})
+        if witnesses:
+            old_files = self.read_where(condition & file_name.isin([row[-1] for row in witnesses]))
+            left = old_files.groupBy(*self.partition_columns).agg(F.min(file_name)).collect()
+            self.clear(row[:-1] for row in set(left) & set(witnesses))
 
-    def clear_days(self, days: Iterable[date]) -> None:
-        """Empty the days and drop them.
+    def clear(self, partitions: Iterable[Sequence]) -> None:
+        """Empty and drop partitions, each named by the values of its leading columns.
 
         Dropping alone would leave the files in place, and they would reappear on the next append.
         """
-        for day in days:
-            self.replace_day(self.spark.range(0).to(self.schema), day)
-            self.spark.sql(
-                f"ALTER TABLE {self.identifier} DROP IF EXISTS PARTITION ({_partition_spec(day)})"
-            )
+        for values in partitions:
+            named, clause = self.partition_columns[: len(values)], self._clause(values)
+            self._insert("OVERWRITE", self.spark.range(0).to(self.schema).drop(*named), clause)
+            self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {clause}")
+
+    def _clause(self, values: Sequence) -> str:
+        tests = (f"{name} = {_sql_text(str(v))}" for name, v in zip(self.partition_columns, values))
+        return f"PARTITION ({', '.join(tests)})"
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.names).to(self.schema)
@@ -182,9 +170,37 @@ class DayTable:
         """
         attempt = secrets.randbelow(2**31)
         options = (
-            "'partitionOverwriteMode' = 'dynamic',"
+            f"'partitionOverwriteMode' = '{'static' if partition else 'dynamic'}',"
             f" 'mapreduce.job.application.attempt.id' = '{attempt}'"
         )
         statement = f"INSERT {mode} {self.identifier} WITH ({options}) {partition} TABLE {{rows}}"
         # A stream's batch belongs to a session of its own, and only that one can refer to it.
         rows.sparkSession.sql(statement, rows=rows)
+
+
+@dataclass(frozen=True)
+class DayTable(PartitionedTable):
+    """A table that is partitioned by `year`, `month` and `day`, and perhaps by more."""
+
+    partition_columns: Sequence[str] = tuple(DAY_PARTS)
+
+    def days(self) -> list[date]:
+        """The stored days in ascending order, from the catalog alone."""
+        return sorted({date(*map(int, values[:3])) for values in self.partitions()})
+
+    def read(self, days: Days = ALL_DAYS) -> DataFrame:
+        return self.read_where(on_days(days))
+
+    def replace_day(self, rows: DataFrame, day: date) -> None:
+        """Make `rows` the whole content of one day. No rows clear it."""
+        values = self._conformed(rows).drop(*DAY_PARTS)
+        self._insert("OVERWRITE", values, self._clause(day_texts(day)))
+
+    def replace_days(
+        self, rows: DataFrame, days: Days = ALL_DAYS, *, rebalance: bool = True
+    ) -> None:
+        """Make `rows`, which lie within `days`, the whole content of those days in one job."""
+        self.replace_where(rows, on_days(days), rebalance=rebalance)
+
+    def clear_days(self, days: Iterable[date]) -> None:
+        self.clear(map(day_texts, days))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rulegauge import DateRange, Logs
+from rulegauge.plans import backfill, daily
 from rulegauge.plans.landing import land_logs
 from rulegauge.quality.quarantine import quarantine_logs
 from rulegauge.sources import schemas
@@ -67,6 +68,13 @@ def test_replacing_a_range_clears_its_days_without_rows(table, rows):
     assert content(table) == [(1, 10), (3, 31), (4, 40)]
 
 
+def test_a_cached_table_loses_its_days_without_rows_too(spark, table, rows):
+    spark.sql(f"CACHE TABLE {table.identifier}")
+    table.replace_days(rows((3, 31)), DateRange(first=date(2024, 1, 2)))
+    assert content(table) == [(1, 10), (3, 31)]
+    spark.catalog.uncacheTable(table.identifier)
+
+
 def test_a_table_made_elsewhere_keeps_the_days_outside_a_range(spark, warehouse, rows):
     warehouse.ensure()
     table = DayTable(warehouse, "inherited", SCHEMA)
@@ -122,27 +130,34 @@ def test_a_table_with_other_columns_is_refused(table):
         DayTable(table.database, "numbers", schemas.columns("n", "year", "month", "day")).ensure()
 
 
-def test_a_merge_counts_once_and_one_that_stops_changes_nothing(spark, tmp_path, rows):
-    def summed(both):
-        return both.groupBy("year", "month", "day").agg(F.sum("n").alias("n"))
+def summed(both):
+    return both.groupBy("year", "month", "day").agg(F.sum("n").alias("n"))
+
+
+def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, tmp_path, rows):
+    snapshots = SnapshotTable(spark, str(tmp_path))
+    snapshots.merge("all", rows(*((day, 1) for day in range(1, 21))), ["day"], summed)
+    snapshots.merge("one", rows((7, 1)), ["day"], summed)
+    assert len(list(tmp_path.glob("*-one/rows/bucket=*"))) == 1
+    assert_same_rows(snapshots.read(), rows(*((day, 1 + (day == 7)) for day in range(1, 21))))
 
+
+def test_a_merge_counts_once_and_one_that_stops_changes_nothing(spark, tmp_path, rows):
     snapshots = SnapshotTable(spark, str(tmp_path / "totals"))
-    assert snapshots.merge("monday", rows((1, 1)), summed)
+    assert snapshots.merge("monday", rows((1, 1)), ["day"], summed)
     with pytest.raises(Exception, match="lost"):
-        snapshots.merge("tuesday", rows((1, 2)), lambda both: failing(summed(both)))
+        snapshots.merge("tuesday", rows((1, 2)), ["day"], lambda both: failing(summed(both)))
     assert_same_rows(snapshots.read(), rows((1, 1)))
 
-    assert snapshots.merge("tuesday", rows((1, 2), (2, 5)), summed)
-    assert not snapshots.merge("monday", rows((1, 1)), summed)
+    assert snapshots.merge("tuesday", rows((1, 2), (2, 5)), ["day"], summed)
+    assert not snapshots.merge("monday", rows((1, 1)), ["day"], summed)
     assert_same_rows(snapshots.read(), rows((1, 3), (2, 5)))
     assert snapshots.batches() == ["monday", "tuesday"]
 
 
 def test_flattened_columns_and_zoned_times_are_understood(spark, logs_of):
     plain = logs_of([trigger(1, "03-31 02:00:00")], [action(1, "03-31 02:30:00.000007")])
-    flattened = plain.decisions.withColumnsRenamed(
-        {ours: theirs for theirs, ours in schemas.FLATTENED_NAMES.items()}
-    )
+    flattened = plain.decisions.withColumnsRenamed(schemas.FLATTENED_NAMES["decision_events"])
     zoned = plain.actions.withColumnRenamed("action", "event_type").withColumn(
         "meta_received_timestamp", F.lit("2024-03-31 02:30:00.000007Z").cast("timestamp")
     )
@@ -180,9 +195,43 @@ def test_landing_a_day_again_replaces_it(spark, logs_of, warehouse, tmp_path):
     assert_same_rows(copy.read().select("ad_id", "day"), [(1, "01"), (3, "02")])
 
 
-def test_clean_and_quarantined_rows_make_up_the_input(spark, unruly, tmp_path):
-    clean, bad = (Database(spark, str(tmp_path / name)) for name in ("clean", "bad"))
-    quarantine_logs(unruly, clean, bad)
+@pytest.mark.parametrize("named_as", ["path", "catalog table", "store that only Spark reads"])
+def test_one_file_without_a_column_stops_the_loads_that_need_it(
+    spark, logs_of, warehouse, tmp_path, named_as
+):
+    triggers = [trigger(1, f"04-0{day} 09:00:00", "reject") for day in (1, 5)]
+    raw = logs_of(triggers, [action(1, "04-01 10:00:00")])
+    decisions, actions, _ = land_logs(raw, Database(spark, f"{tmp_path}/landed"))
+    daily.load_hits(raw, warehouse, date(2024, 4, 1))
+    spoilt = raw.decisions.drop("matches_json", "year", "month", "day").limit(0)
+    spoilt.write.parquet(f"{decisions.location}/year=2024/month=04/day=01", mode="append")
+    mount = f"fs.viewfs.mounttable.{tmp_path.name.replace('_', '')}.link./logs"
+    spark._jsc.hadoopConfiguration().set(mount, decisions.database.location)
+    sources = {
+        "path": decisions.location,
+        "catalog table": decisions.read(),
+        "store that only Spark reads": f"viewfs://{mount.split('.')[3]}/logs/decision_events",
+    }
+    logs = Logs(spark, sources[named_as], actions.location)
+
+    for refused in (
+        lambda: daily.load_hits(logs, warehouse, date(2024, 4, 2)),
+        lambda: backfill.backfill_hits(logs, warehouse),
+        lambda: land_logs(logs, warehouse, ["decision_events"]),
+    ):
+        complaint = "decision_events, file .*day=01/part.*: matches_json is missing"
+        with pytest.raises(schemas.SchemaMismatch, match=complaint):
+            refused()
+    daily.load_hits(logs, warehouse, date(2024, 4, 5))
+    assert_same_rows(warehouse.hits.read().select("day"), [("01",), ("05",)])
+
+
+def test_clean_and_quarantined_rows_make_up_the_input(spark, unruly, warehouse, monkeypatch):
+    monkeypatch.setattr(type(unruly.actions), "persist", None)
+    quarantine_logs(unruly, warehouse)
     for name in schemas.LOGS:
-        kept, set_aside = (spark.table(f"{place.identifier}.{name}") for place in (clean, bad))
-        assert_same_rows(kept.unionByName(set_aside.drop("reasons")), unruly.log(name))
+        kept, set_aside = (
+            Logs(spark, **{name: f"{warehouse.location}/{name}/status={status}"}).log(name)
+            for status in ("clean", "quarantined")
+        )
+        assert_same_rows(kept.unionByName(set_aside), unruly.log(name))
