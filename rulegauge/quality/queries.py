@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rulegauge.quality import gate, losses, payloads, quarantine
+from rulegauge.quality import false_positives, gate, losses, payloads, quarantine
 from rulegauge.session import fresh_location
 from rulegauge.sources.logs import Logs
 from rulegauge.sources.tables import Database
@@ -15,9 +15,8 @@ def strict_load_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_events(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that were set aside when the logs were split into clean and bad, with reasons."""
-    location = fresh_location(spark, "validation")
-    clean, bad = Database(spark, f"{location}/clean"), Database(spark, f"{location}/quarantine")
-    return quarantine.quarantine_logs(Logs.in_folder(spark, folder), clean, bad)
+    target = Database(spark, fresh_location(spark, "validation"))
+    return quarantine.quarantine_logs(Logs.in_folder(spark, folder), target)
 
 
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,3 +51,9 @@ def reconcile_triggers_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the decision log and the verdict log report the same filters on the same ads."""
     logs = Logs.in_folder(spark, folder)
     return payloads.reconcile_triggers_verdicts(logs.decisions, logs.verdicts)
+
+
+def false_positive_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each filter's false positives were cleared, rejected after all, or never reviewed."""
+    logs = Logs.in_folder(spark, folder)
+    return false_positives.false_positive_audit(logs.verdicts, logs.decisions, logs.actions)
