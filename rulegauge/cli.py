@@ -15,7 +15,9 @@ from rulegauge.options import LoadOptions
 from rulegauge.plans.backfill import backfill_tables
 from rulegauge.plans.daily import refresh_day
 from rulegauge.plans.landing import land_logs
+from rulegauge.reports.stored import REPORTS
 from rulegauge.session import build_session
+from rulegauge.sources import files
 from rulegauge.sources.logs import Logs
 from rulegauge.sources.schemas import LOGS
 from rulegauge.sources.warehouse import Warehouse
@@ -82,17 +84,12 @@ def _options(args: argparse.Namespace) -> LoadOptions:
     return LoadOptions(*(getattr(args, field.name) for field in dataclasses.fields(LoadOptions)))
 
 
-def _verified(logs: Logs) -> Logs:
-    """Refuse files with other columns, which would load as empty days over the stored ones."""
-    return dataclasses.replace(logs, **{name: logs.verified_log(name) for name in LOGS})
-
-
 def _refresh(logs: Logs, target: Warehouse, args: argparse.Namespace) -> None:
-    refresh_day(_verified(logs), target, args.date, _options(args))
+    refresh_day(logs, target, args.date, _options(args))
 
 
 def _backfill(logs: Logs, target: Warehouse, args: argparse.Namespace) -> None:
-    backfill_tables(_verified(logs), target, DateRange(args.first, args.last), _options(args))
+    backfill_tables(logs, target, DateRange(args.first, args.last), _options(args))
 
 
 def _land(logs: Logs, target: Warehouse, args: argparse.Namespace) -> None:
@@ -109,6 +106,20 @@ def _stream(logs: Logs, target: Warehouse, args: argparse.Namespace) -> None:
     job.start(dataclasses.replace(logs, **feeds), **trigger).awaitTermination()
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    if not files.exists(spark, args.warehouse):
+        raise SystemExit(f"There is no warehouse at {args.warehouse}")
+    warehouse = Warehouse(spark, args.warehouse, args.database)
+    _deliver(REPORTS[args.name](warehouse, DateRange(args.first, args.last)), args)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = ready_made_queries()[args.name]
     _, _, *optional = inspect.signature(query).parameters.values()
@@ -118,11 +129,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         if name not in kinds:
             raise SystemExit(f"{args.name} has no setting {name}; it has: {list(kinds)}")
         settings[name] = _READERS[kinds[name]](text)
-    result = query(spark, args.logs, **settings)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=60)
+    _deliver(query(spark, args.logs, **settings), args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -138,6 +145,13 @@ def _parser() -> argparse.ArgumentParser:
         kind = {"action": "store_true"} if field.type is bool else {"type": field.type}
         options.add_argument(_flag(field.name), default=field.default, **kind)
 
+    days = argparse.ArgumentParser(add_help=False)
+    days.add_argument("--first", type=date.fromisoformat)
+    days.add_argument("--last", type=date.fromisoformat)
+
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="a new Parquet folder; by default some rows are shown")
+
     parser = argparse.ArgumentParser("rulegauge", description=__doc__)
     parser.add_argument("--conf", action="append", default=[], help="a Spark setting, KEY=VALUE")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -146,9 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--date", type=date.fromisoformat, required=True)
     refresh.set_defaults(run=_refresh)
 
-    backfill = commands.add_parser("backfill", parents=[places, options], help="load many days")
-    backfill.add_argument("--first", type=date.fromisoformat)
-    backfill.add_argument("--last", type=date.fromisoformat)
+    backfill = commands.add_parser("backfill", parents=[places, options, days], help="load a range")
     backfill.set_defaults(run=_backfill)
 
     land = commands.add_parser("land", parents=[places], help="store raw logs partitioned by day")
@@ -159,11 +171,15 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="such as '5 minutes'; by default catch up and stop")
     stream.set_defaults(run=_stream)
 
-    query = commands.add_parser("query", help="run a ready-made query")
+    report = commands.add_parser("report", parents=[days, output], help="report on stored days")
+    report.add_argument("name", choices=REPORTS)
+    report.add_argument("--warehouse", required=True, help="the folder of the loaded tables")
+    report.add_argument("--database", help="the catalog database in which they are registered")
+
+    query = commands.add_parser("query", parents=[output], help="run a ready-made query")
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("--logs", required=True)
     query.add_argument("--set", action="append", default=[], help="such as run_date=2024-04-02")
-    query.add_argument("--output", help="a new Parquet folder; by default the first rows are shown")
 
     commands.add_parser("list", help="name the ready-made queries")
     return parser
@@ -181,5 +197,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(settings=_assignments(args.conf))
     if args.command == "query":
         _query(spark, args)
+    elif args.command == "report":
+        _report(spark, args)
     else:
         args.run(_logs(spark, args), Warehouse(spark, args.target, args.database), args)

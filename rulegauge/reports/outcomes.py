@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulegauge.functions.days import partition_day
+from rulegauge.operators.events import has_ad
 from rulegauge.operators.redundancy import coverage_percent
 from rulegauge.session import materialize
 from rulegauge.vocabulary import FILTER, VERSION
@@ -24,6 +25,27 @@ def _outcome_counts() -> list[Column]:
     return [F.count_if(decision == label).alias(name) for name, label in OUTCOMES.items()]
 
 
+def filter_report(hits: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per filter version in either table: what became of its hits, beside its redundancy scores."""
+    summed = {
+        "filter_detection": "detections",
+        "filter_detection_only": "sole_detections",
+        "filter_false_positive_only": "false_positives",
+    }
+    per_ad = hits.groupBy(*VERSION, "ad_id").agg(*_outcome_counts())
+    both = per_ad.withColumn("ads", has_ad().cast("long")).unionByName(
+        scores.withColumnsRenamed(summed), allowMissingColumns=True
+    )
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in (*OUTCOMES, "ads", *summed.values()))
+    detections, sole_detections, false_positives = map(F.col, summed.values())
+    return (
+        both.groupBy(VERSION)
+        .agg(*totals)
+        .withColumn("precision_pct", F.try_divide(100.0 * detections, detections + false_positives))
+        .withColumn("coverage_pct", coverage_percent(detections, sole_detections))
+    )
+
+
 def filter_outcome_rates(hits: DataFrame) -> DataFrame:
     """Per filter version: what moderators did with its hits, and how long the ads waited."""
     mean_latency = F.avg(F.col("date_diff_min").cast("long")).alias("mean_latency_min")

@@ -1,13 +1,16 @@
 """The reports as ready-made queries over the whole history in a folder of logs."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rulegauge.functions.days import DateRange
 from rulegauge.operators.attribution import reviews
 from rulegauge.operators.hits import filter_hits
 from rulegauge.operators.redundancy import filter_redundancy
 from rulegauge.operators.waits import queue_events
+from rulegauge.options import DEFAULT_RUN_DATE
+from rulegauge.plans.backfill import backfill_hits, backfill_redundancy
 from rulegauge.reports import (
     activity,
     detectors,
@@ -16,12 +19,15 @@ from rulegauge.reports import (
     overlap,
     routing,
     sketches,
+    stored,
     tuning,
     waiting,
 )
 from rulegauge.sources.logs import Logs
 from rulegauge.sources.warehouse import Warehouse
 
+SIX_DAYS = DateRange(DEFAULT_RUN_DATE - timedelta(3), DEFAULT_RUN_DATE + timedelta(2))
+
 
 def _hits(logs: Logs) -> DataFrame:
     return filter_hits(logs.decisions, logs.actions, logs.zones)
@@ -39,6 +45,16 @@ def _ads(logs: Logs) -> DataFrame:
     return overlap.ad_baskets(logs.decisions)
 
 
+def warehouse_filter_report(
+    spark: SparkSession, folder: str, days: DateRange = SIX_DAYS
+) -> DataFrame:
+    """Each filter version's outcomes beside its redundancy scores, from the stored tables alone."""
+    logs, target = Logs.in_folder(spark, folder), Warehouse.fresh(spark)
+    backfill_hits(logs, target)
+    backfill_redundancy(logs, target)
+    return stored.filter_report(Warehouse(spark, target.location), days)
+
+
 def filter_outcome_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Accept, edit and reject ratios and the mean wait of every filter version."""
     return outcomes.filter_outcome_rates(_hits(Logs.in_folder(spark, folder)))

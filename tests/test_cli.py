@@ -3,7 +3,9 @@
 import pytest
 
 from rulegauge.cli import main
-from rulegauge.sources.schemas import SchemaMismatch
+from rulegauge.reports.stored import REPORTS
+from rulegauge.sources.schemas import FLATTENED_NAMES, SchemaMismatch
+from rulegauge.vocabulary import DAY_PARTS
 from tests.comparison import assert_same_rows
 from tests.made_up import SPAM, action, in_slot, trigger, verdict, write_logs
 
@@ -36,6 +38,19 @@ def test_land_then_refresh_backfill_and_stream(spark, folder, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/auto_rejects").count() == 1
 
 
+def test_exports_without_zones_load_and_reports_read_a_range_of_days(spark, folder, tmp_path):
+    for log, names in FLATTENED_NAMES.items():
+        flattened = spark.read.parquet(f"{folder}/{log}.parquet").withColumnsRenamed(names)
+        flattened.write.parquet(f"{tmp_path}/exports/{log}.parquet", partitionBy=DAY_PARTS)
+    main(["backfill", "--logs", f"{tmp_path}/exports", "--target", f"{tmp_path}/out"])
+
+    stored = ["--warehouse", f"{tmp_path}/out", "--first", "2024-04-02"]
+    for name in REPORTS:
+        main(["report", name, *stored, "--output", f"{tmp_path}/{name}"])
+    report = spark.read.parquet(f"{tmp_path}/filter_report")
+    assert_same_rows(report, [("pl", "f1", "1", 0, 0, 0, 1, 1, 0, 0, 0, None, None)])
+
+
 def test_a_log_with_other_columns_is_refused(folder, tmp_path):
     swapped = ["--logs", folder, "--verdict-events", f"{folder}/decision_events.parquet"]
     with pytest.raises(SchemaMismatch, match="verdict_type is missing"):
