@@ -1,14 +1,11 @@
 """Models of the filters themselves: their reject rates, their real strength and their kinds."""
 
-from itertools import count
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulegauge.algorithms.baskets import members
 from rulegauge.algorithms.joins import broadcast_if_small, lookup
+from rulegauge.algorithms.kmeans import best_centres, nearest_centre
 from rulegauge.functions.matches import filter_set
 from rulegauge.operators.attribution import review_counts
 from rulegauge.operators.events import ended_in
@@ -18,6 +15,8 @@ from rulegauge.vocabulary import FILTER
 # A variance or prior weight below this says that a site's filters give no usable prior.
 _NEGLIGIBLE = 1e-6
 
+_RANDOM_STARTS = 3
+
 
 def smoothed_reject_rates(reviews: DataFrame, min_reviews: int = 10) -> DataFrame:
     """Shrink each filter's reject rate toward a beta prior fitted to its site's busier filters.
@@ -81,22 +80,26 @@ def filter_rejection_strength(reviews: DataFrame, iterations: int = 10) -> DataF
 def filter_behaviour_clusters(
     reviews: DataFrame, clusters: int = 4, min_reviews: int = 10
 ) -> DataFrame:
-    """Cluster the filters of all sites by their shares of accepts, edits and rejects (k-means)."""
+    """Cluster the filters of all sites by their shares of accepts, edits and rejects (k-means).
+
+    One start is the means of equally wide bands of the reject share, so the result is never looser
+    than those bands. The other starts are distinct points.
+    """
     shares = {"accept_share": "accepted", "edit_share": "edited", "reject_share": "rejected"}
     points = materialize(
         review_counts(reviews)
         .where(F.col("reviews") >= min_reviews)
         .select(*FILTER, *((F.col(n) / F.col("reviews")).alias(s) for s, n in shares.items()))
     )
-    point = F.array(*shares)
-    some_points = sorted(row[0] for row in points.select(point).distinct().take(clusters + 1))
-    if len(some_points) <= clusters:
-        own_cluster = F.array_position(F.lit(some_points).cast("array<array<double>>"), point) - 1
-        return points.withColumn("cluster_id", own_cluster.cast("int"))
+    point = F.array(*shares).alias("point")
+    shuffled = points.select(point).distinct().orderBy(F.xxhash64("point"))
+    drawn = [row.point for row in shuffled.take(clusters * _RANDOM_STARTS)]
+    if len(drawn) <= clusters:
+        return points.withColumn("cluster_id", nearest_centre(point, sorted(drawn)).cluster)
 
-    vectors = points.withColumn("features", array_to_vector(point))
-    # A rare start leaves a cluster empty; another seed then gives another start.
-    for seed in count():
-        model = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id").fit(vectors)
-        if all(model.summary.clusterSizes):
-            return model.transform(vectors).drop("features")
+    band = F.least(F.floor(F.col("reject_share") * clusters), F.lit(clusters - 1))
+    means = [row[1] for row in points.groupBy(band).agg(F.array(*map(F.avg, shares))).collect()]
+    starts = [[*sorted(means), *(other for other in drawn if other not in means)][:clusters]]
+    starts += [drawn[end - clusters : end] for end in range(clusters, len(drawn) + 1, clusters)]
+    centres = best_centres(points.select(point), starts)
+    return points.withColumn("cluster_id", nearest_centre(point, centres).cluster)

@@ -75,11 +75,23 @@ def queue_volume_forecast(
     return workload.queue_volume_forecast(logs.decisions, logs.zones, start)
 
 
+def _routing_policy(logs: Logs, flags: DataFrame, holdout_from: datetime) -> DataFrame:
+    held_out = F.col("action_at") >= instant(holdout_from)
+    cases = routing.review_cases(_reviews(logs), flags, held_out)
+    return routing.evaluate_rules(cases, materialize(routing.learn_rules(cases)))
+
+
 def learn_routing_policy(
     spark: SparkSession, folder: str, holdout_from: datetime = HOLDOUT_FROM
 ) -> DataFrame:
     """Each site's rules for settling ads without a moderator, with their savings and errors."""
     logs = Logs.in_folder(spark, folder)
-    held_out = F.col("action_at") >= instant(holdout_from)
-    cases = routing.review_cases(_reviews(logs), logs.verdicts, held_out)
-    return routing.evaluate_rules(cases, materialize(routing.learn_rules(cases)))
+    return _routing_policy(logs, routing.flags_by_arrival(logs.verdicts), holdout_from)
+
+
+def timed_routing_policy(
+    spark: SparkSession, folder: str, holdout_from: datetime = HOLDOUT_FROM
+) -> DataFrame:
+    """The routing rules that are possible when the scorer's flags are known to the second."""
+    logs = Logs.in_folder(spark, folder)
+    return _routing_policy(logs, routing.flags_by_time(logs.timed), holdout_from)

@@ -1,12 +1,16 @@
-"""How likely a queued ad is to be rejected, given the filters that fired on it."""
+"""How likely a queued ad is to be rejected, given the filters that fired on it.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+The model has two parts. A table holds the reviews and rejections of every signal ever seen, however
+many there are, and is joined to the triggers. A logistic regression with a handful of weights then
+combines each trigger's smoothed reject rates.
+"""
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rulegauge.algorithms.joins import lookup
 from rulegauge.functions.matches import filter_set
 from rulegauge.operators.events import ended_in
 from rulegauge.session import materialize
@@ -14,6 +18,12 @@ from rulegauge.session import materialize
 # How close a probability may come to 0 or to 1.
 _MOST_CERTAIN = 1e-6
 
+# A signal's rate is smoothed as if it had this many more reviews of either outcome.
+_PRIOR_REVIEWS = 2
+
+_KINDS = ("queue", "site", "filter", "site filter")
+_SIGNAL = ["kind", "value"]
+
 
 def _signals() -> Column:
     """A trigger's queue and site, and its filters both overall and on that site.
@@ -23,45 +33,77 @@ def _signals() -> Column:
     filters, site = filter_set(F.col("match_list")), F.col("site_code")
 
     def signal(kind: str, *values: Column) -> Column:
-        return F.concat_ws("|", F.lit(kind), *values)
+        return F.struct(F.lit(kind).alias("kind"), F.concat_ws("|", *values).alias("value"))
 
     return F.concat(
-        F.array(
-            signal("queue", F.col("filter_decision")),
-            signal("site", site),
-            signal("filters", F.array_size(filters)),
-        ),
+        F.array(signal("queue", F.col("filter_decision")), signal("site", site)),
         F.transform(filters, lambda id_: signal("filter", id_)),
         F.transform(filters, lambda id_: signal("site filter", site, id_)),
     )
 
 
+def _with_features(cases: DataFrame, counts: DataFrame, leave_one_out: bool = False) -> DataFrame:
+    """Add `features` to distinct cases: per kind, the mean and greatest log odds of the `signals`.
+
+    A training case leaves its own review out of the counts, or rare signals would look infallible.
+    """
+    rejected, passed = F.zeroifnull("rejected"), F.zeroifnull(F.col("reviews") - F.col("rejected"))
+    if leave_one_out:
+        rejected, passed = rejected - F.col("label"), passed - (1 - F.col("label"))
+    log_odds = F.log((rejected + _PRIOR_REVIEWS) / (passed + _PRIOR_REVIEWS))
+    summaries = (
+        F.zeroifnull(summary(F.when(F.col("kind") == kind, log_odds)))
+        for kind in _KINDS
+        for summary in (F.avg, F.max)
+    )
+    return (
+        lookup(cases.select("*", F.inline("signals")).drop("signals"), counts, _SIGNAL)
+        .groupBy(*cases.drop("signals").columns)
+        .agg(F.array(F.log(F.count("*")), *summaries).alias("features"))
+    )
+
+
 def train_rejection_model(reviews: DataFrame, location: str, prior_spread: float = 0.6) -> None:
-    """Fit a logistic regression to `reviews` and store it at `location`, which must be new.
+    """Fit the model to `reviews` and store it at `location`, which must be new.
 
-    Weights get a normal prior with standard deviation `prior_spread`, so a rare filter stays near
-    the average. Reviews with the same signals and outcome are merged into one weighted example.
+    The regression's weights get a normal prior with standard deviation `prior_spread`. Reviews
+    with the same signals and outcome are merged into one weighted case.
     """
-    examples = reviews.groupBy(
-        _signals().alias("signals"), ended_in("reject").cast("long").alias("label")
-    ).agg(F.count("*").alias("weight"))
+    spark = reviews.sparkSession
+    cases = materialize(
+        reviews.groupBy(_signals().alias("signals"), ended_in("reject").cast("long").alias("label"))
+        .agg(F.count("*").alias("weight"))
+        .withColumn("case", F.monotonically_increasing_id())
+    )
+    cases.select("*", F.inline("signals")).groupBy(_SIGNAL).agg(
+        F.sum("weight").alias("reviews"), F.sum(F.col("weight") * F.col("label")).alias("rejected")
+    ).write.parquet(f"{location}/signals")
+    examples = _with_features(cases, spark.read.parquet(f"{location}/signals"), leave_one_out=True)
+
     # One example of each outcome keeps the fit defined when there are few reviews or none.
-    outcomes = reviews.sparkSession.range(2, numPartitions=1)
-    examples = materialize(examples.union(outcomes.select(F.lit(["anchor"]), "id", F.lit(1))))
+    blank = F.array_repeat(F.lit(0.0), 2 * len(_KINDS) + 1)
+    anchors = spark.range(2, numPartitions=1).select("id", F.lit(1), blank)
+    examples = materialize(examples.drop("case").union(anchors))
     (total,) = examples.agg(F.sum("weight")).first()
     regression = LogisticRegression(
         weightCol="weight", regParam=1 / (total * prior_spread**2), standardization=False, tol=1e-4
     )
-    vectorizer = CountVectorizer(inputCol="signals", outputCol="features")
-    Pipeline(stages=[vectorizer, regression]).fit(examples).save(location)
+    fitted = regression.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
+    fitted.save(f"{location}/regression")
 
 
 def score_triggers(triggers: DataFrame, location: str) -> DataFrame:
     """Add `reject_probability` from the stored model.
 
-    `triggers` needs `site_code`, `filter_decision` and `match_list`. An unseen filter is ignored.
+    `triggers` needs `site_code`, `filter_decision` and `match_list`. An unseen filter has even odds.
     """
-    scored = PipelineModel.load(location).transform(triggers.withColumn("signals", _signals()))
+    signed = triggers.withColumn("signals", _signals()).withColumn("case", F.xxhash64("signals"))
+    counts = triggers.sparkSession.read.parquet(f"{location}/signals")
+    cases = _with_features(signed.select("case", "signals").distinct(), counts)
+    scored = LogisticRegressionModel.load(f"{location}/regression").transform(
+        cases.withColumn("features", array_to_vector(F.col("features")))
+    )
     probability = vector_to_array("probability")[1]
     bounded = F.greatest(F.lit(_MOST_CERTAIN), F.least(probability, F.lit(1 - _MOST_CERTAIN)))
-    return scored.select(*triggers.columns, bounded.alias("reject_probability"))
+    chances = scored.select("case", bounded.alias("reject_probability"))
+    return lookup(signed, chances, ["case"]).select(*triggers.columns, "reject_probability")

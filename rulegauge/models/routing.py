@@ -12,18 +12,35 @@ from rulegauge.algorithms.cover import greedy_cover
 from rulegauge.algorithms.joins import lookup
 from rulegauge.functions.matches import filter_set
 from rulegauge.functions.statistics import wilson_interval
-from rulegauge.operators.events import ended_in, scorer_flags
-from rulegauge.operators.redundancy import mark_ads
+from rulegauge.operators.events import ended_in, has_ad, is_scorer_flag, scorer_flags
 from rulegauge.session import materialize
+from rulegauge.vocabulary import AD
 
 _RULE = ["site_code", "condition"]
-_FLAGGED, _PASSED = "the scorer flags the ad", "the scorer passes the ad"
+_FLAGGED, _PASSED = "the scorer has flagged the ad", "the scorer has not flagged the ad"
 
 
-def review_cases(reviews: DataFrame, verdicts: DataFrame, held_out: Column) -> DataFrame:
-    """Count reviews by site, filter set, the scorer's flag on the trigger's day, and `held_out`."""
-    dated = reviews.withColumn("partition_day", F.col("trigger_at").cast("date"))
-    marked = mark_ads(dated, scored=scorer_flags(verdicts))
+def flags_by_arrival(verdicts: DataFrame) -> DataFrame:
+    """The flags of the verdict log. They have no time, so each is `known_at` the end of its day."""
+    end_of_day = F.date_add("partition_day", 1).cast("timestamp_ntz")
+    return scorer_flags(verdicts).select(*AD, end_of_day.alias("known_at"))
+
+
+def flags_by_time(timed_verdicts: DataFrame) -> DataFrame:
+    """The flags of the feed of timed verdicts, each `known_at` its own time."""
+    return timed_verdicts.where(is_scorer_flag() & has_ad()).select(
+        F.col("ad_id").cast("string"), "site_code", F.col("received_at").alias("known_at")
+    )
+
+
+def review_cases(reviews: DataFrame, flags: DataFrame, held_out: Column) -> DataFrame:
+    """Count reviews by site, filter set, `held_out`, and whether the ad was `scored`.
+
+    Only a flag that was known when the trigger fired counts, since a rule could use no other.
+    """
+    first_flags = flags.groupBy(AD).agg(F.min("known_at").alias("known_at"))
+    scored = F.coalesce(F.col("known_at") <= F.col("trigger_at"), F.lit(False))
+    marked = lookup(reviews, first_flags, AD).withColumn("scored", scored)
     cases = marked.withColumn("filters", filter_set(F.col("match_list")))
     return materialize(
         cases.groupBy("site_code", "filters", "scored", held_out.alias("held_out"))

@@ -12,9 +12,6 @@ from rulegauge.functions.times import HOUR, instant, local_time, slot_of, slot_s
 from rulegauge.operators.events import filter_triggers, is_queued
 from rulegauge.session import materialize
 
-# An hour with more than this many times its usual count is a flood, not part of the rhythm.
-_FLOOD_FACTOR = 5
-
 
 def _latency_factors(zones: Mapping[str, str]) -> dict[str, Column]:
     local_hour = F.hour(local_time(F.col("trigger_at"), zones)).cast("string")
@@ -100,13 +97,9 @@ def queue_volume_forecast(
 
     A site's mean is scaled by the daily rhythm that all sites share on their own clocks, so a clock
     change does not blur it, and then by the site's own departure from that rhythm. The departure is
-    damped as if `prior_triggers` more triggers had shown none. A one-off flood counts only up to a
-    few times what is usual for its hour.
+    damped as if `prior_triggers` more triggers had shown none. Every known trigger counts in full.
     """
     hours = _hourly_queue(decisions, zones, start, history_days, days)
-    usual = F.median("known").over(Window.partitionBy("site_code", F.hour("local")))
-    calmed = F.least("known", _FLOOD_FACTOR * (usual + 1))
-    hours = hours.withColumn("known", F.when(F.isnotnull("known"), calmed))
     hours = hours.withColumn("forecast", F.avg("known").over(Window.partitionBy("site_code")))
     fitted = F.when(F.isnotnull("known"), F.col("forecast"))
     for group, prior in (([], 1), (["site_code"], prior_triggers)):

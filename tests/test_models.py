@@ -5,11 +5,14 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from rulegauge.models import filters, queries, rejection, workload
+from rulegauge.algorithms.kmeans import best_centres
+from rulegauge.models import filters, queries, rejection, routing, workload
 from rulegauge.operators.attribution import reviews
+from rulegauge.sources.schemas import TIMED_VERDICTS
 from tests.comparison import ask, assert_same_rows
-from tests.made_up import SCAM, SPAM, action, trigger, verdict, write_logs
+from tests.made_up import SCAM, SPAM, action, at, trigger, verdict, write_logs
 
 HELD_OUT = "action_at >= TIMESTAMP '2024-04-04'"
 
@@ -64,15 +67,36 @@ def test_a_stored_model_scores_unseen_filters_and_missing_lists(spark, logs_of,
     accepted = reviewed(0, "04-01", SPAM, ["accept"] * 20)
     logs = logs_of(*together(accepted, reviewed(20, "04-01", SCAM, ["reject"] * 20)))
     rejection.train_rejection_model(reviews(logs.decisions, logs.actions), f"{tmp_path}/model")
+    lists = [SPAM], [SCAM], ["new", None], [], None
     triggers = spark.createDataFrame(
-        [("zz", "premoderate", listed) for listed in ([SPAM], [SCAM], ["new", None], [], None)],
-        "site_code string, filter_decision string, match_list array<string>",
+        [(n, "zz", "premoderate", listed) for n, listed in enumerate(lists)],
+        "n long, site_code string, filter_decision string, match_list array<string>",
     )
     scored = rejection.score_triggers(triggers, f"{tmp_path}/model").collect()
-    harmless, harmful, *unknown = (row.reject_probability for row in scored)
+    harmless, harmful, *unknown = (row.reject_probability for row in sorted(scored))
     assert 0 < harmless < min(unknown) <= max(unknown) < harmful < 1
 
 
+def test_even_the_rarest_of_very_many_signals_affects_a_score(spark, tmp_path):
+    first_filter = F.col("id") * 100
+    listed = F.sequence(first_filter, first_filter + 99).cast("array<string>")
+    outcome = F.when(F.col("id") % 2 == 0, "reject").otherwise("accept")
+    triggers = spark.range(1400).withColumns(
+        {"site_code": F.lit("pl"), "filter_decision": F.lit("premoderate"), "match_list": listed}
+    )
+    twice = triggers.union(triggers).withColumn("moderator_decision", outcome)
+    rejection.train_rejection_model(twice, f"{tmp_path}/model")
+    assert spark.read.parquet(f"{tmp_path}/model/signals").count() == 280_002
+    scored = rejection.score_triggers(triggers, f"{tmp_path}/model").drop("match_list").collect()
+    assert all((row.reject_probability > 0.5) == (row.id % 2 == 0) for row in scored)
+
+
+def test_a_flood_on_a_few_days_is_forecast_in_full(logs_of):
+    logs = logs_of([trigger(1, f"04-0{day} 10:00:00") for day in (1, 3)] * 1100)
+    forecast = workload.queue_volume_forecast(logs.decisions, logs.zones, date(2024, 4, 5))
+    assert max(row.forecast for row in forecast.collect()) == pytest.approx(2200 / 11, rel=0.02)
+
+
 def test_latency_model_beats_the_mean_of_each_queue(spark, sample_folder):
     truth, model, baseline = beside_baseline(
         queries.review_latency_model(spark, sample_folder),
@@ -148,6 +172,12 @@ def test_clusters_are_tighter_than_bands_of_reject_share(spark, sample_folder):
     assert (nearest == clusters).mean() >= 0.98
 
 
+def test_k_means_fails_clearly_if_no_start_fills_its_clusters(spark):
+    points = spark.createDataFrame([([0.0],), ([1.0],)], "point array<double>")
+    with pytest.raises(RuntimeError, match="left a cluster empty"):
+        best_centres(points, [[[0.0], [9.0]]])
+
+
 def test_few_distinct_points_are_a_cluster_each(logs_of):
     kinds = {"a|1": "accept", "b|1": "accept", "c|1": "reject"}
     parts = (reviewed(10 * n, "04-01", m, [kinds[m]] * 10) for n, m in enumerate(kinds))
@@ -165,21 +195,32 @@ def test_routing_policy_finds_planted_rules_and_counts_their_later_errors(spark,
         reviewed(400, "04-05", SPAM, ["accept", "edit", "reject"]),
         reviewed(500, "04-05", "f3|1", ["accept"]),
     )
-    flags = [verdict(ad, "04-01", "ad-scorer", site="pl") for ad in range(300, 330)]
+    flags = [verdict(ad, "03-31", "ad-scorer", site="pl") for ad in range(300, 330)]
+    flags += [verdict(ad, "04-01", "ad-scorer", site="pl") for ad in range(201, 240, 2)]
     policy = queries.learn_routing_policy(spark, write_logs(tmp_path, decisions, actions, flags))
     assert_same_rows(
         policy.drop("site_code"),
         [
             (1, "filter f2 fires", "reject", 40, 0, 0, 0, 0.0),
-            (2, "filter f3 fires and the scorer flags the ad", "reject", 30, 0, 0, 0, 0.0),
+            (2, "filter f3 fires and the scorer has flagged the ad", "reject", 30, 0, 0, 0, 0.0),
             (3, "filter f1 fires", "accept", 60, 0, 3, 1, 0.75),
             (4, "otherwise", "review", 40, 0, 1, 0, 0.25),
         ],
     )
 
 
-def test_routing_policy_saves_work_with_few_errors_on_held_out_reviews(spark, sample_folder):
-    policy = queries.learn_routing_policy(spark, sample_folder).toPandas()
+def test_a_flag_that_came_after_the_trigger_is_not_used(spark, logs_of):
+    logs = logs_of(*reviewed(1, "04-01", SPAM, ["accept", "reject"]))
+    times = {1: at("04-01 08:59:59"), 2: at("04-01 09:00:01")}
+    rows = [(ad, "pl", "ad-scorer", "ad.verdict.reject", times[ad], "", "", "") for ad in times]
+    flags = routing.flags_by_time(spark.createDataFrame(rows, TIMED_VERDICTS))
+    cases = routing.review_cases(reviews(logs.decisions, logs.actions), flags, F.lit(False))
+    assert_same_rows(cases.select("scored", "rejected"), [(True, 0), (False, 1)])
+
+
+@pytest.mark.parametrize("learn", [queries.learn_routing_policy, queries.timed_routing_policy])
+def test_routing_policy_saves_work_with_few_errors_on_held_out_reviews(spark, sample_folder, learn):
+    policy = learn(spark, sample_folder).toPandas()
     ((held_out,),) = ask(f"SELECT count(*) FROM review_rows WHERE {HELD_OUT}", sample_folder)
     settled = policy.loc[policy["route"] != "review", "holdout_reviews"].sum()
     assert policy["holdout_reviews"].sum() == held_out
