@@ -20,6 +20,9 @@ from rulegauge.vocabulary import AD, MATCH_FIELDS, NO_OTHER_RULES, SCORER_SOURCE
 
 AD_DAY = [*AD, "partition_day"]
 
+_FLAGS = ["filter_detection", "filter_detection_only", "filter_fp", "filter_fp_only"]
+TALLIES = ["hit_count", *_FLAGS]
+
 
 def other_rule_flag(verdicts: DataFrame) -> DataFrame:
     """Add `other_rule`: whether `rules_json` names anything but the filters.
@@ -134,17 +137,25 @@ def classified_verdicts(
     return classify_hits(marked, options)
 
 
+def match_tallies(classified: DataFrame, weight: Column) -> DataFrame:
+    """Sum the hits and flags of classified verdicts per site, day and match text."""
+    sums = (F.sum(weight * F.col(name)).alias(name) for name in _FLAGS)
+    per_text = explode_matches(classified).groupBy("site_code", "partition_day", "match_text")
+    return per_text.agg(F.sum(weight).alias("hit_count"), *sums)
+
+
 def filter_scorecard(classified: DataFrame) -> DataFrame:
     """Sum classified verdicts per site, match fields and day, with the `hit_count` behind them.
 
     Matches are counted by their text first, so that each distinct text is split only once.
     """
-    flags = ["filter_detection", "filter_detection_only", "filter_fp", "filter_fp_only"]
-    sums = [F.sum(name).alias(name) for name in ("hit_count", *flags)]
-    hits = explode_matches(classified).withColumn("hit_count", F.lit(1))
-    per_text = hits.groupBy("site_code", "partition_day", "match_text").agg(*sums)
-    per_filter = match_fields(per_text).groupBy("site_code", "partition_day", *MATCH_FIELDS)
-    return per_filter.agg(*sums).select(
+    return scorecard_of(match_tallies(classified, F.lit(1)))
+
+
+def scorecard_of(tallies: DataFrame) -> DataFrame:
+    """The scorecard for the rows of `match_tallies`."""
+    per_filter = match_fields(tallies).groupBy("site_code", "partition_day", *MATCH_FIELDS)
+    return per_filter.agg(*(F.sum(name).alias(name) for name in TALLIES)).select(
         "site_code",
         *MATCH_FIELDS,
         "hit_count",

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
 from rulegauge.algorithms.joins import lookup
-from rulegauge.functions.days import DateRange
 from rulegauge.functions.matches import filter_set
 from rulegauge.functions.times import slot_of
 from rulegauge.operators import events
@@ -17,19 +16,15 @@ from rulegauge.sources.logs import Logs
 from rulegauge.sources.schemas import LONG, TEXTS, TIME, columns
 from rulegauge.sources.tables import Database
 from rulegauge.streaming.job import StreamJob
-from rulegauge.streaming.sinks import Journal, ResultTable, with_neighbours
+from rulegauge.streaming.sinks import Journal, ResultTable, ad_shard, day_shard, with_neighbours
 from rulegauge.vocabulary import AD
 
 _TIMES = ArrayType(TIME)
 _SLOTS = columns(*AD, ("at", TIME), ("times", _TIMES), ("rejections", _TIMES), ("filters", TEXTS))
-_SESSIONS = columns(
-    *AD,
-    ("started_at", TIME),
-    ("ended_at", TIME),
-    ("submissions", LONG),
-    ("autorejects", LONG),
-    ("filter_count", LONG),
-)
+_FIGURES = ("started_at", TIME), ("ended_at", TIME), ("submissions", LONG), ("autorejects", LONG)
+_STRETCH = columns(*_FIGURES, ("filters", TEXTS))
+_CARRIED = columns(*AD, ("day", LONG), ("stretches", ArrayType(_STRETCH)))
+_BURSTS = columns(*AD, *_FIGURES, ("filter_count", LONG))
 
 
 def _union_of(arrays: str) -> Column:
@@ -37,7 +32,7 @@ def _union_of(arrays: str) -> Column:
 
 
 def slot_summaries(triggers: DataFrame, gap: timedelta) -> DataFrame:
-    """Each ad's distinct times, auto-reject times and filters per slot as wide as `gap`.
+    """Each ad's distinct times, auto-reject times and filters per day and slot as wide as `gap`.
 
     No session ends within such a slot, and a slot has only so many seconds, so a summary loses
     nothing and stays small however busy the ad is.
@@ -47,7 +42,7 @@ def slot_summaries(triggers: DataFrame, gap: timedelta) -> DataFrame:
     return (
         decode_matches(triggers)
         .withColumn("filter_id", fired)
-        .groupBy(*AD, slot_of(time, gap))
+        .groupBy(*AD, time.cast("date"), slot_of(time, gap))
         .agg(
             F.min(time).alias("at"),
             F.collect_set(time).alias("times"),
@@ -57,27 +52,31 @@ def slot_summaries(triggers: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def sessions(summaries: DataFrame, gap: timedelta) -> DataFrame:
-    """Join each ad's slot summaries, of any batches, unless more than `gap` lies between them."""
-    slots = summaries.groupBy(*AD, slot_of(F.col("at"), gap).alias("slot")).agg(
-        F.min("at").alias("first"),
-        F.max(F.array_max("times")).alias("last"),
-        F.size(_union_of("times")).alias("times"),
-        F.size(_union_of("rejections")).alias("rejections"),
+def _slots(summaries: DataFrame, gap: timedelta) -> DataFrame:
+    """The summaries of any batches as one stretch of time per ad, `day` and slot."""
+    return summaries.groupBy(*AD, F.col("shard").alias("day"), slot_of(F.col("at"), gap)).agg(
+        F.min("at").alias("started_at"),
+        F.max(F.array_max("times")).alias("ended_at"),
+        F.size(_union_of("times")).alias("submissions"),
+        F.size(_union_of("rejections")).alias("autorejects"),
         _union_of("filters").alias("filters"),
     )
-    in_order = Window.partitionBy(AD).orderBy("slot")
-    opens_session = F.col("first") > F.lag("last").over(in_order) + F.lit(gap)
+
+
+def sessions(stretches: DataFrame, key: list[str], gap: timedelta) -> DataFrame:
+    """Join the disjoint stretches of each key, unless more than `gap` lies between them."""
+    in_order = Window.partitionBy(key).orderBy("started_at")
+    opens_session = F.col("started_at") > F.lag("ended_at").over(in_order) + F.lit(gap)
     return (
-        slots.withColumn("opens_session", opens_session)
+        stretches.withColumn("opens_session", opens_session)
         .withColumn("session", F.count_if("opens_session").over(in_order))
-        .groupBy(*AD, "session")
+        .groupBy(*key, "session")
         .agg(
-            F.min("first").alias("started_at"),
-            F.max("last").alias("ended_at"),
-            F.sum("times").alias("submissions"),
-            F.sum("rejections").alias("autorejects"),
-            F.size(_union_of("filters")).alias("filter_count"),
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("submissions").alias("submissions"),
+            F.sum("autorejects").alias("autorejects"),
+            _union_of("filters").alias("filters"),
         )
         .drop("session")
     )
@@ -86,8 +85,9 @@ def sessions(summaries: DataFrame, gap: timedelta) -> DataFrame:
 class ResubmissionBursts(StreamJob):
     """Keeps the sessions in which an ad was submitted at least `min_submissions` times.
 
-    A batch replaces its ads' sessions from the first that it could extend. A late row can thus
-    lengthen a stored session or join two.
+    A carry-over has the parts of sessions that lie within each day of an ad. A batch works these
+    out again for its own ads and days, and joins them to the others. It then replaces its ads'
+    sessions from the first that it could extend, so a late row can lengthen one or join two.
     """
 
     name = "resubmission_bursts"
@@ -97,27 +97,40 @@ class ResubmissionBursts(StreamJob):
     ) -> None:
         super().__init__(target)
         self.gap, self.min_submissions = gap, min_submissions
-        self.journal = Journal(target, self.name, _SLOTS)
-        self.table = ResultTable(target, self.name, _SESSIONS, dated_by="ended_at")
+        name, burst = self.name, [*AD, "started_at"]
+        self.journal = Journal(target, f"{name}_journal", _SLOTS, day_shard("at"))
+        self.carried = ResultTable(target, f"{name}_carried", _CARRIED, [*AD, "day"], ad_shard())
+        self.table = ResultTable(target, name, _BURSTS, burst, day_shard("ended_at"))
 
     def writer(self, feeds: Logs) -> DataStreamWriter:
         triggers = events.placed(events.filter_triggers(feeds.decisions), "trigger_at")
         return triggers.writeStream.foreachBatch(self.apply)
 
     def apply(self, triggers: DataFrame, batch_id: int) -> None:
-        days = self.journal.record(slot_summaries(triggers, self.gap), batch_id, "at")
+        days = self.journal.record(slot_summaries(triggers, self.gap), batch_id)
         if not days:
             return
-        touched = self.journal.touched_ads(batch_id)
+        touched = self.journal.touched(batch_id, AD, F.min("at").alias("since"))
 
-        def within_reach(found: DataFrame) -> DataFrame:
-            reachable = F.col("ended_at") + F.lit(self.gap) >= F.col("since")
-            return lookup(found, touched, AD, "inner").where(reachable).drop("since")
+        def of_touched(rows: DataFrame) -> DataFrame:
+            return lookup(rows, touched, AD, "inner")
 
-        current = sessions(lookup(self.journal.read(), touched, AD, "inner"), self.gap)
-        bursts = current.where(F.col("submissions") >= self.min_submissions)
-        stored = self.table.read(DateRange(first=min(with_neighbours(days, -self.gap))))
-        self.table.merge(within_reach(bursts), [*AD, "started_at"], batch_id, within_reach(stored))
+        slots = _slots(of_touched(self.journal.read(days)), self.gap)
+        stretches = F.collect_list(F.struct(*_STRETCH.names)).alias("stretches")
+        per_day = sessions(slots, [*AD, "day"], self.gap).groupBy(*AD, "day").agg(stretches)
+        carried = of_touched(self.carried.read(self.carried.merge(per_day, batch_id)))
+
+        ad = [*AD, "since"]
+        bursts = (
+            sessions(carried.select(*ad, F.inline("stretches")), ad, self.gap)
+            .where(F.col("submissions") >= self.min_submissions)
+            .withColumn("filter_count", F.size("filters"))
+        )
+        first_day = min(with_neighbours(days, -self.gap))
+        later_days = [day for day in self.table.changes.shards() if day >= first_day]
+        stored = of_touched(self.table.read(later_days, before=batch_id))
+        in_reach = F.col("ended_at") + F.lit(self.gap) >= F.col("since")
+        self.table.merge(bursts.where(in_reach), batch_id, withdrawn=stored.where(in_reach))
 
     def read(self) -> DataFrame:
         return self.table.read()

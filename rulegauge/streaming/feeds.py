@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rulegauge.session import run_concurrently
+from rulegauge.sources.files import count_files
 from rulegauge.sources.logs import Logs, read_parquet
 from rulegauge.sources.schemas import LOGS
 
@@ -27,10 +28,10 @@ def replay(logs: Logs, names: Sequence[str], batches: int, spool: str) -> Logs:
 
     def as_stream(name: str) -> DataFrame:
         folder, log = getattr(logs, name), logs.log(name)
-        if not isinstance(folder, str) or len(log.inputFiles()) < batches:
+        if not isinstance(folder, str) or count_files(log) < batches:
             folder, pieces = f"{spool}/{name}", batches * spark.sparkContext.defaultParallelism
             log.write.option("maxRecordsPerFile", math.ceil(log.count() / pieces)).parquet(folder)
-        file_count = len(read_parquet(spark, folder, LOGS[name]).inputFiles())
+        file_count = count_files(read_parquet(spark, folder, LOGS[name]))
         return follow(spark, name, folder, math.ceil(file_count / batches))
 
     return dataclasses.replace(logs, **dict(zip(names, run_concurrently(spark, as_stream, names))))

@@ -1,12 +1,15 @@
 """Streams that watch the filters: hourly firings, runaway alerts and redundancy scores."""
 
+from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DateType
 
-from rulegauge.functions.days import partition_day
+from rulegauge.algorithms.joins import lookup
+from rulegauge.functions.days import day_of, day_parts
 from rulegauge.functions.matches import filter_set
 from rulegauge.functions.times import HOUR, slot_of, slot_start
 from rulegauge.operators import events, redundancy
@@ -16,8 +19,12 @@ from rulegauge.sources.logs import Logs
 from rulegauge.sources.schemas import DOUBLE, FILTER_REDUNDANCY, FLAG, LONG, TEXTS, TIME, columns
 from rulegauge.sources.tables import Database, DayTable
 from rulegauge.streaming.job import StreamJob
-from rulegauge.streaming.sinks import Journal, ResultTable, with_neighbours
-from rulegauge.vocabulary import AD, FILTER
+from rulegauge.streaming.sinks import Journal, ResultTable, RunningTotals, day_shard, staged
+from rulegauge.vocabulary import AD, DAY_PARTS, FILTER
+
+
+def _dates(day_shards: list[int]) -> list[date]:
+    return [date.fromordinal(day) for day in day_shards]
 
 
 class FilterFirings(StreamJob):
@@ -29,7 +36,8 @@ class FilterFirings(StreamJob):
         super().__init__(target)
         counts = (("firings", LONG), ("queued", LONG), ("autorejected", LONG))
         schema = columns(*FILTER, ("hour_start", TIME), *counts)
-        self.table = ResultTable(target, self.name, schema, dated_by="hour_start")
+        key = [*FILTER, "hour_start"]
+        self.table = ResultTable(target, self.name, schema, key, day_shard("hour_start"))
 
     def writer(self, feeds: Logs) -> DataStreamWriter:
         hour_start = slot_start(slot_of(F.col("trigger_at"), HOUR), HOUR)
@@ -46,35 +54,37 @@ class FilterFirings(StreamJob):
         return hourly.writeStream.outputMode("update").foreachBatch(self.apply)
 
     def apply(self, changed_hours: DataFrame, batch_id: int) -> None:
-        self.table.merge(changed_hours, [*FILTER, "hour_start"], batch_id)
+        self.table.merge(changed_hours, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
-def ads_per_window(sightings: DataFrame, hours: int) -> DataFrame:
-    """The distinct ads per filter in windows of `hours` that start at every full hour.
+def newly_seen_ads(sightings: DataFrame, hours: int, batch_id: int) -> DataFrame:
+    """The ads that a batch adds per filter to the windows of `hours` that start at each full hour.
 
-    `sightings` holds an ad, a `filter_id` and an `hour` number. Each sighting counts only for the
-    windows that the ad's previous one does not reach, which turns distinct counts into plain ones.
+    `sightings` holds an ad, a `filter_id`, an `hour` number and the `batch_id` that brought it.
     """
-    previous = F.lag("hour").over(Window.partitionBy(*FILTER, "ad_id").orderBy("hour"))
-    first_window = F.greatest(F.col("hour") - hours, previous) + 1
+
+    def windows_of(seen: Column) -> Column:
+        seen_hours = F.collect_set(F.when(seen, F.col("hour")))
+        return F.flatten(F.transform(seen_hours, lambda hour: F.sequence(hour - hours + 1, hour)))
+
+    is_new = F.col("batch_id") == batch_id
     return (
-        sightings.select(*FILTER, "ad_id", "hour")
-        .distinct()
-        .withColumn("first_window", first_window)
-        .withColumn("window", F.explode(F.sequence("first_window", "hour")))
-        .groupBy(*FILTER, "window")
+        sightings.groupBy(*FILTER, "ad_id")
+        .agg(F.array_except(windows_of(is_new), windows_of(~is_new)).alias("windows"))
+        .withColumn("window", F.explode("windows"))
+        .groupBy(*FILTER, slot_start(F.col("window"), HOUR).alias("window_start"))
         .agg(F.count("*").alias("filter_ads"))
-        .withColumn("window_start", slot_start(F.col("window"), HOUR))
     )
 
 
 class RunawayFilterAlerts(StreamJob):
     """Keeps an alert for each window in which a filter fired on most of the ads of its site.
 
-    A batch recomputes the days whose windows it falls in, so a late row can withdraw an alert.
+    A batch looks up its own ads in the hours around it, and adds those that are new to a window to
+    that window's counts. Alerts follow from the counts, so a late row can withdraw one.
     """
 
     name = "runaway_filter_alerts"
@@ -84,10 +94,12 @@ class RunawayFilterAlerts(StreamJob):
     ) -> None:
         super().__init__(target)
         self.hours, self.min_ads, self.max_share = hours, min_ads, max_share
-        self.journal = Journal(target, self.name, columns(*AD, "filter_id", ("hour", LONG)))
+        facts, window = columns(*AD, "filter_id", ("hour", LONG)), [*FILTER, ("window_start", TIME)]
+        by_hours, by_day = F.floor(F.col("hour") / hours), day_shard("window_start")
+        self.journal = Journal(target, f"{self.name}_journal", facts, by_hours)
+        self.counts = RunningTotals(target, self.name, columns(*window), ["filter_ads"], by_day)
         figures = (("filter_ads", LONG), ("site_ads", LONG), ("ad_share", DOUBLE))
-        schema = columns(*FILTER, ("window_start", TIME), *figures)
-        self.table = ResultTable(target, self.name, schema, dated_by="window_start")
+        self.table = DayTable(target, self.name, columns(*window, *figures, *DAY_PARTS)).ensure()
 
     def writer(self, feeds: Logs) -> DataStreamWriter:
         triggers = events.placed(events.filter_triggers(feeds.decisions), "trigger_at")
@@ -98,26 +110,29 @@ class RunawayFilterAlerts(StreamJob):
         return sightings.writeStream.foreachBatch(self.apply)
 
     def apply(self, sightings: DataFrame, batch_id: int) -> None:
-        dated = sightings.distinct().withColumn("hour_start", slot_start(F.col("hour"), HOUR))
-        reach = (self.hours - 1) * HOUR
-        days = with_neighbours(self.journal.record(dated, batch_id, "hour_start"), -reach)
-        counts = ads_per_window(self.journal.read(with_neighbours(days, reach)), self.hours)
+        shards = self.journal.record(sightings.distinct(), batch_id)
+        around = self.journal.read({shard + step for shard in shards for step in (-1, 0, 1)})
+        known = lookup(around, self.journal.touched(batch_id, AD), AD, "semi")
+        days = self.counts.add(newly_seen_ads(known, self.hours, batch_id), batch_id)
         site_ads = F.max("filter_ads").over(Window.partitionBy("site_code", "window_start"))
         alerts = (
-            counts.withColumn("site_ads", site_ads)
+            self.counts.read(days)
+            .withColumns({"site_ads": site_ads, **day_parts(day_of(F.col("window_start")))})
             .withColumn("ad_share", F.col("filter_ads") / F.col("site_ads"))
             .where((F.col("filter_ads") >= self.min_ads) & (F.col("ad_share") > self.max_share))
         )
-        self.table.replace_days(alerts.dropna(subset="filter_id"), days)
+        self.table.replace_days(alerts.dropna(subset="filter_id"), _dates(days))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop(*DAY_PARTS)
 
 
 class FilterRedundancy(StreamJob):
-    """Keeps the redundancy scores current. A batch rescores only the partition days that it has.
+    """Keeps the redundancy scores current.
 
-    The journal holds verdicts already decoded and collapsed, so no JSON is parsed twice.
+    A batch scores its own ads as they are now and as they were before it, and adds the difference
+    to the totals of their days. The journal holds verdicts already decoded and collapsed, so no
+    JSON is parsed twice.
     """
 
     name = "live_filter_redundancy"
@@ -126,8 +141,11 @@ class FilterRedundancy(StreamJob):
     def __init__(self, target: Database, options: LoadOptions = DEFAULTS) -> None:
         super().__init__(target)
         self.options = options
-        facts = columns(*AD, "origin", ("match_list", TEXTS), ("co_detected", FLAG))
-        self.journal = Journal(target, self.name, facts)
+        day, by_day = ("partition_day", DateType()), day_shard("partition_day")
+        facts = columns(*AD, day, "origin", ("match_list", TEXTS), ("co_detected", FLAG))
+        self.journal = Journal(target, f"{self.name}_journal", facts, by_day)
+        text = columns("site_code", day, "match_text")
+        self.totals = RunningTotals(target, self.name, text, redundancy.TALLIES, by_day)
         self.table = DayTable(target, self.name, FILTER_REDUNDANCY).ensure()
 
     def writer(self, feeds: Logs) -> DataStreamWriter:
@@ -140,16 +158,23 @@ class FilterRedundancy(StreamJob):
         return together.writeStream.foreachBatch(self.apply)
 
     def apply(self, evidence: DataFrame, batch_id: int) -> None:
-        collapsed = redundancy.collapse_verdicts(evidence)
-        days = self.journal.record(collapsed, batch_id, "partition_day")
-        known = self.journal.read(days).withColumn("partition_day", partition_day())
+        days = self.journal.record(redundancy.collapse_verdicts(evidence), batch_id)
+        touched = self.journal.touched(batch_id, redundancy.AD_DAY)
+        known = lookup(self.journal.read(days), touched, redundancy.AD_DAY, "semi")
+        known = staged(known, self.target, self.name)
+        now = self._classified(known).withColumn("sign", F.lit(1))
+        before = self._classified(known.where(F.col("batch_id") < batch_id))
+        both = now.union(before.withColumn("sign", F.lit(-1)))
+        days = self.totals.add(redundancy.match_tallies(both, F.col("sign")), batch_id)
+        self.table.replace_days(redundancy.scorecard_of(self.totals.read(days)), _dates(days))
+
+    def _classified(self, known: DataFrame) -> DataFrame:
         marked = redundancy.mark_ads(
             redundancy.collapse_verdicts(known.where(F.array_size("match_list") > 0)),
             rejected=known.where(F.col("origin") == "rejected"),
             scored=known.where(F.col("origin") == "scored"),
         )
-        classified = redundancy.classify_hits(marked, self.options)
-        self.table.replace_days(redundancy.filter_scorecard(classified), days)
+        return redundancy.classify_hits(marked, self.options)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -1,7 +1,7 @@
 """Streams that follow the review queue: attribution, review samples and overdue ads."""
 
-from collections.abc import Sequence
-from datetime import date, timedelta
+from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,10 +17,20 @@ from rulegauge.sources.logs import Logs
 from rulegauge.sources.schemas import INT, LONG, TEXTS, TIME, columns
 from rulegauge.sources.tables import Database
 from rulegauge.streaming.job import StreamJob
-from rulegauge.streaming.sinks import Journal, ResultTable, staged, with_neighbours
+from rulegauge.streaming.sinks import (
+    Journal,
+    ResultTable,
+    ad_shard,
+    day_shard,
+    distinct_values,
+    staged,
+    with_neighbours,
+)
 from rulegauge.vocabulary import AD, VERSION
 
 _BOTH_FEEDS = ("decision_events", "moderator_actions")
+_TRIGGER = columns(("at", TIME), "filter_decision", "matches_json")
+_REVIEW = [*AD, "action_at"]
 _REVIEWS = columns(
     *AD,
     ("action_at", TIME),
@@ -30,6 +40,7 @@ _REVIEWS = columns(
     ("match_list", TEXTS),
     ("latency_min", LONG),
 )
+_CANDIDATE = [*VERSION, "ad_id", "trigger_at", "action_at"]
 _SAMPLES = columns(*VERSION, ("place", INT), "ad_id", ("trigger_at", TIME), ("action_at", TIME))
 
 
@@ -39,15 +50,22 @@ def _still_relevant(history: DataFrame) -> DataFrame:
     return (
         history.where(is_recent | events.is_queued())
         .groupBy(*AD, "moderator_decision", F.when(is_recent, F.col("at")))
-        .agg(F.max(F.struct("at", "filter_decision", "matches_json")).alias("event"))
+        .agg(F.max(F.struct(*_TRIGGER.names)).alias("event"))
         .select(*AD, "moderator_decision", "event.*")
     )
 
 
+def _last_triggers(carried: DataFrame) -> DataFrame:
+    latest = (F.max(name).alias(name) for name in ("last_trigger", "batch_id"))
+    return carried.groupBy("shard", *AD, "day").agg(*latest)
+
+
 class ActionAttribution(StreamJob):
     """Keeps every final action tied to its trigger, in whatever order the two arrive.
 
     A batch attributes again only the actions of its own ads, from each ad's earliest new event on.
+    A carry-over has each ad's days with the last trigger of each. It tells which days of the
+    journal those ads need, and stands in for all earlier ones.
     """
 
     name = "reviews"
@@ -56,8 +74,10 @@ class ActionAttribution(StreamJob):
     def __init__(self, target: Database) -> None:
         super().__init__(target)
         facts = columns(*AD, ("at", TIME), "filter_decision", "matches_json", "moderator_decision")
-        self.journal = Journal(target, self.name, facts)
-        self.reviews = ResultTable(target, self.name, _REVIEWS, dated_by="action_at")
+        carried = columns(*AD, ("day", LONG), ("last_trigger", _TRIGGER))
+        self.journal = Journal(target, f"{self.name}_journal", facts, day_shard("at"))
+        self.carried = Journal(target, f"{self.name}_carried", carried, ad_shard(), _last_triggers)
+        self.reviews = ResultTable(target, self.name, _REVIEWS, _REVIEW, day_shard("action_at"))
 
     def writer(self, feeds: Logs) -> DataStreamWriter:
         queued = events.filter_triggers(feeds.decisions).where(events.is_queued())
@@ -68,49 +88,79 @@ class ActionAttribution(StreamJob):
         return events.placed(both, "at").drop("partition_day").writeStream.foreachBatch(self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.journal.record(batch.distinct(), batch_id, "at"):
+        if not self.journal.record(batch.distinct(), batch_id):
             return
-        history = lookup(self.journal.read(), self.journal.touched_ads(batch_id), AD, "inner")
-        relevant = staged(_still_relevant(history), self.target, f"{self.name}_events")
+        relevant = staged(_still_relevant(self._history(batch_id)), self.target, self.name)
         attributed = attribute_actions(
             relevant.withColumnRenamed("at", "trigger_at"),
             relevant.where(events.is_final()).withColumnRenamed("at", "action_at"),
         )
-        self.on_change(self.reviews.merge(as_reviews(attributed), [*AD, "action_at"], batch_id))
+        self.on_change(self.reviews.merge(as_reviews(attributed), batch_id), batch_id)
+
+    def _history(self, batch_id: int) -> DataFrame:
+        """The events that may matter to a batch's ads, each with its ad's time `since`."""
+        last = F.max(F.when(events.is_queued(), F.struct(*_TRIGGER.names))).alias("last_trigger")
+        per_day = self.journal.news(batch_id).groupBy(*AD, F.col("shard").alias("day")).agg(last)
+        buckets = self.carried.record(per_day, batch_id)
+        touched = self.journal.touched(batch_id, AD, F.min("at").alias("since"))
+        carried = lookup(self.carried.read(buckets), touched, AD, "inner")
+        is_past = F.col("day") < day_shard("since")
+        recent = self.journal.read(distinct_values(carried.where(~is_past), F.col("day")))
+        return lookup(recent, touched, AD, "inner").unionByName(
+            carried.where(is_past).select(*AD, "last_trigger.*", "since"), allowMissingColumns=True
+        )
 
-    def on_change(self, days: list[date]) -> None:
-        """Called within a batch, once the reviews of `days` have changed."""
+    def on_change(self, days: list[int], batch_id: int) -> None:
+        """Called within a batch, once it has changed reviews of `days`."""
 
     def read(self) -> DataFrame:
         return self.reviews.read()
 
 
+def _candidates(reviews: DataFrame) -> DataFrame:
+    accepted = reviews.where(events.ended_in("accept"))
+    return accepted.select("*", F.inline(version_set(F.col("match_list")))).select(_CANDIDATE)
+
+
 class ReviewSamples(ActionAttribution):
     """Keeps each filter version's latest accepted reviews.
 
-    The best candidates of every day are stored too. When a late event undoes a sample, its day is
-    ranked again and the next candidate moves up, without reading the reviews of other days.
+    A batch's reviews compete only with the stored best, of their day and overall. If a late event
+    undoes one of the best, its version is ranked again: from that day's reviews, and overall from
+    the best of every day.
     """
 
     name = "sampled_reviews"
 
     def __init__(self, target: Database, size: int = 5) -> None:
         super().__init__(target)
-        self.size = size
-        self.candidates = ResultTable(target, "review_sample_candidates", _SAMPLES, "action_at")
-        self.samples = ResultTable(target, "live_review_samples", _SAMPLES, "action_at")
-
-    def _latest(self, candidates: DataFrame, group: Sequence[Column | str]) -> DataFrame:
-        in_order = Window.partitionBy(*group).orderBy(F.desc("trigger_at"), "ad_id", "action_at")
-        ranked = candidates.withColumn("place", F.row_number().over(in_order))
-        return ranked.where(F.col("place") <= self.size)
-
-    def on_change(self, days: list[date]) -> None:
-        accepted = self.reviews.read(days).where(events.ended_in("accept"))
-        per_version = accepted.select("*", F.inline(version_set(F.col("match_list"))))
-        per_day = [*VERSION, F.col("action_at").cast("date")]
-        self.candidates.replace_days(self._latest(per_version, per_day), days)
-        self.samples.replace_all(self._latest(self.candidates.read(), VERSION))
+        self.size, key = size, [*VERSION, "place"]
+        self.daily = ResultTable(target, "daily_samples", _SAMPLES, key, day_shard("action_at"))
+        self.samples = ResultTable(target, "live_review_samples", _SAMPLES, key, F.lit(0))
+
+    def on_change(self, days: list[int], batch_id: int) -> None:
+        if days:
+            self._rank(self.daily, days, batch_id, lambda own: _candidates(self.reviews.read(own)))
+            self._rank(self.samples, [0], batch_id, lambda _: self.daily.read())
+
+    def _rank(
+        self,
+        table: ResultTable,
+        shards: list[int],
+        batch_id: int,
+        reserves_of: Callable[[list[int]], DataFrame],
+    ) -> None:
+        changed, best = self.reviews.changes.news(batch_id), table.read(shards, before=batch_id)
+        fresh = _candidates(changed)
+        pool = best.join(changed, _REVIEW, "anti").select(_CANDIDATE).union(fresh)
+        undone = best.join(changed, _REVIEW, "semi").join(fresh, _CANDIDATE, "anti")
+        if short_shards := distinct_values(undone, table.shard):
+            reserves = reserves_of(short_shards).join(undone, VERSION, "semi")
+            pool = pool.union(reserves.select(_CANDIDATE)).distinct()
+        rivals = Window.partitionBy(table.shard, *VERSION)
+        place = F.row_number().over(rivals.orderBy(F.desc("trigger_at"), "ad_id", "action_at"))
+        ranked = pool.withColumn("place", place).where(F.col("place") <= self.size)
+        table.merge(ranked, batch_id, withdrawn=best if short_shards else None)
 
     def read(self) -> DataFrame:
         return self.samples.read()
@@ -119,8 +169,9 @@ class ReviewSamples(ActionAttribution):
 class OverdueReviews(StreamJob):
     """Keeps the premoderated ads that no moderator decided on in time.
 
-    The clock is the latest event time seen. A row is stored once the clock passes its deadline, and
-    withdrawn if a timely action arrives late.
+    The clock is the latest event time seen, among the rows that are not dated after the day on
+    which they arrived. A row is stored once the clock passes its deadline, and withdrawn if a
+    timely action arrives late. A batch looks only at its own ads and at the deadlines it passes.
     """
 
     name = "overdue_reviews"
@@ -129,35 +180,55 @@ class OverdueReviews(StreamJob):
     def __init__(self, target: Database, allowed: timedelta = HOUR) -> None:
         super().__init__(target)
         self.allowed = allowed
-        self.journal = Journal(target, self.name, columns(*AD, ("at", TIME), "filter_decision"))
+        facts = columns(*AD, ("at", TIME), "filter_decision", ("clock", TIME))
+        self.journal = Journal(target, f"{self.name}_journal", facts, day_shard("at"))
+        self.clocks = Journal(target, f"{self.name}_clocks", columns(("clock", TIME)), F.lit(0))
         schema = columns(*AD, ("trigger_at", TIME), ("due_at", TIME))
-        self.table = ResultTable(target, self.name, schema, dated_by="trigger_at")
+        key = [*AD, "trigger_at"]
+        self.table = ResultTable(target, self.name, schema, key, day_shard("trigger_at"))
 
     def writer(self, feeds: Logs) -> DataStreamWriter:
         queue = queue_events(feeds.decisions, feeds.actions).dropna(subset="at")
         held_back = queue.where(~F.col("filter_decision").eqNullSafe("postmoderate"))
-        return held_back.writeStream.foreachBatch(self.apply)
+        clock = F.when(F.col("at").cast("date") <= F.col("partition_day"), F.col("at"))
+        timed = held_back.withColumn("clock", clock).drop("partition_day")
+        return timed.writeStream.foreachBatch(self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.journal.record(batch.distinct(), batch_id, "at")
+        days = self.journal.record(batch.distinct(), batch_id)
         if not days:
             return
-        known = self.journal.days()
-        clock = self.journal.read(known[-1:]).agg(F.max("at")).scalar()
-        # The deadlines that were still open lie at the end of what was known before this batch.
-        former_end = [day for day in known if day not in days][-1:]
-        self._review([*days, *former_end], has_passed=F.col("due_at") < clock)
+        self.clocks.record(self.journal.news(batch_id).agg(F.max("clock").alias("clock")), batch_id)
+        (former_day, was_due), (day, is_due) = self._deadline(batch_id), self._deadline()
+        passed_days = [known for known in self.journal.shards() if former_day <= known <= day]
+        passed = self.journal.read(passed_days).where(is_due & ~was_due)
+        ads = self.journal.news(batch_id).union(passed).select(AD).distinct()
+        days = with_neighbours(days, -self.allowed).union(passed_days)
+        known = lookup(self.journal.read(with_neighbours(days, self.allowed)), ads, AD, "semi")
+        self._review(known, days, is_due, 2 * batch_id)
 
     def finish(self) -> None:
         """Declare the end of the input, which passes every open deadline."""
-        self._review(self.journal.days()[-1:], has_passed=F.lit(True))
+        (last_batch,) = self.clocks.read().agg(F.max("batch_id")).first()
+        open_from, _ = self._deadline()
+        if days := {day for day in self.journal.shards() if day >= open_from}:
+            self._review(self.journal.read(days), days, F.lit(True), 2 * last_batch + 1)
+
+    def _deadline(self, before: int | None = None) -> tuple[int, Column]:
+        """The day up to which deadlines have passed, and whether that of the time `at` has."""
+        cutoffs = self.clocks.read(before=before).agg(
+            (F.max("clock") - F.lit(self.allowed)).alias("cutoff")
+        )
+        day, cutoff = cutoffs.select(day_shard("cutoff"), F.col("cutoff").cast("string")).first()
+        return day, F.coalesce(F.col("at") < F.lit(cutoff).cast(TIME), F.lit(False))
 
-    def _review(self, event_days: list[date], has_passed: Column) -> None:
-        days = with_neighbours(event_days, -self.allowed)
-        held = waits(self.journal.read(with_neighbours(days, self.allowed)))
-        due = held.withColumn("due_at", F.col("trigger_at") + F.lit(self.allowed))
+    def _review(self, known: DataFrame, days: set[int], is_due: Column, change: int) -> None:
+        """Judge the triggers of `days`. Batches make the even changes, and `finish` an odd one."""
+        held = waits(known).where(day_shard("trigger_at").isin(*days))
+        times = {"at": F.col("trigger_at"), "due_at": F.col("trigger_at") + F.lit(self.allowed)}
         unanswered = F.isnull("first_action_at") | (F.col("first_action_at") > F.col("due_at"))
-        self.table.replace_days(due.where(unanswered & has_passed), days)
+        judged = held.withColumns(times).withColumn("is_present", unanswered & is_due)
+        self.table.merge(judged, change)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -1,31 +1,51 @@
-"""Tables that a micro-batch can write to, and write to again after a stop with the same outcome."""
+"""Tables to which a micro-batch writes only its own rows, with the same outcome if it is replayed."""
 
 import math
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date, timedelta
+from functools import partial
+from itertools import permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rulegauge.algorithms.joins import broadcast_if_small
-from rulegauge.functions.days import ALL_DAYS, day_of, day_parts, is_among, partition_day
-from rulegauge.sources import files
-from rulegauge.sources.schemas import LONG, columns
-from rulegauge.sources.tables import Database, Days, DayTable
-from rulegauge.vocabulary import AD, DAY_PARTS
+from rulegauge.functions.days import day_literal, day_of
+from rulegauge.sources.schemas import FLAG, LONG, columns
+from rulegauge.sources.tables import Database, PartitionedTable
+from rulegauge.vocabulary import AD
 
+AD_BUCKETS = 16
 
-def with_neighbours(days: Iterable[date], reach: timedelta) -> set[date]:
+# A journal with this many runs of batches folds some of them before it takes the next batch.
+MAX_RUNS = 8
+
+# The first and last of consecutive batches that are stored together.
+Run = tuple[int, int]
+
+_PARTITIONS = ["first_batch", "last_batch", "shard"]
+
+
+def day_shard(time: str) -> Column:
+    """The day of a time as a number, which is that of `date.toordinal`."""
+    return F.datediff(day_of(F.col(time)), day_literal(date.min)) + 1
+
+
+def ad_shard() -> Column:
+    return F.pmod(F.xxhash64(*AD), F.lit(AD_BUCKETS))
+
+
+def with_neighbours(days: Iterable[int], reach: timedelta) -> set[int]:
     """The days, and those that a time on them can get to by moving `reach` forward or backward."""
     step = 1 if reach > timedelta(0) else -1
     distance = math.ceil(abs(reach) / timedelta(days=1))
-    ordinals = {day.toordinal() + step * n for day in days for n in range(distance + 1)}
-    return {date.fromordinal(n) for n in ordinals if 1 <= n <= date.max.toordinal()}
+    return {day + step * n for day in days for n in range(distance + 1)}
 
 
-def _days_of(rows: DataFrame) -> set[date]:
-    return {day for (day,) in rows.select(partition_day()).distinct().collect()}
+def distinct_values(rows: DataFrame, value: Column) -> list:
+    """The few values, such as days, that `rows` have."""
+    return [found for (found,) in rows.select(value).distinct().collect()]
 
 
 def staged(rows: DataFrame, target: Database, name: str) -> DataFrame:
@@ -35,89 +55,150 @@ def staged(rows: DataFrame, target: Database, name: str) -> DataFrame:
     return target.spark.read.schema(rows.schema).parquet(folder)
 
 
+def _current(runs: Collection[Run]) -> list[Run]:
+    """The runs in order, without those that were folded into another but not yet cleared."""
+    folded = {(a, b) for (a, b), (first, last) in permutations(runs, 2) if first <= a <= b <= last}
+    return sorted(set(runs) - folded)
+
+
+def _due_for_folding(runs: list[Run]) -> list[Run]:
+    """The newest runs, back to one that is longer than all after it. Old rows thus move rarely."""
+    if len(runs) < MAX_RUNS:
+        return []
+    start = len(runs) - 2
+    while start and runs[start - 1][1] - runs[start - 1][0] <= runs[-1][1] - runs[start][0]:
+        start -= 1
+    return runs[start:]
+
+
 class Journal:
-    """The facts that a stream has seen, partitioned by their day and by their batch.
+    """The rows that a stream's batches have added, each with its `batch_id` and in a `shard`.
 
     It serves as the state of the jobs whose results depend on an ad's whole history. A state store
     would hold that history in one row, which a resubmitted ad grows without bound; a table can be
-    read by the same skew-proof operators as the batch jobs use.
-    """
+    read by the same skew-proof operators as the batch jobs use. A shard is a day, an hour or a
+    bucket of ads, and a batch reads only the shards that it concerns.
 
-    def __init__(self, target: Database, job: str, facts: StructType) -> None:
-        partitions = columns(*DAY_PARTS, ("batch_id", LONG))
-        self._table = DayTable(target, f"{job}_journal", StructType([*facts, *partitions])).ensure()
+    Finished batches are folded together as they pile up, and `condense` may then merge their rows.
+    """
 
-    def record(self, facts: DataFrame, batch_id: int, dated_by: str) -> list[date]:
-        """Store a batch, in place of any earlier attempt at it, and return the days that it has."""
-        partitions = {**day_parts(day_of(F.col(dated_by))), "batch_id": F.lit(batch_id)}
-        self._table.replace_partitions(facts.withColumns(partitions))
-        return self._table.days(batch_id=batch_id)
+    def __init__(
+        self,
+        target: Database,
+        name: str,
+        facts: StructType,
+        shard: Column,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        schema = StructType([*facts, *columns(*((n, LONG) for n in ("batch_id", *_PARTITIONS)))])
+        self.table = PartitionedTable(target, name, schema, _PARTITIONS).ensure()
+        self._shard, self._condense = shard, condense
+
+    def record(self, facts: DataFrame, batch_id: int) -> list[int]:
+        """Store a batch, in place of any earlier attempt at it, and return the shards it has."""
+        self._fold(before=batch_id)
+        numbers = dict.fromkeys(["batch_id", "first_batch", "last_batch"], F.lit(batch_id))
+        self.table.replace_partitions(facts.withColumns({**numbers, "shard": self._shard}))
+        return sorted(shard for first, _, shard in self._partitions() if first == batch_id)
+
+    def shards(self) -> list[int]:
+        return sorted({shard for _, _, shard in self._partitions()})
+
+    def read(self, shards: Collection[int] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of all shards or the given ones, from all batches or those `before` one."""
+        rows = self._read_runs(_current(self._runs(before)))
+        return rows if shards is None else rows.where(F.col("shard").isin(*shards))
+
+    def news(self, batch_id: int) -> DataFrame:
+        """The rows of the current batch."""
+        return self._read_runs([(batch_id, batch_id)])
+
+    def touched(self, batch_id: int, key: Sequence[str], *figures: Column) -> DataFrame:
+        """The keys that a batch has, with aggregates of its rows, ready to be joined."""
+        news = self.news(batch_id)
+        keys = news.groupBy(*key).agg(*figures) if figures else news.select(*key).distinct()
+        return broadcast_if_small(keys, news.count())
+
+    def _partitions(self) -> list[tuple[int, ...]]:
+        return [tuple(map(int, values)) for values in self.table.partitions()]
+
+    def _runs(self, before: int | None) -> set[Run]:
+        return {(a, b) for a, b, _ in self._partitions() if before is None or b < before}
+
+    def _read_runs(self, runs: Iterable[Run]) -> DataFrame:
+        tests = (f"first_batch = {first} AND last_batch = {last}" for first, last in runs)
+        rows = self.table.read_where(F.expr(" OR ".join(tests) or "false"))
+        return rows.drop("first_batch", "last_batch")
+
+    def _fold(self, before: int) -> None:
+        if due := _due_for_folding(_current(self._runs(before))):
+            run = {"first_batch": F.lit(due[0][0]), "last_batch": F.lit(due[-1][1])}
+            self.table.replace_partitions(self._condense(self._read_runs(due)).withColumns(run))
+        runs = self._runs(before)
+        self.table.clear(runs.difference(_current(runs)))
+
+
+def _latest_changes(key: Sequence[str], changes: DataFrame) -> DataFrame:
+    """Each key's change of the latest batch, in which a new row prevails over a withdrawal."""
+    order = F.struct("batch_id", "is_present")
+    latest = changes.groupBy("shard", *key).agg(F.max_by(F.struct("*"), order).alias("change"))
+    return latest.select("change.*")
 
-    def days(self) -> list[date]:
-        return self._table.days()
 
-    def read(self, days: Days = ALL_DAYS) -> DataFrame:
-        return self._table.read(days)
+class ResultTable:
+    """A result with a `key` that is unique within each shard, kept as a journal of its changes."""
+
+    def __init__(
+        self, target: Database, name: str, schema: StructType, key: Sequence[str], shard: Column
+    ) -> None:
+        self.shard, self._columns, self._latest = shard, schema.names, partial(_latest_changes, key)
+        facts = StructType([*schema, *columns(("is_present", FLAG))])
+        self.changes = Journal(target, f"{name}_changes", facts, shard, self._latest)
+        target.spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {target.identifier}.{name} AS"
+            f" SELECT {', '.join(f'change.{column}' for column in schema.names)} FROM ("
+            "  SELECT max_by(struct(*), struct(batch_id, is_present)) AS change"
+            f" FROM {self.changes.table.identifier} GROUP BY shard, {', '.join(key)}"
+            ") WHERE change.is_present"
+        )
+
+    def read(self, shards: Collection[int] | None = None, before: int | None = None) -> DataFrame:
+        """The current rows, or those `before` a batch. Dashboards get them from the view `name`."""
+        latest = self._latest(self.changes.read(shards, before))
+        return latest.where("is_present").select(self._columns)
 
-    def touched_ads(self, batch_id: int) -> DataFrame:
-        """The ads of a batch, each with the earliest time `at` that it brought as `since`."""
-        news = self.read().where(F.col("batch_id") == batch_id)
-        return broadcast_if_small(news.groupBy(AD).agg(F.min("at").alias("since")), news.count())
+    def merge(
+        self, rows: DataFrame, batch_id: int, withdrawn: DataFrame | None = None
+    ) -> list[int]:
+        """Remove `withdrawn`, then insert or update `rows`. Returns the shards that this touches.
 
+        A row with a false `is_present` is a withdrawal too.
+        """
+        if "is_present" not in rows.columns:
+            rows = rows.withColumn("is_present", F.lit(True))
+        changes = rows.select(*self._columns, "is_present")
+        if withdrawn is not None:
+            changes = changes.union(withdrawn.select(*self._columns, F.lit(False)))
+        return self.changes.record(changes, batch_id)
 
-class ResultTable:
-    """A result that is partitioned by the day of a time column, and corrected in place."""
 
-    def __init__(self, target: Database, name: str, schema: StructType, dated_by: str) -> None:
-        self._table = DayTable(target, name, StructType([*schema, *columns(*DAY_PARTS)])).ensure()
-        self._day = day_of(F.col(dated_by))
-        self._partitions = day_parts(self._day)
-        self._safe_copy = f"{target.location}/stream_work/{name}_unchanged"
+def _summed(key: Sequence[str], figures: Sequence[str], deltas: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in figures)
+    return deltas.groupBy("shard", *key).agg(*sums, F.max("batch_id").alias("batch_id"))
 
-    def read(self, days: Days = ALL_DAYS) -> DataFrame:
-        return self._table.read(days).drop(*DAY_PARTS)
 
-    def replace_all(self, rows: DataFrame) -> None:
-        self._table.replace_days(rows.withColumns(self._partitions))
+class RunningTotals:
+    """Counts per key, to which each batch adds only its own differences."""
 
-    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Replace `days` with those of `rows` that fall on them."""
-        wanted = rows.where(is_among(self._day, days))
-        self._table.replace_days(wanted.withColumns(self._partitions), days)
+    def __init__(
+        self, target: Database, name: str, key: StructType, figures: Sequence[str], shard: Column
+    ) -> None:
+        self._summed = partial(_summed, key.names, figures)
+        facts = StructType([*key, *columns(*((figure, LONG) for figure in figures))])
+        self._deltas = Journal(target, f"{name}_totals", facts, shard, self._summed)
 
-    def merge(
-        self, rows: DataFrame, key: Sequence[str], batch_id: int, withdrawn: DataFrame | None = None
-    ) -> list[date]:
-        """Insert or update `rows` by `key` and remove `withdrawn`, rewriting only their days.
+    def add(self, deltas: DataFrame, batch_id: int) -> list[int]:
+        return self._deltas.record(deltas, batch_id)
 
-        Returns those days. A replayed batch starts from the copy saved by the first attempt.
-        """
-        changes = rows.withColumn("is_new", F.lit(True))
-        if withdrawn is not None:
-            changes = changes.unionByName(withdrawn.withColumn("is_new", F.lit(False)))
-        table = self._table
-        dated = changes.withColumns(self._partitions)
-        changes = staged(dated, table.database, f"{table.name}_changes")
-
-        days, unchanged = _days_of(changes), self._saved_unchanged(batch_id)
-        if unchanged is not None:
-            days |= _days_of(unchanged)
-        elif days.intersection(table.days()):
-            self._save_unchanged(table.read(days).join(changes, [*key], "anti"), batch_id)
-            unchanged = self._saved_unchanged(batch_id)
-
-        new = changes.where("is_new").drop("is_new")
-        table.replace_days(new if unchanged is None else unchanged.unionByName(new), days)
-        return sorted(days)
-
-    def _save_unchanged(self, rows: DataFrame, batch_id: int) -> None:
-        """Copy the rows that a rewrite must keep, since one that stops half way could lose them."""
-        writer = rows.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("batch_id")
-        writer = writer.options(partitionOverwriteMode="static", **files.MARK_COMPLETE)
-        writer.parquet(self._safe_copy, mode="overwrite")
-
-    def _saved_unchanged(self, batch_id: int) -> DataFrame | None:
-        spark, folder = self._table.spark, f"batch_id={batch_id}"
-        if not all(files.glob(spark, self._safe_copy, name) for name in (files.COMPLETE, folder)):
-            return None
-        return spark.read.schema(self._table.schema).parquet(f"{self._safe_copy}/{folder}")
+    def read(self, shards: Collection[int]) -> DataFrame:
+        return self._summed(self._deltas.read(shards))

@@ -1,6 +1,8 @@
 """Streams that are stopped, resumed and fed late rows."""
 
 import dataclasses
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 
@@ -9,8 +11,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rulegauge import Logs
-from rulegauge.sources.schemas import LOGS
-from rulegauge.sources.tables import Database, DayTable
+from rulegauge.sources.schemas import LOGS, columns
+from rulegauge.sources.tables import Database, PartitionedTable
+from rulegauge.streaming import sinks
 from rulegauge.streaming.appends import AutoRejects, DistinctDecisions
 from rulegauge.streaming.bursts import ResubmissionBursts
 from rulegauge.streaming.feeds import follow
@@ -45,21 +48,37 @@ def live(warehouse, tmp_path) -> Deployment:
 
 @pytest.fixture
 def deliver_and_crash(live, monkeypatch):
-    """Delivers rows to a job that dies after clearing the days which it was about to rewrite."""
-
-    def clear_and_die(table, rows, days):
-        table.clear_days([day for day in table.days() if day in days])
-        raise InterruptedError("power cut")
+    """Delivers rows to a job that dies with the changes to its result written only in part."""
+    write = PartitionedTable.replace_partitions
 
     def deliver(make_job, *logs):
+        def write_in_part(table, rows, **options):
+            if table.name != f"{make_job.name}_changes":
+                return write(table, rows, **options)
+            write(table, rows.limit(1).withColumn("is_present", F.lit(False)))
+            raise InterruptedError("power cut")
+
         with monkeypatch.context() as patch:
-            patch.setattr(DayTable, "replace_days", clear_and_die)
+            patch.setattr(PartitionedTable, "replace_partitions", write_in_part)
             with pytest.raises(StreamingQueryException, match="power cut"):
                 live.deliver(make_job, *logs)
 
     return deliver
 
 
+@contextmanager
+def unreadable(journal: sinks.Journal, shards: list[int]) -> Iterator[None]:
+    """Spoil the files of some shards for a while, so that a batch which opens one fails."""
+    folder = Path(journal.table.location.removeprefix("file:"))
+    saved = {f: f.read_bytes() for n in shards for f in folder.glob(f"*/*/shard={n}/*.parquet")}
+    assert saved
+    for file, content in saved.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in saved.items():
+        file.write_bytes(content)
+
+
 def test_auto_rejects_go_to_their_local_day_once(live):
     cut_off = trigger(2, "04-01 10:00:00", "reject", '["f1')  # Made up: an unreadable list.
     live.deliver(AutoRejects, [trigger(1, "04-01 22:30:00", "reject"), cut_off])
@@ -160,3 +179,45 @@ def test_scores_follow_later_evidence_and_leave_other_days_alone(live):
     stored = live.deliver(FilterRedundancy, verdicts=[verdict(1, "04-01", "ad-scorer")])
     assert april(stored) == (1, 0, 0)
     assert stored.where("month = '03'").inputFiles() == march_files
+
+
+def test_attribution_reads_only_its_own_days_and_the_carry_over(live):
+    history = [trigger(ad, f"03-{day} 10:00:00") for day in range(10, 20) for ad in (1, 2)]
+    live.deliver(ActionAttribution, history)
+    journal = ActionAttribution(live.target).journal
+    with unreadable(journal, journal.shards()):
+        stored = live.deliver(ActionAttribution, actions=[action(1, "04-01 10:00:00")])
+    assert_same_rows(stored.select("ad_id", "trigger_at"), [("1", at("03-19 10:00:00"))])
+
+
+def test_a_session_goes_on_without_its_earlier_days_being_read(live):
+    live.deliver(ResubmissionBursts, [trigger(1, f"03-31 23:{m}:00") for m in (40, 50)])
+    journal = ResubmissionBursts(live.target).journal
+    with unreadable(journal, journal.shards()):
+        stored = live.deliver(ResubmissionBursts, [trigger(1, "04-01 00:10:00")])
+    assert_same_rows(stored, [("1", "pl", at("03-31 23:40:00"), at("04-01 00:10:00"), 3, 0, 1)])
+
+
+def test_a_row_from_the_future_makes_nothing_overdue(live):
+    live.deliver(OverdueReviews, [trigger(1, "04-01 08:00:00", received="2099-01-01T00:00:00Z")])
+    assert live.deliver(OverdueReviews, [trigger(2, "04-01 08:00:00")]).count() == 0
+    job = OverdueReviews(live.target)
+    job.finish()
+    assert_same_rows(job.read().select("ad_id"), [("1",), ("2",)])
+
+
+def test_old_batches_are_folded_and_a_stop_on_the_way_doubles_nothing(warehouse, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_RUNS", 3)
+    totals = sinks.RunningTotals(warehouse, "visits", columns("page"), ["n"], F.length("page"))
+    batch = warehouse.spark.sql("VALUES ('a', 1), ('bb', 10) AS visits(page, n)")
+    for batch_id in range(3):
+        totals.add(batch, batch_id)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(PartitionedTable, "clear", lambda *_: 1 / 0)
+        totals.add(batch, 3)
+    assert_same_rows(totals.read([1, 2]).select("page", "n"), [("a", 3), ("bb", 30)])
+
+    for batch_id in range(3, 7):
+        totals.add(batch, batch_id)
+    assert_same_rows(totals.read([1, 2]).select("page", "n"), [("a", 7), ("bb", 70)])
+    assert len(list(Path(warehouse.location.removeprefix("file:")).rglob("*.parquet"))) <= 3 * 2
