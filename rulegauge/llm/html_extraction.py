@@ -65,12 +65,17 @@ class _Page:
         return [running[node.end] - running[at] for at, node in enumerate(self.nodes)]
 
     def _outside_furniture(self) -> list[bool]:
-        """A suspect is cleared if it wraps the headline together with most of the page's text."""
+        """A suspect is cleared if it wraps most of the page's text and its headline.
+
+        Some sites wrap whole pages in a form, so for a form any heading will do.
+        """
         chars = self._totals(len(node.text) for node in self.nodes)
         headlines = self._totals(node.tag in ("h1", "main") for node in self.nodes)
+        headings = self._totals(node.tag in HEADINGS for node in self.nodes)
         outside = [True] * len(self.nodes)
         for at, node in enumerate(self.nodes):
-            is_wrapper = headlines[at] and 2 * chars[at] > chars[0]
+            is_headed = headlines[at] or (node.tag == "form" and headings[at])
+            is_wrapper = is_headed and 2 * chars[at] > chars[0]
             least = DECLARED if is_wrapper else SUSPECTED
             outside[at] = outside[node.parent] and node.furniture < least
         return outside
@@ -82,6 +87,14 @@ class _Page:
                 yield child
             child = self.nodes[child].end
 
+    def _core(self) -> int:
+        """The densest subtree. If that just surrounds one short article, the densest in there."""
+        core = self.densest[0]
+        inside = range(core, self.nodes[core].end)
+        articles = [at for at in inside if self.nodes[at].tag == "article" and self.chars[at]]
+        has_own_prose = any(self.nodes[at].tag in _PROSE for at in self._children(core))
+        return self.densest[articles[0]] if len(articles) == 1 and not has_own_prose else core
+
     def _plain_chars(self, at: int) -> int:
         return self.chars[at] - self.link_chars[at]
 
@@ -121,7 +134,7 @@ class _Page:
 
     def main_blocks(self) -> Iterator[str]:
         """The content's runs of text, without lists of links that fall below the threshold."""
-        path = [self.densest[0]]
+        path = [self._core()]
         while path[-1]:
             path.append(self.nodes[path[-1]].parent)
         threshold = min(self.density[at] for at in path)

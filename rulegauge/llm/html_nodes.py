@@ -11,6 +11,7 @@ _BLOCKS = HEADINGS | set(
     "figcaption figure footer form header hgroup li main menu nav ol p pre section summary table "
     "tbody td tfoot th thead tr ul".split()
 )
+_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = set(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
@@ -62,6 +63,8 @@ class _Reader(HTMLParser):
         self._path, self._open = [0], Counter()
         self._run, self._in_link, self._links, self._link_chars = [], False, 0, 0
         self._after_break = False
+        # The inline element or control whose content is being skipped, and what is open in it.
+        self._skipped, self._open_in_skipped = "", Counter()
 
     def _furniture(self, tag: str, attributes: dict[str, str | None]) -> int:
         if tag in _FURNITURE_TAGS:
@@ -77,6 +80,10 @@ class _Reader(HTMLParser):
             return DECLARED
         return SUSPECTED if tag == "form" or _FURNITURE_WORDS.search(names) else UNMARKED
 
+    def _is_inline_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        is_plain_inline = tag in ("ins", "span") and not self._open["pre"]
+        return is_plain_inline and self._furniture(tag, dict(attrs)) != UNMARKED
+
     def _end_run(self) -> None:
         if self._run and (text := " ".join("".join(self._run).split())):
             counts = {"link_chars": min(self._link_chars, len(text)), "links": self._links}
@@ -91,7 +98,9 @@ class _Reader(HTMLParser):
         return node.tag
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "a":
+        if self._skipped:
+            self._open_in_skipped[tag] += tag not in _VOID
+        elif tag == "a":
             self._in_link = "href" in dict(attrs)
             self._links += self._in_link
         elif tag == "hr" or (tag == "br" and self._after_break):
@@ -99,10 +108,9 @@ class _Reader(HTMLParser):
         elif tag == "br":
             self._run.append(" ")
             self._after_break = True
-        elif tag in _UNREAD:
-            self._open["unread"] += 1
-            self._open[tag] += 1
-        elif tag in _BLOCKS and not self._open["unread"]:
+        elif tag in _UNREAD or self._is_inline_furniture(tag, attrs):
+            self._skipped, self._open_in_skipped = tag, Counter([tag])
+        elif tag in _BLOCKS:
             self._end_run()
             ended = _ENDS.get(tag, ())
             while (current := self.nodes[self._path[-1]].tag) == "p" or current in ended:
@@ -114,18 +122,20 @@ class _Reader(HTMLParser):
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == "a":
+        if self._skipped and self._open_in_skipped[tag]:
+            self._open_in_skipped[tag] -= 1
+            if not self._open_in_skipped[self._skipped]:
+                self._skipped = ""
+        elif tag == "a":
             self._in_link = False
-        elif tag in _UNREAD and self._open[tag]:
-            self._open["unread"] -= 1
-            self._open[tag] -= 1
-        elif tag in _BLOCKS and not self._open["unread"]:
+        elif tag in _BLOCKS:
+            self._skipped = ""
             self._end_run()
             while self._open[tag] and self._end_element() != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self._open["unread"]:
+        if not self._skipped:
             self._run.append(data)
             self._link_chars += len(data) * self._in_link
             self._after_break &= data.isspace()
