@@ -99,11 +99,11 @@ def _search(
 
     def search_shard(own: pa.Table, visitors: pa.Table) -> pa.Table:
         vectors = _matrix(own["vector"].combine_chunks(), projection)
-        index = ShardIndex(own["id"].to_numpy(), vectors, projection)
+        index = ShardIndex(own["id"].to_numpy(), vectors, projection, k)
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         for batch in visitors.combine_chunks().to_batches(_QUERIES_AT_ONCE):
             ids, vectors = batch["id"].to_numpy(), _matrix(batch["vector"], projection)
-            query, neighbours, scores = index.search(ids, vectors, batch["floor"].to_numpy(), k)
+            query, neighbours, scores = index.search(ids, vectors, batch["floor"].to_numpy())
             found.append((ids[query], neighbours, scores))
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 

@@ -64,20 +64,31 @@ class Projection:
         return self.quantile * (squared_distances + _ROUNDING)
 
 
+def _ranks(groups: np.ndarray) -> np.ndarray:
+    """Each element's place, from 0, among the equal elements of a sorted array."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
+
+
 class ShardIndex:
-    """A kd-tree over the projections of some points."""
+    """A kd-tree over the projections of some points, for finding `k` neighbours among them."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projection: Projection, k: int):
+        # Ties go to the smaller id, so only the first k + 1 copies of a vector can ever be answers.
+        _, original = np.unique(vectors, axis=0, return_inverse=True)
+        order = np.lexsort((ids, original))
+        order = order[_ranks(original[order]) <= k]
+        ids, vectors = ids[order], vectors[order]
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projection: Projection):
         projected = projection.of_points(vectors)
-        self._projection = projection
+        self._projection, self._k = projection, k
         self._tree = KdTree.fit(projected, (len(ids) // _LEAF_POINTS).bit_length())
         leaf = self._tree.leaf_of(projected)
         self._leaves = [(ids[leaf == n], vectors[leaf == n]) for n in range(self._tree.leaves)]
         self.verified = 0
 
-    def _verify(self, leaf: int, queries: np.ndarray, floors: np.ndarray, k: int) -> tuple:
+    def _verify(self, leaf: int, queries: np.ndarray, floors: np.ndarray) -> tuple:
         """The query numbers, ids and scores of a leaf's points that may be among the k best."""
-        ids, vectors = self._leaves[leaf]
+        (ids, vectors), k = self._leaves[leaf], self._k
         self.verified += len(queries) * len(ids)
         scores = queries @ vectors.T
         if len(ids) > k and np.isinf(floors).any():
@@ -91,7 +102,7 @@ class ShardIndex:
         return query, ids[point], exact
 
     def search(
-        self, own_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int
+        self, own_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query numbers, ids and scores of each query's k best other points at or above its floor.
 
@@ -106,12 +117,12 @@ class ShardIndex:
             found = [best]
             for leaf in np.flatnonzero(due.any(axis=0)):
                 visitors = np.flatnonzero(due[:, leaf])
-                query, ids, scores = self._verify(leaf, queries[visitors], floors[visitors], k)
+                query, ids, scores = self._verify(leaf, queries[visitors], floors[visitors])
                 found.append((visitors[query], ids, scores))
             query, ids, scores = map(np.concatenate, zip(*found))
             order = np.lexsort((ids, -scores, query))
             order = order[ids[order] != own_ids[query[order]]]
-            rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-            kept, last = order[rank < k], order[rank == k - 1]
+            rank = _ranks(query[order])
+            kept, last = order[rank < self._k], order[rank == self._k - 1]
             best, floors[query[last]] = (query[kept], ids[kept], scores[kept]), scores[last]
         return best
