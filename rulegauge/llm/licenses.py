@@ -97,11 +97,8 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     digests = (
         docs.select("doc_id", _canonical_lines("text").alias("lines"))
         .select("doc_id", F.transform(parts, _digest).alias("digests"))
-        .select(
-            "doc_id",
-            F.col("digests")[0].alias("digest"),
-            F.explode_outer("digests").alias("part_digest"),
-        )
+        .withColumn("digest", F.col("digests")[0])
+        .select("doc_id", "digest", F.explode_outer("digests").alias("part_digest"))
     )
     is_whole = F.col("part_digest") == F.col("digest")
     return (
