@@ -151,24 +151,25 @@ class PartitionedTable:
         Dropping alone would leave the files in place, and they would reappear on the next append.
         """
         for values in partitions:
-            named, clause = self.partition_columns[: len(values)], self._clause(values)
-            self._insert("OVERWRITE", self.spark.range(0).to(self.schema).drop(*named), clause)
-            self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {clause}")
+            named, spec = self.partition_columns[: len(values)], self._spec(values)
+            whole_spec = ", ".join([spec, *self.partition_columns[len(values) :]])
+            self._insert("OVERWRITE", self.spark.range(0).to(self.schema).drop(*named), whole_spec)
+            self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS PARTITION ({spec})")
 
-    def _clause(self, values: Sequence) -> str:
-        tests = (f"{name} = {_sql_text(str(v))}" for name, v in zip(self.partition_columns, values))
-        return f"PARTITION ({', '.join(tests)})"
+    def _spec(self, values: Sequence) -> str:
+        pairs = zip(self.partition_columns, values)
+        return ", ".join(f"{name} = {_sql_text(str(value))}" for name, value in pairs)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.names).to(self.schema)
 
-    def _insert(self, mode: str, rows: DataFrame, partition: str = "") -> None:
+    def _insert(self, mode: str, rows: DataFrame, spec: str = "") -> None:
         """Write so that an overwrite never reaches other partitions, whatever the session's mode.
 
         Each write also gets an attempt number of its own. Under the shared default, it would commit
         the files that finished tasks of a killed write have left behind, and double their rows.
         """
-        attempt = secrets.randbelow(2**31)
+        attempt, partition = secrets.randbelow(2**31), spec and f"PARTITION ({spec})"
         options = (
             f"'partitionOverwriteMode' = '{'static' if partition else 'dynamic'}',"
             f" 'mapreduce.job.application.attempt.id' = '{attempt}'"
@@ -194,7 +195,7 @@ class DayTable(PartitionedTable):
     def replace_day(self, rows: DataFrame, day: date) -> None:
         """Make `rows` the whole content of one day. No rows clear it."""
         values = self._conformed(rows).drop(*DAY_PARTS)
-        self._insert("OVERWRITE", values, self._clause(day_texts(day)))
+        self._insert("OVERWRITE", values, self._spec(day_texts(day)))
 
     def replace_days(
         self, rows: DataFrame, days: Days = ALL_DAYS, *, rebalance: bool = True

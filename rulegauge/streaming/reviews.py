@@ -223,7 +223,7 @@ class OverdueReviews(StreamJob):
         return day, F.coalesce(F.col("at") < F.lit(cutoff).cast(TIME), F.lit(False))
 
     def _review(self, known: DataFrame, days: set[int], is_due: Column, change: int) -> None:
-        """Judge the triggers of `days`. Batches make the even changes, and `finish` an odd one."""
+        """Settle the triggers of `days`. Batches make the even changes, and `finish` an odd one."""
         held = waits(known).where(day_shard("trigger_at").isin(*days))
         times = {"at": F.col("trigger_at"), "due_at": F.col("trigger_at") + F.lit(self.allowed)}
         unanswered = F.isnull("first_action_at") | (F.col("first_action_at") > F.col("due_at"))

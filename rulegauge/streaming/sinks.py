@@ -1,7 +1,7 @@
-"""Tables to which a micro-batch writes only its own rows, with the same outcome if it is replayed."""
+"""Tables to which a micro-batch writes only its own rows, with the same outcome on a replay."""
 
 import math
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
 from itertools import permutations
@@ -55,10 +55,12 @@ def staged(rows: DataFrame, target: Database, name: str) -> DataFrame:
     return target.spark.read.schema(rows.schema).parquet(folder)
 
 
-def _current(runs: Collection[Run]) -> list[Run]:
-    """The runs in order, without those that were folded into another but not yet cleared."""
-    folded = {(a, b) for (a, b), (first, last) in permutations(runs, 2) if first <= a <= b <= last}
-    return sorted(set(runs) - folded)
+def _current(shards_of: Mapping[Run, set[int]]) -> list[Run]:
+    """The runs that count, in order. A fold replaces its parts once it has all their shards."""
+    nested = [(a, b) for a, b in permutations(shards_of, 2) if b[0] <= a[0] <= a[1] <= b[1]]
+    unfinished = {fold for part, fold in nested if not shards_of[part] <= shards_of[fold]}
+    replaced = {part for part, fold in nested if fold not in unfinished}
+    return sorted(shards_of.keys() - unfinished - replaced)
 
 
 def _due_for_folding(runs: list[Run]) -> list[Run]:
@@ -122,8 +124,12 @@ class Journal:
     def _partitions(self) -> list[tuple[int, ...]]:
         return [tuple(map(int, values)) for values in self.table.partitions()]
 
-    def _runs(self, before: int | None) -> set[Run]:
-        return {(a, b) for a, b, _ in self._partitions() if before is None or b < before}
+    def _runs(self, before: int | None) -> dict[Run, set[int]]:
+        shards_of = {}
+        for first, last, shard in self._partitions():
+            if before is None or last < before:
+                shards_of.setdefault((first, last), set()).add(shard)
+        return shards_of
 
     def _read_runs(self, runs: Iterable[Run]) -> DataFrame:
         tests = (f"first_batch = {first} AND last_batch = {last}" for first, last in runs)
@@ -131,11 +137,12 @@ class Journal:
         return rows.drop("first_batch", "last_batch")
 
     def _fold(self, before: int) -> None:
-        if due := _due_for_folding(_current(self._runs(before))):
+        runs = self._runs(before)
+        if due := _due_for_folding(_current(runs)):
             run = {"first_batch": F.lit(due[0][0]), "last_batch": F.lit(due[-1][1])}
             self.table.replace_partitions(self._condense(self._read_runs(due)).withColumns(run))
-        runs = self._runs(before)
-        self.table.clear(runs.difference(_current(runs)))
+            runs = self._runs(before)
+        self.table.clear(runs.keys() - _current(runs))
 
 
 def _latest_changes(key: Sequence[str], changes: DataFrame) -> DataFrame:

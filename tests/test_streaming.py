@@ -103,6 +103,13 @@ def test_firings_survive_a_crash_and_count_late_rows(live, deliver_and_crash):
     )
 
 
+def test_dashboards_see_a_corrected_row_once(spark, live):
+    for minute in (10, 20):
+        stored = live.deliver(FilterFirings, [trigger(1, f"03-31 05:{minute}:00")])
+    assert_same_rows(spark.table(f"{live.target.identifier}.filter_firings"), stored)
+    assert_same_rows(stored.select("firings"), [(2,)])
+
+
 def test_a_late_trigger_makes_a_review_and_a_nearer_one_corrects_it(live, deliver_and_crash):
     actions = [action(ad, "04-01 10:00:00") for ad in (1, 2)]
     assert live.deliver(ActionAttribution, actions=actions).count() == 0
@@ -206,6 +213,17 @@ def test_a_row_from_the_future_makes_nothing_overdue(live):
     assert_same_rows(job.read().select("ad_id"), [("1",), ("2",)])
 
 
+def test_a_fold_that_stored_only_some_shards_loses_nothing(warehouse):
+    journal = sinks.Journal(warehouse, "pages", columns("page"), F.length("page"))
+    batch = warehouse.spark.sql("VALUES ('a'), ('bb') AS visits(page)")
+    for batch_id in range(2):
+        journal.record(batch, batch_id)
+    both_batches = {"first_batch": F.lit(0), "last_batch": F.lit(1)}
+    journal.table.replace_partitions(journal.read([1]).withColumns(both_batches))
+    journal.record(batch, 2)
+    assert_same_rows(journal.read().select("page"), [("a",), ("bb",)] * 3)
+
+
 def test_old_batches_are_folded_and_a_stop_on_the_way_doubles_nothing(warehouse, monkeypatch):
     monkeypatch.setattr(sinks, "MAX_RUNS", 3)
     totals = sinks.RunningTotals(warehouse, "visits", columns("page"), ["n"], F.length("page"))
