@@ -5,7 +5,8 @@ missed late events, is mended by running it again with the same arguments.
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import reduce
 
@@ -18,7 +19,7 @@ from rulegauge.operators.hits import filter_hits
 from rulegauge.operators.redundancy import filter_redundancy
 from rulegauge.options import DEFAULTS, LoadOptions
 from rulegauge.quality import gate
-from rulegauge.session import materialize
+from rulegauge.session import background, materialize
 from rulegauge.sources.logs import Logs
 from rulegauge.sources.tables import DayTable
 from rulegauge.sources.warehouse import Warehouse
@@ -39,9 +40,8 @@ def _store_hits(logs: Logs, target: Warehouse, run_date: date, options: LoadOpti
     target.hits.replace_day(hits, run_date)
 
 
-def _store_redundancy(logs: Logs, target: Warehouse, run_date: date, options: LoadOptions) -> None:
-    scores = filter_redundancy(logs.verdicts, logs.decisions, DateRange.of(run_date), options)
-    target.redundancy.replace_day(scores, run_date)
+def _scores(logs: Logs, run_date: date, options: LoadOptions) -> DataFrame:
+    return filter_redundancy(logs.verdicts, logs.decisions, DateRange.of(run_date), options)
 
 
 def load_hits(
@@ -57,7 +57,7 @@ def load_redundancy(
 ) -> None:
     """Check the input, and store the scores of the verdicts that arrived on `run_date`."""
     gate.require_loadable(logs, DateRange.of(run_date), options, [gate.REDUNDANCY])
-    _store_redundancy(logs, target, run_date, options)
+    target.redundancy.replace_day(_scores(logs, run_date, options), run_date)
 
 
 def load_counts(target: Warehouse, run_date: date) -> None:
@@ -76,15 +76,25 @@ def purged_days(stored: Iterable[date], run_date: date, options: LoadOptions) ->
     ]
 
 
+def _samples(target: Warehouse, run_date: date, options: LoadOptions) -> DataFrame:
+    recent = target.hits.read(DateRange.of(run_date).reaching_back(options.sample_days_back))
+    return review_samples(recent, options.sample_size)
+
+
+def _store_samples(
+    rows: DataFrame, target: Warehouse, run_date: date, options: LoadOptions
+) -> None:
+    target.samples.clear_days(purged_days(target.samples.days(), run_date, options))
+    target.samples.append(rows, sample_order())
+
+
 def load_samples(target: Warehouse, run_date: date, options: LoadOptions = DEFAULTS) -> None:
     """Purge old samples, then append new ones from the stored hits of the last days.
 
     Without `mend_sample_purge`, the first runs of a month add to the last days of the month before
     instead of replacing them, and do so again when they are repeated.
     """
-    recent = target.hits.read(DateRange.of(run_date).reaching_back(options.sample_days_back))
-    target.samples.clear_days(purged_days(target.samples.days(), run_date, options))
-    target.samples.append(review_samples(recent, options.sample_size), sample_order())
+    _store_samples(_samples(target, run_date, options), target, run_date, options)
 
 
 def refresh_day(
@@ -92,27 +102,37 @@ def refresh_day(
 ) -> None:
     """Load hits, redundancy, counts and samples for `run_date`, in that order.
 
+    The two small results, scores and samples, are computed while the tables before them load.
+
     Raises:
         SchemaMismatch: If a file that the run needs lacks a column, before any table is touched.
         UnreadableInput: In strict mode, before any table is touched.
         LoadFailed: If a load stops. Other days keep their hits, scores and counts.
     """
     gate.require_loadable(logs, DateRange.of(run_date), options)
-    loads = {
-        "filter_hits": lambda: _store_hits(logs, target, run_date, options),
-        "filter_redundancy": lambda: _store_redundancy(logs, target, run_date, options),
-        "filter_decision_counts": lambda: load_counts(target, run_date),
-        "filter_review_samples": lambda: load_samples(target, run_date, options),
-    }
     finished = []
-    for table, load in loads.items():
+
+    @contextmanager
+    def loading(table: str) -> Iterator[None]:
         try:
-            load()
+            yield
         except Exception as cause:
             raise LoadFailed(run_date, table, finished) from cause
         finished.append(table)
         logger.info("Loaded %s for %s", table, run_date)
 
+    with background(logs.spark) as start:
+        scores = start(lambda: materialize(_scores(logs, run_date, options)))
+        with loading("filter_hits"):
+            _store_hits(logs, target, run_date, options)
+        samples = start(lambda: materialize(_samples(target, run_date, options)))
+        with loading("filter_redundancy"):
+            target.redundancy.replace_day(scores.result(), run_date)
+        with loading("filter_decision_counts"):
+            load_counts(target, run_date)
+        with loading("filter_review_samples"):
+            _store_samples(samples.result(), target, run_date, options)
+
 
 def _stored_totals(target: Warehouse, days: DateRange, moment: str) -> DataFrame:
     """Hit rows and counted decisions per day and site, in columns that end with `moment`."""

@@ -12,6 +12,7 @@ from rulegauge.functions.times import has_zone, parse_time
 from rulegauge.operators.calendar import in_trailing_days
 from rulegauge.operators.events import is_from_filters
 from rulegauge.options import DEFAULTS, LoadOptions
+from rulegauge.session import run_concurrently
 from rulegauge.sources.logs import Logs
 
 HITS, REDUNDANCY = "filter_hits", "filter_redundancy"
@@ -67,11 +68,12 @@ def require_loadable(
         UnreadableInput: In strict mode, if one of them fails the gate.
     """
     read_days = days.reaching_back(options.lookback_days if HITS in loads else 0)
-    logs.require_columns("decision_events", read_days)
+    needed = {"decision_events": read_days}
     if HITS in loads:
-        logs.require_columns("moderator_actions", read_days)
+        needed["moderator_actions"] = read_days
     if REDUNDANCY in loads:
-        logs.require_columns("verdict_events", days)
+        needed["verdict_events"] = days
+    run_concurrently(logs.spark, lambda log: logs.require_columns(log, needed[log]), needed)
     if not options.strict:
         return
     faults = []
