@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rulegauge.llm import tiles
 from rulegauge.llm.arrays import map_texts
 from rulegauge.llm.minhash import Banding, ShingleSets
-from rulegauge.llm.spans import locate_spans, with_spans
+from rulegauge.llm.spans import locate_spans, packed_spans, with_spans
 from rulegauge.llm.tables import attach
 from rulegauge.llm.words import split_words
 from rulegauge.session import materialize
@@ -57,7 +57,7 @@ def _shingles(docs: DataFrame, places: DataFrame, width: int, banding: Banding)
         return {"id": sets.digests(), "bands": keys, "shingles": sets.to_arrow()}
 
     schema = "id long, bands array<long>, shingles array<long>"
-    return map_texts(with_spans(docs, places), shingle, schema)
+    return map_texts(with_spans(docs, packed_spans(places)), shingle, schema)
 
 
 def repeated_paragraphs(

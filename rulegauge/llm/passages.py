@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulegauge.llm.arrays import map_texts, owners, ranges, to_lists
-from rulegauge.llm.spans import locate_spans, with_spans
+from rulegauge.llm.spans import locate_spans, packed_spans, with_spans
 from rulegauge.llm.tables import attach
 from rulegauge.llm.words import RunHasher, split_words
 from rulegauge.session import materialize
@@ -71,7 +71,7 @@ def _windows(docs: DataFrame, stretches: DataFrame, min_words: int) -> DataFrame
         }
 
     schema = "doc_id long, first int, keys array<long>"
-    listed = materialize(map_texts(with_spans(docs, stretches), hash_windows, schema))
+    listed = materialize(map_texts(with_spans(docs, packed_spans(stretches)), hash_windows, schema))
     start = F.col("first") + F.col("step")
     return listed.select("doc_id", "first", F.posexplode("keys").alias("step", "key")).select(
         "doc_id", "key", start.alias("start")

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from rulegauge.algorithms.joins import broadcast_if_small
 from rulegauge.llm.arrays import owners
 from rulegauge.llm.words import Words
+from rulegauge.session import materialize
 
 SPANS = "array<struct<start: int, end: int>>"
 
+_SPANS_PER_NARROW_ROW = 8
+
 
 def merge_spans(spans: DataFrame) -> DataFrame:
     """Merge each document's overlapping or touching spans."""
@@ -37,9 +40,17 @@ def words_covered(spans: Column | str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
 
 
-def with_spans(docs: DataFrame, spans: DataFrame, how: str = "inner") -> DataFrame:
-    """Give documents the list of their stored `spans`. If those are few, no text is shuffled."""
-    return docs.join(broadcast_if_small(span_lists(spans), spans.count()), "doc_id", how)
+def packed_spans(spans: DataFrame) -> DataFrame:
+    """Each document's spans as two stored arrays, to be broadcast if a count finds them small."""
+    packed = materialize(span_lists(spans).select("doc_id", "spans.start", "spans.end"))
+    (rows,) = packed.agg(F.sum(1 + F.size("start") / _SPANS_PER_NARROW_ROW)).first()
+    return broadcast_if_small(packed, rows or 0)
+
+
+def with_spans(docs: DataFrame, packed: DataFrame) -> DataFrame:
+    """The documents that have `packed_spans`, with the list of their `spans`."""
+    spans = F.arrays_zip("start", "end").alias("spans")
+    return docs.join(packed, "doc_id").select(*docs.columns, spans)
 
 
 def locate_spans(chunk: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

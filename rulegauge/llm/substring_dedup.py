@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from rulegauge.llm.minhash import Banding
 from rulegauge.llm.paragraphs import repeated_paragraphs
 from rulegauge.llm.passages import repeated_passages
-from rulegauge.llm.spans import SPANS, merge_spans, with_spans, words_covered
-from rulegauge.llm.tables import counted, identified
-from rulegauge.session import materialize
+from rulegauge.llm.spans import SPANS, merge_spans, packed_spans, with_spans, words_covered
+from rulegauge.llm.tables import identified
 
 _BLANKS = " \t\n\v\f\r"
 _GAP = re.compile(f"([{_BLANKS}]+)")
@@ -58,7 +57,7 @@ def remove_repeats(
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     banding = Banding.tuned(threshold, recall, hashes)
     repeats = repeated_paragraphs(texts, min_words, threshold, shingle_words, banding)
-    cuts = materialize(merge_spans(repeats.unionByName(repeated_passages(texts, min_words))))
+    cuts = packed_spans(merge_spans(repeats.unionByName(repeated_passages(texts, min_words))))
 
     whole_rows = docs.select("doc_id", F.struct("*").alias("row"))
     shortened = (
@@ -66,7 +65,7 @@ def remove_repeats(
         .select("row.*", F.col("spans").alias("removed_spans"))
         .withColumn("text", F.pandas_udf(_cut_all, "string")("text", "removed_spans"))
     )
-    untouched = whole_rows.join(counted(cuts.select("doc_id")), "doc_id", "anti").select(
+    untouched = whole_rows.join(cuts, "doc_id", "anti").select(
         "row.*", F.array().cast(SPANS).alias("removed_spans")
     )
     return untouched.union(shortened).withColumn("removed_words", words_covered("removed_spans"))
