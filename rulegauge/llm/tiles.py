@@ -76,7 +76,7 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _map_tiles(
     tiles: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch], schema
 ) -> DataFrame:
-    in_order = tiles.repartition("tile").sortWithinPartitions("tile", "side")
+    in_order = tiles.repartitionByRange("tile").sortWithinPartitions("tile", "side")
     return in_order.mapInArrow(lambda batches: map(convert, _whole_tiles(batches)), schema)
 
 
