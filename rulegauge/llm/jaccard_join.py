@@ -65,7 +65,7 @@ def _shingled(chunk: pa.RecordBatch, width: int) -> tuple[pa.Array, ShingleSets]
 
 
 def _sketches(docs: DataFrame, width: int, hashes: int, banding: Banding) -> DataFrame:
-    """Signatures keep one byte of each value: a chance agreement only makes pruning more careful."""
+    """Signatures keep one byte of each value: chance agreement only makes pruning milder."""
 
     def sketch(chunk: pa.RecordBatch) -> dict:
         ids, sets = _shingled(chunk, width)
@@ -90,6 +90,20 @@ def _shingles(docs: DataFrame, width: int) -> DataFrame:
     return map_texts(docs, shingle, "id long, shingles array<long>")
 
 
+def _classes(docs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """Hand each set's `root` and `links` on to all the documents that have that set."""
+    n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
+    classes = sets.select("digest", F.coalesce("root", "id").alias("class_id"), n_links)
+    grouped = attach(sketches.select("doc_id", "digest"), classes.where("n_links > 0"), "digest")
+    class_id = F.coalesce("class_id", "doc_id")
+    return docs.join(grouped, "doc_id", "left").select(
+        "doc_id",
+        class_id.alias("class_id"),
+        F.zeroifnull("n_links").alias("n_links"),
+        (class_id != F.col("doc_id")).alias("is_duplicate"),
+    )
+
+
 def jaccard_join(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -97,6 +111,7 @@ def jaccard_join(
     hashes: int = 160,
     recall: float = 0.99999,
     tolerance: float = 1e-6,
+    count_links: bool = True,
     block_shingles: int = tiles.BLOCK_SHINGLES,
 ) -> DataFrame:
     """Link the documents whose sets of lower-cased word shingles are at least `threshold` alike.
@@ -109,6 +124,9 @@ def jaccard_join(
     alike ones more surely; `tolerance` is the posterior probability below which it is dropped.
     `block_shingles` bounds the memory of a task and does not affect the result.
 
+    Counting links means comparing every two members of a crowd of near copies. Without
+    `count_links` the classes are the same, `n_links` is left out, and that work is saved.
+
     A text of fewer than `shingle_words` words is a single shingle. A null or blank text is linked
     to nothing. Texts of any length are compared whole. Null and repeated ids are settled by
     `identified`, other columns are ignored, and an empty table gives an empty result.
@@ -126,23 +144,18 @@ def jaccard_join(
         )
     )
     members = materialize(tiles.neighbourhoods(sets).join(sets.drop("digest"), "id"))
-    survivors = materialize(tiles.screen(tiles.deal_into_tiles(members, block_shingles), prune))
-    wanted = docs.join(counted(survivors.select(F.col("id").alias("doc_id"))), "doc_id", "semi")
-    linked = materialize(
-        tiles.verify(survivors.join(_shingles(wanted, shingle_words), "id"), threshold, prune)
-    )
 
-    degrees = linked.groupBy("id").agg(F.sum("links").alias("links"))
-    classes = sets.join(degrees.join(tiles.components(linked), "id"), "id", "left").select(
-        "digest",
-        F.coalesce("root", "id").alias("class_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
-    grouped = attach(sketches.select("doc_id", "digest"), classes.where("n_links > 0"), "digest")
-    class_id = F.coalesce("class_id", "doc_id")
-    return docs.join(grouped, "doc_id", "left").select(
-        "doc_id",
-        class_id.alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        (class_id != F.col("doc_id")).alias("is_duplicate"),
-    )
+    def link(dealt: DataFrame) -> DataFrame:
+        survivors = materialize(tiles.screen(dealt, prune))
+        wanted = docs.join(counted(survivors.select("id").toDF("doc_id")), "doc_id", "semi")
+        shingled = survivors.join(_shingles(wanted, shingle_words), "id")
+        return tiles.verify(shingled, threshold, prune)
+
+    if count_links:
+        linked = materialize(link(tiles.deal_into_tiles(members, block_shingles)))
+        degrees = linked.groupBy("id").agg(F.sum("links").alias("links"))
+        roots = degrees.join(tiles.components(linked), "id")
+    else:
+        roots = tiles.connect(members, link, block_shingles).withColumn("links", F.lit(1))
+    classes = _classes(docs, sketches, sets.join(roots, "id", "left"))
+    return classes if count_links else classes.drop("n_links")

@@ -82,11 +82,13 @@ def repeated_paragraphs(
         .join(sets, "id")
         .withColumn("size", F.col("first.end") - F.col("first.start"))
     )
-    shingles = _shingles(docs, members.select("first.*"), shingle_words, banding)
-    dealt = tiles.deal_into_tiles(members.drop("first"), block_shingles)
-    linked = tiles.verify(dealt.join(shingles, "id"), threshold)
 
-    clustered = sets.join(tiles.components(linked), "id", "left")
+    def link(dealt: DataFrame) -> DataFrame:
+        dealt = materialize(dealt)
+        shingles = _shingles(docs, dealt.select("first.*"), shingle_words, banding)
+        return tiles.verify(dealt.drop("first").join(shingles, "id"), threshold)
+
+    clustered = sets.join(tiles.connect(members, link, block_shingles), "id", "left")
     repeated = materialize(clustered.where(F.col("root").isNotNull() | (F.col("copies") > 1)))
     kept = repeated.groupBy(F.coalesce("root", "id")).agg(F.min("first").alias("first"))
     return (

@@ -13,13 +13,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulegauge.algorithms.components import connected_components, hook_roots
 from rulegauge.llm.arrays import bounds_of, from_lists, owners, portions, ranges
 from rulegauge.llm.minhash import BAND_MASK
 from rulegauge.llm.tables import attach
+from rulegauge.session import materialize
 
 # The shingles in a block. Each set counts as larger than it is, which bounds their number too.
 BLOCK_SHINGLES = 1 << 20
@@ -41,24 +42,38 @@ def neighbourhoods(sets: DataFrame) -> DataFrame:
     return attach(slots, shared, "key").groupBy("leader", "id").agg(led.alias("led"))
 
 
-def deal_into_tiles(members: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
-    """Repeat each member, which has a `size` in shingles, for every tile of its block.
+def _blocks_needed(members: DataFrame, block_shingles: int, **kinds: Column) -> DataFrame:
+    """Per leader, the number of blocks that each named kind of its members fills."""
+
+    def blocks(is_of_kind: Column) -> Column:
+        shingles = F.sum(F.when(is_of_kind, F.col("size") + _SET_OVERHEAD))
+        return F.least(F.ceil(shingles / block_shingles), F.count_if(is_of_kind))
+
+    return members.groupBy("leader").agg(*(blocks(k).alias(name) for name, k in kinds.items()))
+
+
+def _tiles(members: DataFrame, own: Column, partner_blocks: Column) -> DataFrame:
+    """Repeat each member for the tiles of its `own` block with each of the first few blocks.
 
     `side` is 0 in the tile of a block with itself, and otherwise tells the two blocks apart.
     """
-    needed = F.ceil(F.sum(F.col("size") + _SET_OVERHEAD) / block_shingles)
-    sizes = members.groupBy("leader").agg(F.least(needed, F.count("*")).alias("blocks"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    own, other = F.pmod(F.xxhash64("id"), blocks), F.col("other")
+    other = F.col("other")
     return (
-        attach(members, sizes.where(F.col("blocks") > 1), "leader", "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        members.withColumn("other", F.explode(F.sequence(F.lit(0), partner_blocks - 1)))
         .withColumn("tile", F.xxhash64("leader", F.least(own, other), F.greatest(own, other)))
         .withColumn("side", F.signum(own - other).cast("int"))
-        .drop("leader", "blocks", "other")
+        .drop("leader", "other")
     )
 
 
+def deal_into_tiles(members: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """The tiles in which every two members of a neighbourhood meet, given their `size`."""
+    crowded = _blocks_needed(members, block_shingles, blocks=F.lit(True)).where("blocks > 1")
+    blocks = F.coalesce("blocks", F.lit(1))
+    sized = attach(members, crowded, "leader", "left")
+    return _tiles(sized, F.pmod(F.xxhash64("id"), blocks), blocks)
+
+
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by tile anew, so that no tile straddles two of them."""
     held = []
@@ -172,3 +187,40 @@ def components(linked: DataFrame) -> DataFrame:
     """From the rows of `verify`: each linked `id` with `root`, the least id connected to it."""
     edges = linked.select(F.col("id").alias("a"), F.col("root").alias("b"))
     return connected_components(edges, scope=()).withColumnRenamed("node", "id")
+
+
+def connect(
+    members: DataFrame, link: Callable[[DataFrame], DataFrame], block_shingles: int
+) -> DataFrame:
+    """The `components` of all links, without the comparisons that cannot change them.
+
+    `link` verifies tiles. At first each block is compared only with itself and its leader. Members
+    that this connects to their leader need not meet each other, so only the strays are compared
+    with all. A crowd of near copies thus costs in proportion to its size.
+    """
+    sizes = _blocks_needed(members, block_shingles, blocks=F.lit(True)).where("blocks > 1")
+    crowded, blocks = materialize(sizes), F.coalesce("blocks", F.lit(1))
+    own_blocks = F.when(F.col("id") == F.col("leader"), F.sequence(F.lit(0), blocks - 1))
+    own_blocks = own_blocks.otherwise(F.array(F.pmod(F.xxhash64("id"), blocks)))
+    in_blocks = (
+        members.join(crowded, "leader", "left")
+        .withColumn("block", F.explode(own_blocks))
+        .select(*members.columns, F.xxhash64("leader", "block").alias("tile"))
+    )
+    roots = components(link(in_blocks.withColumn("side", F.lit(0))))
+    if crowded.count() == 0:
+        return roots
+
+    leaders = crowded.join(roots.toDF("leader", "leaders_root"), "leader", "left")
+    stray = F.col("stray")
+    placed = materialize(
+        attach(members, leaders, "leader")
+        .join(roots, "id", "left")
+        .select(*members.columns, F.expr("(root = leaders_root) IS NOT TRUE").alias("stray"))
+    )
+    sizes = _blocks_needed(placed, block_shingles, strays=stray, connected=~stray)
+    own = F.when(stray, F.pmod(F.xxhash64("id"), "strays"))
+    own = own.otherwise(F.col("strays") + F.pmod(F.xxhash64("id"), "connected"))
+    partner_blocks = F.col("strays") + F.when(stray, F.col("connected")).otherwise(0)
+    across = _tiles(attach(placed, sizes.where("strays > 0"), "leader"), own, partner_blocks)
+    return components(roots.union(link(across).drop("links")))
