@@ -19,11 +19,13 @@ _GAP = re.compile(f"([{_BLANKS}]+)")
 def _cut(text: str, spans: list[dict]) -> str:
     """Remove disjoint word spans. Of the gaps around a cut, the one with more line breaks stays."""
     parts = _GAP.split(text.strip(_BLANKS))
-    for span in reversed(spans):
+    for span in spans:
         before, after = 2 * span["start"] - 1, 2 * span["end"] - 1
-        is_inner = before >= 0 and after < len(parts)
-        gaps = [parts[before], parts[after]] if is_inner else []
-        parts[max(before, 0) : after + 1] = sorted(gaps, key=lambda gap: -gap.count("\n"))[:1]
+        gap = ""
+        if before >= 0 and after < len(parts):
+            gap = max(parts[before], parts[after], key=lambda blanks: blanks.count("\n"))
+        for at in range(max(before, 0), min(after + 1, len(parts))):
+            parts[at] = gap if at == before else ""
     return "".join(parts)
 
 
