@@ -46,19 +46,19 @@ def _first_fit_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np
 
 
 def relaxed_plan(
-    sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float, max_rounds: int
+    sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float, max_passes: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, and fractional numbers of bins for them that meet the demand exactly.
 
-    In each round of this revised simplex method the knapsack proposes columns at the dual prices.
-    It stops when a lower bound proves the total within `gap` of the least, or after `max_rounds`.
+    In each pass of this revised simplex method the knapsack proposes columns at the dual prices.
+    It stops when a lower bound proves the total within `gap` of the least, or after `max_passes`.
     """
     # Slightly uneven demands rule out ties between pivots, and with them cycling.
     uneven = demand * (1 + 1e-7 * np.random.default_rng(0).random(len(sizes)))
     patterns = _first_fit_basis(sizes, uneven, capacity)
     inverse = np.linalg.inv(patterns.T)
     bins, least = np.maximum(inverse @ uneven, 0), sizes @ demand / capacity
-    for _ in range(max_rounds):
+    for _ in range(max_passes):
         prices = inverse.sum(axis=0)
         columns = price_patterns(sizes, prices, capacity)
         worth = columns @ prices
@@ -93,7 +93,7 @@ def _best_fit_decreasing(items: np.ndarray, capacity: int) -> list[Pattern]:
 
 
 def plan_bins(
-    histogram: dict[int, int], capacity: int, gap: float = 1e-4, max_rounds: int = 50
+    histogram: dict[int, int], capacity: int, gap: float = 1e-4, max_passes: int = 50
 ) -> dict[Pattern, int]:
     """How many bins to fill with each pattern, so that there is exactly one place for every item.
 
@@ -104,7 +104,7 @@ def plan_bins(
         return {}
     sizes, left = np.array(sorted(histogram.items())).T
     plan = Counter()
-    for counts, bins in zip(*relaxed_plan(sizes, left.astype(float), capacity, gap, max_rounds)):
+    for counts, bins in zip(*relaxed_plan(sizes, left.astype(float), capacity, gap, max_passes)):
         used = counts > 0
         whole_bins = int(min(bins + 1e-6, (left[used] // counts[used]).min()))
         plan[tuple(np.repeat(sizes, counts)[::-1].tolist())] += whole_bins

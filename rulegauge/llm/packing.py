@@ -2,7 +2,7 @@
 
 Only the histogram of lengths leaves the cluster. A linear program turns it into patterns of lengths
 and a number of sequences for each. Pieces are then ranked within their length, and a piece's rank
-alone tells which sequence of which pattern it joins.
+alone tells which sequence of which pattern it joins. The tokens themselves are shuffled only once.
 """
 
 from collections import Counter
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rulegauge.algorithms.joins import broadcast_if_small
 from rulegauge.llm.cutting_stock import Pattern, plan_bins
-from rulegauge.llm.tokenizing import TOKEN_ID
+from rulegauge.llm.tokenizing import packed_ids
 from rulegauge.session import materialize, shuffle_partitions
 
 _PLACE_COLUMNS = ["place_size", "first_rank", "end_rank", "per_sequence", "first_sequence"]
@@ -36,10 +36,9 @@ def _ranked(items: DataFrame, counts: DataFrame) -> DataFrame:
     """Number the items of each size from 0. Each lane is sorted by a task of its own."""
     earlier_lanes = Window.partitionBy("size").orderBy("lane")
     lanes = counts.withColumn("before", F.sum("count").over(earlier_lanes) - F.col("count"))
-    in_lane = Window.partitionBy("size", "lane").orderBy("draw")
-    return items.join(lanes, ["size", "lane"]).select(
-        "piece", "size", (F.col("before") + F.row_number().over(in_lane) - 1).alias("rank")
-    )
+    in_lane = Window.partitionBy("size", "lane").orderBy("draw", "item")
+    rank = (F.col("before") + F.row_number().over(in_lane) - 1).alias("rank")
+    return items.join(lanes, ["size", "lane"]).select("item", "length", "size", rank)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, grain: int = 8) -> DataFrame:
@@ -60,8 +59,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, grain: int = 8) -> DataFrame:
     spark = pieces.sparkSession
     items = materialize(
         pieces.drop("sequence_id", "offset")
-        .select(F.struct("*").alias("piece"))
-        .withColumns({"size": F.ceil(F.col("piece.length") / grain), "draw": F.xxhash64("piece")})
+        .select(F.struct("*").alias("piece"), "length")
+        .withColumn("item", F.monotonically_increasing_id())
+        .withColumns({"size": F.ceil(F.col("length") / grain), "draw": F.xxhash64("piece")})
         .withColumn("lane", F.pmod("draw", F.lit(shuffle_partitions(spark))))
     )
     counts = materialize(items.groupBy("size", "lane").count())
@@ -75,18 +75,18 @@ def pack_pieces(pieces: DataFrame, capacity: int, grain: int = 8) -> DataFrame:
     fits = (F.col("size") == F.col("place_size")) & (rank >= F.col("first_rank"))
     sequence_id = F.col("first_sequence") + F.expr("(rank - first_rank) div per_sequence")
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), rank)
-    offset = F.sum("piece.length").over(in_sequence) - F.col("piece.length")
+    offset = F.sum("length").over(in_sequence) - F.col("length")
     plan = broadcast_if_small(spark.createDataFrame(places), len(places))
-    return (
+    layout = (
         _ranked(items, counts)
         .join(plan, fits & (rank < F.col("end_rank")))
-        .select("piece", "size", "rank", sequence_id.alias("sequence_id"))
-        .withColumn("offset", offset)
-        .select("piece.*", "sequence_id", "offset")
+        .withColumn("sequence_id", sequence_id)
+        .select("item", "sequence_id", offset.alias("offset"))
     )
+    return items.join(layout, "item").select("piece.*", "sequence_id", "offset")
 
 
-def build_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
+def build_sequences(packed: DataFrame, capacity: int, pad_id: int, id_bytes: int = 4) -> DataFrame:
     """Join packed pieces with their `ids` into one row per sequence, ready for training.
 
     Returns `sequence_id`, the `ids`, and the `lengths` of its pieces, for masking attention between
@@ -95,8 +95,8 @@ def build_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     tokens, nothing = F.col("tokens"), F.lit(b"")
     ids = F.aggregate("pieces.ids", nothing, lambda joined, more: F.concat(joined, more))
-    width = F.when(F.bit_count(tokens) == 1, tokens).otherwise(capacity) * TOKEN_ID.itemsize
-    padding = F.lit(np.array([pad_id], TOKEN_ID).tobytes())
+    width = F.when(F.bit_count(tokens) == 1, tokens).otherwise(capacity) * id_bytes
+    padding = F.lit(packed_ids([pad_id], id_bytes))
     return (
         packed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"), F.sum("length").alias("tokens"))

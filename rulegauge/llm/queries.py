@@ -25,10 +25,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def training_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+def training_pieces(
+    docs: DataFrame, id_bytes: int = 4, tokenizer_folder: str | None = None
+) -> DataFrame:
     """Documents as pieces of token ids. The tokenizer's folder defaults to `$TOKENIZER_DIR`."""
     file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return token_pieces(docs, file, END_OF_DOCUMENT, SEQUENCE_LENGTH, by_word=True)
+    return token_pieces(docs, file, END_OF_DOCUMENT, SEQUENCE_LENGTH, id_bytes, by_word=True)
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

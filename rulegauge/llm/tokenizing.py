@@ -12,17 +12,20 @@ from tokenizers import Tokenizer
 
 from rulegauge.llm.arrays import bounds_of, owners, ranges, text_chunks
 
-# Token ids are stored back to back in this form.
-TOKEN_ID = np.dtype("<u4")
-
 _REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 500
 
 
+def packed_ids(ids: list[int], id_bytes: int) -> bytes:
+    """Ids back to back as little-endian unsigned integers. One that does not fit is an error."""
+    return np.array(ids, f"<u{id_bytes}").tobytes()
+
+
 class _Encoder:
     """Gives the packed ids of texts, either text by text or from remembered words."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, id_bytes: int):
+        self._id_bytes = id_bytes
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -30,7 +33,7 @@ class _Encoder:
 
     def by_text(self, texts: list[bytes]) -> list[bytes]:
         encodings = (self._tokenizer.encode(t.decode(), add_special_tokens=False) for t in texts)
-        return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
+        return [packed_ids(encoding.ids, self._id_bytes) for encoding in encodings]
 
     def by_word(self, texts: list[bytes]) -> list[bytes]:
         if len(self._known) > _REMEMBERED_WORDS:
@@ -46,17 +49,19 @@ class _Encoder:
         encoding = self._tokenizer.encode(line, add_special_tokens=False)
         word_starts = bounds_of([len(word) + 1 for word in line.split(" ")])
         cuts = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
-        ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-        parts = (ids[start:end] for start, end in pairwise((cuts * TOKEN_ID.itemsize).tolist()))
+        ids = packed_ids(encoding.ids, self._id_bytes)
+        parts = (ids[start:end] for start, end in pairwise((cuts * self._id_bytes).tolist()))
         self._known.update(zip(words, parts))
 
 
-def _pieces(doc_ids: pa.Array, encoded: list[bytes], max_length: int) -> pa.RecordBatch:
-    tokens = np.array([len(ids) for ids in encoded]) // TOKEN_ID.itemsize
+def _pieces(
+    doc_ids: pa.Array, encoded: list[bytes], max_length: int, id_bytes: int
+) -> pa.RecordBatch:
+    tokens = np.array([len(ids) for ids in encoded]) // id_bytes
     pieces = -(-tokens // max_length)
     row, start = owners(pieces), ranges(0, pieces) * max_length
     length = np.minimum(tokens[row] - start, max_length)
-    offsets = (bounds_of(length) * TOKEN_ID.itemsize).astype(np.int32)
+    offsets = (bounds_of(length) * id_bytes).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(encoded))]
     return pa.record_batch(
         {
@@ -70,12 +75,17 @@ def _pieces(doc_ids: pa.Array, encoded: list[bytes], max_length: int) -> pa.Reco
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int, by_word: bool = False
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    max_length: int,
+    id_bytes: int = 4,
+    by_word: bool = False,
 ) -> DataFrame:
     """Tokenize each document, add `end_id`, and cut it only where it exceeds `max_length`.
 
     Returns a row per piece: `doc_id`, its `start` and `length` among the document's `doc_tokens`,
-    and its `ids` as little-endian unsigned 32-bit integers.
+    and its `ids` as little-endian unsigned integers of `id_bytes` each.
 
     `tokenizer_file` is a JSON file of the `tokenizers` library, and is read where the job starts.
     Set `by_word` for a tokenizer that drops white space and never looks across it. It gives the
@@ -85,15 +95,15 @@ def token_pieces(
     is a document, whether its id is null or repeated. Other columns are ignored.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    end = np.array([end_id], TOKEN_ID).tobytes()
+    end = packed_ids([end_id], id_bytes)
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for chunk in text_chunks(batches):
-            encoder = encoder or _Encoder(definition.value)
+            encoder = encoder or _Encoder(definition.value, id_bytes)
             texts = chunk["text"].cast(pa.binary()).fill_null(b"").to_pylist()
             encoded = encoder.by_word(texts) if by_word else encoder.by_text(texts)
-            yield _pieces(chunk["doc_id"], [ids + end for ids in encoded], max_length)
+            yield _pieces(chunk["doc_id"], [ids + end for ids in encoded], max_length, id_bytes)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         tokenize, "doc_id long, start long, length long, ids binary, doc_tokens long"
