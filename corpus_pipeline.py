@@ -32,7 +32,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the least id of each class of near copies. Null and blank texts are no copies."""
-    return _without(docs, jaccard_join(docs).where("is_duplicate"))
+    return _without(docs, jaccard_join(docs, count_links=False).where("is_duplicate"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,7 +40,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     `n_chars` follows a shortened text. Null and empty texts stay as they are.
     """
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
+    cut = remove_repeats(docs.select("doc_id", "text", other_columns))
     is_shortened = F.col("removed_words") > 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -56,8 +57,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every row's pieces of token ids with their places. A null text is just an end token."""
-    return pack_pieces(training_pieces(docs), SEQUENCE_LENGTH)
+    """Every row's pieces of token ids with their places. A null text is just an end token.
+
+    The vocabulary is small enough for ids to be stored as little-endian 16-bit integers.
+    """
+    return pack_pieces(training_pieces(docs, id_bytes=2), SEQUENCE_LENGTH)
 
 
 STAGES = [
