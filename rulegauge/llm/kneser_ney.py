@@ -42,7 +42,7 @@ def _grams_ending_at(words: Words, at: np.ndarray, order: int) -> list[np.ndarra
 
 
 def _token_grams(texts: DataFrame, order: int) -> DataFrame:
-    """A row per token: the hash of its n-gram at each order, and from order 2 that of its context."""
+    """A row per token: the hashes of its n-grams and, from order 2, of their contexts."""
     names = [f"gram_{n}" for n in range(1, order + 1)]
     names += [f"context_{n}" for n in range(2, order + 1)]
 

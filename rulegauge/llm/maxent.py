@@ -94,7 +94,7 @@ class Softmax:
         return places if factor else classes, chances
 
     def slot_scores(self, tokens: Tokens) -> np.ndarray:
-        """Per text, the sum over its tokens of log10(probability of the slot / mass of the slot)."""
+        """Per text, the sum over its tokens of log10(the slot's probability / its mass)."""
         slots, rows = self._encode(tokens)
         ratios = 1 / self.mass[slots]
         for factor in range(FACTORS):

@@ -55,8 +55,8 @@ def _mask(turns: Column, skipped: Column, template: ChatTemplate) -> Column:
 
 def _paired_parts(chosen: DataFrame, rejected: DataFrame, turns_per_part: int) -> DataFrame:
     """A row per conversation and part, with each side's turns in order."""
-    blank, turn = F.lit(""), F.col("turn").cast("long")
-    said = F.struct(turn, F.ifnull("role", blank).alias("role"), F.ifnull("text", blank).alias("text"))
+    turn = F.col("turn").cast("long")
+    said = F.struct(turn, *(F.ifnull(name, F.lit("")).alias(name) for name in ("role", "text")))
     part = F.floor(F.greatest(turn, F.lit(0)) / turns_per_part)
 
     def tagged(turns: DataFrame, side: str) -> DataFrame:

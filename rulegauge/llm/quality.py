@@ -31,7 +31,7 @@ def classify_quality(
     quantile: float = 0.995,
     margin: float = 3.0,
 ) -> DataFrame:
-    """Judge each document by its perplexity under a Kneser-Ney model of the `trusted` `doc_id`s.
+    """Rate each document by its perplexity under a Kneser-Ney model of the `trusted` `doc_id`s.
 
     The model learns from half of the trusted documents, and from at most `training_docs` of them,
     chosen by a hash of the id. All the others are held out and set each language's threshold: the
