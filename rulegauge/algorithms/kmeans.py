@@ -23,7 +23,7 @@ def nearest_centre(point: Column, centres: Centres) -> Column:
 
 
 def best_centres(points: DataFrame, starts: list[Centres], max_passes: int = 100) -> Centres:
-    """Refine each start on the column `point`, and keep the tightest that fills all its clusters."""
+    """Refine each start on the column `point`, and keep the tightest that fills its clusters."""
     coordinates = [F.avg(F.col("point")[axis]) for axis in range(len(starts[0][0]))]
     figures = F.array(*coordinates), F.sum("nearest.scatter")
     assignments = F.transform("starts", lambda centres: _nearest(F.col("point"), centres))

@@ -95,7 +95,7 @@ def train_rejection_model(reviews: DataFrame, location: str, prior_spread: float
 def score_triggers(triggers: DataFrame, location: str) -> DataFrame:
     """Add `reject_probability` from the stored model.
 
-    `triggers` needs `site_code`, `filter_decision` and `match_list`. An unseen filter has even odds.
+    `triggers` needs `site_code`, `filter_decision` and `match_list`. A new filter has even odds.
     """
     signed = triggers.withColumn("signals", _signals()).withColumn("case", F.xxhash64("signals"))
     counts = triggers.sparkSession.read.parquet(f"{location}/signals")

@@ -15,7 +15,7 @@ _FATES = ["rejected_later", "rejected_earlier", "rejected_otherwise", "cleared",
 
 
 def _judgements(decisions: DataFrame, actions: DataFrame) -> DataFrame:
-    """Per ad that was rejected or reviewed: its `rejection_days`, and whether anyone `refused` it."""
+    """Per rejected or reviewed ad: its `rejection_days`, and whether anyone `refused` it."""
     rejects = decisions.where(F.col("decision") == "reject").select(
         *AD,
         F.when(events.is_rejection(), partition_day()).alias("day"),

@@ -36,7 +36,8 @@ def filter_report(hits: DataFrame, scores: DataFrame) -> DataFrame:
     both = per_ad.withColumn("ads", has_ad().cast("long")).unionByName(
         scores.withColumnsRenamed(summed), allowMissingColumns=True
     )
-    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in (*OUTCOMES, "ads", *summed.values()))
+    counts = [*OUTCOMES, "ads", *summed.values()]
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in counts)
     detections, sole_detections, false_positives = map(F.col, summed.values())
     return (
         both.groupBy(VERSION)

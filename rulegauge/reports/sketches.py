@@ -106,8 +106,8 @@ def _min_hashed(ads: DataFrame, min_ads: int, bands: int, band_rows: int) -> Dat
 
 def _colliding(filters: DataFrame) -> DataFrame:
     """The signatures `a` <= `b` that share a bucket. A crowded bucket is spread over many tasks."""
-    bucket = ["site_code", "bucket"]
-    slots = filters.select("site_code", "signature", F.explode("buckets").alias("bucket")).distinct()
+    bucket, each_bucket = ["site_code", "bucket"], F.explode("buckets").alias("bucket")
+    slots = filters.select("site_code", "signature", each_bucket).distinct()
     sizes = slots.groupBy(bucket).agg(F.ceil(F.count("*") / _BUCKET_BLOCK).alias("blocks"))
     sized, tasks = materialize(lookup(slots, sizes, bucket)), shuffle_partitions(slots.sparkSession)
     own_block = F.pmod("signature", "blocks")
