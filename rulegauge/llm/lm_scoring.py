@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +17,9 @@ from rulegauge.llm.maxent import FACTORS, FEATURES, OWN_SLOTS, SLOTS, WIDTH, Sof
 from rulegauge.llm.tables import identified
 from rulegauge.session import materialize
 
-# How many tasks' gradients are added up in one place.
-_FAN_IN = 16
+# The weights in a block of the gradient, and how many tasks' blocks are added up in one place.
+_BLOCK_WEIGHTS = 1 << 13
+_FAN_IN = 512
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -34,24 +36,6 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return counts.groupBy("key", "shared_slot").agg(F.sum("frequency").alias("frequency"))
 
 
-def _gradient(texts: DataFrame, softmax: Softmax) -> np.ndarray:
-    """How often each weight's outcome was observed in `texts`, and how often it was expected."""
-    shipped = texts.sparkSession.sparkContext.broadcast(vars(softmax))
-    shape = (2, *softmax.weights.shape)
-
-    def accumulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, sums = Softmax(**shipped.value), np.zeros(shape, np.float32)
-        for chunk in text_chunks(batches):
-            model.add_gradient(Tokens.of(chunk["text"]), *sums)
-        yield pa.record_batch({"sums": [sums.tobytes()]})
-
-    partial = texts.mapInArrow(accumulate, "sums binary").rdd
-    depth = max(math.ceil(math.log(partial.getNumPartitions(), _FAN_IN)), 1)
-    total = partial.map(lambda row: np.frombuffer(row.sums, np.float32)).treeReduce(np.add, depth)
-    shipped.destroy()
-    return total.reshape(shape)
-
-
 def _step(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
     """The gradient, scaled by its curvature as in iterative scaling.
 
@@ -62,6 +46,45 @@ def _step(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
     return np.log1p((gradient - np.clip(gradient, -chance, chance)) / (expected + 2))
 
 
+def _gradients(texts: DataFrame, softmax: Broadcast) -> DataFrame:
+    """Per task and `block` of weights, how often their outcomes were observed and expected."""
+
+    def accumulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Softmax(**softmax.value)
+        sums = np.zeros((2, *model.weights.shape), np.float32)
+        for chunk in text_chunks(batches):
+            model.add_gradient(Tokens.of(chunk["text"]), *sums)
+        blocks = np.split(sums.reshape(2, -1), -(-model.weights.size // _BLOCK_WEIGHTS), axis=1)
+        yield pa.record_batch({"block": range(len(blocks)), "sums": [b.tobytes() for b in blocks]})
+
+    return texts.mapInArrow(accumulate, "block long, sums binary")
+
+
+def _total(gradients: pa.Table) -> np.ndarray:
+    parts = (np.frombuffer(part.as_buffer(), np.float32) for part in gradients["sums"])
+    return sum(parts).reshape(2, -1)
+
+
+def _update(texts: DataFrame, softmax: Softmax, tasks: int) -> np.ndarray:
+    """One step for all weights. The executors add up the gradients, each some blocks of them."""
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        return pa.table({"block": parts["block"][:1], "sums": [_total(parts).tobytes()]})
+
+    def take_step(parts: pa.Table) -> pa.Table:
+        return pa.table({"block": parts["block"][:1], "step": [_step(*_total(parts)).tobytes()]})
+
+    shipped = texts.sparkSession.sparkContext.broadcast(vars(softmax))
+    gradients = _gradients(texts.coalesce(tasks), shipped)
+    while (tasks := math.ceil(tasks / _FAN_IN)) > 1:
+        lanes = gradients.withColumn("lane", F.spark_partition_id() % tasks)
+        gradients = lanes.groupBy("block", "lane").applyInArrow(add_up, gradients.schema)
+    steps = gradients.groupBy("block").applyInArrow(take_step, "block long, step binary").collect()
+    shipped.destroy()
+    in_order = b"".join(step for _, step in sorted(steps))
+    return np.frombuffer(in_order, np.float32).reshape(softmax.weights.shape)
+
+
 @dataclass(frozen=True)
 class MaxEntModel:
     """`vocabulary` has a row per distinct token; there are `types` of them and `tokens` in all."""
@@ -78,7 +101,7 @@ class MaxEntModel:
         """Learn from every `text`, in one pass that is dealt into `steps` synchronous updates.
 
         For each update, all tasks compute the gradient on their share of the documents and the
-        sums are added in a tree. Each feature has `2 ** hash_bits` rows of weights, of 1 kB in all.
+        executors add them up. The weights take `2 ** hash_bits` kB, whatever the corpus's size.
         The vocabulary stays a table, so it may be of any size. Odd rows count as in `score`.
         """
         docs = identified(docs.select("doc_id", "text"))
@@ -96,11 +119,10 @@ class MaxEntModel:
 
         weights = np.zeros((FACTORS, FEATURES, 1 << hash_bits, WIDTH), np.float32)
         softmax = Softmax(np.array([word.key for word in frequent], np.int64), mass, weights)
-        cores = docs.sparkSession.sparkContext.defaultParallelism
-        tasks = max(docs.rdd.getNumPartitions() // (steps * cores), 1) * cores
+        tasks = math.ceil(docs.rdd.getNumPartitions() / steps)
         for step in range(steps if frequent else 0):
             share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step)
-            weights += rate * _step(*_gradient(share.select("text").coalesce(tasks), softmax))
+            weights += rate * _update(share.select("text"), softmax, tasks)
         return cls(vocabulary, sum(s[1] for s in shared), sum(s[2] for s in shared), softmax)
 
     def score(self, docs: DataFrame, hot_keys: int = HOT_KEYS) -> DataFrame:
