@@ -52,11 +52,13 @@ def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `CHUNK_BYTES` of `text`. No text is ever cut."""
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `chunk_bytes` of `text`. No text is ever cut."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for first, end in portions(sizes, CHUNK_BYTES):
+        for first, end in portions(sizes, chunk_bytes):
             yield batch.slice(first, end - first)
 
 

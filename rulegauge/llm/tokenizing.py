@@ -1,19 +1,22 @@
 """Turning documents into pieces of token ids that fit into a training sequence."""
 
 from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rulegauge.llm.arrays import bounds_of, owners, ranges, text_chunks
 
+_CHUNK_BYTES = 4 << 20
 _REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 500
+_PROBE = "It's  the U.S.A.,\nisn't it? See a_b.c(d) etc."
 
 
 def packed_ids(ids: list[int], id_bytes: int) -> bytes:
@@ -29,25 +32,35 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known: dict[str, bytes] = {}
 
-    def by_text(self, texts: list[bytes]) -> list[bytes]:
-        encodings = (self._tokenizer.encode(t.decode(), add_special_tokens=False) for t in texts)
+    def by_text(self, texts: pa.Array) -> list[bytes]:
+        encodings = (self._tokenizer.encode(t, add_special_tokens=False) for t in texts.to_pylist())
         return [packed_ids(encoding.ids, self._id_bytes) for encoding in encodings]
 
-    def by_word(self, texts: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(words)).difference(self._known))
+    def by_word(self, texts: pa.Array) -> list[bytes]:
+        """Words are stripped of case and trailing punctuation first, so that far fewer are new."""
+        lowered = pc.ascii_lower(texts)
+        spaced = pc.replace_substring_regex(lowered, "([a-z])([[:punct:]])", r"\1 \2")
+        words = pc.ascii_split_whitespace(spaced)
+        numbered = words.flatten().dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in distinct if word not in self._known]
         for start in range(0, len(new), _WORDS_PER_CALL):
             self._learn(new[start : start + _WORDS_PER_CALL])
-        return [b"".join(map(self._known.__getitem__, own)) for own in words]
+        ids = pa.array([self._known[word] for word in distinct], pa.binary()).take(numbered.indices)
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known.clear()
+
+        encoded = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            for row in pc.indices_nonzero(pc.match_substring(texts, token.content)).to_pylist():
+                (encoded[row],) = self.by_text(texts.slice(row, 1))
+        return encoded
 
-    def _learn(self, words: list[bytes]) -> None:
-        line = b" ".join(words).decode()
-        encoding = self._tokenizer.encode(line, add_special_tokens=False)
-        word_starts = bounds_of([len(word) + 1 for word in line.split(" ")])
+    def _learn(self, words: list[str]) -> None:
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        word_starts = bounds_of([len(word) + 1 for word in words])
         cuts = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
         ids = packed_ids(encoding.ids, self._id_bytes)
         parts = (ids[start:end] for start, end in pairwise((cuts * self._id_bytes).tolist()))
@@ -88,20 +101,23 @@ def token_pieces(
     and its `ids` as little-endian unsigned integers of `id_bytes` each.
 
     `tokenizer_file` is a JSON file of the `tokenizers` library, and is read where the job starts.
-    Set `by_word` for a tokenizer that drops white space and never looks across it. It gives the
-    same ids several times faster, since each distinct word is tokenized only once per task.
+    Set `by_word` for one that ignores case, drops white space and keeps punctuation apart from the
+    letters before it; any other is refused. That gives the same ids several times faster, since a
+    task then tokenizes each distinct word only once.
 
     A null or empty text is just the end id, and a text of any length is tokenized whole. Every row
     is a document, whether its id is null or repeated. Other columns are ignored.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    end = packed_ids([end_id], id_bytes)
+    end, trial = packed_ids([end_id], id_bytes), _Encoder(definition.value, id_bytes)
+    if by_word and trial.by_word(pa.array([_PROBE])) != trial.by_text(pa.array([_PROBE])):
+        raise ValueError(f"The tokenizer in {tokenizer_file} cannot be applied word by word.")
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
             encoder = encoder or _Encoder(definition.value, id_bytes)
-            texts = chunk["text"].cast(pa.binary()).fill_null(b"").to_pylist()
+            texts = chunk["text"].fill_null("")
             encoded = encoder.by_word(texts) if by_word else encoder.by_text(texts)
             yield _pieces(chunk["doc_id"], [ids + end for ids in encoded], max_length, id_bytes)
 
