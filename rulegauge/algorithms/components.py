@@ -30,8 +30,13 @@ def _stars(edges: pd.DataFrame, scope: Sequence[str]) -> pd.DataFrame:
     """The same components as `edges`, with every node hooked straight to its least node."""
     key = [*scope, "node"]
     ends = pd.concat([edges[key], edges[[*scope, "root"]].set_axis(key, axis=1)])
-    numbers = ends.groupby(key).ngroup().to_numpy()
-    nodes = ends.iloc[np.unique(numbers, return_index=True)[1]]
+    # NumPy numbers the nodes, because pandas compares texts only up to their first zero byte.
+    codes = np.zeros(len(ends), np.int64)
+    for name in key:
+        values, ranks = np.unique(ends[name], return_inverse=True)
+        codes = codes * len(values) + ranks
+    _, first_rows, numbers = np.unique(codes, return_index=True, return_inverse=True)
+    nodes = ends.iloc[first_rows]
     root = hook_roots(np.arange(len(nodes)), *np.split(numbers, 2))
     return nodes.assign(root=nodes["node"].to_numpy()[root])[root != np.arange(len(nodes))]
 
