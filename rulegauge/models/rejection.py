@@ -45,11 +45,13 @@ def _signals() -> Column:
 def _with_features(cases: DataFrame, counts: DataFrame, leave_one_out: bool = False) -> DataFrame:
     """Add `features` to distinct cases: per kind, the mean and greatest log odds of the `signals`.
 
-    A training case leaves its own review out of the counts, or rare signals would look infallible.
+    A training case leaves its own review out of its filters' counts, or a rare filter would look
+    infallible.
     """
     rejected, passed = F.zeroifnull("rejected"), F.zeroifnull(F.col("reviews") - F.col("rejected"))
     if leave_one_out:
-        rejected, passed = rejected - F.col("label"), passed - (1 - F.col("label"))
+        own = F.col("kind").endswith("filter").cast("int")
+        rejected, passed = rejected - own * F.col("label"), passed - own * (1 - F.col("label"))
     log_odds = F.log((rejected + _PRIOR_REVIEWS) / (passed + _PRIOR_REVIEWS))
     summaries = (
         F.zeroifnull(summary(F.when(F.col("kind") == kind, log_odds)))
@@ -66,8 +68,8 @@ def _with_features(cases: DataFrame, counts: DataFrame, leave_one_out: bool = Fa
 def train_rejection_model(reviews: DataFrame, location: str, prior_spread: float = 0.6) -> None:
     """Fit the model to `reviews` and store it at `location`, which must be new.
 
-    The regression's weights get a normal prior with standard deviation `prior_spread`. Reviews
-    with the same signals and outcome are merged into one weighted case.
+    The weights of the standardised features get a normal prior with deviation `prior_spread`.
+    Reviews with the same signals and outcome are merged into one weighted case.
     """
     spark = reviews.sparkSession
     cases = materialize(
@@ -85,9 +87,8 @@ def train_rejection_model(reviews: DataFrame, location: str, prior_spread: float
     anchors = spark.range(2, numPartitions=1).select("id", F.lit(1), blank)
     examples = materialize(examples.drop("case").union(anchors))
     (total,) = examples.agg(F.sum("weight")).first()
-    regression = LogisticRegression(
-        weightCol="weight", regParam=1 / (total * prior_spread**2), standardization=False, tol=1e-4
-    )
+    penalty = 1 / (total * prior_spread**2)
+    regression = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-4)
     fitted = regression.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
     fitted.save(f"{location}/regression")
 
