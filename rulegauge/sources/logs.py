@@ -90,6 +90,10 @@ class Logs:
         """One of the three logs with its declared schema."""
         return self._open(name, schemas.LOGS[name])
 
+    def stored_schema(self, name: str) -> StructType:
+        """The declared schema of a log that is given as a path, under the names its files use."""
+        return self._stored_schema(name, schemas.LOGS[name])
+
     def require_columns(self, name: str, days: DateRange = ALL_DAYS) -> None:
         """Raise `SchemaMismatch` if a file of a log's `days` lacks a column or has it mistyped.
 
@@ -104,11 +108,11 @@ class Logs:
                 expected = StructType([column for column in stored if column.name in scanned])
                 footers.require_columns_in_files(listed, expected, name)
         elif files.is_file(self.spark, source):
-            stored, found = self._stored_schema(name, declared), self._sampled_types(source)
+            stored, found = self.stored_schema(name), self._sampled_types(source)
             schemas.require_types(found, stored, f"{name}, file {source}")
         else:
             listed = footers.files_in(self.spark, source, days)
-            footers.require_columns_in_files(listed, self._stored_schema(name, declared), name)
+            footers.require_columns_in_files(listed, self.stored_schema(name), name)
 
     @cached_property
     def decisions(self) -> DataFrame:

@@ -14,8 +14,8 @@ from rulegauge.sources.schemas import LOGS
 
 def follow(spark: SparkSession, name: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of the Parquet files that are in, or will arrive in, the folder of a log."""
-    reader = spark.readStream.schema(LOGS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    reader = spark.readStream.schema(Logs(spark, **{name: folder}).stored_schema(name))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def replay(logs: Logs, names: Sequence[str], batches: int, spool: str) -> Logs:

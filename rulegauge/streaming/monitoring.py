@@ -19,16 +19,28 @@ from rulegauge.sources.logs import Logs
 from rulegauge.sources.schemas import DOUBLE, FILTER_REDUNDANCY, FLAG, LONG, TEXTS, TIME, columns
 from rulegauge.sources.tables import Database, DayTable
 from rulegauge.streaming.job import StreamJob
-from rulegauge.streaming.sinks import Journal, ResultTable, RunningTotals, day_shard, staged
+from rulegauge.streaming.sinks import (
+    Journal,
+    ResultTable,
+    RunningTotals,
+    day_shard,
+    distinct_values,
+    staged,
+)
 from rulegauge.vocabulary import AD, DAY_PARTS, FILTER
 
+_FILTER_HOUR = [*FILTER, "hour_start"]
+
 
 def _dates(day_shards: list[int]) -> list[date]:
     return [date.fromordinal(day) for day in day_shards]
 
 
 class FilterFirings(StreamJob):
-    """Keeps the firings of each filter per UTC hour. A late row counts in its own hour."""
+    """Keeps the firings of each filter per UTC hour. A late row counts in its own hour.
+
+    A batch adds its counts to the stored ones, so no state has to be kept for old hours.
+    """
 
     name = "filter_firings"
 
@@ -36,25 +48,25 @@ class FilterFirings(StreamJob):
         super().__init__(target)
         counts = (("firings", LONG), ("queued", LONG), ("autorejected", LONG))
         schema = columns(*FILTER, ("hour_start", TIME), *counts)
-        key = [*FILTER, "hour_start"]
-        self.table = ResultTable(target, self.name, schema, key, day_shard("hour_start"))
+        self.table = ResultTable(target, self.name, schema, _FILTER_HOUR, day_shard("hour_start"))
 
     def writer(self, feeds: Logs) -> DataStreamWriter:
-        hour_start = slot_start(slot_of(F.col("trigger_at"), HOUR), HOUR)
-        hourly = (
-            events.firings(feeds.decisions)
-            .dropna(subset="trigger_at")
-            .groupBy(*FILTER, hour_start.alias("hour_start"))
-            .agg(
-                F.count("*").alias("firings"),
-                F.count_if(events.is_queued()).alias("queued"),
-                F.count_if(events.is_auto_reject()).alias("autorejected"),
-            )
-        )
-        return hourly.writeStream.outputMode("update").foreachBatch(self.apply)
-
-    def apply(self, changed_hours: DataFrame, batch_id: int) -> None:
-        self.table.merge(changed_hours, batch_id)
+        timed = events.firings(feeds.decisions).dropna(subset="trigger_at")
+        hour_start = slot_start(slot_of(F.col("trigger_at"), HOUR), HOUR).alias("hour_start")
+        firings = timed.select(*FILTER, hour_start, "filter_decision")
+        return firings.writeStream.foreachBatch(self.apply)
+
+    def apply(self, firings: DataFrame, batch_id: int) -> None:
+        counts = {
+            "firings": F.count("*"),
+            "queued": F.count_if(events.is_queued()),
+            "autorejected": F.count_if(events.is_auto_reject()),
+        }
+        news = firings.groupBy(_FILTER_HOUR).agg(*(n.alias(name) for name, n in counts.items()))
+        news = staged(news, self.target, self.name)
+        stored = self.table.read(distinct_values(news, self.table.shard), before=batch_id)
+        both = stored.join(news, _FILTER_HOUR, "semi").unionByName(news).groupBy(_FILTER_HOUR)
+        self.table.merge(both.agg(*(F.sum(name).alias(name) for name in counts)), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -44,6 +44,9 @@ def test_exports_without_zones_load_and_reports_read_a_range_of_days(spark, fold
         flattened.write.parquet(f"{tmp_path}/exports/{log}.parquet", partitionBy=DAY_PARTS)
     main(["backfill", "--logs", f"{tmp_path}/exports", "--target", f"{tmp_path}/out"])
 
+    main(["stream", "auto_rejects", "--logs", f"{tmp_path}/exports", "--target", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out/auto_rejects").count() == 1
+
     stored = ["--warehouse", f"{tmp_path}/out", "--first", "2024-04-02"]
     for name in REPORTS:
         main(["report", name, *stored, "--output", f"{tmp_path}/{name}"])
