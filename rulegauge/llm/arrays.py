@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 # Texts are handled in chunks of about this size, so that their arrays stay in the CPU's cache.
 CHUNK_BYTES = 1 << 19
 
+BATCH_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the finaliser of SplitMix64."""
@@ -62,6 +65,20 @@ def text_chunks(
             yield batch.slice(first, end - first)
 
 
+def map_batches(
+    rows: DataFrame,
+    convert: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """`mapInArrow` in batches of a few megabytes, unless the session has chosen another size.
+
+    Spark's default would hold several copies of 64 MB of text per task, outside the JVM's heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(convert, schema)
+
+
 def map_texts(
     docs: DataFrame, convert: Callable[[pa.RecordBatch], Mapping[str, object]], schema: str
 ) -> DataFrame:
@@ -73,4 +90,4 @@ def map_texts(
         for chunk in text_chunks(batches):
             yield pa.RecordBatch.from_pydict(convert(chunk), arrow_schema)
 
-    return docs.mapInArrow(convert_all, columns)
+    return map_batches(docs, convert_all, columns)

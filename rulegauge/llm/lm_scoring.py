@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulegauge.llm.arrays import owners, text_chunks
+from rulegauge.llm.arrays import map_batches, owners, text_chunks
 from rulegauge.llm.count_join import HOT_KEYS, sum_by_document
 from rulegauge.llm.maxent import FACTORS, FEATURES, OWN_SLOTS, SLOTS, WIDTH, Softmax, Tokens
 from rulegauge.llm.tables import identified
@@ -32,7 +32,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
             totals = counts.agg({"shared_slot": "first", "frequency": "sum"})
             yield pa.RecordBatch.from_pandas(totals.reset_index())
 
-    counts = texts.mapInArrow(count, "key long, shared_slot long, frequency long")
+    counts = map_batches(texts, count, "key long, shared_slot long, frequency long")
     return counts.groupBy("key", "shared_slot").agg(F.sum("frequency").alias("frequency"))
 
 
@@ -57,7 +57,7 @@ def _gradients(texts: DataFrame, softmax: Broadcast) -> DataFrame:
         blocks = np.split(sums.reshape(2, -1), -(-model.weights.size // _BLOCK_WEIGHTS), axis=1)
         yield pa.record_batch({"block": range(len(blocks)), "sums": [b.tobytes() for b in blocks]})
 
-    return texts.mapInArrow(accumulate, "block long, sums binary")
+    return map_batches(texts, accumulate, "block long, sums binary")
 
 
 def _total(gradients: pa.Table) -> np.ndarray:

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rulegauge.llm.arrays import bounds_of, owners, ranges, text_chunks
+from rulegauge.llm.arrays import BATCH_BYTES, bounds_of, map_batches, owners, ranges, text_chunks
 
-_CHUNK_BYTES = 4 << 20
 _REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 500
 _PROBE = "It's  the U.S.A.,\nisn't it? See a_b.c(d) etc."
@@ -115,12 +114,11 @@ def token_pieces(
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
+        for chunk in text_chunks(batches, BATCH_BYTES):
             encoder = encoder or _Encoder(definition.value, id_bytes)
             texts = chunk["text"].fill_null("")
             encoded = encoder.by_word(texts) if by_word else encoder.by_text(texts)
             yield _pieces(chunk["doc_id"], [ids + end for ids in encoded], max_length, id_bytes)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        tokenize, "doc_id long, start long, length long, ids binary, doc_tokens long"
-    )
+    schema = "doc_id long, start long, length long, ids binary, doc_tokens long"
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), tokenize, schema)
