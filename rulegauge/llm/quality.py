@@ -17,9 +17,11 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 
 
 def _thresholds(scored: DataFrame, quantile: float, margin: float) -> DataFrame:
-    held_out = F.when(F.col("held_out"), F.col("perplexity"))
-    median = F.coalesce(F.percentile_approx(held_out, 0.5), F.percentile_approx("perplexity", 0.5))
-    threshold = F.greatest(F.percentile_approx(held_out, quantile), margin * median)
+    """Exact quantiles keep a count per distinct value, so three decimals bound their memory."""
+    level = F.rint(1000 * F.log10("perplexity")) / 1000
+    held_out = F.when(F.col("held_out"), level)
+    median = F.pow(10, F.coalesce(F.median(held_out), F.median(level)))
+    threshold = F.greatest(F.pow(10, F.percentile(held_out, quantile)), margin * median)
     return scored.groupBy("lang").agg(threshold.alias("threshold"))
 
 
