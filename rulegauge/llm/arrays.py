@@ -74,9 +74,16 @@ def map_batches(
 
     Spark's default would hold several copies of 64 MB of text per task, outside the JVM's heap.
     """
+
+    def convert_and_release(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from convert(batches)
+        # Workers outlive their tasks, and would keep freed memory while they wait.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
     if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
         rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
-    return rows.mapInArrow(convert, schema)
+    return rows.mapInArrow(convert_and_release, schema)
 
 
 def map_texts(
