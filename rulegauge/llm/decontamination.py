@@ -4,6 +4,10 @@ Every run of `gram` words is hashed, and of each `window - gram + 1` consecutive
 least is kept. Two texts that share `window` words keep the same fingerprint at the same place in
 them, so joining fingerprints misses no such span. Each hit is then extended word by word in both
 directions, which also weeds out hash collisions. Only built-in functions are used.
+
+A stock phrase such as "which of the following is" can be in thousands of items and in a large share
+of the corpus. Its fingerprint is *crowded*: a hit on it is not compared with each of those items,
+but extended to the few windows around it, which are then looked up.
 """
 
 import string
@@ -13,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rulegauge.algorithms.joins import broadcast_if_small
 from rulegauge.llm.spans import SPANS, merge_spans, span_lists, words_covered
-from rulegauge.llm.tables import common_prefix_length, identified
+from rulegauge.llm.tables import attach, common_prefix_length, identified
 from rulegauge.session import materialize
 
 # Digits, lower-case ASCII letters, and everything beyond ASCII.
@@ -61,7 +65,7 @@ def _with_context(marks: Column, words: Column, window: int, gram: int) -> Colum
     return F.inline(F.transform(marks, describe))
 
 
-def _index(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+def _index(benchmark: DataFrame, window: int, gram: int, crowd: int) -> DataFrame:
     """The fingerprints of all items. `span` is the number of words that a hit must reach."""
     words, span, own_gram = F.col("words"), F.col("span"), F.least("span", F.lit(gram))
     items = (
@@ -70,16 +74,18 @@ def _index(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
         .withColumn("marks", _marks(words, own_gram))
     )
     kept = _winnow(F.col("marks"), span - own_gram + 1)
-    return (
+    entries = (
         items.select("item_id", "span", _with_context(kept, words, window, gram))
         .drop("at")
         .withColumnsRenamed({"before": "item_before", "after": "item_after"})
         .distinct()
     )
+    crowds = entries.groupBy("fingerprint").agg((F.count("*") > crowd).alias("crowded"))
+    return attach(entries, crowds, "fingerprint")
 
 
 def _seeds(docs: DataFrame, known: DataFrame, spans: list[int], gram: int) -> DataFrame:
-    """A row per document: `n_words`, and its winnowed `marks` whose fingerprint is `known`.
+    """A row per document: `n_words`, and its `marks` and `crowded_marks` that are `known`.
 
     Items shorter than a window need shorter grams or denser fingerprints. For each length of gram,
     the density that the shortest such item needs serves the longer ones too.
@@ -95,23 +101,34 @@ def _seeds(docs: DataFrame, known: DataFrame, spans: list[int], gram: int) -> Da
         for size, width in widths.items()
     ]
     marks = F.concat(F.array().cast("array<long>"), *kept)
-    is_known = F.col("fingerprint").isNotNull()
+    crowded, mark = F.col("crowded"), F.col("mark")
     return (
         hashed.select("doc_id", "n_words", F.posexplode_outer(marks).alias("nth", "mark"))
         .join(known, F.shiftright("mark", 32) == F.col("fingerprint"), "left")
-        .where(is_known | (F.ifnull("nth", F.lit(0)) == 0))
+        .where(crowded.isNotNull() | (F.ifnull("nth", F.lit(0)) == 0))
         .groupBy("doc_id", "n_words")
-        .agg(F.collect_list(F.when(is_known, F.col("mark"))).alias("marks"))
+        .agg(
+            F.collect_list(F.when(~crowded, mark)).alias("marks"),
+            F.collect_list(F.when(crowded, mark)).alias("crowded_marks"),
+        )
     )
 
 
-def _extend(seeded: DataFrame, index: DataFrame, window: int, gram: int) -> DataFrame:
-    """Grow each hit while the words agree, and keep the spans that reach their item's `span`."""
-    hits = seeded.withColumn("words", _words("text")).select(
-        "doc_id", _with_context(F.col("marks"), F.col("words"), window, gram)
+def _hits(docs: DataFrame, seeds: DataFrame, marks: str, window: int, gram: int) -> DataFrame:
+    """Read the documents that have `marks` again, for the words around each of them."""
+    suspects = seeds.select("doc_id", marks).where(F.size(marks) > 0)
+    (mark_count,) = suspects.agg(F.sum(F.size(marks))).first()
+    return (
+        docs.join(broadcast_if_small(suspects, mark_count or 0), "doc_id")
+        .withColumn("words", _words("text"))
+        .select("doc_id", _with_context(F.col(marks), F.col("words"), window, gram))
     )
+
+
+def _extend(hits: DataFrame, index: DataFrame, entries: int, window: int) -> DataFrame:
+    """Grow each hit while the words agree, and keep the spans that reach their item's `span`."""
     return (
-        hits.join(index, "fingerprint")
+        hits.join(broadcast_if_small(index, entries * window), "fingerprint")
         .withColumn("start", F.col("at") - common_prefix_length("before", "item_before"))
         .withColumn("end", F.col("at") + common_prefix_length("after", "item_after"))
         .where(F.col("end") - F.col("start") >= F.col("span"))
@@ -119,14 +136,40 @@ def _extend(seeded: DataFrame, index: DataFrame, window: int, gram: int) -> Data
     )
 
 
+def _windows_around(before: str, after: str) -> Column:
+    """A row per run of `span` words at a mark: its `words`, and how many `lead` up to the mark."""
+    span = F.col("span")
+
+    def cut(lead: Column) -> Column:
+        words = F.concat(F.slice(before, 1, lead), F.slice(after, 1, span - lead))
+        return F.struct(lead.alias("lead"), words.alias("words"))
+
+    leads = F.sequence(F.lit(0), F.least(F.size(before), span - 1))
+    return F.inline(F.filter(F.transform(leads, cut), lambda run: F.size(run.words) == span))
+
+
+def _extend_crowded(hits: DataFrame, index: DataFrame, entries: int, window: int) -> DataFrame:
+    """Cover the same words as `_extend`, but let a hit meet only the items that it matches."""
+    spans = index.select("fingerprint", "span").distinct()
+    windows = index.select("item_id", _windows_around("item_before", "item_after")).distinct()
+    start = F.col("at") - F.col("lead")
+    return (
+        hits.join(broadcast_if_small(spans, entries), "fingerprint")
+        .select("doc_id", "at", "span", _windows_around("before", "after"))
+        .join(broadcast_if_small(windows, entries * window * window), ["lead", "words"])
+        .select("doc_id", "item_id", start.alias("start"), (start + F.col("span")).alias("end"))
+    )
+
+
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5, crowd: int = 32
 ) -> DataFrame:
     """Find every place where a document has `window` consecutive words of a benchmark item.
 
     An item of fewer words must occur whole. Words are runs of digits, letters and non-ASCII
     characters, with A-Z lower-cased. `gram` trades the number of fingerprints against the number
-    of chance hits, and does not affect the result. `benchmark` has `item_id` and `text`.
+    of chance hits, and a fingerprint with over `crowd` places in the benchmark is crowded. Neither
+    affects the result. `benchmark` has `item_id` and `text`.
 
     Returns a row per document: `doc_id`, `n_words`, the merged word `spans` that are hit, `n_hit`
     words in them, the sorted `item_ids` that occur, and whether it is `contaminated`.
@@ -139,19 +182,22 @@ def find_contamination(
     if not 1 <= gram <= window:
         raise ValueError("A gram must have at least one word and at most a window's.")
     docs = identified(docs.select("doc_id", "text"))
-    index = materialize(_index(benchmark, window, gram))
-    entries_by_span = dict(index.groupBy("span").count().collect())
-    entries = sum(entries_by_span.values())
-
-    known = broadcast_if_small(index.select("fingerprint").distinct(), entries)
-    seeds = materialize(_seeds(docs, known, list(entries_by_span), gram))
-    seed_count = seeds.agg(F.sum(F.size("marks"))).first()[0] or 0
-    suspects = broadcast_if_small(seeds.where(F.size("marks") > 0), seed_count)
-    index = broadcast_if_small(index, entries * window)
-    hits = materialize(_extend(docs.join(suspects, "doc_id"), index, window, gram))
-
-    items = hits.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    found = span_lists(merge_spans(hits)).join(items, "doc_id")
+    index = materialize(_index(benchmark, window, gram, crowd))
+    tally = index.groupBy("span").agg(F.count("*"), F.count_if("crowded")).collect()
+    entries, crowded_entries = (sum(row[at] for row in tally) for at in (1, 2))
+
+    known = broadcast_if_small(index.select("fingerprint", "crowded").distinct(), entries)
+    seeds = materialize(_seeds(docs, known, [row.span for row in tally], gram))
+    hits = _hits(docs, seeds, "marks", window, gram)
+    matches = _extend(hits, index.where(~F.col("crowded")), entries - crowded_entries, window)
+    if crowded_entries:
+        hits = _hits(docs, seeds, "crowded_marks", window, gram)
+        more = _extend_crowded(hits, index.where("crowded"), crowded_entries, window)
+        matches = matches.union(more)
+    matches = materialize(matches)
+
+    items = matches.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    found = span_lists(merge_spans(matches)).join(items, "doc_id")
     spans = F.ifnull("spans", F.array().cast(SPANS))
     return seeds.join(found, "doc_id", "left").select(
         "doc_id",

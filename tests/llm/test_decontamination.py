@@ -32,8 +32,11 @@ def brute_force(texts: dict[int, str], items: list[tuple]) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize(("gram", "with_short_items"), [(5, False), (5, True), (2, True)])
-def test_hits_equal_brute_force(spark, gram, with_short_items):
+@pytest.mark.parametrize(
+    ("gram", "with_short_items", "crowd"),
+    [(5, False, 999), (5, True, 999), (2, True, 999), (5, True, 0), (3, True, 2)],
+)
+def test_hits_equal_brute_force(spark, gram, with_short_items, crowd):
     writer = made_up.Writer(7)
 
     def babble(count: int) -> str:
@@ -51,13 +54,23 @@ def test_hits_equal_brute_force(spark, gram, with_short_items):
     texts |= {300: "é " * 10, 301: f"{writer.text(40_000)} {' '.join(question)}"}
 
     benchmark = made_up.with_clashing_columns(made_up.frame(spark, items, ITEM_COLUMNS))
-    rows = sorted(find_contamination(made_up.corpus(spark, texts), benchmark, gram=gram).collect())
+    docs = made_up.corpus(spark, texts)
+    rows = sorted(find_contamination(docs, benchmark, gram=gram, crowd=crowd).collect())
     places = [[at for span in row.spans for at in range(*span)] for row in rows]
     found = [(row.doc_id, row.n_words, hit, row.item_ids) for row, hit in zip(rows, places)]
     assert found == brute_force(texts | made_up.SETTLED_ODD_ROWS, items)
     assert [(row.n_hit, row.contaminated) for row in rows] == [(len(h), bool(h)) for h in places]
 
 
+def test_a_stock_phrase_of_many_items_contaminates_only_with_the_rest_of_one(spark):
+    phrase = "which one of the following statements is true of"
+    items = [(n, f"{phrase} topic{n}") for n in range(300)]
+    texts = {n: f"{phrase} nothing{n}" for n in range(50)} | {50: f"so {phrase} topic7 then"}
+    benchmark = made_up.frame(spark, items, ITEM_COLUMNS)
+    found = find_contamination(made_up.corpus(spark, texts, []), benchmark).where("contaminated")
+    assert found.collect() == [(50, 12, [(1, 11)], 10, [7], True)]
+
+
 def test_empty_tables(spark):
     nothing, docs = made_up.frame(spark, [], ITEM_COLUMNS), made_up.corpus(spark, {1: "a b"}, [])
     assert find_contamination(docs, nothing).collect() == [(1, 2, [], 0, [], False)]
