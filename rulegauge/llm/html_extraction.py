@@ -6,6 +6,7 @@ to the body is the page's threshold, and further content is sought only in nodes
 """
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
@@ -13,7 +14,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulegauge.llm.html_nodes import DECLARED, HEADINGS, SUSPECTED, Node, read_nodes
+from rulegauge.llm.html_nodes import (
+    ARTICLE_CLASSES,
+    DECLARED,
+    HEADINGS,
+    SUSPECTED,
+    Node,
+    read_nodes,
+)
 
 # A further subtree is content if its density sum is at least this share of the greatest.
 _FURTHER_CONTENT = 0.5
@@ -21,6 +29,14 @@ _FURTHER_CONTENT = 0.5
 # Siblings that show a subtree to be only a section of an article.
 _PROSE = HEADINGS | {"blockquote", "header", "hgroup", "p", "pre"}
 
+# The tags and classes of elements that may hold an article, whatever else they are called.
+_HOLDERS = ARTICLE_CLASSES | {"container", "content", "form", "layout", "page", "wrapper"}
+
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |reader |user )?(comments?|replies|responses)( \(\d+\))?|leave a (comment|reply)",
+    re.IGNORECASE,
+)
+
 
 def composite_density(
     chars: int, tags: int, link_chars: int, links: int, page_link_share: float
@@ -64,22 +80,46 @@ class _Page:
         running = [0, *accumulate(values)]
         return [running[node.end] - running[at] for at, node in enumerate(self.nodes)]
 
-    def _outside_furniture(self) -> list[bool]:
-        """A suspect is cleared if it wraps most of the page's text and its headline.
-
-        Some sites wrap whole pages in a form, so for a form any heading will do.
-        """
-        chars = self._totals(len(node.text) for node in self.nodes)
-        headlines = self._totals(node.tag in ("h1", "main") for node in self.nodes)
-        headings = self._totals(node.tag in HEADINGS for node in self.nodes)
+    def _outside(self, roots: set[int]) -> list[bool]:
+        """Whether each node lies in none of the given subtrees."""
         outside = [True] * len(self.nodes)
         for at, node in enumerate(self.nodes):
-            is_headed = headlines[at] or (node.tag == "form" and headings[at])
-            is_wrapper = is_headed and 2 * chars[at] > chars[0]
-            least = DECLARED if is_wrapper else SUSPECTED
-            outside[at] = outside[node.parent] and node.furniture < least
+            outside[at] = outside[node.parent] and at not in roots
         return outside
 
+    def _comment_sections(self) -> Iterator[int]:
+        """The boxes that begin with a heading such as "3 comments".
+
+        A heading of one word may name a part of the article, so that box must hold a post or form.
+        """
+        nodes, posts = self.nodes, self._totals(n.tag in ("article", "form") for n in self.nodes)
+        for at, (box, heading, words) in enumerate(zip(nodes, nodes[1:], nodes[2:])):
+            is_headed = heading.tag in HEADINGS and (heading.parent, words.parent) == (at, at + 1)
+            if box.tag in ("div", "section") and is_headed and heading.tag != "h1":
+                if _COMMENTS_HEADING.fullmatch(words.text) and (posts[at] or " " in words.text):
+                    yield at
+
+    def _outside_furniture(self) -> list[bool]:
+        """A suspect is cleared if it holds `main`, or a headline and most of the page's own text.
+
+        A headline is an `h1`. For likely holders of an article, the page's top heading will do.
+        """
+        nodes = self.nodes
+        furniture = {at for at, node in enumerate(nodes) if node.furniture == DECLARED}
+        furniture.update(self._comment_sections())
+        undeclared = self._outside(furniture)
+        chars = self._totals(len(node.text) * own for node, own in zip(nodes, undeclared))
+        mains, headlines = (self._totals(n.tag == tag for n in nodes) for tag in ("main", "h1"))
+        headings = ((n.tag, at) for at, n in enumerate(nodes) if n.tag in HEADINGS and chars[at])
+        _, top_heading = min(headings, default=("", -1))
+        for at, node in enumerate(nodes):
+            if node.furniture == SUSPECTED and not mains[at]:
+                is_holder = not _HOLDERS.isdisjoint([node.tag, *node.classes.split()])
+                is_headed = headlines[at] or (is_holder and at < top_heading < node.end)
+                if not (is_headed and 2 * chars[at] > chars[0]):
+                    furniture.add(at)
+        return self._outside(furniture)
+
     def _children(self, at: int) -> Iterator[int]:
         child = at + 1
         while child < self.nodes[at].end:
@@ -165,7 +205,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     wins. Nothing is shuffled.
 
     A null or empty page, or one without an article, gives an empty text. Pages of any length and
-    depth are read whole. Every row is kept with its other columns, repeated or null as they may
-    be, but an input column named `text` is replaced.
+    depth are read whole, and one that is cut off inside a tag ends before it. Every row is kept
+    with its other columns, repeated or null as they may be, but a column named `text` is replaced.
     """
     return pages.withColumn("text", F.pandas_udf(_main_texts, "string")("html")).drop("html")

@@ -35,9 +35,15 @@ _FURNITURE_WORDS = re.compile(
     r"|cookies?|foot(er)?|masthead|menu|nav(bar|igation)?|newsletter|notices?|popup|promo|related"
     r"|repl(y|ies)|share|side(bar)?|social|sponsor\w*|subscribe)(?![a-z])"
 )
+_FURNITURE_ROLES = {"alert", "alertdialog", "dialog", "menubar", "search", "toolbar"}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _CAMEL_CASE = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
+# The classes by which a page marks its article when it does not use the tag.
+ARTICLE_CLASSES = {"article", "entry", "hentry", "post", "story"}
+
+_MARKUP = re.compile(r"<[a-zA-Z/!?]")
+
 # How sure it is that an element is furniture.
 UNMARKED, SUSPECTED, DECLARED = range(3)
 
@@ -67,18 +73,25 @@ class _Reader(HTMLParser):
         self._skipped, self._open_in_skipped = "", Counter()
 
     def _furniture(self, tag: str, attributes: dict[str, str | None]) -> int:
-        if tag in _FURNITURE_TAGS:
+        if tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES:
             return DECLARED
         names = ""
         if attributes:
             if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
                 return DECLARED
-            names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+            # A heading's id only repeats its words, as in "side-effects".
+            naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+            names = " ".join(filter(None, map(attributes.get, naming)))
             names = _CAMEL_CASE.sub("-", names).lower()
         is_header = tag == "header" or not {"header", "site-header"}.isdisjoint(names.split())
-        if is_header and not (self._open["article"] or self._open["main"]):
+        if is_header and not self._is_in_article():
             return DECLARED
-        return SUSPECTED if tag == "form" or _FURNITURE_WORDS.search(names) else UNMARKED
+        is_suspect = tag == "form" or attributes.get("aria-hidden") == "true"
+        return SUSPECTED if is_suspect or _FURNITURE_WORDS.search(names) else UNMARKED
+
+    def _is_in_article(self) -> bool:
+        parent_classes = set(self.nodes[self._path[-1]].classes.split())
+        return bool(self._open["article"] or self._open["main"] or parent_classes & ARTICLE_CLASSES)
 
     def _is_inline_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         is_plain_inline = tag in ("ins", "span") and not self._open["pre"]
@@ -140,7 +153,19 @@ class _Reader(HTMLParser):
             self._link_chars += len(data) * self._in_link
             self._after_break &= data.isspace()
 
+    def _drop_endless_markup(self) -> str:
+        """Drop a tag or comment at which the parser stalled. Returns what follows its first ">"."""
+        if not _MARKUP.match(self.rawdata):
+            return ""
+        rest, self.rawdata = self.rawdata.partition(">")[2], ""
+        return rest
+
     def close(self) -> None:
+        # The standard parser would give endless markup as text, and take quadratic time over it.
+        # Reading goes on once for each thing that can be left open; the rest is then all markup.
+        for _ in ("single quote", "double quote", "comment"):
+            self.feed(self._drop_endless_markup())
+        self._drop_endless_markup()
         super().close()
         while self._path:
             self._end_element()
@@ -153,6 +178,6 @@ def read_nodes(html: str) -> list[Node]:
     """
     reader = _Reader()
     # The standard parser raises on unknown marked sections and on endless character numbers.
-    reader.feed(re.sub(r"&#\d{20,}", "&#0", html.replace("<![", "<!-[")))
+    reader.feed(re.sub(r"&#(?=\d{20})0*(\d{1,8})\d*", r"&#\1", html.replace("<![", "<!-[")))
     reader.close()
     return reader.nodes

@@ -32,6 +32,19 @@ LAYOUTS = {
     f"{P4}</section></div><div>{NOISE}</div>",
     "split in two": f"<div><div><div>{TITLE}{P1}{P2}{P3}</div></div><ul>{LINKS}</ul></div>{P4}",
     "wrapped in a form": f'<form><div class="sidebar-layout">{TITLE}{BODY}</div></form>',
+    "state in a class": f'<article class="comments-open"><h2>{BLOCKS[0]}</h2>{BODY}</article>',
+    "wrapper without h1": f'<div class="layout sidebar-right"><div><h2>{BLOCKS[0]}</h2>{BODY}</div>'
+    f'<div class="sidebar"><h3>More</h3>{NOISE}</div></div>',
+    "long footer": f'<div class="social"><main>{TITLE}{BODY}</main></div><footer>{CHATTER}',
+    "long sidebar": f'<div><h2>{BLOCKS[0]}</h2>{BODY}</div><div class="container sidebar"><h2>More'
+    f"</h2>{CHATTER}</div>",
+    "anchored heading": f'<article><h1 id="side-effects">{BLOCKS[0]}</h1>{BODY}</article>',
+    "header of a post": f'<header>Site</header><div class="post"><header>{TITLE}</header>{BODY}',
+    "nested comments": f"<article>{TITLE}{BODY}<section><h3>Comments</h3><article>{CHATTER}",
+    "counted comments": f"<div>{TITLE}{BODY}</div><div><h3>4 Responses</h3>{CHATTER}</div>",
+    "roles": f'<article>{TITLE}<div role="alert">{NOISE}</div>{BODY}<p aria-hidden="true">x</p>',
+    "unclosed quote": f'<article>{TITLE}{P1}<img src="a.png>{P2}{P3}{P4}</article>',
+    "cut off": f'<article>{TITLE}{BODY}<p><a href="/ne',
     "unclosed control": f"<form><button>Go</form><div>{TITLE}{BODY}<span hidden>x</span></div>",
     "unclosed": f"<nav>{LINKS}</nav><article>{TITLE}{BODY.replace('</p>', '<b><br>')}</span></div>",
 }
@@ -52,6 +65,20 @@ def test_references_white_space_and_inline_markup():
     assert main_text(page) == "a &lt; bold 😀 1 < 2"
 
 
+def test_a_section_of_the_article_may_be_about_comments():
+    page = f"<article>{TITLE}{P1}<section><h2>Comments</h2>{P3}</section></article>"
+    assert main_text(page).split("\n\n") == [*BLOCKS[:2], "Comments", BLOCKS[3]]
+
+
+def test_character_numbers_may_have_any_number_of_digits():
+    assert main_text(f"<p>&#{'0' * 5000}65;&#{'9' * 5000};</p>") == "A\ufffd"
+
+
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "<!-- >", "</", "<?", '<a b=">" '])
+def test_endless_markup_does_not_stall_the_reader(opening):
+    assert main_text("<p>kept</p><nav>" + opening * 30_000) == "kept"
+
+
 def test_density_follows_the_published_formula():
     base = math.log(200 / 180 * 20 + 0.1 * 200 + math.e)
     assert composite_density(200, 4, 20, 2, 0.1) == pytest.approx(50 * math.log(10 * 2, base))
