@@ -1,4 +1,4 @@
-"""The ready-made corpus queries on the sample tables, against plain Python."""
+"""The ready-made corpus queries on the sample tables, against plain Python and SQL."""
 
 import hashlib
 import html
@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from rulegauge.definitions import defined_queries, definition
 from rulegauge.llm import queries
+from tests.comparison import assert_matches_sql
 from tests.llm.test_decontamination import brute_force
 from tests.llm.test_lm_scoring import tokens_of, unigram_figures
 from tests.llm.test_neighbours import true_pairs
@@ -26,6 +28,16 @@ def texts(sample_folder):
     return column_by_id(sample_folder, "documents", "text")
 
 
+@pytest.mark.parametrize("name", defined_queries(queries.__package__))
+def test_query_equals_its_definition(spark, sample_folder, name):
+    views = "".join(
+        f"CREATE VIEW {table} AS FROM '{sample_folder}/{table}.parquet';\n"
+        for table in ("documents", "benchmark")
+    )
+    found = getattr(queries, name)(spark, sample_folder)
+    assert_matches_sql(found, views + definition(queries.__package__, name), sample_folder)
+
+
 def test_neighbours_reach_their_recall(spark, sample_folder):
     vectors = np.array(list(column_by_id(sample_folder, "embeddings", "embedding").values()))
     found = queries.embedding_neighbours(spark, sample_folder)
