@@ -6,6 +6,8 @@ are called. They leave out rows without a `doc_id`, and of rows that share one t
 the greatest text. An empty table passes through every stage.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from rulegauge.llm.queries import SEQUENCE_LENGTH, read_table, training_pieces
 from rulegauge.llm.substring_dedup import remove_repeats
 from rulegauge.llm.tables import counted, identified
 from rulegauge.session import fresh_location, materialize
+from rulegauge.sources import files
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -73,11 +76,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, storing each result in the shared folder."""
-    target = fresh_location(spark, "corpus")
-    rows = read_table(spark, sf_dir, "documents")
+def _finished_attempt(spark: SparkSession, stage_folder: str) -> str | None:
+    markers = files.glob(spark, stage_folder, f"*/{files.COMPLETE}")
+    return f"{stage_folder}/{markers[0].split('/')[-2]}" if markers else None
+
+
+def run_into(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Apply all stages to the folder's `documents`, storing each in `target/<stage>/<attempt>`.
+
+    A target belongs to one input. After a stop, the same call goes on from the first stage that
+    did not finish. What an unfinished attempt wrote is neither read nor removed.
+    """
+    rows = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        stage(spark, rows, sf_dir).write.parquet(f"{target}/{name}")
-        rows = spark.read.parquet(f"{target}/{name}")
+        attempt = _finished_attempt(spark, f"{target}/{name}")
+        if attempt is None:
+            attempt = f"{target}/{name}/{uuid.uuid4().hex}"
+            stage(spark, rows, folder).write.options(**files.MARK_COMPLETE).parquet(attempt)
+        rows = spark.read.parquet(attempt)
     return rows
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run all stages afresh, storing their results in the shared folder."""
+    return run_into(spark, sf_dir, fresh_location(spark, "corpus"))

@@ -66,3 +66,21 @@ def test_each_stage_removes_its_own_flaw_and_nothing_else(spark, folder, tokeniz
 def test_an_empty_corpus_passes_through(spark, folder):
     made_up.empty_corpus(spark).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_a_stopped_run_goes_on_from_its_unfinished_stage(spark, tmp_path, monkeypatch):
+    made_up.corpus(spark, {1: "a", 2: "b"}, []).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def run_with(**new_texts) -> list:
+        def rewriting(text):
+            return lambda spark, docs, folder: docs.withColumn("text", text.cast("string"))
+
+        stages = [(name, rewriting(text)) for name, text in new_texts.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        rows = corpus_pipeline.run_into(spark, str(tmp_path), f"{tmp_path}/out")
+        return sorted(rows.select("doc_id", "text").collect())
+
+    fault = F.raise_error(F.concat(F.lit("made-up fault in "), "text"))
+    with pytest.raises(Exception, match="made-up fault"):
+        run_with(first=F.upper("text"), second=fault)
+    assert run_with(first=fault, second=F.repeat("text", 2)) == [(1, "AA"), (2, "BB")]
