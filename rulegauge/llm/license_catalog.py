@@ -1,8 +1,13 @@
 """The built-in wordings of licences: short licence texts, file headers and one-line notices.
 
 The files in `license_texts` are data to be recognised. They are not this library's licence.
+
+Long licences are known by digest alone. `license_digests.txt` lists what `scan_licenses` gives for
+the texts that Debian ships in `/usr/share/common-licenses`, whole and without their appendix. A
+change to the canonical form needs those digests computed again.
 """
 
+import csv
 from collections.abc import Iterator
 from importlib.resources import files
 from itertools import product
@@ -88,5 +93,11 @@ def _wordings() -> Iterator[tuple[str, str]]:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """A row of `license` and `text` for each built-in wording. Add your own with a union."""
-    return spark.createDataFrame(pa.table(list(zip(*_wordings())), ["license", "text"]))
+    """A row per built-in wording: its `license`, and either its `text` or its `digest`.
+
+    Add your own with `unionByName(own, allowMissingColumns=True)`.
+    """
+    listed = files(__package__).joinpath("license_digests.txt").read_text("utf-8").splitlines()
+    rows = [(identifier, text, None) for identifier, text in _wordings()]
+    rows += [(row["license"], None, row["digest"]) for row in csv.DictReader(listed)]
+    return spark.createDataFrame(pa.table(list(zip(*rows)), ["license", "text", "digest"]))

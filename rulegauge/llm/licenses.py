@@ -30,6 +30,8 @@ EQUIVALENT_SPELLINGS = {
     "labelled": "labeled",
     "licence": "license",
     "licenced": "licensed",
+    "licencee": "licensee",
+    "licencees": "licensees",
     "licences": "licenses",
     "offence": "offense",
     "organisation": "organization",
@@ -39,6 +41,7 @@ EQUIVALENT_SPELLINGS = {
     "programme": "program",
     "recognise": "recognize",
     "sublicence": "sublicense",
+    "sublicences": "sublicenses",
     "utilisation": "utilization",
     "whilst": "while",
     "wilful": "willful",
@@ -73,13 +76,28 @@ def _digest(lines: Column) -> Column:
     return F.sha2(F.replace(lines, F.lit("\n")), 256)
 
 
+def _known_digests(catalog: DataFrame) -> DataFrame:
+    """Each `part_digest` that the catalog lists or has a text for, with its `license`."""
+    absent = {"text", "digest"}.difference(catalog.columns)
+    catalog = catalog.withColumns({name: F.lit(None).cast("string") for name in absent})
+    digest = F.when(F.isnull("text"), F.col("digest")).otherwise(_digest(_canonical_lines("text")))
+    return (
+        catalog.groupBy(digest.alias("part_digest"))
+        .agg(F.min("license").alias("license"))
+        .where(F.col("part_digest") != _digest(F.lit("")))
+    )
+
+
 def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """Look up each document, and each of its paragraphs and lines, among known licence wordings.
 
-    `catalog` has `license` and `text`, and defaults to `known_licenses`. Returns `doc_id`, the
-    SHA-256 `digest` of the whole canonical text, the `license` that the whole text is, if any, and
-    the sorted `licenses` that it or any entire paragraph or line of it is. A changed or added word
-    makes a different text, so a mention inside a sentence never matches.
+    `catalog` has `license` and its `text` or, where that is null or absent, the `digest` that an
+    earlier scan gave for it. It defaults to `known_licenses`.
+
+    Returns `doc_id`, the SHA-256 `digest` of the whole canonical text, the `license` that the whole
+    text is, if any, and the sorted `licenses` that it or any entire paragraph or line of it is. The
+    sample notices inside a licence do not count. A changed or added word makes a different text, so
+    a mention inside a sentence never matches.
 
     Null and empty texts have the digest of the empty string and match nothing. Texts of any length
     are hashed whole. Of catalog entries with one digest, the least name counts. Rows with the same
@@ -87,11 +105,7 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     gives an empty result.
     """
     catalog = known_licenses(docs.sparkSession) if catalog is None else catalog
-    known = materialize(
-        catalog.groupBy(_digest(_canonical_lines("text")).alias("part_digest"))
-        .agg(F.min("license").alias("license"))
-        .where(F.col("part_digest") != _digest(F.lit("")))
-    )
+    known = materialize(_known_digests(catalog))
     lines = F.col("lines")
     parts = F.array_distinct(F.concat(F.array(lines), F.split(lines, "\n\n"), F.split(lines, "\n")))
     digests = (
@@ -101,12 +115,11 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
         .select("doc_id", "digest", F.explode_outer("digests").alias("part_digest"))
     )
     is_whole = F.col("part_digest") == F.col("digest")
+    whole = F.min(F.when(is_whole, F.col("license")))
+    held = F.when(whole.isNull(), F.sort_array(F.collect_set("license"))).otherwise(F.array(whole))
     return (
         digests.join(counted(known), "part_digest", "left")
         .where(is_whole | F.col("license").isNotNull())
         .groupBy("doc_id", "digest")
-        .agg(
-            F.min(F.when(is_whole, F.col("license"))).alias("license"),
-            F.sort_array(F.collect_set("license")).alias("licenses"),
-        )
+        .agg(whole.alias("license"), held.alias("licenses"))
     )

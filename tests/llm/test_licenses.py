@@ -4,6 +4,7 @@ import hashlib
 import re
 import textwrap
 from importlib.resources import files
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ MIT, ISC, BSD = (
 )
 BULLETED_BSD = re.sub(r"(?m)^\d\.", "*", BSD).replace("HOLDER", "OWNER").replace(" and ", " & ")
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 # Each text, with the licence that it is and those that it holds.
 CASES = [
     (f"MIT Licence\n\nCopyright (c) 2021 Ann Example\n\n{MIT.upper()}", "MIT", ["MIT"]),
@@ -57,7 +60,7 @@ def test_odd_rows(scanned):
 
 
 def test_no_two_built_in_licences_share_a_wording(spark):
-    wordings = known_licenses(spark).withColumnRenamed("license", "doc_id")
+    wordings = known_licenses(spark).dropna(subset="text").withColumnRenamed("license", "doc_id")
     assert scan_licenses(wordings).where(~F.col("doc_id").eqNullSafe(F.col("license"))).isEmpty()
 
 
@@ -67,3 +70,26 @@ def test_an_own_catalog_and_an_empty_table(spark):
     found = scan_licenses(made_up.corpus(spark, {1: "USE IT", 2: ""}, []), catalog)
     assert sorted(found.select("doc_id", "license").collect()) == [(1, "A"), (2, None)]
     assert scan_licenses(made_up.empty_corpus(spark), catalog).collect() == []
+
+
+def test_the_digest_from_one_scan_serves_as_the_catalog_of_the_next(spark):
+    first = scan_licenses(made_up.corpus(spark, {1: "Do as you please.", 2: ""}, []))
+    catalog = first.select(F.lit("own").alias("license"), "digest")
+    texts = {1: "DO AS YOU\nPLEASE", 2: "Do as we please.", 3: None}
+    found = scan_licenses(made_up.corpus(spark, texts, []), catalog)
+    assert dict(found.select("doc_id", "license").collect()) == {1: "own", 2: None, 3: None}
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="This system ships no licence texts.")
+def test_long_licences_are_known_by_their_digests(spark):
+    cases = []
+    for name in ("Apache-2.0", "CC0-1.0", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0"):
+        text = (SYSTEM_LICENSES / name.removesuffix(".0-only")).read_text("utf-8")
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        commented = textwrap.indent(text.replace("icense", "icence").upper(), "# ")
+        cases += [(text, name), (terms, name), (f"© 2020 Ann Example\n{commented}", name)]
+        cases.append((text.replace(" any ", " no ", 1), None))
+    texts = {number: text for number, (text, _) in enumerate(cases)}
+    found = sorted(scan_licenses(made_up.corpus(spark, texts, [])).collect())
+    assert [row.license for row in found] == [name for _, name in cases]
+    assert all(row.licenses == [row.license] for row in found if row.license)
