@@ -71,6 +71,14 @@ def test_a_stock_phrase_of_many_items_contaminates_only_with_the_rest_of_one(spa
     assert found.collect() == [(50, 12, [(1, 11)], 10, [7], True)]
 
 
+def test_a_window_is_found_at_every_place_in_a_text(spark):
+    item = made_up.Writer(3).text(10)
+    texts = {n: "pad " * n + item + " end" * (n % 3) for n in range(530)}
+    benchmark = made_up.frame(spark, [(1, item)], ITEM_COLUMNS)
+    found = find_contamination(made_up.corpus(spark, texts, []), benchmark)
+    assert dict(found.select("doc_id", "spans").collect()) == {n: [(n, n + 10)] for n in texts}
+
+
 def test_empty_tables(spark):
     nothing, docs = made_up.frame(spark, [], ITEM_COLUMNS), made_up.corpus(spark, {1: "a b"}, [])
     assert find_contamination(docs, nothing).collect() == [(1, 2, [], 0, [], False)]
