@@ -27,7 +27,7 @@ _FILTER_SHIFTS = (32, 38, 44, 50)
 KeyReader = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, Mapping[str, np.ndarray]]]
 
 
-def _hottest(table: DataFrame, limit: int) -> dict[str, np.ndarray]:
+def hottest(table: DataFrame, limit: int) -> dict[str, np.ndarray]:
     """The columns of at most `limit` rows of greatest frequency, chosen by a histogram."""
     level = F.floor(16 * F.log2("frequency"))
     histogram = sorted(table.groupBy(level).count().collect(), reverse=True)
@@ -36,7 +36,7 @@ def _hottest(table: DataFrame, limit: int) -> dict[str, np.ndarray]:
     return {name: hot[name].to_numpy() for name in hot.column_names if name != "frequency"}
 
 
-def _bloom_filter(table: DataFrame) -> np.ndarray:
+def bloom_filter(table: DataFrame) -> np.ndarray:
     bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {s}) & 63))" for s in _FILTER_SHIFTS)
     word = F.col("key").bitwiseAND(_FILTER_WORDS - 1).alias("word")
     filled = table.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
@@ -45,7 +45,7 @@ def _bloom_filter(table: DataFrame) -> np.ndarray:
     return words
 
 
-def _may_contain(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def may_contain(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
     bits = reduce(np.bitwise_or, (1 << ((keys >> shift) & 63) for shift in _FILTER_SHIFTS))
     return (words[keys & (len(words) - 1)] & bits) == bits
 
@@ -64,13 +64,13 @@ def sum_by_document(
     All results are doubles, and `hot_keys` does not affect them.
     """
     values = [name for name in table.columns if name not in ("key", "frequency")]
-    hot, context = _hottest(table, hot_keys), docs.sparkSession.sparkContext
-    shipped = context.broadcast((pd.Index(hot.pop("key")), hot, _bloom_filter(table)))
+    hot, context = hottest(table, hot_keys), docs.sparkSession.sparkContext
+    shipped = context.broadcast((pd.Index(hot.pop("key")), hot, bloom_filter(table)))
 
     def answer_hot_keys(chunk: pa.RecordBatch) -> dict:
-        hot_index, hot_values, bloom_filter = shipped.value
+        hot_index, hot_values, filter_words = shipped.value
         rows, keys, own_figures = read_keys(chunk)
-        possible = _may_contain(bloom_filter, keys)
+        possible = may_contain(filter_words, keys)
         rows, keys = rows[possible], keys[possible]
         found = hot_index.get_indexer(keys)
         is_hot = found >= 0

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulegauge.llm.arrays import map_batches, owners, text_chunks
+from rulegauge.llm.context_weights import fit_contexts, slot_scores
 from rulegauge.llm.count_join import HOT_KEYS, sum_by_document
-from rulegauge.llm.maxent import FACTORS, FEATURES, OWN_SLOTS, SLOTS, WIDTH, Softmax, Tokens
+from rulegauge.llm.maxent import OWN_SLOTS, SLOT_ROWS, SLOTS, WIDTH, Softmax, Tokens, scaled_step
 from rulegauge.llm.tables import identified
 from rulegauge.session import materialize
 
@@ -36,16 +37,6 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return counts.groupBy("key", "shared_slot").agg(F.sum("frequency").alias("frequency"))
 
 
-def _step(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """The gradient, scaled by its curvature as in iterative scaling.
-
-    What chance could explain is shrunk away first, so rare and colliding features stay at zero.
-    """
-    gradient = observed - expected
-    chance = 2 * np.sqrt(expected + 1)
-    return np.log1p((gradient - np.clip(gradient, -chance, chance)) / (expected + 2))
-
-
 def _gradients(texts: DataFrame, softmax: Broadcast) -> DataFrame:
     """Per task and `block` of weights, how often their outcomes were observed and expected."""
 
@@ -53,7 +44,7 @@ def _gradients(texts: DataFrame, softmax: Broadcast) -> DataFrame:
         model = Softmax(**softmax.value)
         sums = np.zeros((2, *model.weights.shape), np.float32)
         for chunk in text_chunks(batches):
-            model.add_gradient(Tokens.of(chunk["text"]), *sums)
+            model.add_gradient(Tokens.of(chunk["text"]), sums)
         blocks = np.split(sums.reshape(2, -1), -(-model.weights.size // _BLOCK_WEIGHTS), axis=1)
         yield pa.record_batch({"block": range(len(blocks)), "sums": [b.tobytes() for b in blocks]})
 
@@ -72,7 +63,8 @@ def _update(texts: DataFrame, softmax: Softmax, tasks: int) -> np.ndarray:
         return pa.table({"block": parts["block"][:1], "sums": [_total(parts).tobytes()]})
 
     def take_step(parts: pa.Table) -> pa.Table:
-        return pa.table({"block": parts["block"][:1], "step": [_step(*_total(parts)).tobytes()]})
+        step = scaled_step(*_total(parts))
+        return pa.table({"block": parts["block"][:1], "step": [step.tobytes()]})
 
     shipped = texts.sparkSession.sparkContext.broadcast(vars(softmax))
     gradients = _gradients(texts.coalesce(tasks), shipped)
@@ -87,22 +79,25 @@ def _update(texts: DataFrame, softmax: Softmax, tasks: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class MaxEntModel:
-    """`vocabulary` has a row per distinct token; there are `types` of them and `tokens` in all."""
+    """`vocabulary` has a row per distinct token; there are `types` of them and `tokens` in all.
+
+    `softmax` has the weights of the preceding slots, and the table `contexts` those of the words
+    and pairs of words.
+    """
 
     vocabulary: DataFrame
     tokens: int
     types: int
     softmax: Softmax
+    contexts: DataFrame
 
     @classmethod
-    def train(
-        cls, docs: DataFrame, hash_bits: int = 13, steps: int = 4, rate: float = 0.4
-    ) -> "MaxEntModel":
-        """Learn from every `text`, in one pass that is dealt into `steps` synchronous updates.
-
-        For each update, all tasks compute the gradient on their share of the documents and the
-        executors add them up. The weights take `2 ** hash_bits` kB, whatever the corpus's size.
-        The vocabulary stays a table, so it may be of any size. Odd rows count as in `score`.
+    def train(cls, docs: DataFrame, steps: int = 4, rate: float = 0.4) -> "MaxEntModel":
+        """Learn from every `text`: first the weights of the slots, then those of the contexts.
+
+        The first pass is dealt into `steps` synchronous updates. For each, all tasks compute the
+        gradient on their share of the documents and the executors add them up. The vocabulary and
+        the contexts' weights stay tables, so they may be of any size. Odd rows count as in `score`.
         """
         docs = identified(docs.select("doc_id", "text"))
         vocabulary = materialize(_count_words(docs.select("text")))
@@ -117,13 +112,15 @@ class MaxEntModel:
             mass[slot] = word.frequency + 1
             mass[word.shared_slot] -= mass[slot]
 
-        weights = np.zeros((FACTORS, FEATURES, 1 << hash_bits, WIDTH), np.float32)
+        weights = np.zeros((SLOT_ROWS, WIDTH), np.float32)
         softmax = Softmax(np.array([word.key for word in frequent], np.int64), mass, weights)
         tasks = math.ceil(docs.rdd.getNumPartitions() / steps)
         for step in range(steps if frequent else 0):
             share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step)
             weights += rate * _update(share.select("text"), softmax, tasks)
-        return cls(vocabulary, sum(s[1] for s in shared), sum(s[2] for s in shared), softmax)
+        tokens, types = sum(s[1] for s in shared), sum(s[2] for s in shared)
+        contexts = fit_contexts(docs.select("text"), softmax, tokens)
+        return cls(vocabulary, tokens, types, softmax, contexts)
 
     def score(self, docs: DataFrame, hot_keys: int = HOT_KEYS) -> DataFrame:
         """Score each document's words, with A-Z lower-cased, and one token for its end.
@@ -136,18 +133,16 @@ class MaxEntModel:
         other columns are ignored, and an empty table gives an empty result.
         """
         docs = identified(docs.select(F.col("doc_id").cast("long"), "text"))
-        shipped = docs.sparkSession.sparkContext.broadcast(vars(self.softmax))
 
         def read_tokens(chunk: pa.RecordBatch) -> tuple:
             tokens = Tokens.of(chunk["text"])
-            slot_scores = Softmax(**shipped.value).slot_scores(tokens)
-            figures = {"tokens": tokens.sizes, "slot_score": slot_scores}
-            return owners(tokens.sizes), tokens.keys[tokens.at], figures
+            return owners(tokens.sizes), tokens.keys[tokens.at], {"tokens": tokens.sizes}
 
         table = self.vocabulary.select("key", "frequency").withColumns(
             {"log_count": F.log10(F.col("frequency") + 1), "known": F.lit(1.0)}
         )
-        sums = sum_by_document(docs, read_tokens, ["tokens", "slot_score"], table, hot_keys)
+        sums = sum_by_document(docs, read_tokens, ["tokens"], table, hot_keys)
+        sums = sums.join(slot_scores(docs, self.softmax, self.contexts, hot_keys), "doc_id")
         log_total = math.log10(self.tokens + self.types + 1)
         return sums.select(
             "doc_id",

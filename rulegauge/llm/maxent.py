@@ -1,13 +1,16 @@
-"""The arithmetic of a hashed maximum-entropy language model (after Mikolov et al., ASRU 2011).
+"""The arithmetic of a maximum-entropy language model (after Mikolov et al., ASRU 2011).
 
 The softmax is factored by classes (Goodman, 2001): a word's class is predicted first, and then its
 slot in the class. The most frequent words have a slot each, in order of frequency. The others are
 classed by their last character and share hashed slots, within which they go by their counts.
 
-Each feature of the preceding words hashes to one row of weights per factor, so a token touches only
-a few short rows, however large the vocabulary is.
+Each feature of the preceding words has one row of weights per factor, so a token touches only a few
+short rows, however large the vocabulary is. The slots of the last two words are few, and their rows
+form an array. The *contexts* (either word, if it shares its slot, and the pair of both) grow with
+the corpus, and their rows are known by 64-bit keys.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +26,13 @@ WIDTH = 32
 SLOTS = WIDTH * WIDTH
 OWN_SLOTS = SLOTS // 2
 
-FACTORS, FEATURES = 2, 4
+FACTORS = 2
+NO_CONTEXT = 0
+
+# A feature has a row for the class, and one per class for the slot. The last word's slot gives two
+# features, by whether that word is a repeat, and the slot of the word before it one.
+SLOT_ROWS = 3 * SLOTS * (1 + WIDTH)
+
 _HISTORY = 2
 _TOKENS_AT_ONCE = 2048
 
@@ -55,63 +64,106 @@ class Tokens:
         return pd.DataFrame({"key": keys, "shared_slot": slots, "frequency": np.bincount(numbers)})
 
 
+def _branches(factor: int, codes: np.ndarray) -> np.ndarray:
+    """Which of a feature's rows each token needs."""
+    return factor * (1 + codes % SLOTS // WIDTH)
+
+
+def row_keys(factor: int, codes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """The key of the row that each token needs of its context."""
+    return mix((contexts + _branches(factor, codes)).view(np.uint64)).view(np.int64)
+
+
+def add_terms(
+    sums: np.ndarray, rows: np.ndarray, outcomes: np.ndarray, expected: np.ndarray, counts=1
+) -> None:
+    """Add the gradient's two terms, what was observed and what was expected, to their rows."""
+    first = rows.astype(np.int64) * WIDTH
+    np.add.at(sums[0].reshape(-1), first + outcomes, np.asarray(counts, sums.dtype))
+    cells = (first[:, None] + np.arange(WIDTH)).ravel()
+    # A broadcast array has its own copy of its type, which makes `add.at` many times slower.
+    np.add.at(sums[1].reshape(-1), cells, expected.ravel().view(sums.dtype))
+
+
+def scaled_step(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """The gradient, scaled by its curvature as in iterative scaling.
+
+    What chance could explain is shrunk away first, so a row seen only once or twice stays at zero.
+    """
+    gradient = observed - expected
+    chance = 2 * np.sqrt(expected + 1)
+    return np.log1p((gradient - np.clip(gradient, -chance, chance)) / (expected + 2))
+
+
+# Rows of weights, and the number of the row that each token takes.
+Feature = tuple[np.ndarray, np.ndarray]
+
+
 @dataclass(frozen=True)
 class Softmax:
     """`frequent` has the keys of the words with slots of their own, and `mass` each slot's count.
 
-    `weights` is indexed by factor, feature, hashed row and outcome. With all weights zero, slots
-    are as likely as their mass says.
+    `weights` has the rows of the preceding slots. With all weights zero, slots are as likely as
+    their mass says.
     """
 
     frequent: np.ndarray
     mass: np.ndarray
     weights: np.ndarray
 
-    def _encode(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's slot, and its rows of weights by factor and feature."""
+    def encode(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Per token, a code of its slot and the two before, and its three contexts.
+
+        Those are the last word, the word before it, and both. A word with a slot of its own is
+        told by the code already, and gives `NO_CONTEXT`.
+        """
         own = pd.Index(self.frequent).get_indexer(tokens.keys)
-        slots = np.where(own >= 0, own, tokens.shared_slots)
-        last, second_last = (tokens.keys[tokens.at - back].view(np.uint64) for back in (1, 2))
-        bigram, skip_bigram, trigram = last, second_last, last + 3 * second_last
-        slot_bigram = mix((2 * slots[tokens.at - 1] + (last == second_last)).view(np.uint64))
-        features = (np.stack([bigram, skip_bigram, trigram, slot_bigram]) >> 32).view(np.int64)
-        slots = slots[tokens.at]
-        return slots, np.stack([features, features + slots // WIDTH]) & (self.weights.shape[2] - 1)
-
-    def _predict(self, factor: int, slots: np.ndarray, rows: np.ndarray) -> tuple:
-        """The true outcome of one factor for each token, and the probabilities of all outcomes."""
+        slots, keys = np.where(own >= 0, own, tokens.shared_slots), tokens.keys.view(np.uint64)
+        last, second_last = tokens.at - 1, tokens.at - 2
+        history = (slots[second_last] * SLOTS + slots[last]) * 2 + (keys[last] == keys[second_last])
+        skipped = mix(keys[second_last])
+        contexts = np.stack([keys[last], skipped, keys[last] + skipped]).view(np.int64)
+        contexts[:2][own[np.stack([last, second_last])] >= 0] = NO_CONTEXT
+        return (history * SLOTS + slots[tokens.at]).astype(np.int32), contexts
+
+    @staticmethod
+    def _rows(factor: int, codes: np.ndarray) -> np.ndarray:
+        second_last, last = np.divmod(codes // SLOTS, 2 * SLOTS)
+        return np.stack([last, 2 * SLOTS + second_last]) * (1 + WIDTH) + _branches(factor, codes)
+
+    def predict(self, factor: int, codes: np.ndarray, features: Sequence[Feature] = ()) -> Iterator:
+        """Slices of the tokens, with one factor's true outcomes and the chances of all outcomes."""
         by_class = self.mass.reshape(WIDTH, WIDTH).astype(np.float32)
-        classes, places = np.divmod(slots, WIDTH)
-        chances = np.empty((len(slots), WIDTH), np.float32)
-        for start in range(0, len(slots), _TOKENS_AT_ONCE):
+        classes, places = np.divmod(codes % SLOTS, WIDTH)
+        last, second_last = self._rows(factor, codes)
+        for start in range(0, len(codes), _TOKENS_AT_ONCE):
             part = slice(start, start + _TOKENS_AT_ONCE)
-            odds = self.weights[factor, 0].take(rows[factor, 0, part], axis=0)
-            for feature in range(1, FEATURES):
-                odds += self.weights[factor, feature].take(rows[factor, feature, part], axis=0)
+            odds = self.weights.take(last[part], axis=0)
+            for weights, rows in [(self.weights, second_last), *features]:
+                odds += weights.take(rows[part], axis=0)
             np.exp(odds, out=odds)
             odds *= by_class.take(classes[part], axis=0) if factor else by_class.sum(axis=1)
-            np.divide(odds, np.einsum("ij->i", odds)[:, None], out=chances[part])
-        return places if factor else classes, chances
+            odds /= np.einsum("ij->i", odds)[:, None]
+            yield part, (places if factor else classes)[part], odds
 
-    def slot_scores(self, tokens: Tokens) -> np.ndarray:
-        """Per text, the sum over its tokens of log10(the slot's probability / its mass)."""
-        slots, rows = self._encode(tokens)
-        ratios = 1 / self.mass[slots]
+    def log_ratios(self, codes: np.ndarray, features: Sequence[Sequence[Feature]]) -> np.ndarray:
+        """Per token, log10(the slot's probability / its mass), given further features by factor."""
+        ratios = 1 / self.mass[codes % SLOTS]
         for factor in range(FACTORS):
-            outcomes, chances = self._predict(factor, slots, rows)
-            ratios *= chances[np.arange(len(slots)), outcomes]
-        return np.bincount(owners(tokens.sizes), np.log10(ratios))
+            for part, outcomes, chances in self.predict(factor, codes, features[factor]):
+                ratios[part] *= chances[np.arange(len(outcomes)), outcomes]
+        return np.log10(ratios)
+
+    def slot_scores(self, tokens: Tokens) -> np.ndarray:
+        """Per text, the sum of its tokens' `log_ratios` from the preceding slots alone."""
+        ratios = self.log_ratios(self.encode(tokens)[0], [()] * FACTORS)
+        return np.bincount(owners(tokens.sizes), ratios)
 
-    def add_gradient(self, tokens: Tokens, observed: np.ndarray, expected: np.ndarray) -> None:
+    def add_gradient(self, tokens: Tokens, sums: np.ndarray) -> None:
         """Add the two terms of the log likelihood's gradient, each shaped like the weights."""
-        slots, rows = self._encode(tokens)
+        codes, _ = self.encode(tokens)
         for factor in range(FACTORS):
-            outcomes, chances = self._predict(factor, slots, rows)
-            for feature, row in enumerate(rows[factor]):
-                cells = observed[factor, feature].reshape(-1)
-                np.add.at(cells, row * WIDTH + outcomes, np.float32(1))
-            for outcome in range(WIDTH):
-                chance = chances[:, outcome].astype(np.float64)
-                for feature, row in enumerate(rows[factor]):
-                    sums = expected[factor, feature, :, outcome]
-                    sums += np.bincount(row, chance, len(sums))
+            rows = self._rows(factor, codes)
+            for part, outcomes, chances in self.predict(factor, codes):
+                for row in rows[:, part]:
+                    add_terms(sums, row, outcomes, chances)

@@ -30,7 +30,7 @@ def unigram_figures(training: list[str], texts: dict[int, str]) -> dict[int, tup
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return MaxEntModel.train(made_up.corpus(spark, TRAINING), hash_bits=10)
+    return MaxEntModel.train(made_up.corpus(spark, TRAINING))
 
 
 @pytest.mark.parametrize("hot_keys", [0, 10, 10_000])
@@ -66,10 +66,37 @@ def test_the_chances_of_the_next_token_add_up_to_one(model):
 def test_the_weights_do_not_depend_on_how_the_work_is_split(spark, model, monkeypatch):
     monkeypatch.setattr("rulegauge.llm.lm_scoring._FAN_IN", 2)
     docs = made_up.corpus(spark, TRAINING | made_up.SETTLED_ODD_ROWS, []).repartition(12)
-    weights = MaxEntModel.train(docs, hash_bits=10).softmax.weights
+    weights = MaxEntModel.train(docs).softmax.weights
     assert np.allclose(weights, model.softmax.weights, atol=1e-3)
 
 
+def test_every_pair_of_words_is_learnt_apart_from_the_others(spark):
+    writer = made_up.Writer(13)
+    pairs = [f"a{a} b{b}" for a in range(200) for b in range(200)]
+    answers = [writer.sample(["yes", "no"], 2) for _ in pairs]
+    right, wrong = (" ".join(f"{p} {a[n]}" for p, a in zip(pairs, answers)) for n in (0, 1))
+    learnt = MaxEntModel.train(made_up.corpus(spark, dict.fromkeys(range(30), right), []))
+    docs = made_up.corpus(spark, {1: right, 2: wrong}, [])
+    seen, swapped = sorted(learnt.score(docs).collect())
+    assert (seen.score - swapped.score) / len(pairs) > 0.3
+    assert learnt.contexts.count() >= len(pairs)
+
+
+def test_context_weights_give_the_same_chances_wherever_they_are_kept(spark, monkeypatch):
+    writer = made_up.Writer(14)
+    phrases = [writer.text(4) for _ in range(300)]
+    texts = {n: " ".join(writer.choices(phrases, k=60)) for n in range(60)}
+    docs = made_up.corpus(spark, texts, [])
+    whole = MaxEntModel.train(docs)
+    expected = dict(whole.score(docs).select("doc_id", "score").collect())
+    monkeypatch.setattr("rulegauge.llm.context_weights._SHARD_TOKENS", 1000)
+    sharded = MaxEntModel.train(docs)
+    assert sharded.contexts.count() == whole.contexts.count() > 1000
+    for hot_keys in (0, 500):
+        found = dict(sharded.score(docs, hot_keys).select("doc_id", "score").collect())
+        assert found == pytest.approx(expected, rel=1e-5)
+
+
 def test_empty_tables(spark, model):
     assert model.score(made_up.empty_corpus(spark)).collect() == []
     untrained = MaxEntModel.train(made_up.empty_corpus(spark))
