@@ -3,8 +3,14 @@
 A paragraph is a line of a text. Paragraphs with equal shingle sets share a digest, and only one of
 them is compared. Those that collide in a band are verified by their exact Jaccard similarity, and
 each connected component of the links keeps its first paragraph.
+
+Lines that are too short to count alone are sketched in *runs*. Runs overlap, so a chain of links
+could lead through text that repeats nothing. A run therefore goes only if it is itself similar to
+a run or paragraph that ends before it begins.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,28 +18,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulegauge.llm import tiles
-from rulegauge.llm.arrays import map_texts
+from rulegauge.llm.arrays import bounds_of, map_texts
 from rulegauge.llm.minhash import Banding, ShingleSets
 from rulegauge.llm.spans import locate_spans, packed_spans, with_spans
 from rulegauge.llm.tables import attach
 from rulegauge.llm.words import split_words
 from rulegauge.session import materialize
 
+Linker = Callable[[DataFrame], DataFrame]
+
 
 def _band_keys(sets: ShingleSets, banding: Banding) -> pa.ListArray:
     return banding.keys(sets.signatures(banding.bands * banding.rows))
 
 
+def _runs(sizes: np.ndarray, rows: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges of consecutive short lines that reach `min_words`, given each line's size and text.
+
+    They are the shortest such range from each line on, and each range that cannot be extended.
+    """
+    bounds, is_long = bounds_of(sizes), sizes >= min_words
+    barriers = np.append(np.flatnonzero(is_long | (np.diff(rows, prepend=-1) != 0)), len(sizes))
+    first = np.flatnonzero((sizes > 0) & ~is_long)
+    limit = barriers[np.searchsorted(barriers, first, "right")]
+    end = np.searchsorted(bounds, bounds[first] + min_words)
+    first, end, limit = (lines[end <= limit] for lines in (first, end, limit))
+    whole = (np.diff(limit, prepend=-1) != 0) & (bounds[limit] > bounds[end])
+    return np.append(first, first[whole]), np.append(end, limit[whole])
+
+
 def _sketches(docs: DataFrame, min_words: int, width: int, banding: Banding) -> DataFrame:
-    """A row per paragraph that is long enough: its place in words, its digest and its bands."""
+    """A row per long paragraph and per run of short ones: its place in words, digest and bands."""
 
     def sketch(chunk: pa.RecordBatch) -> dict:
         lines = pc.split_pattern(pc.utf8_lower(chunk["text"].fill_null("")), "\n")
         words = split_words(lines.flatten())
-        line = np.flatnonzero(words.sizes >= min_words)
-        row = pc.list_parent_indices(lines).to_numpy()[line]
+        rows = pc.list_parent_indices(lines).to_numpy()
+        long = np.flatnonzero(words.sizes >= min_words)
+        first, end = np.hstack([(long, long + 1), _runs(words.sizes, rows, min_words)])
+        row = rows[first]
         origin = words.bounds[lines.offsets.to_numpy()[row]]
-        starts, ends = words.bounds[line], words.bounds[line + 1]
+        starts, ends = words.bounds[first], words.bounds[end]
         sets = ShingleSets.of(words, starts, ends, width)
         return {
             "doc_id": chunk["doc_id"].take(row),
@@ -41,9 +66,11 @@ def _sketches(docs: DataFrame, min_words: int, width: int, banding: Banding) ->
             "end": ends - origin,
             "id": sets.digests(),
             "bands": _band_keys(sets, banding),
+            "is_run": end - first > 1,
         }
 
-    return map_texts(docs, sketch, "doc_id long, start int, end int, id long, bands array<long>")
+    schema = "doc_id long, start int, end int, id long, bands array<long>, is_run boolean"
+    return map_texts(docs, sketch, schema)
 
 
 def _shingles(docs: DataFrame, places: DataFrame, width: int, banding: Banding) -> DataFrame:
@@ -60,6 +87,66 @@ def _shingles(docs: DataFrame, places: DataFrame, width: int, banding: Banding)
     return map_texts(with_spans(docs, packed_spans(places)), shingle, schema)
 
 
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    first = F.min(F.struct("doc_id", "start", "end")).alias("first")
+    return materialize(sketches.groupBy("id").agg(first, F.count("*").alias("copies")))
+
+
+def _members(colliding: DataFrame, sets: DataFrame) -> DataFrame:
+    """The `sets` by neighbourhood. One whose members all overlap in one place holds no repeat."""
+    members = materialize(colliding.join(sets, "id"))
+    apart = (
+        (F.min("first.doc_id") < F.max("first.doc_id"))
+        | (F.min("first.end") <= F.max("first.start"))
+        | ((F.max("copies") > 1) & (F.count("*") > 1))
+    )
+    leaders = members.groupBy("leader").agg(apart.alias("apart")).where("apart").select("leader")
+    size = F.col("first.end") - F.col("first.start")
+    return materialize(attach(members, leaders, "leader").withColumn("size", size))
+
+
+def _clustered_repeats(
+    paragraphs: DataFrame, colliding: DataFrame, link: Linker, block_shingles: int
+) -> DataFrame:
+    """The spans of all paragraphs but the first of each cluster."""
+    sets = _distinct_sets(paragraphs)
+    roots = tiles.connect(_members(colliding, sets), link, block_shingles)
+    clustered = sets.join(roots, "id", "left")
+    repeated = materialize(clustered.where(F.col("root").isNotNull() | (F.col("copies") > 1)))
+    kept = repeated.groupBy(F.coalesce("root", "id")).agg(F.min("first").alias("first"))
+    return (
+        attach(paragraphs, repeated.select("id"), "id", "semi")
+        .join(kept.select("first.doc_id", "first.start"), ["doc_id", "start"], "anti")
+        .select("doc_id", "start", "end")
+    )
+
+
+def _direct_repeats(
+    sketches: DataFrame, colliding: DataFrame, link: Linker, block_shingles: int
+) -> DataFrame:
+    """The spans that are similar to one that ends before they begin.
+
+    In a crowd, only the sets that find no such partner in their own block meet all the others.
+    """
+    sets = _distinct_sets(sketches)
+    members = _members(colliding, sets)
+    crowded = tiles.crowds(members, block_shingles)
+    earliest = F.min(F.struct("doc_id", "end")).alias("earliest")
+    follows = F.col("earliest") <= F.struct("doc_id", F.col("start").alias("end"))
+    partners = materialize(link(tiles.block_tiles(members, crowded)))
+    if crowded.count():
+        placed = materialize(
+            attach(members, crowded, "leader")
+            .join(partners.groupBy("id").agg(earliest), "id", "left")
+            .select("*", "first.*")
+            .select(*members.columns, (~follows.eqNullSafe(True)).alias("stray"))
+        )
+        partners = partners.union(link(tiles.stray_tiles(placed, block_shingles)))
+    copied = sets.where("copies > 1").select("first.doc_id", "first.end", "id")
+    found = attach(sketches.drop("bands"), partners.union(copied).groupBy("id").agg(earliest), "id")
+    return found.where(follows).select("doc_id", "start", "end")
+
+
 def repeated_paragraphs(
     docs: DataFrame,
     min_words: int,
@@ -68,31 +155,26 @@ def repeated_paragraphs(
     banding: Banding,
     block_shingles: int = tiles.BLOCK_SHINGLES,
 ) -> DataFrame:
-    """The word spans of all paragraphs of `min_words` or more but the first of each cluster.
+    """The word spans of the paragraphs and runs of `min_words` or more that repeat earlier ones.
 
     `docs` has a unique `doc_id` and `text`. Paragraphs are ordered by document id, then by place.
+    The spans may overlap.
     """
-    place = F.struct("doc_id", "start", "end")
-    paragraphs = materialize(_sketches(docs, min_words, shingle_words, banding))
-    sets = materialize(
-        paragraphs.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    )
-    members = materialize(
-        tiles.neighbourhoods(paragraphs)
-        .join(sets, "id")
-        .withColumn("size", F.col("first.end") - F.col("first.start"))
-    )
+    sketches = materialize(_sketches(docs, min_words, shingle_words, banding))
+    colliding = materialize(tiles.neighbourhoods(sketches))
 
-    def link(dealt: DataFrame) -> DataFrame:
+    def with_shingles(dealt: DataFrame) -> DataFrame:
         dealt = materialize(dealt)
-        shingles = _shingles(docs, dealt.select("first.*"), shingle_words, banding)
-        return tiles.verify(dealt.drop("first").join(shingles, "id"), threshold)
+        return dealt.join(_shingles(docs, dealt.select("first.*"), shingle_words, banding), "id")
 
-    clustered = sets.join(tiles.connect(members, link, block_shingles), "id", "left")
-    repeated = materialize(clustered.where(F.col("root").isNotNull() | (F.col("copies") > 1)))
-    kept = repeated.groupBy(F.coalesce("root", "id")).agg(F.min("first").alias("first"))
-    return (
-        attach(paragraphs, repeated.select("id"), "id", "semi")
-        .join(kept.select("first.doc_id", "first.start"), ["doc_id", "start"], "anti")
-        .select("doc_id", "start", "end")
-    )
+    def link(dealt: DataFrame) -> DataFrame:
+        return tiles.verify(with_shingles(dealt).drop("first"), threshold)
+
+    def link_to_least(dealt: DataFrame) -> DataFrame:
+        placed = with_shingles(dealt).select("*", "first.doc_id", "first.end")
+        return tiles.least_partners(placed.drop("first"), threshold)
+
+    clustered = _clustered_repeats(sketches.where("NOT is_run"), colliding, link, block_shingles)
+    with_runs = colliding.join(sketches.where("is_run").select("id").distinct(), "id")
+    near_runs = attach(colliding, with_runs.select("leader").distinct(), "leader")
+    return clustered.union(_direct_repeats(sketches, near_runs, link_to_least, block_shingles))

@@ -45,8 +45,11 @@ def remove_repeats(
 
     Paragraphs whose shingle sets are at least `threshold` alike form clusters, and each cluster
     keeps its first paragraph: that of the least `doc_id`, then the earliest. The bands are tuned
-    so that a pair right at the threshold collides with probability `recall`. A verbatim passage
-    is also removed if it begins or ends inside a paragraph, provided a lesser document has it.
+    so that a pair right at the threshold collides with probability `recall`. Consecutive shorter
+    lines that together reach `min_words` go if they are that alike to an earlier run or paragraph.
+
+    A verbatim passage is also removed if it begins or ends inside a paragraph, provided a lesser
+    document has it.
 
     Returns every document with its columns, the shortened `text`, `removed_spans` (ranges of the
     original words) and `removed_words`. Input columns of those two names are replaced.

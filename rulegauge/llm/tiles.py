@@ -189,6 +189,51 @@ def components(linked: DataFrame) -> DataFrame:
     return connected_components(edges, scope=()).withColumnRenamed("node", "id")
 
 
+def least_partners(tiles: DataFrame, threshold: float) -> DataFrame:
+    """Per tile and linked `id`, the least `doc_id` and `end` of the sets that it is similar to."""
+
+    def find(batch: pa.RecordBatch) -> pa.RecordBatch:
+        order = np.lexsort([batch[name].to_numpy() for name in ("end", "doc_id")])
+        rank, least = np.argsort(order), np.full(len(batch), len(batch))
+        for a, b in _links(batch, threshold, None):
+            np.minimum.at(least, a, rank[b])
+            np.minimum.at(least, b, rank[a])
+        linked = np.flatnonzero(least < len(batch))
+        partners = batch.select(["doc_id", "end"]).take(order[least[linked]])
+        return partners.append_column("id", batch["id"].take(linked))
+
+    return _map_tiles(tiles, find, "doc_id long, end int, id long")
+
+
+def crowds(members: DataFrame, block_shingles: int) -> DataFrame:
+    """The leaders whose members fill several `blocks`."""
+    sizes = _blocks_needed(members, block_shingles, blocks=F.lit(True))
+    return materialize(sizes.where("blocks > 1"))
+
+
+def block_tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The tiles in which each block meets only itself and its leader."""
+    blocks = F.coalesce("blocks", F.lit(1))
+    own_blocks = F.when(F.col("id") == F.col("leader"), F.sequence(F.lit(0), blocks - 1))
+    own_blocks = own_blocks.otherwise(F.array(F.pmod(F.xxhash64("id"), blocks)))
+    return (
+        members.join(crowded, "leader", "left")
+        .withColumn("block", F.explode(own_blocks))
+        .select(*members.columns, F.xxhash64("leader", "block").alias("tile"))
+        .withColumn("side", F.lit(0))
+    )
+
+
+def stray_tiles(placed: DataFrame, block_shingles: int) -> DataFrame:
+    """The tiles in which each `stray` member meets all others of its neighbourhood."""
+    stray = F.col("stray")
+    sizes = _blocks_needed(placed, block_shingles, strays=stray, connected=~stray)
+    own = F.when(stray, F.pmod(F.xxhash64("id"), "strays"))
+    own = own.otherwise(F.col("strays") + F.pmod(F.xxhash64("id"), "connected"))
+    partner_blocks = F.col("strays") + F.when(stray, F.col("connected")).otherwise(0)
+    return _tiles(attach(placed, sizes.where("strays > 0"), "leader"), own, partner_blocks)
+
+
 def connect(
     members: DataFrame, link: Callable[[DataFrame], DataFrame], block_shingles: int
 ) -> DataFrame:
@@ -198,29 +243,15 @@ def connect(
     that this connects to their leader need not meet each other, so only the strays are compared
     with all. A crowd of near copies thus costs in proportion to its size.
     """
-    sizes = _blocks_needed(members, block_shingles, blocks=F.lit(True)).where("blocks > 1")
-    crowded, blocks = materialize(sizes), F.coalesce("blocks", F.lit(1))
-    own_blocks = F.when(F.col("id") == F.col("leader"), F.sequence(F.lit(0), blocks - 1))
-    own_blocks = own_blocks.otherwise(F.array(F.pmod(F.xxhash64("id"), blocks)))
-    in_blocks = (
-        members.join(crowded, "leader", "left")
-        .withColumn("block", F.explode(own_blocks))
-        .select(*members.columns, F.xxhash64("leader", "block").alias("tile"))
-    )
-    roots = components(link(in_blocks.withColumn("side", F.lit(0))))
+    crowded = crowds(members, block_shingles)
+    roots = components(link(block_tiles(members, crowded)))
     if crowded.count() == 0:
         return roots
 
     leaders = crowded.join(roots.toDF("leader", "leaders_root"), "leader", "left")
-    stray = F.col("stray")
     placed = materialize(
         attach(members, leaders, "leader")
         .join(roots, "id", "left")
         .select(*members.columns, F.expr("(root = leaders_root) IS NOT TRUE").alias("stray"))
     )
-    sizes = _blocks_needed(placed, block_shingles, strays=stray, connected=~stray)
-    own = F.when(stray, F.pmod(F.xxhash64("id"), "strays"))
-    own = own.otherwise(F.col("strays") + F.pmod(F.xxhash64("id"), "connected"))
-    partner_blocks = F.col("strays") + F.when(stray, F.col("connected")).otherwise(0)
-    across = _tiles(attach(placed, sizes.where("strays > 0"), "leader"), own, partner_blocks)
-    return components(roots.union(link(across).drop("links")))
+    return components(roots.union(link(stray_tiles(placed, block_shingles)).drop("links")))

@@ -1,5 +1,7 @@
 import pytest
 
+from rulegauge.llm.minhash import Banding
+from rulegauge.llm.paragraphs import repeated_paragraphs
 from rulegauge.llm.substring_dedup import remove_repeats
 from tests.llm import made_up
 
@@ -20,6 +22,13 @@ def patchwork() -> str:
     return "".join(piece + WRITER.choice([" ", "\n", f" {WRITER.text(3)} "]) for piece in pieces)
 
 
+def wrapped(words: list[str], width: int, edits: range = range(0)) -> str:
+    words = [f"new{n}" if n in edits else word for n, word in enumerate(words)]
+    return "\n".join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+
+
+VERSE = made_up.Writer(7).words(120)
+
 TEXTS = {
     0: f"{PASSAGE.rpartition(' ')[0]} but another end",
     1: f"title\n{PARAGRAPH}\n{SHORT}\nstart {PASSAGE} middle {LINES} stop",
@@ -31,10 +40,27 @@ TEXTS = {
     7: f"{WRITER.text(80_000)} {PASSAGE}",
     8: "la " * 70,
     9: "la " * 200 + "fin",
+    10: wrapped(VERSE, 20),
+    11: wrapped(VERSE, 20, range(40, 120, 45)),
+    12: wrapped(made_up.Writer(8).words(200), 1),
+    13: wrapped(PARAGRAPH.split(), 14, range(48, 100, 48)),
     **{n: patchwork() for n in range(20, 45)},
 }
 
 
+def runs_of(text: str) -> set[tuple[int, int]]:
+    runs, bounds, at = set(), [0], 0
+    for size in [*(len(line.split()) for line in text.split("\n")), 50]:
+        at += size
+        if size >= 50:
+            for start in (start for start in bounds if start + 50 <= bounds[-1]):
+                runs.add((start, min(end for end in bounds if end >= start + 50)))
+                runs.add((bounds[0], bounds[-1]))
+            bounds = []
+        bounds.append(at)
+    return runs
+
+
 def words_to_remove(texts: dict[int, str]) -> dict[int, set[int]]:
     removed, paragraphs, first_holder = {doc: set() for doc in texts}, {}, {}
     for doc, text in sorted(texts.items()):
@@ -49,6 +75,14 @@ def words_to_remove(texts: dict[int, str]) -> dict[int, set[int]]:
     least = made_up.least_connected(paragraphs, made_up.similar_pairs(paragraphs))
     for doc, start, end in (place for place in paragraphs if least[place] != place):
         removed[doc].update(range(start, end))
+    spans = paragraphs | {
+        (doc, start, end): " ".join(text.split()[start:end])
+        for doc, text in texts.items()
+        for start, end in runs_of(text or "")
+    }
+    for earlier, (doc, start, end) in map(sorted, made_up.similar_pairs(spans)):
+        if earlier[::2] <= (doc, start):
+            removed[doc].update(range(start, end))
     return removed
 
 
@@ -74,6 +108,21 @@ def test_a_reworded_paragraph_goes(cleaned):
     assert cleaned[2].text == "before\n\nafter"
 
 
+def test_a_reworded_passage_of_short_lines_goes(cleaned):
+    assert [cleaned[doc].text for doc in (10, 11, 13)] == [TEXTS[10], "", ""]
+
+
+def test_overlapping_runs_are_no_repeats_of_each_other(cleaned):
+    assert cleaned[12].text == TEXTS[12]
+
+
+def test_a_crowd_of_runs_keeps_only_its_first(spark):
+    texts = {n: wrapped([*VERSE[:59], f"end{n}"], 20) for n in range(12)}
+    docs = made_up.corpus(spark, texts, []).select("doc_id", "text")
+    found = repeated_paragraphs(docs, 50, 0.8, 5, Banding.tuned(0.8, 0.998, 48), 5000)
+    assert set(found.collect()) == {(n, 0, 60) for n in range(1, 12)}
+
+
 def test_passages_go_from_inside_and_across_paragraphs(cleaned):
     assert cleaned[3].text == f"{LEAD} Żółw said and left"
     assert cleaned[6].text == "one\ntwo"
