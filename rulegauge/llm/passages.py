@@ -4,10 +4,12 @@ A passage pasted into the middle of a paragraph leaves the two paragraphs too un
 every window of `min_words` words also gets a MinHash value of its own. Neighbouring windows mostly
 share theirs and form a *stretch*, so only about one row per twenty words is shuffled. Equal windows
 always collide. Where all the stretches of a bucket are the same text, that settles their windows;
-otherwise the windows are compared one by one. The result is therefore exact.
+otherwise the windows are compared one by one. The result is therefore exact. Repeats within one
+document are found where its text is read.
 """
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -28,8 +30,21 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
-    """Each run of windows with one MinHash `key`: its words' span and a `digest` of them."""
+def _recurring(row: np.ndarray, at: np.ndarray, hashes: np.ndarray, min_words: int) -> tuple:
+    """The row, start and end of each run of windows that their own text has wholly before them."""
+    numbers, _ = pd.factorize(hashes.view(np.int64) + row)
+    firsts = np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
+    recurs = at >= at[firsts[numbers]] + min_words
+    row, at = row[recurs], at[recurs]
+    first = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(row, prepend=-1) != 0))
+    return row[first], at[first], at[first] + np.diff(first, append=len(at)) + min_words - 1
+
+
+def _stretches(docs: DataFrame, min_words: int) -> tuple[DataFrame, DataFrame]:
+    """Each run of windows with one MinHash `key`: its words' span and a `digest` of them.
+
+    The same reading also gives the spans that recur within their document.
+    """
     shingle_words = max(min_words // 4, 1)
 
     def find(chunk: pa.RecordBatch) -> dict:
@@ -42,17 +57,25 @@ def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
         starts = at[first]
         ends = starts + np.diff(first, append=len(at)) + min_words - 1
         origin, per_row = words.bounds[row[first]], np.bincount(row[first], minlength=len(chunk))
+        own_row, *own = _recurring(row, at, hasher.every(min_words)[at], min_words)
+        own_starts, own_ends = own - words.bounds[own_row]
+        own_per_row = np.bincount(own_row, minlength=len(chunk))
         return {
             "doc_id": chunk["doc_id"],
             "key": to_lists(keys[first].view(np.int64), per_row),
             "digest": to_lists(hasher.between(starts, ends).astype(np.int32), per_row),
             "start": to_lists(starts - origin, per_row),
             "end": to_lists(ends - origin, per_row),
+            "own_start": to_lists(own_starts, own_per_row),
+            "own_end": to_lists(own_ends, own_per_row),
         }
 
     schema = "doc_id long, key array<long>, digest array<int>, start array<int>, end array<int>"
+    schema += ", own_start array<int>, own_end array<int>"
     listed = materialize(map_texts(docs, find, schema))
-    return listed.select("doc_id", F.inline(F.arrays_zip("key", "digest", "start", "end")))
+    stretches = listed.select("doc_id", F.inline(F.arrays_zip("key", "digest", "start", "end")))
+    recurring = listed.select("doc_id", F.inline(F.arrays_zip("own_start", "own_end")))
+    return stretches, recurring.toDF("doc_id", "start", "end")
 
 
 def _windows(docs: DataFrame, stretches: DataFrame, min_words: int) -> DataFrame:
@@ -79,15 +102,16 @@ def _windows(docs: DataFrame, stretches: DataFrame, min_words: int) -> DataFrame
 
 
 def repeated_passages(docs: DataFrame, min_words: int) -> DataFrame:
-    """Word spans that cover each run of `min_words` words which a document of lesser id also has.
+    """Word spans that cover each run of `min_words` words which occurred before.
 
+    That is in a document of lesser id, or earlier in the same one without overlapping it.
     `docs` has a unique `doc_id` and `text`. Case and the kind of white space do not matter.
     """
     holders = F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
     is_shared = F.col("first_doc") < F.col("last_doc")
     is_later = F.col("doc_id") > F.col("first_doc")
 
-    stretches = _stretches(docs, min_words)
+    stretches, recurring = _stretches(docs, min_words)
     alike = (F.min("digest") == F.max("digest")).alias("alike")
     buckets = stretches.groupBy("key").agg(*holders, alike).where(is_shared)
     colliding = materialize(
@@ -102,4 +126,5 @@ def repeated_passages(docs: DataFrame, min_words: int) -> DataFrame:
         repeats.where(is_later)
         .select("doc_id", "start", (F.col("start") + min_words).alias("end"))
         .unionByName(colliding.where("alike").drop("alike"))
+        .unionByName(recurring)
     )

@@ -49,7 +49,7 @@ def remove_repeats(
     lines that together reach `min_words` go if they are that alike to an earlier run or paragraph.
 
     A verbatim passage is also removed if it begins or ends inside a paragraph, provided a lesser
-    document has it.
+    document has it, or the same document has it wholly before.
 
     Returns every document with its columns, the shortened `text`, `removed_spans` (ranges of the
     original words) and `removed_words`. Input columns of those two names are replaced.

@@ -28,6 +28,7 @@ def wrapped(words: list[str], width: int, edits: range = range(0)) -> str:
 
 
 VERSE = made_up.Writer(7).words(120)
+REFRAIN = made_up.Writer(9).text(50)
 
 TEXTS = {
     0: f"{PASSAGE.rpartition(' ')[0]} but another end",
@@ -44,6 +45,9 @@ TEXTS = {
     11: wrapped(VERSE, 20, range(40, 120, 45)),
     12: wrapped(made_up.Writer(8).words(200), 1),
     13: wrapped(PARAGRAPH.split(), 14, range(48, 100, 48)),
+    14: f"first {REFRAIN} second {REFRAIN} third {REFRAIN}",
+    15: "ha " * 99,
+    16: "ho " * 100,
     **{n: patchwork() for n in range(20, 45)},
 }
 
@@ -66,7 +70,8 @@ def words_to_remove(texts: dict[int, str]) -> dict[int, set[int]]:
     for doc, text in sorted(texts.items()):
         words, at = (text or "").lower().split(), 0
         for start in range(len(words) - 49):
-            if first_holder.setdefault(tuple(words[start : start + 50]), doc) != doc:
+            window = tuple(words[start : start + 50])
+            if first_holder.setdefault(window, (doc, start + 50)) <= (doc, start):
                 removed[doc].update(range(start, start + 50))
         for line in (text or "").split("\n"):
             start, at = at, at + len(line.split())
@@ -130,6 +135,12 @@ def test_passages_go_from_inside_and_across_paragraphs(cleaned):
     assert cleaned[5].text == ""
 
 
+def test_a_passage_that_recurs_in_its_own_document_goes(cleaned):
+    assert cleaned[14].text == f"first {REFRAIN} second third"
+    assert cleaned[15].text == TEXTS[15]
+    assert cleaned[16].removed_spans == [(50, 100)]
+
+
 def test_first_occurrences_short_repeats_and_odd_rows_stay_exactly(cleaned):
     for doc, text in ({n: TEXTS[n] for n in (0, 1, 4, 8)} | made_up.SETTLED_ODD_ROWS).items():
         assert cleaned[doc].text == text
