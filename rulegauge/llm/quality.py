@@ -1,6 +1,6 @@
 """Rejecting documents that a language model of trusted text finds too surprising."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulegauge.algorithms.joins import broadcast_if_small, lookup
@@ -16,13 +16,26 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
     return verdicts.where("trusted").select("doc_id")
 
 
-def _thresholds(scored: DataFrame, quantile: float, margin: float) -> DataFrame:
+def _rounded(level: Column) -> Column:
     """Exact quantiles keep a count per distinct value, so three decimals bound their memory."""
-    level = F.rint(1000 * F.log10("perplexity")) / 1000
-    held_out = F.when(F.col("held_out"), level)
-    median = F.pow(10, F.coalesce(F.median(held_out), F.median(level)))
-    threshold = F.greatest(F.pow(10, F.percentile(held_out, quantile)), margin * median)
-    return scored.groupBy("lang").agg(threshold.alias("threshold"))
+    return F.rint(1000 * level) / 1000
+
+
+def _with_thresholds(
+    scored: DataFrame, quantile: float, margin: float, short_tokens: int
+) -> DataFrame:
+    """Add each document's `threshold`, which depends on its language and its length."""
+    level, held_out = _rounded(F.log10("perplexity")), F.col("held_out")
+    is_long = F.col("n_tokens") >= short_tokens
+    groups = held_out & is_long, held_out, is_long, F.lit(True)
+    median = F.coalesce(*(F.median(F.when(group, level)) for group in groups)).alias("median")
+    scored = lookup(scored, materialize(scored.groupBy("lang").agg(median)), ["lang"])
+
+    scatter = F.sqrt(F.greatest(F.lit(1), short_tokens / F.col("n_tokens")))
+    excess = F.when(held_out, _rounded((level - F.col("median")) / scatter))
+    allowed = F.greatest(F.percentile(excess, quantile), F.log10(F.lit(margin))).alias("allowed")
+    scored = lookup(scored, materialize(scored.groupBy("lang").agg(allowed)), ["lang"])
+    return scored.withColumn("threshold", F.pow(10, F.col("median") + F.col("allowed") * scatter))
 
 
 def classify_quality(
@@ -32,6 +45,7 @@ def classify_quality(
     order: int = 3,
     quantile: float = 0.995,
     margin: float = 3.0,
+    short_tokens: int = 50,
 ) -> DataFrame:
     """Rate each document by its perplexity under a Kneser-Ney model of the `trusted` `doc_id`s.
 
@@ -40,6 +54,10 @@ def classify_quality(
     `quantile` of their perplexities, but at least `margin` times their median, so that a handful
     of examples cannot make it strict. A language without any takes the median of all its documents.
 
+    A mean over few tokens scatters more. Below `short_tokens`, a text's logarithmic distance from
+    the median therefore counts less by the square root of its share of that length, both in the
+    quantile and when it is judged. Such texts set the median only if there are no longer ones.
+
     Returns a row per document: `doc_id`, `lang`, `n_tokens`, `perplexity`, `threshold` and `keep`.
     A document right at the threshold is kept.
 
@@ -63,7 +81,7 @@ def classify_quality(
         .join(sample, "doc_id", "left")
         .withColumn("held_out", F.col("trusted") & F.col("drawn").isNull())
     )
-    return lookup(scored, _thresholds(scored, quantile, margin), ["lang"]).select(
+    return _with_thresholds(scored, quantile, margin, short_tokens).select(
         "doc_id",
         "lang",
         "n_tokens",

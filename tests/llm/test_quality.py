@@ -78,6 +78,17 @@ def test_garbled_text_is_rejected_and_unlabelled_prose_is_kept(spark):
     assert 3 * thresholds["plain"] < thresholds["varied"] and thresholds[None] > 0
 
 
+def test_tiny_texts_neither_set_the_threshold_nor_fall_to_it(spark):
+    writer = made_up.Writer(11)
+    rows = [(n, writer.prose(15), "en") for n in range(100)]
+    rows += [(n, f"the cat sat {writer.text(1)}", "en") for n in range(100, 110)]
+    # Made up for the test: prose with a garbled end, and a harmless tiny text.
+    rows += [(200, f"{writer.prose(8)} {writer.text(25)}", "en"), (201, "a new dog", "en")]
+    docs = made_up.frame(spark, rows, "doc_id long, text string, lang string")
+    found = classify_quality(docs, spark.range(110).toDF("doc_id"))
+    assert found.where("NOT keep").select("doc_id").collect() == [(200,)]
+
+
 def test_only_unanimous_labels_earn_trust(spark):
     rows = [(1, 1, 0), (1, 1, 0), (2, 1, 0), (2, 0, 0), (3, 1, 1), (4, None, 0), (5, 1, None)]
     labels = made_up.frame(spark, rows, "doc_id long, quality int, toxic int")
