@@ -55,6 +55,21 @@ def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
 
 
+def to_binaries(values: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    """Consecutive runs of values as their bytes, which Spark moves faster than lists."""
+    offsets = pa.array(bounds_of(sizes) * values.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
+def from_binaries(runs: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values that `to_binaries` was given, and the size of each run."""
+    runs = (runs.combine_chunks() if isinstance(runs, pa.ChunkedArray) else runs).cast(pa.binary())
+    (joined,) = pc.binary_join(to_lists(runs, [len(runs)]), b"")
+    values = np.frombuffer(joined.as_buffer(), dtype)
+    return values, pc.binary_length(runs).to_numpy() // values.itemsize
+
+
 def text_chunks(
     batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -87,14 +102,17 @@ def map_batches(
 
 
 def map_texts(
-    docs: DataFrame, convert: Callable[[pa.RecordBatch], Mapping[str, object]], schema: str
+    docs: DataFrame,
+    convert: Callable[[pa.RecordBatch], Mapping[str, object]],
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Apply `convert`, which returns the columns of `schema`, to each chunk of documents."""
     columns = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(columns)
 
     def convert_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, chunk_bytes):
             yield pa.RecordBatch.from_pydict(convert(chunk), arrow_schema)
 
     return map_batches(docs, convert_all, columns)

@@ -3,10 +3,16 @@
 For training, tokens are counted and sent to the shard of their context. A shard thus sees all of a
 context's tokens, and no gradient has to travel. For scoring, the most frequent rows are answered
 where the text is read, and the tokens that need any other row wait for a join.
+
+Keys are longer than the words that they stand for, so none travels that can be worked out on
+arrival, and neither does a weight of zero.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -14,52 +20,140 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulegauge.llm.arrays import map_batches, map_texts, mix, owners, to_lists
-from rulegauge.llm.count_join import bloom_filter, hottest, may_contain
+from rulegauge.llm.arrays import (
+    BATCH_BYTES,
+    from_binaries,
+    map_texts,
+    mix,
+    owners,
+    text_chunks,
+    to_binaries,
+)
+from rulegauge.llm.count_join import bloom_filter, false_positive_rate, hottest, may_contain
 from rulegauge.llm.maxent import (
     FACTORS,
     NO_CONTEXT,
+    OWN_SLOTS,
     WIDTH,
-    Feature,
     Softmax,
     Tokens,
     add_terms,
+    preceding_slots,
     row_keys,
     scaled_step,
 )
-from rulegauge.session import materialize
+from rulegauge.session import materialize_and_release
 
 _SHARD_TOKENS = 1 << 18
+_SHARD_ROWS = 1 << 17
+
+# The bits of a context's hash that tell its shard.
+_PLACE_BITS = 28
 
 # `scaled_step` is exactly zero for a row with fewer tokens than this, so it is not computed.
 _LEAST_TO_MOVE = 3
 
-_COUNTED = np.dtype([("word", "i8"), ("pair", "i8"), ("code", "i4"), ("count", "i4")])
-_WAITING = np.dtype([("contexts", "i8", 3), ("code", "i4"), ("row", "i4")])
+# A wave of documents asks for about one row per so many tokens of the corpus, unless those are few.
+_TOKENS_PER_REQUEST = 4
+_FEW_REQUESTS = 1 << 22
+
+_LARGE_COUNT = np.iinfo(np.uint8).max
+_CELL = np.dtype([("outcome", "u1"), ("weight", "f4")])
+
+# Many rows of one shard travel as a single part.
+_PART = "shard long, keys binary, sizes binary, cells binary"
+
+# What a block of documents asks of a shard and is told. One more part has the block's `own` arrays.
+_BLOCK_PART = f"block long, {_PART}, own array<binary>"
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value begins a run of equal ones."""
+    begins = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=begins[1:])
+    return begins
+
+
+def _sort(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending places of unsigned hashes, and the order that their leading bits give.
+
+    Positions ride in the trailing bits, which is several times faster than `argsort`.
+    """
+    bits = len(hashes).bit_length()
+    ranks = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
+    return (ranks >> 64 - _PLACE_BITS).view(np.int64), (ranks & (1 << bits) - 1).view(np.int64)
+
+
+def _shares_slot(codes: np.ndarray) -> np.ndarray:
+    """For both words before each token, whether the code leaves open which word it is."""
+    return preceding_slots(codes) >= OWN_SLOTS
+
+
+class _Counted(NamedTuple):
+    """Counts of tokens. A pair goes with one of its words, and the other word goes alone."""
+
+    words: np.ndarray
+    pairs: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, codes: np.ndarray, contexts: np.ndarray) -> "_Counted":
+        last, skipped, pairs = contexts
+        has_last = last != NO_CONTEXT
+        alone = np.flatnonzero(has_last & (skipped != NO_CONTEXT))
+        words = np.concatenate([np.where(has_last, last, skipped), skipped[alone]])
+        pairs = np.concatenate([pairs, np.full(len(alone), NO_CONTEXT)])
+        codes = np.concatenate([codes, codes[alone]])
+        return cls(words, pairs, codes, np.ones_like(codes))
+
+    def merged(self) -> tuple[np.ndarray, "_Counted"]:
+        """The places of the tokens' contexts in order, and the tokens with equal ones added up."""
+        owner = mix(np.where(self.words != NO_CONTEXT, self.words, self.pairs).view(np.uint64))
+        places, order = _sort(owner ^ mix((self.pairs + self.codes).view(np.uint64)) >> _PLACE_BITS)
+        words, pairs, codes, counts = (column[order] for column in self)
+        starts = np.flatnonzero(_changes(words) | _changes(pairs) | _changes(codes))
+        counts = np.diff((counts.cumsum() - counts)[starts], append=counts.sum())
+        return places[starts], _Counted(words[starts], pairs[starts], codes[starts], counts)
+
+    def packed(self, shard: np.ndarray) -> dict:
+        """A row per run of `shard`. A word is sent once, and inverts the code of its first token.
 
+        A pair is sent only if it does not follow from the word and the code, and a count takes one
+        byte unless it is large.
+        """
+        starts = np.flatnonzero(_changes(shard))
+        sizes = np.diff(starts, append=len(shard))
+        is_new = _changes(self.words) | _changes(shard)
+        is_open = _shares_slot(self.codes).all(axis=0)
+        is_large = self.counts >= _LARGE_COUNT
+        return {
+            "shard": shard[starts],
+            "words": to_binaries(self.words.compress(is_new), np.add.reduceat(is_new, starts)),
+            "pairs": to_binaries(self.pairs.compress(is_open), np.add.reduceat(is_open, starts)),
+            "codes": to_binaries(self.codes ^ -is_new.astype(np.int32), sizes),
+            "counts": to_binaries(self.counts.clip(max=_LARGE_COUNT).astype(np.uint8), sizes),
+            "large": to_binaries(self.counts.compress(is_large), np.add.reduceat(is_large, starts)),
+        }
 
-def _count_tokens(codes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """The distinct tokens. A pair goes with one of its words, and the other word goes alone."""
-    last, skipped, pairs = contexts
-    has_last = last != NO_CONTEXT
-    alone = has_last & (skipped != NO_CONTEXT)
-    words = np.concatenate([np.where(has_last, last, skipped), skipped[alone]])
-    pairs = np.concatenate([pairs, np.full(alone.sum(), NO_CONTEXT)])
-    codes = np.concatenate([codes, codes[alone]])
-    numbers, distinct = pd.factorize(mix((words + codes).view(np.uint64)).view(np.int64) + pairs)
-    counted = np.zeros(len(distinct), _COUNTED)
-    for name, values in {"word": words, "pair": pairs, "code": codes}.items():
-        counted[name][numbers] = values
-    counted["count"] = np.bincount(numbers)
-    return counted
+    @classmethod
+    def unpacked(cls, parts: pa.Table, softmax: Softmax) -> "_Counted":
+        marked, _ = from_binaries(parts["codes"], np.int32)
+        codes = np.maximum(marked, ~marked)
+        words = from_binaries(parts["words"], np.int64)[0][np.cumsum(marked < 0) - 1]
+        pairs, is_open = softmax.pairs(codes, words), _shares_slot(codes).all(axis=0)
+        pairs[np.flatnonzero(is_open)] = from_binaries(parts["pairs"], np.int64)[0]
+        counts = from_binaries(parts["counts"], np.uint8)[0].astype(np.int64)
+        counts[counts == _LARGE_COUNT] = from_binaries(parts["large"], np.int64)[0]
+        return cls(words, pairs, codes, counts)
 
 
-def _fit(softmax: Softmax, factor: int, counted: np.ndarray) -> Iterator[pa.Table]:
+def _fit(softmax: Softmax, factor: int, counted: _Counted) -> Iterator[pa.Table]:
     """One factor's rows that are not zero: the words', then the pairs' for what those leave."""
-    codes, counts, features = counted["code"], counted["count"].astype(np.float32), []
-    for contexts in (counted["word"], counted["pair"]):
+    codes, counts, features = counted.codes, counted.counts.astype(np.float32), []
+    for contexts in (counted.words, counted.pairs):
         numbers, keys = pd.factorize(row_keys(factor, codes, contexts))
-        frequency = np.bincount(numbers, counts * (contexts != NO_CONTEXT))
+        frequency = np.bincount(numbers, counted.counts * (contexts != NO_CONTEXT))
         can_move = frequency >= _LEAST_TO_MOVE
         rows = np.where(can_move, can_move.cumsum() - 1, -1)[numbers]
         at = np.flatnonzero(rows >= 0)
@@ -67,15 +161,19 @@ def _fit(softmax: Softmax, factor: int, counted: np.ndarray) -> Iterator[pa.Tabl
         fitted = [(weights, taken[at]) for weights, taken in features]
         for part, outcomes, chances in softmax.predict(factor, codes[at], fitted):
             times = counts[at[part]]
-            add_terms(sums, rows[at[part]], outcomes, chances * times[:, None], times)
+            chances *= times[:, None]
+            add_terms(sums, rows[at[part]], outcomes, chances, times)
         weights = scaled_step(*sums)
         features.append((weights, rows))
-        moved = np.flatnonzero(weights.any(axis=1))
+        row, outcome = np.divmod(np.flatnonzero(weights != 0), WIDTH)
+        cells = np.zeros(len(row), _CELL)
+        cells["outcome"], cells["weight"] = outcome, weights[row, outcome]
+        moved, sizes = np.unique(row, return_counts=True)
         yield pa.table(
             {
                 "key": keys[can_move][moved],
                 "frequency": frequency[can_move][moved].astype(np.int64),
-                "weights": pa.array([row.tobytes() for row in weights[moved]], pa.binary()),
+                "weights": to_binaries(cells, sizes),
             }
         )
 
@@ -88,22 +186,21 @@ def fit_contexts(texts: DataFrame, softmax: Softmax, tokens: int) -> DataFrame:
     shipped = texts.sparkSession.sparkContext.broadcast(vars(softmax))
     shards = tokens // _SHARD_TOKENS + 1
 
-    def deal(chunk: pa.RecordBatch) -> dict:
-        counted = _count_tokens(*Softmax(**shipped.value).encode(Tokens.of(chunk["text"])))
-        owner = np.where(counted["word"] != NO_CONTEXT, counted["word"], counted["pair"])
-        place = mix(owner.view(np.uint64)) >> 32
-        order = np.argsort(place)
-        shard, starts = np.unique(place[order] * shards >> 32, return_index=True)
-        parts = np.split(counted.take(order), starts[1:])
-        return {"shard": shard.view(np.int64), "counted": [part.tobytes() for part in parts]}
+    def deal(block: pa.RecordBatch) -> dict:
+        model, chunks = Softmax(**shipped.value), text_chunks([block])
+        parts = (_Counted.of(*model.encode(Tokens.of(chunk["text"]))) for chunk in chunks)
+        places, counted = _Counted(*map(np.concatenate, zip(*parts))).merged()
+        return counted.packed(places * shards >> _PLACE_BITS)
 
     def fit(parts: pa.Table) -> pa.Table:
-        counted = np.frombuffer(b"".join(parts["counted"].to_pylist()), _COUNTED)
         model = Softmax(**shipped.value)
+        _, counted = _Counted.unpacked(parts, model).merged()
         return pa.concat_tables(rows for n in range(FACTORS) for rows in _fit(model, n, counted))
 
-    dealt = map_texts(texts, deal, "shard long, counted binary").groupBy("shard")
-    return materialize(dealt.applyInArrow(fit, "key long, frequency long, weights binary"))
+    schema = "shard long, words binary, pairs binary, codes binary, counts binary, large binary"
+    dealt = map_texts(texts, deal, schema, BATCH_BYTES).groupBy("shard")
+    fitted = dealt.applyInArrow(fit, "key long, frequency long, weights binary")
+    return materialize_and_release(fitted)
 
 
 @dataclass(frozen=True)
@@ -114,80 +211,157 @@ class _Rows:
     weights: np.ndarray
 
     @classmethod
-    def of(cls, keys: Sequence[int], weights: Sequence[bytes]) -> "_Rows":
-        joined = b"".join([*weights, np.zeros(WIDTH, np.float32).tobytes()])
-        index = pd.Index(keys, dtype=np.int64)
-        return cls(index, np.frombuffer(joined, np.float32).reshape(-1, WIDTH))
+    def of(cls, keys: np.ndarray, cells: np.ndarray, sizes: np.ndarray) -> "_Rows":
+        weights = np.zeros((len(keys) + 1, WIDTH), np.float32)
+        weights[owners(sizes), cells["outcome"]] = cells["weight"]
+        return cls(pd.Index(keys, dtype=np.int64), weights)
 
-    def feature(self, keys: np.ndarray, wanted: np.ndarray) -> Feature:
-        rows = np.full(len(keys), -1)
-        rows[wanted] = self.keys.get_indexer(keys[wanted])
-        return self.weights, rows
 
+def _wanted(codes: np.ndarray, contexts: np.ndarray) -> Iterator[tuple]:
+    """Per context and factor: the factor, the tokens that have the context, and their keys."""
+    for context in contexts:
+        at = np.flatnonzero(context != NO_CONTEXT)
+        present = codes[at], context[at]
+        for factor in range(FACTORS):
+            yield factor, at, row_keys(factor, *present)
 
-def slot_scores(docs: DataFrame, softmax: Softmax, table: DataFrame, hot_keys: int) -> DataFrame:
-    """Per `doc_id`, the sum `slot_score` of its tokens' `log_ratios` under all the weights.
 
-    At most `hot_keys` rows of the table are copied to every executor, which does not affect it.
+def _score_hot(texts: pa.Array, softmax: Softmax, hot: _Rows, filter_words: np.ndarray) -> tuple:
+    """Score the tokens that need no rows but `hot` ones, and set the others aside.
+
+    Returns the missing keys, per text its score and how many tokens wait, and the codes and words
+    of those.
     """
-    top = hottest(table, hot_keys)
-    shipped = docs.sparkSession.sparkContext.broadcast(
-        (softmax, _Rows.of(top["key"], top["weights"]), bloom_filter(table))
+    tokens = Tokens.of(texts)
+    (codes, contexts), row = softmax.encode(tokens), owners(tokens.sizes)
+    taken, missing, waits = [[] for _ in range(FACTORS)], [], np.zeros(len(codes), bool)
+    for factor, at, keys in _wanted(codes, contexts):
+        rows = np.full(len(codes), -1)
+        rows[at] = found = hot.keys.get_indexer(keys)
+        taken[factor].append(rows)
+        others = np.flatnonzero(found < 0)
+        others = others.compress(may_contain(filter_words, keys[others]))
+        missing.append(keys[others])
+        waits[at[others]] = True
+    ready, waiting = np.flatnonzero(~waits), np.flatnonzero(waits)
+    features = [[(hot.weights, rows[ready]) for rows in of_factor] for of_factor in taken]
+    scores = np.bincount(row[ready], softmax.log_ratios(codes[ready], features), len(texts))
+    sizes = np.bincount(row[waiting], minlength=len(texts))
+    words = contexts[:2, waiting].T[_shares_slot(codes[waiting]).T]
+    return np.concatenate(missing), scores.astype(float), sizes, codes[waiting], words
+
+
+def _score_waiting(
+    codes: np.ndarray, words: np.ndarray, softmax: Softmax, hot: _Rows, joined: _Rows
+) -> np.ndarray:
+    """The `log_ratios` of the tokens that `_score_hot` set aside."""
+    both = np.full((len(codes), 2), NO_CONTEXT)
+    both[_shares_slot(codes).T] = words
+    contexts = [*both.T, softmax.pairs(codes, np.add(*both.T))]
+    features = [[] for _ in range(FACTORS)]
+    for factor, at, keys in _wanted(codes, contexts):
+        for source in (hot, joined):
+            rows = np.full(len(codes), -1)
+            rows[at] = found = source.keys.get_indexer(keys)
+            features[factor].append((source.weights, rows))
+            at, keys = at.compress(found < 0), keys.compress(found < 0)
+    return softmax.log_ratios(codes, features)
+
+
+def _to_part(rows: pa.Table) -> pa.Table:
+    cells, sizes = from_binaries(rows["weights"], _CELL)
+    arrays = {"keys": rows["key"].to_numpy(), "sizes": sizes.astype(np.uint8), "cells": cells}
+    return pa.table({"shard": rows["shard"][:1]} | {n: [a.tobytes()] for n, a in arrays.items()})
+
+
+def _from_parts(parts: pa.Table) -> list[np.ndarray]:
+    """The keys of the rows in `parts`, their cells, and how many of those each row has."""
+    dtypes = {"keys": np.int64, "cells": _CELL, "sizes": np.uint8}
+    return [from_binaries(parts[name], dtype)[0] for name, dtype in dtypes.items()]
+
+
+def _answer(parts: pa.Table, shard: pa.Table) -> pa.Table:
+    """The same parts with only those of their keys that the `shard` has, and the weights."""
+    keys, asked = from_binaries(parts["keys"], np.int64)
+    stored_keys, *weights = _from_parts(shard)
+    at = pd.Index(stored_keys).get_indexer(keys)
+    known = np.flatnonzero(at >= 0)
+    cells, sizes = from_binaries(to_binaries(*weights).take(at[known]), _CELL)
+    part = owners(asked)[known]
+    answered = np.bincount(part, minlength=len(parts))
+    return pa.table(
+        {
+            "block": parts["block"],
+            "shard": parts["shard"],
+            "keys": to_binaries(keys[known], answered),
+            "sizes": to_binaries(sizes.astype(np.uint8), answered),
+            "cells": to_binaries(cells, np.bincount(part, sizes, len(parts)).astype(np.int64)),
+            "own": parts["own"],
+        }
     )
 
-    def score_hot(chunk: pa.RecordBatch) -> dict:
-        model, hot, filter_words = shipped.value
-        tokens = Tokens.of(chunk["text"])
-        (codes, contexts), row = model.encode(tokens), owners(tokens.sizes)
-        features, missing, waits = [[] for _ in range(FACTORS)], [], np.zeros(len(codes), bool)
-        for factor in range(FACTORS):
-            for context in contexts:
-                keys = row_keys(factor, codes, context)
-                possible = (context != NO_CONTEXT) & may_contain(filter_words, keys)
-                weights, taken = hot.feature(keys, possible)
-                features[factor].append((weights, taken))
-                is_missing = possible & (taken < 0)
-                missing.append(keys[is_missing])
-                waits |= is_missing
-        waiting = np.zeros(waits.sum(), _WAITING)
-        waiting["contexts"] = contexts[:, waits].T
-        waiting["code"], waiting["row"] = codes[waits], row[waits]
-        scores = np.bincount(row, np.where(waits, 0, model.log_ratios(codes, features)))
-        keys = pd.unique(np.concatenate(missing))
+
+def slot_scores(
+    docs: DataFrame, softmax: Softmax, table: DataFrame, tokens: int, hot_keys: int
+) -> DataFrame:
+    """Per `doc_id`, the sum `slot_score` of its tokens' `log_ratios` under all the weights.
+
+    At most `hot_keys` rows of the table are copied to every executor. The more often the training
+    `tokens` needed any other, the more waves the documents are dealt into, and each wave frees its
+    disk space before the next begins. Neither affects the result.
+    """
+    size, uses = table.agg(F.count("*"), F.zeroifnull(F.sum("frequency"))).first()
+    top = hottest(table.withColumn("uses", F.col("frequency")), hot_keys)
+    hot = _Rows.of(top["key"], *from_binaries(pa.array(top["weights"], pa.binary()), _CELL))
+    filter_words = bloom_filter(table, size)
+    shipped = docs.sparkSession.sparkContext.broadcast((softmax, hot, filter_words))
+
+    in_vain = (3 * FACTORS * tokens - uses) * false_positive_rate(filter_words)
+    requests = uses - top["uses"].sum() + in_vain
+    waves = math.ceil(requests / max(tokens / _TOKENS_PER_REQUEST, _FEW_REQUESTS)) or 1
+    shards = max(size // _SHARD_ROWS + 1, docs.rdd.getNumPartitions())
+
+    def ask(block: pa.RecordBatch) -> dict:
+        scored = (_score_hot(chunk["text"], *shipped.value) for chunk in text_chunks([block]))
+        missing, *pending = map(np.concatenate, zip(*scored))
+        keys = np.sort(missing.view(np.uint64))
+        keys = keys.compress(_changes(keys))
+        shard = (keys >> 64 - _PLACE_BITS).view(np.int64) * shards >> _PLACE_BITS
+        starts = np.flatnonzero(_changes(shard))
+        doc_ids, parts = block["doc_id"].to_numpy(), len(starts) + 1
+        name = mix(doc_ids.view(np.uint64)).view(np.int64).sum()
+        own = [array.tobytes() for array in (np.array([parts]), doc_ids, *pending)]
+        # The own part rides through the join under a shard that has no rows.
         return {
-            "chunk": chunk["doc_id"][:1],
-            "doc_ids": to_lists(chunk["doc_id"], [len(chunk)]),
-            "scores": to_lists(scores, [len(chunk)]),
-            "waiting": [waiting.tobytes()],
-            "missing": to_lists(keys, [len(keys)]),
+            "block": np.full(parts, name),
+            "shard": np.append(min(name, ~name), shard[starts]),
+            "keys": to_binaries(keys, np.diff([0, *starts, len(keys)])),
+            "sizes": [None] * parts,
+            "cells": [None] * parts,
+            "own": [own, *[None] * len(starts)],
         }
 
-    def score_waiting(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def finish(parts: pa.Table) -> pa.Table:
         model, hot, _ = shipped.value
-        for chunk in (chunk for batch in batches for chunk in batch.to_struct_array()):
-            joined = _Rows.of(chunk["keys"].as_py() or [], chunk["weights"].as_py() or [])
-            waiting = np.frombuffer(chunk["waiting"].as_py(), _WAITING)
-            features = [
-                [
-                    rows.feature(row_keys(factor, waiting["code"], context), context != NO_CONTEXT)
-                    for context in waiting["contexts"].T
-                    for rows in (hot, joined)
-                ]
-                for factor in range(FACTORS)
-            ]
-            scores = chunk["scores"].values.to_numpy()
-            ratios = model.log_ratios(waiting["code"], features)
-            scores = scores + np.bincount(waiting["row"], ratios, len(scores))
-            yield pa.record_batch({"doc_id": chunk["doc_ids"].values, "slot_score": scores})
-
-    schema = "chunk long, doc_ids array<long>, scores array<double>, waiting binary"
-    chunks = materialize(map_texts(docs, score_hot, f"{schema}, missing array<long>"))
-    answers = (
-        chunks.select("chunk", F.explode("missing").alias("key"))
-        .join(table, "key")
-        .groupBy("chunk")
-        .agg(F.collect_list(F.struct("key", "weights")).alias("rows"))
-        .select("chunk", F.col("rows.key").alias("keys"), "rows.weights")
-    )
-    answered = chunks.drop("missing").join(answers, "chunk", "left")
-    return map_batches(answered, score_waiting, "doc_id long, slot_score double")
+        own = parts["own"].drop_null().to_pylist()
+        if len(own) != 1 or np.frombuffer(own[0][0], np.int64)[0] != len(parts):
+            raise RuntimeError("The documents came in another order when a task was repeated.")
+        dtypes = (np.int64, float, np.int64, np.int32, np.int64)
+        doc_ids, scores, waiting, codes, words = map(np.frombuffer, own[0][1:], dtypes)
+        ratios = _score_waiting(codes, words, model, hot, _Rows.of(*_from_parts(parts)))
+        scores = scores + np.bincount(owners(waiting), ratios, len(scores))
+        return pa.table({"doc_id": doc_ids, "slot_score": scores})
+
+    place = F.shiftrightunsigned("key", 64 - _PLACE_BITS)
+    shard = F.shiftright(place * shards, _PLACE_BITS).alias("shard")
+    by_shard = table.select(shard, "key", "weights").groupBy("shard")
+    stored = materialize_and_release(by_shard.applyInArrow(_to_part, _PART)).groupBy("shard")
+
+    def score_wave(wave: int) -> DataFrame:
+        share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
+        asked = map_texts(share, ask, _BLOCK_PART, BATCH_BYTES // 2).groupBy("shard")
+        blocks = asked.cogroup(stored).applyInArrow(_answer, _BLOCK_PART).groupBy("block")
+        scores = blocks.applyInArrow(finish, "doc_id long, slot_score double")
+        return materialize_and_release(scores)
+
+    return reduce(lambda done, scores: done.union(scores), map(score_wave, range(waves)))

@@ -19,6 +19,7 @@ from rulegauge.llm.arrays import map_texts, to_lists
 # The most keys that are copied to every executor, and the 64-bit words of the Bloom filter.
 HOT_KEYS = 1 << 18
 _FILTER_WORDS = 1 << 18
+_MOST_FILTER_WORDS = 1 << 22
 
 # A key picks a word of the filter by its low bits, and four bits in it by the six bits at these.
 _FILTER_SHIFTS = (32, 38, 44, 50)
@@ -36,11 +37,13 @@ def hottest(table: DataFrame, limit: int) -> dict[str, np.ndarray]:
     return {name: hot[name].to_numpy() for name in hot.column_names if name != "frequency"}
 
 
-def bloom_filter(table: DataFrame) -> np.ndarray:
+def bloom_filter(table: DataFrame, rows: int = 0) -> np.ndarray:
+    """A filter of the table's keys. Told their number, it spends up to 32 bits on each."""
+    size = min(max(_FILTER_WORDS, 1 << (rows // 4).bit_length()), _MOST_FILTER_WORDS)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {s}) & 63))" for s in _FILTER_SHIFTS)
-    word = F.col("key").bitwiseAND(_FILTER_WORDS - 1).alias("word")
+    word = F.col("key").bitwiseAND(size - 1).alias("word")
     filled = table.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
-    words = np.zeros(_FILTER_WORDS, np.int64)
+    words = np.zeros(size, np.int64)
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     return words
 
@@ -50,6 +53,11 @@ def may_contain(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (words[keys & (len(words) - 1)] & bits) == bits
 
 
+def false_positive_rate(words: np.ndarray) -> float:
+    """The share of absent keys that a Bloom filter lets through."""
+    return np.mean((np.bitwise_count(words.view(np.uint64)) / 64) ** len(_FILTER_SHIFTS))
+
+
 def sum_by_document(
     docs: DataFrame,
     read_keys: KeyReader,

@@ -16,7 +16,7 @@ from rulegauge.llm.context_weights import fit_contexts, slot_scores
 from rulegauge.llm.count_join import HOT_KEYS, sum_by_document
 from rulegauge.llm.maxent import OWN_SLOTS, SLOT_ROWS, SLOTS, WIDTH, Softmax, Tokens, scaled_step
 from rulegauge.llm.tables import identified
-from rulegauge.session import materialize
+from rulegauge.session import materialize_and_release, release_shuffles
 
 # The weights in a block of the gradient, and how many tasks' blocks are added up in one place.
 _BLOCK_WEIGHTS = 1 << 13
@@ -71,9 +71,10 @@ def _update(texts: DataFrame, softmax: Softmax, tasks: int) -> np.ndarray:
     while (tasks := math.ceil(tasks / _FAN_IN)) > 1:
         lanes = gradients.withColumn("lane", F.spark_partition_id() % tasks)
         gradients = lanes.groupBy("block", "lane").applyInArrow(add_up, gradients.schema)
-    steps = gradients.groupBy("block").applyInArrow(take_step, "block long, step binary").collect()
+    steps = gradients.groupBy("block").applyInArrow(take_step, "block long, step binary")
+    in_order = b"".join(step for _, step in sorted(steps.collect()))
+    release_shuffles(steps)
     shipped.destroy()
-    in_order = b"".join(step for _, step in sorted(steps))
     return np.frombuffer(in_order, np.float32).reshape(softmax.weights.shape)
 
 
@@ -100,7 +101,7 @@ class MaxEntModel:
         the contexts' weights stay tables, so they may be of any size. Odd rows count as in `score`.
         """
         docs = identified(docs.select("doc_id", "text"))
-        vocabulary = materialize(_count_words(docs.select("text")))
+        vocabulary = materialize_and_release(_count_words(docs.select("text")))
         shared = vocabulary.groupBy("shared_slot").agg(F.sum("frequency"), F.count("*")).collect()
         frequent = vocabulary.orderBy(F.desc("frequency"), "key").take(OWN_SLOTS)
 
@@ -142,7 +143,8 @@ class MaxEntModel:
             {"log_count": F.log10(F.col("frequency") + 1), "known": F.lit(1.0)}
         )
         sums = sum_by_document(docs, read_tokens, ["tokens"], table, hot_keys)
-        sums = sums.join(slot_scores(docs, self.softmax, self.contexts, hot_keys), "doc_id")
+        slots = slot_scores(docs, self.softmax, self.contexts, self.tokens, hot_keys)
+        sums = sums.join(slots, "doc_id")
         log_total = math.log10(self.tokens + self.types + 1)
         return sums.select(
             "doc_id",

@@ -66,7 +66,12 @@ class Tokens:
 
 def _branches(factor: int, codes: np.ndarray) -> np.ndarray:
     """Which of a feature's rows each token needs."""
-    return factor * (1 + codes % SLOTS // WIDTH)
+    return factor * (1 + (codes & (SLOTS - 1)) // WIDTH)
+
+
+def preceding_slots(codes: np.ndarray) -> np.ndarray:
+    """The slots of each token's last word, and of the word before it."""
+    return np.stack([codes // (2 * SLOTS) & (SLOTS - 1), codes // (2 * SLOTS * SLOTS)])
 
 
 def row_keys(factor: int, codes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
@@ -80,9 +85,9 @@ def add_terms(
     """Add the gradient's two terms, what was observed and what was expected, to their rows."""
     first = rows.astype(np.int64) * WIDTH
     np.add.at(sums[0].reshape(-1), first + outcomes, np.asarray(counts, sums.dtype))
-    cells = (first[:, None] + np.arange(WIDTH)).ravel()
-    # A broadcast array has its own copy of its type, which makes `add.at` many times slower.
-    np.add.at(sums[1].reshape(-1), cells, expected.ravel().view(sums.dtype))
+    # Read as a complex number, two neighbouring cells are added for the price of one.
+    cells = (first[:, None] // 2 + np.arange(WIDTH // 2)).ravel()
+    np.add.at(sums[1].reshape(-1).view(np.complex64), cells, expected.ravel().view(np.complex64))
 
 
 def scaled_step(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
@@ -126,15 +131,21 @@ class Softmax:
         contexts[:2][own[np.stack([last, second_last])] >= 0] = NO_CONTEXT
         return (history * SLOTS + slots[tokens.at]).astype(np.int32), contexts
 
+    def pairs(self, codes: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The third context of `encode`, from the codes and the sum of the other two."""
+        keys = np.pad(self.frequent, (0, SLOTS - len(self.frequent))).view(np.uint64)
+        last, second_last = preceding_slots(codes)
+        return words + (keys.take(last) + mix(keys).take(second_last)).view(np.int64)
+
     @staticmethod
     def _rows(factor: int, codes: np.ndarray) -> np.ndarray:
-        second_last, last = np.divmod(codes // SLOTS, 2 * SLOTS)
+        second_last, last = codes // (2 * SLOTS * SLOTS), codes // SLOTS & (2 * SLOTS - 1)
         return np.stack([last, 2 * SLOTS + second_last]) * (1 + WIDTH) + _branches(factor, codes)
 
     def predict(self, factor: int, codes: np.ndarray, features: Sequence[Feature] = ()) -> Iterator:
         """Slices of the tokens, with one factor's true outcomes and the chances of all outcomes."""
         by_class = self.mass.reshape(WIDTH, WIDTH).astype(np.float32)
-        classes, places = np.divmod(codes % SLOTS, WIDTH)
+        classes, places = (codes & (SLOTS - 1)) // WIDTH, codes & (WIDTH - 1)
         last, second_last = self._rows(factor, codes)
         for start in range(0, len(codes), _TOKENS_AT_ONCE):
             part = slice(start, start + _TOKENS_AT_ONCE)

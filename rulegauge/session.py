@@ -76,6 +76,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def release_shuffles(rows: DataFrame) -> None:
+    """Have Spark drop the shuffles of `rows`, which have just been collected or stored.
+
+    Their files would otherwise fill the disks until some later garbage collection.
+    """
+    rows.rdd.cleanShuffleDependencies(blocking=True)
+
+
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """`materialize`, leaving nothing on disk but the stored rows."""
+    stored = materialize(rows)
+    release_shuffles(rows)
+    return stored
+
+
 @contextmanager
 def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Gives a function that starts `job(*arguments)` beside the caller. Leaving waits for all."""

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rulegauge.llm import context_weights
 from rulegauge.llm.lm_scoring import MaxEntModel
 from rulegauge.llm.maxent import OWN_SLOTS, SLOTS, Tokens
 from tests.llm import made_up
@@ -97,6 +98,34 @@ def test_context_weights_give_the_same_chances_wherever_they_are_kept(spark, mon
         assert found == pytest.approx(expected, rel=1e-5)
 
 
+def test_counted_tokens_and_weights_take_little_space(spark, monkeypatch):
+    sent, map_texts = [], context_weights.map_texts
+
+    def measured(*arguments):
+        dealt = map_texts(*arguments)
+        sent.append(dealt.toArrow().nbytes)
+        return dealt
+
+    monkeypatch.setattr(context_weights, "map_texts", measured)
+    # Made up: numbered words with the frequencies of natural ones.
+    ranks = (5000 ** np.random.default_rng(15).random((100, 600))).astype(int)
+    texts = {n: " ".join(f"w{rank}" for rank in row) for n, row in enumerate(ranks)}
+    learnt = MaxEntModel.train(made_up.corpus(spark, texts, []))
+    assert 0 < sum(sent) < 12 * learnt.tokens
+    assert np.mean([len(row.weights) for row in learnt.contexts.collect()]) < 32
+
+
+def test_scoring_in_waves_gives_the_same_scores(spark, model, monkeypatch):
+    docs = made_up.corpus(spark, TRAINING, []).select("doc_id", "text")
+    (uses,) = model.contexts.groupBy().sum("frequency").first()
+    arguments = docs, model.softmax, model.contexts, model.tokens
+    expected = dict(context_weights.slot_scores(*arguments, hot_keys=1 << 18).collect())
+    monkeypatch.setattr(context_weights, "_FEW_REQUESTS", uses / 1.5)
+    in_waves = context_weights.slot_scores(*arguments, hot_keys=0)
+    assert in_waves.count() == len(TRAINING)
+    assert dict(in_waves.collect()) == pytest.approx(expected, rel=1e-9)
+
+
 def test_empty_tables(spark, model):
     assert model.score(made_up.empty_corpus(spark)).collect() == []
     untrained = MaxEntModel.train(made_up.empty_corpus(spark))

@@ -4,8 +4,9 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark import SparkFiles
 
-from rulegauge.session import fresh_location, shared_folder
+from rulegauge.session import fresh_location, materialize_and_release, shared_folder
 
 
 def session_on(master: str, setting: str | None) -> Mock:
@@ -34,3 +35,15 @@ def test_a_single_machine_gets_a_temporary_folder():
     folder = shared_folder(session)
     assert Path(folder).is_dir()
     session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
+def test_stored_rows_can_leave_no_shuffle_files_behind(spark):
+    def shuffle_files() -> set[Path]:
+        return set(Path(SparkFiles.getRootDirectory()).parents[1].glob("blockmgr-*/*/shuffle_*"))
+
+    rows, before = spark.range(100).repartition(3, "id"), shuffle_files()
+    stored = materialize_and_release(rows)
+    assert shuffle_files() <= before
+    shuffled = stored.repartition(2, "id")
+    assert sorted(shuffled.collect()) == [(n,) for n in range(100)]
+    assert shuffle_files() - before
