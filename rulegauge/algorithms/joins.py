@@ -27,3 +27,8 @@ def lookup(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "le
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Broadcast narrow `rows` if their counted size allows it; otherwise they are shuffled."""
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+
+
+def hashed(rows: DataFrame, row_count: int) -> DataFrame:
+    """Narrow `rows`, one per key, for a join that neither sorts nor holds its other side."""
+    return rows.hint("broadcast" if row_count <= BROADCAST_ROWS else "shuffle_hash")

@@ -44,17 +44,6 @@ _CANDIDATE = [*VERSION, "ad_id", "trigger_at", "action_at"]
 _SAMPLES = columns(*VERSION, ("place", INT), "ad_id", ("trigger_at", TIME), ("action_at", TIME))
 
 
-def _still_relevant(history: DataFrame) -> DataFrame:
-    """Each ad's events from its time `since` on, and of all earlier ones just the last trigger."""
-    is_recent = F.col("at") >= F.col("since")
-    return (
-        history.where(is_recent | events.is_queued())
-        .groupBy(*AD, "moderator_decision", F.when(is_recent, F.col("at")))
-        .agg(F.max(F.struct(*_TRIGGER.names)).alias("event"))
-        .select(*AD, "moderator_decision", "event.*")
-    )
-
-
 def _last_triggers(carried: DataFrame) -> DataFrame:
     latest = (F.max(name).alias(name) for name in ("last_trigger", "batch_id"))
     return carried.groupBy("shard", *AD, "day").agg(*latest)
@@ -88,9 +77,10 @@ class ActionAttribution(StreamJob):
         return events.placed(both, "at").drop("partition_day").writeStream.foreachBatch(self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.journal.record(batch.distinct(), batch_id):
+        if not self.journal.record(batch, batch_id):
             return
-        relevant = staged(_still_relevant(self._history(batch_id)), self.target, self.name)
+        history = staged(self._history(batch_id), self.target, self.name)
+        relevant = self.journal.news(batch_id).select(history.columns).union(history)
         attributed = attribute_actions(
             relevant.withColumnRenamed("at", "trigger_at"),
             relevant.where(events.is_final()).withColumnRenamed("at", "action_at"),
@@ -98,16 +88,27 @@ class ActionAttribution(StreamJob):
         self.on_change(self.reviews.merge(as_reviews(attributed), batch_id), batch_id)
 
     def _history(self, batch_id: int) -> DataFrame:
-        """The events that may matter to a batch's ads, each with its ad's time `since`."""
+        """The events of earlier batches that may matter to a batch's ads.
+
+        They are only looked up and filtered, and then spread by time, so that no task has to hold
+        the events of a much resubmitted ad.
+        """
         last = F.max(F.when(events.is_queued(), F.struct(*_TRIGGER.names))).alias("last_trigger")
         per_day = self.journal.news(batch_id).groupBy(*AD, F.col("shard").alias("day")).agg(last)
         buckets = self.carried.record(per_day, batch_id)
         touched = self.journal.touched(batch_id, AD, F.min("at").alias("since"))
-        carried = lookup(self.carried.read(buckets), touched, AD, "inner")
+        carried = lookup(self.carried.read(buckets, before=batch_id), touched, AD, "inner")
         is_past = F.col("day") < day_shard("since")
-        recent = self.journal.read(distinct_values(carried.where(~is_past), F.col("day")))
-        return lookup(recent, touched, AD, "inner").unionByName(
-            carried.where(is_past).select(*AD, "last_trigger.*", "since"), allowMissingColumns=True
+        days = distinct_values(carried.where(~is_past), F.col("day"))
+        recent = lookup(self.journal.read(days, before=batch_id), touched, AD, "inner").where(
+            (F.col("at") >= F.col("since"))
+            | (events.is_queued() & (F.col("shard") == day_shard("since")))
+        )
+        past = carried.where(is_past & F.isnotnull("last_trigger")).select(*AD, "last_trigger.*")
+        return (
+            recent.select(*past.columns, "moderator_decision")
+            .unionByName(past, allowMissingColumns=True)
+            .hint("rebalance", *AD, "at")
         )
 
     def on_change(self, days: list[int], batch_id: int) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rulegauge.algorithms.joins import broadcast_if_small
+from rulegauge.algorithms.joins import hashed
 from rulegauge.functions.days import day_literal, day_of
 from rulegauge.sources.schemas import FLAG, LONG, columns
 from rulegauge.sources.tables import Database, PartitionedTable
@@ -119,7 +119,7 @@ class Journal:
         """The keys that a batch has, with aggregates of its rows, ready to be joined."""
         news = self.news(batch_id)
         keys = news.groupBy(*key).agg(*figures) if figures else news.select(*key).distinct()
-        return broadcast_if_small(keys, news.count())
+        return hashed(keys, news.count())
 
     def _partitions(self) -> list[tuple[int, ...]]:
         return [tuple(map(int, values)) for values in self.table.partitions()]

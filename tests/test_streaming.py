@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rulegauge import Logs
 from rulegauge.sources.schemas import LOGS, columns
 from rulegauge.sources.tables import Database, PartitionedTable
-from rulegauge.streaming import sinks
+from rulegauge.streaming import reviews, sinks
 from rulegauge.streaming.appends import AutoRejects, DistinctDecisions
 from rulegauge.streaming.bursts import ResubmissionBursts
 from rulegauge.streaming.feeds import follow
@@ -197,6 +197,23 @@ def test_attribution_reads_only_its_own_days_and_the_carry_over(live):
     assert_same_rows(stored.select("ad_id", "trigger_at"), [("1", at("03-19 10:00:00"))])
 
 
+def test_a_large_batch_does_not_sort_the_history_of_its_ads(live, monkeypatch, settings, capsys):
+    def explained(rows, *place):
+        rows.explain()
+        return sinks.staged(rows, *place)
+
+    triggers = [trigger(1, time) for time in ("03-31 10:00:00", "04-01 08:00:00", "04-01 08:00:00")]
+    live.deliver(ActionAttribution, triggers, [action(1, "04-01 12:00:00")])
+    monkeypatch.setattr("rulegauge.algorithms.joins.BROADCAST_ROWS", 0)
+    monkeypatch.setattr(reviews, "staged", explained)
+    actions = [action(1, f"04-01 0{hour}:00:00") for hour in (7, 9, 9)]
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        stored = live.deliver(ActionAttribution, [trigger(1, "04-01 11:30:00")], actions)
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Sort" not in plan
+    assert_same_rows(stored.select("latency_min"), [(1260,), (60,), (30,)])
+
+
 def test_a_session_goes_on_without_its_earlier_days_being_read(live):
     live.deliver(ResubmissionBursts, [trigger(1, f"03-31 23:{m}:00") for m in (40, 50)])
     journal = ResubmissionBursts(live.target).journal
