@@ -1,7 +1,6 @@
 """Turning documents into pieces of token ids that fit into a training sequence."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rulegauge.llm.arrays import BATCH_BYTES, bounds_of, map_batches, owners, ranges, text_chunks
+from rulegauge.llm.arrays import bounds_of, map_batches, owners, ranges, text_chunks, to_binaries
 
 _REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 500
@@ -31,7 +30,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._forget()
 
     def by_text(self, texts: pa.Array) -> list[bytes]:
         encodings = (self._tokenizer.encode(t, add_special_tokens=False) for t in texts.to_pylist())
@@ -43,13 +42,9 @@ class _Encoder:
         spaced = pc.replace_substring_regex(lowered, "([a-z])([[:punct:]])", r"\1 \2")
         words = pc.ascii_split_whitespace(spaced)
         numbered = words.flatten().dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        ids = pa.array([self._known[word] for word in distinct], pa.binary()).take(numbered.indices)
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+        ids = self._ids_of(numbered.dictionary).take(numbered.indices)
+        if len(self._words) > _REMEMBERED_WORDS:
+            self._forget()
 
         encoded = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
         for token in self._tokenizer.get_added_tokens_decoder().values():
@@ -57,13 +52,27 @@ class _Encoder:
                 (encoded[row],) = self.by_text(texts.slice(row, 1))
         return encoded
 
-    def _learn(self, words: list[str]) -> None:
+    def _forget(self) -> None:
+        # As Python objects, words take several times the memory, and a worker never gives it back.
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of each word. Those that are new are tokenized and remembered."""
+        numbers, rows = pc.index_in(self._words, distinct), np.full(len(distinct), -1)
+        rows[numbers.drop_null().to_numpy()] = pc.indices_nonzero(numbers.is_valid()).to_numpy()
+        new = distinct.filter(rows < 0).cast(pa.string())
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        calls = (new.slice(start, _WORDS_PER_CALL) for start in range(0, len(new), _WORDS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *(self._learn(c.to_pylist()) for c in calls)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(rows)
+
+    def _learn(self, words: list[str]) -> pa.Array:
         encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
         word_starts = bounds_of([len(word) + 1 for word in words])
         cuts = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
-        ids = packed_ids(encoding.ids, self._id_bytes)
-        parts = (ids[start:end] for start, end in pairwise((cuts * self._id_bytes).tolist()))
-        self._known.update(zip(words, parts))
+        ids = np.frombuffer(packed_ids(encoding.ids, self._id_bytes), np.uint8)
+        return to_binaries(ids, np.diff(cuts) * self._id_bytes)
 
 
 def _pieces(
@@ -114,7 +123,7 @@ def token_pieces(
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for chunk in text_chunks(batches, BATCH_BYTES):
+        for chunk in text_chunks(batches):
             encoder = encoder or _Encoder(definition.value, id_bytes)
             texts = chunk["text"].fill_null("")
             encoded = encoder.by_word(texts) if by_word else encoder.by_text(texts)

@@ -1,7 +1,9 @@
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import accumulate, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +12,7 @@ from tokenizers import Tokenizer
 
 from rulegauge.llm.cutting_stock import plan_bins, price_patterns
 from rulegauge.llm.packing import build_sequences, pack_pieces
-from rulegauge.llm.tokenizing import token_pieces
+from rulegauge.llm.tokenizing import _Encoder, token_pieces
 from tests.llm import made_up
 
 CAPACITY, END, PAD = 256, 2, 7
@@ -85,6 +87,19 @@ def test_a_tokenizer_that_heeds_case_or_spaces_is_not_applied_by_word(spark, tok
         token_pieces(made_up.empty_corpus(spark), file, END, CAPACITY, by_word=True)
 
 
+def test_remembered_words_take_little_memory(tokenizer_folder):
+    encoder = _Encoder(Tokenizer.from_file(f"{tokenizer_folder}/word_bpe_49k.json").to_str(), 2)
+    texts = pa.array([" ".join(f"w{n}" for n in range(20_000))])
+    encoder.by_word(pa.array(["w7 w3"]))
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    encoder.by_word(texts)
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert held < 40 * 20_000
+    assert encoder.by_word(texts) == encoder.by_text(texts)
+
+
 def test_many_pieces_of_one_length_fill_their_sequences(spark):
     packed = pack_pieces(spark.range(4000).withColumn("length", F.lit(64)), CAPACITY)
     places = sorted(packed.select("sequence_id", "offset").collect())
