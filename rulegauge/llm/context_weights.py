@@ -1,15 +1,17 @@
 """The language model's weights for words and pairs of words, as a table that grows with the corpus.
 
 For training, tokens are counted and sent to the shard of their context. A shard thus sees all of a
-context's tokens, and no gradient has to travel. For scoring, the most frequent rows are answered
-where the text is read, and the tokens that need any other row wait for a join.
+context's tokens, and no gradient has to travel. For scoring, tokens go the same way, since a token
+stays the same size while the rows that it needs get more and longer with the corpus. Its *home* has
+the rows of its pair and of one word. Those of the other word are picked up on the way there, unless
+they are *hot*: so frequent that every executor has a copy.
 
 Keys are longer than the words that they stand for, so none travels that can be worked out on
 arrival, and neither does a weight of zero.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -22,22 +24,26 @@ from pyspark.sql import functions as F
 
 from rulegauge.llm.arrays import (
     BATCH_BYTES,
+    bounds_of,
     from_binaries,
     map_texts,
     mix,
     owners,
+    portions,
     text_chunks,
     to_binaries,
 )
-from rulegauge.llm.count_join import bloom_filter, false_positive_rate, hottest, may_contain
+from rulegauge.llm.count_join import bloom_filter, hottest, may_contain
 from rulegauge.llm.maxent import (
     FACTORS,
     NO_CONTEXT,
     OWN_SLOTS,
     WIDTH,
+    Feature,
     Softmax,
     Tokens,
     add_terms,
+    branches,
     preceding_slots,
     row_keys,
     scaled_step,
@@ -52,19 +58,32 @@ _PLACE_BITS = 28
 
 # `scaled_step` is exactly zero for a row with fewer tokens than this, so it is not computed.
 _LEAST_TO_MOVE = 3
+_ROWS_AT_ONCE = 1024
 
-# A wave of documents asks for about one row per so many tokens of the corpus, unless those are few.
-_TOKENS_PER_REQUEST = 4
+# Documents are scored in waves, unless their requests are few. Each wave shuffles the whole table.
+_MOST_WAVES = 4
 _FEW_REQUESTS = 1 << 22
 
+# Contexts are fitted in two halves if there are more tokens than this.
+_FEW_TOKENS = 1 << 22
+
+# The bytes of text whose tokens a shard gets in a wave, and how many tokens it unpacks at once.
+_SHARD_TEXT_BYTES = 1 << 22
+_PORTION_TOKENS = 1 << 16
+
+# A home is crowded if its bucket gets more of the tokens of one chunk of text than this.
+_CROWD = 48
+_CROWD_BUCKETS = 1 << 14
+
 _LARGE_COUNT = np.iinfo(np.uint8).max
 _CELL = np.dtype([("outcome", "u1"), ("weight", "f4")])
 
 # Many rows of one shard travel as a single part.
 _PART = "shard long, keys binary, sizes binary, cells binary"
 
-# What a block of documents asks of a shard and is told. One more part has the block's `own` arrays.
-_BLOCK_PART = f"block long, {_PART}, own array<binary>"
+# What a task sends to a shard: tokens to score, and shares of the scores that are added up there.
+_PARCEL = """shard long, doc_ids binary, codes binary, words binary, sizes binary, cells binary,
+    scored_ids binary, scores binary"""
 
 
 def _changes(values: np.ndarray) -> np.ndarray:
@@ -84,6 +103,19 @@ def _sort(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (ranks >> 64 - _PLACE_BITS).view(np.int64), (ranks & (1 << bits) - 1).view(np.int64)
 
 
+def _place(hashes: np.ndarray) -> np.ndarray:
+    return (mix(hashes.view(np.uint64)) >> 64 - _PLACE_BITS).view(np.int64)
+
+
+def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
+    return _place(hashes) * shards >> _PLACE_BITS
+
+
+def _home(*contexts: np.ndarray) -> np.ndarray:
+    """The first of the contexts that each token has. Its pair's rows are kept with that one's."""
+    return reduce(lambda first, other: first + other * (first == NO_CONTEXT), contexts)
+
+
 def _shares_slot(codes: np.ndarray) -> np.ndarray:
     """For both words before each token, whether the code leaves open which word it is."""
     return preceding_slots(codes) >= OWN_SLOTS
@@ -107,11 +139,16 @@ class _Counted(NamedTuple):
         codes = np.concatenate([codes, codes[alone]])
         return cls(words, pairs, codes, np.ones_like(codes))
 
+    def share(self, wave: int, waves: int) -> "_Counted":
+        """The tokens whose home is fitted in this wave. `waves` is a power of two."""
+        at = np.flatnonzero(_home(self.words, self.pairs) & (waves - 1) == wave)
+        return _Counted(*(column.take(at) for column in self))
+
     def merged(self) -> tuple[np.ndarray, "_Counted"]:
         """The places of the tokens' contexts in order, and the tokens with equal ones added up."""
-        owner = mix(np.where(self.words != NO_CONTEXT, self.words, self.pairs).view(np.uint64))
+        owner = mix(_home(self.words, self.pairs).view(np.uint64))
         places, order = _sort(owner ^ mix((self.pairs + self.codes).view(np.uint64)) >> _PLACE_BITS)
-        words, pairs, codes, counts = (column[order] for column in self)
+        words, pairs, codes, counts = (column.take(order) for column in self)
         starts = np.flatnonzero(_changes(words) | _changes(pairs) | _changes(codes))
         counts = np.diff((counts.cumsum() - counts)[starts], append=counts.sum())
         return places[starts], _Counted(words[starts], pairs[starts], codes[starts], counts)
@@ -148,124 +185,116 @@ class _Counted(NamedTuple):
         return cls(words, pairs, codes, counts)
 
 
-def _fit(softmax: Softmax, factor: int, counted: _Counted) -> Iterator[pa.Table]:
-    """One factor's rows that are not zero: the words', then the pairs' for what those leave."""
-    codes, counts, features = counted.codes, counted.counts.astype(np.float32), []
+def _recurring(numbers: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Keep the numbered groups of counted tokens that are large enough to move a row.
+
+    Returns where their tokens are, new numbers for those, and the frequency of each such group.
+    """
+    frequency = np.bincount(numbers, counts)
+    kept = np.flatnonzero(frequency >= _LEAST_TO_MOVE)
+    renumbered = np.full(len(frequency), -1, np.int32)
+    renumbered[kept] = np.arange(len(kept))
+    numbers = renumbered.take(numbers)
+    at = np.flatnonzero(numbers >= 0)
+    return at, numbers.take(at), frequency[kept].astype(np.int64)
+
+
+def _fit(softmax: Softmax, counted: _Counted) -> Iterator[pa.Table]:
+    """The rows that are not zero: the words', then the pairs' for what those leave."""
+    features = [[] for _ in range(FACTORS)]
     for contexts in (counted.words, counted.pairs):
-        numbers, keys = pd.factorize(row_keys(factor, codes, contexts))
-        frequency = np.bincount(numbers, counted.counts * (contexts != NO_CONTEXT))
-        can_move = frequency >= _LEAST_TO_MOVE
-        rows = np.where(can_move, can_move.cumsum() - 1, -1)[numbers]
-        at = np.flatnonzero(rows >= 0)
-        sums = np.zeros((2, can_move.sum() + 1, WIDTH), np.float32)
-        fitted = [(weights, taken[at]) for weights, taken in features]
-        for part, outcomes, chances in softmax.predict(factor, codes[at], fitted):
-            times = counts[at[part]]
-            chances *= times[:, None]
-            add_terms(sums, rows[at[part]], outcomes, chances, times)
-        weights = scaled_step(*sums)
-        features.append((weights, rows))
-        row, outcome = np.divmod(np.flatnonzero(weights != 0), WIDTH)
-        cells = np.zeros(len(row), _CELL)
-        cells["outcome"], cells["weight"] = outcome, weights[row, outcome]
-        moved, sizes = np.unique(row, return_counts=True)
-        yield pa.table(
-            {
-                "key": keys[can_move][moved],
-                "frequency": frequency[can_move][moved].astype(np.int64),
-                "weights": to_binaries(cells, sizes),
-            }
-        )
+        at = np.flatnonzero(contexts != NO_CONTEXT)
+        rows, _ = pd.factorize(contexts.take(at))
+
+        # Each factor divides the tokens of a row of the one before, so rare ones are not met again.
+        for factor in range(FACTORS):
+            if factor:
+                rows = rows.astype(np.int64) * WIDTH + branches(factor, counted.codes.take(at))
+            kept, rows, frequency = _recurring(rows, counted.counts.take(at))
+            at = at.take(kept)
+            codes, counts = counted.codes.take(at), counted.counts.take(at).astype(np.float32)
+            sums = np.zeros((2, len(frequency) + 1, WIDTH), np.float32)
+            fitted = [(weights, taken.take(at)) for weights, taken in features[factor]]
+            for part, outcomes, chances in softmax.predict(factor, codes, fitted):
+                chances *= counts[part, None]
+                add_terms(sums, rows[part], outcomes, chances, counts[part])
+            pieces = np.array_split(sums, len(frequency) // _ROWS_AT_ONCE + 1, axis=1)
+            weights = np.concatenate([scaled_step(*piece) for piece in pieces])
+            taken = np.full(len(contexts), len(frequency), np.int32)
+            taken[at] = rows
+            features[factor].append((weights, taken))
+
+            row, outcome = np.divmod(np.flatnonzero(weights != 0), WIDTH)
+            cells = np.zeros(len(row), _CELL)
+            cells["outcome"], cells["weight"] = outcome, weights[row, outcome]
+            moved, sizes = np.unique(row, return_counts=True)
+            users = np.zeros(len(frequency), np.int64)
+            users[rows] = at
+            users = users[moved]
+            yield pa.table(
+                {
+                    "key": row_keys(factor, counted.codes[users], contexts[users]),
+                    "place": _place(_home(counted.words[users], counted.pairs[users])),
+                    "frequency": frequency[moved],
+                    "weights": to_binaries(cells, sizes),
+                }
+            )
 
 
 def fit_contexts(texts: DataFrame, softmax: Softmax, tokens: int) -> DataFrame:
     """The `key`, `frequency` and `weights` of every row that corrects `softmax` on the texts.
 
-    Their number of `tokens` sets the number of shards, which does not affect the result.
+    Rows of one `place` are used together. The texts' number of `tokens` sets the number of shards,
+    and whether half of them free their disk space before the others begin. Neither affects the
+    result.
     """
     shipped = texts.sparkSession.sparkContext.broadcast(vars(softmax))
-    shards = tokens // _SHARD_TOKENS + 1
-
-    def deal(block: pa.RecordBatch) -> dict:
-        model, chunks = Softmax(**shipped.value), text_chunks([block])
-        parts = (_Counted.of(*model.encode(Tokens.of(chunk["text"]))) for chunk in chunks)
-        places, counted = _Counted(*map(np.concatenate, zip(*parts))).merged()
-        return counted.packed(places * shards >> _PLACE_BITS)
+    waves = 2 if tokens > _FEW_TOKENS else 1
+    shards = tokens // waves // _SHARD_TOKENS + 1
+    schema = "shard long, words binary, pairs binary, codes binary, counts binary, large binary"
 
     def fit(parts: pa.Table) -> pa.Table:
         model = Softmax(**shipped.value)
         _, counted = _Counted.unpacked(parts, model).merged()
-        return pa.concat_tables(rows for n in range(FACTORS) for rows in _fit(model, n, counted))
+        return pa.concat_tables(_fit(model, counted))
+
+    def fit_wave(wave: int) -> DataFrame:
+        def deal(block: pa.RecordBatch) -> dict:
+            model, chunks = Softmax(**shipped.value), text_chunks([block])
+            encoded = (model.encode(Tokens.of(chunk["text"])) for chunk in chunks)
+            parts = (_Counted.of(*chunk).share(wave, waves) for chunk in encoded)
+            places, counted = _Counted(*map(np.concatenate, zip(*parts))).merged()
+            return counted.packed(places * shards >> _PLACE_BITS)
+
+        dealt = map_texts(texts, deal, schema, BATCH_BYTES).groupBy("shard")
+        fitted = dealt.applyInArrow(fit, "key long, place long, frequency long, weights binary")
+        return materialize_and_release(fitted)
+
+    return reduce(lambda done, rows: done.union(rows), map(fit_wave, range(waves)))
 
-    schema = "shard long, words binary, pairs binary, codes binary, counts binary, large binary"
-    dealt = map_texts(texts, deal, schema, BATCH_BYTES).groupBy("shard")
-    fitted = dealt.applyInArrow(fit, "key long, frequency long, weights binary")
-    return materialize_and_release(fitted)
+
+def _dense(cells: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A row of zeros, and then the rows of weights with their zeros."""
+    weights = np.zeros((1 + len(sizes), WIDTH), np.float32)
+    weights[1:].put(owners(sizes) * WIDTH + cells["outcome"], cells["weight"])
+    return weights
 
 
 @dataclass(frozen=True)
 class _Rows:
-    """Some rows of the table, and a last one of zeros for every other key."""
+    """Some rows of the table, numbered from one. Every other key gets a first row of zeros."""
 
     keys: pd.Index
     weights: np.ndarray
 
     @classmethod
     def of(cls, keys: np.ndarray, cells: np.ndarray, sizes: np.ndarray) -> "_Rows":
-        weights = np.zeros((len(keys) + 1, WIDTH), np.float32)
-        weights[owners(sizes), cells["outcome"]] = cells["weight"]
-        return cls(pd.Index(keys, dtype=np.int64), weights)
-
-
-def _wanted(codes: np.ndarray, contexts: np.ndarray) -> Iterator[tuple]:
-    """Per context and factor: the factor, the tokens that have the context, and their keys."""
-    for context in contexts:
-        at = np.flatnonzero(context != NO_CONTEXT)
-        present = codes[at], context[at]
-        for factor in range(FACTORS):
-            yield factor, at, row_keys(factor, *present)
+        return cls(pd.Index(keys, dtype=np.int64), _dense(cells, sizes))
 
-
-def _score_hot(texts: pa.Array, softmax: Softmax, hot: _Rows, filter_words: np.ndarray) -> tuple:
-    """Score the tokens that need no rows but `hot` ones, and set the others aside.
-
-    Returns the missing keys, per text its score and how many tokens wait, and the codes and words
-    of those.
-    """
-    tokens = Tokens.of(texts)
-    (codes, contexts), row = softmax.encode(tokens), owners(tokens.sizes)
-    taken, missing, waits = [[] for _ in range(FACTORS)], [], np.zeros(len(codes), bool)
-    for factor, at, keys in _wanted(codes, contexts):
-        rows = np.full(len(codes), -1)
-        rows[at] = found = hot.keys.get_indexer(keys)
-        taken[factor].append(rows)
-        others = np.flatnonzero(found < 0)
-        others = others.compress(may_contain(filter_words, keys[others]))
-        missing.append(keys[others])
-        waits[at[others]] = True
-    ready, waiting = np.flatnonzero(~waits), np.flatnonzero(waits)
-    features = [[(hot.weights, rows[ready]) for rows in of_factor] for of_factor in taken]
-    scores = np.bincount(row[ready], softmax.log_ratios(codes[ready], features), len(texts))
-    sizes = np.bincount(row[waiting], minlength=len(texts))
-    words = contexts[:2, waiting].T[_shares_slot(codes[waiting]).T]
-    return np.concatenate(missing), scores.astype(float), sizes, codes[waiting], words
-
-
-def _score_waiting(
-    codes: np.ndarray, words: np.ndarray, softmax: Softmax, hot: _Rows, joined: _Rows
-) -> np.ndarray:
-    """The `log_ratios` of the tokens that `_score_hot` set aside."""
-    both = np.full((len(codes), 2), NO_CONTEXT)
-    both[_shares_slot(codes).T] = words
-    contexts = [*both.T, softmax.pairs(codes, np.add(*both.T))]
-    features = [[] for _ in range(FACTORS)]
-    for factor, at, keys in _wanted(codes, contexts):
-        for source in (hot, joined):
-            rows = np.full(len(codes), -1)
-            rows[at] = found = source.keys.get_indexer(keys)
-            features[factor].append((source.weights, rows))
-            at, keys = at.compress(found < 0), keys.compress(found < 0)
-    return softmax.log_ratios(codes, features)
+    def features(self, codes: np.ndarray, context: np.ndarray) -> list[Feature]:
+        """By factor, the rows of one context of each token."""
+        keys = (row_keys(factor, codes, context) for factor in range(FACTORS))
+        return [(self.weights, self.keys.get_indexer(of_factor) + 1) for of_factor in keys]
 
 
 def _to_part(rows: pa.Table) -> pa.Table:
@@ -280,25 +309,214 @@ def _from_parts(parts: pa.Table) -> list[np.ndarray]:
     return [from_binaries(parts[name], dtype)[0] for name, dtype in dtypes.items()]
 
 
-def _answer(parts: pa.Table, shard: pa.Table) -> pa.Table:
-    """The same parts with only those of their keys that the `shard` has, and the weights."""
-    keys, asked = from_binaries(parts["keys"], np.int64)
-    stored_keys, *weights = _from_parts(shard)
-    at = pd.Index(stored_keys).get_indexer(keys)
-    known = np.flatnonzero(at >= 0)
-    cells, sizes = from_binaries(to_binaries(*weights).take(at[known]), _CELL)
-    part = owners(asked)[known]
-    answered = np.bincount(part, minlength=len(parts))
-    return pa.table(
-        {
-            "block": parts["block"],
-            "shard": parts["shard"],
-            "keys": to_binaries(keys[known], answered),
-            "sizes": to_binaries(sizes.astype(np.uint8), answered),
-            "cells": to_binaries(cells, np.bincount(part, sizes, len(parts)).astype(np.int64)),
-            "own": parts["own"],
+class _Sums(NamedTuple):
+    """Shares of documents' scores."""
+
+    doc_ids: np.ndarray
+    scores: np.ndarray
+
+    @classmethod
+    def unpacked(cls, parcels: pa.Table) -> "_Sums":
+        doc_ids, _ = from_binaries(parcels["scored_ids"], np.int64)
+        return cls(doc_ids, from_binaries(parcels["scores"], float)[0])
+
+    @classmethod
+    def total(cls, shares: Iterable["_Sums"]) -> "_Sums":
+        doc_ids, scores = map(np.concatenate, zip(*shares))
+        numbers, distinct = pd.factorize(doc_ids, size_hint=_PORTION_TOKENS)
+        return cls(distinct, np.bincount(numbers, scores).astype(float))
+
+
+class _Unscored(NamedTuple):
+    """Tokens with their documents and their three contexts."""
+
+    doc_ids: np.ndarray
+    codes: np.ndarray
+    last: np.ndarray
+    skipped: np.ndarray
+    pairs: np.ndarray
+
+    @classmethod
+    def unpacked(cls, parcels: pa.Table, softmax: Softmax) -> "_Unscored":
+        doc_ids, _ = from_binaries(parcels["doc_ids"], np.int64)
+        codes, _ = from_binaries(parcels["codes"], np.int32)
+        both = np.full((len(codes), 2), NO_CONTEXT)
+        words, _ = from_binaries(parcels["words"], np.int64)
+        both.put(np.flatnonzero(_shares_slot(codes).T), words)
+        return cls(doc_ids, codes, *both.T.copy(), softmax.pairs(codes, np.add(*both.T)))
+
+    @property
+    def contexts(self) -> tuple[np.ndarray, ...]:
+        return self.last, self.skipped, self.pairs
+
+    @property
+    def have_two_words(self) -> np.ndarray:
+        return (self.last != NO_CONTEXT) & (self.skipped != NO_CONTEXT)
+
+    def take(self, at: np.ndarray) -> "_Unscored":
+        return _Unscored(*(column.take(at) for column in self))
+
+    def where(self, chosen: np.ndarray) -> "_Unscored":
+        return self.take(np.flatnonzero(chosen))
+
+
+def _grouped(shard: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that brings equal shards together, and how often each one occurs."""
+    order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
+    return order, np.bincount(shard, minlength=shards)
+
+
+@dataclass(frozen=True)
+class _Router:
+    """What every executor needs in order to score tokens or to send them on."""
+
+    softmax: Softmax
+    hot: _Rows
+    all_hot: bool
+    filter_words: np.ndarray
+    shards: int
+
+    def _need_shard(self, codes: np.ndarray, *contexts: np.ndarray) -> np.ndarray:
+        """Whether the table may have a row for each token's `contexts` that is not hot."""
+        needs = np.zeros(len(codes), bool)
+        for context in contexts:
+            for factor in range(FACTORS):
+                at = np.flatnonzero(~needs & (context != NO_CONTEXT))
+                keys = row_keys(factor, codes[at], context[at])
+                others = np.flatnonzero(self.hot.keys.get_indexer(keys) < 0)
+                needs[at[others]] = may_contain(self.filter_words, keys[others])
+        return needs
+
+    def _score(self, tokens: _Unscored, *features: list[Feature]) -> _Sums:
+        ratios = self.softmax.log_ratios(tokens.codes, list(zip(*features)))
+        starts = np.flatnonzero(_changes(tokens.doc_ids))
+        return _Sums(tokens.doc_ids[starts], np.add.reduceat(ratios, starts))
+
+    def _parcels(
+        self, shares: list[_Sums], leaving: list[tuple], carried: pa.Array | None = None
+    ) -> pa.Table:
+        """Pack sums, and tokens with their next shards and perhaps a `carried` row per factor."""
+        sums = _Sums.total(shares)
+        by_document, documents = _grouped(_shard(sums.doc_ids, self.shards), self.shards)
+        no_tokens = np.zeros((len(_Unscored._fields) + 1, 0), np.int32)
+        *columns, _, shard = map(np.concatenate, zip(no_tokens, *leaving))
+        order, counts = _grouped(shard, self.shards)
+        doc_ids, codes, *both = (column.take(order) for column in columns)
+        is_sent = _shares_slot(codes)
+        words = np.stack(both, axis=1).compress(is_sent.T.ravel())
+        cells, sizes = np.zeros(0, _CELL), np.zeros((len(order), 0), np.uint8)
+        if carried is not None:
+            rows = FACTORS * order[:, None] + np.arange(FACTORS)
+            cells, sizes = from_binaries(carried.take(rows.ravel()), _CELL)
+            sizes = sizes.astype(np.uint8).reshape(rows.shape)
+
+        def by_shard(of_tokens: np.ndarray) -> np.ndarray:
+            return np.diff(bounds_of(of_tokens)[bounds_of(counts)])
+
+        parcels = {
+            "shard": np.arange(self.shards),
+            "doc_ids": to_binaries(doc_ids, counts),
+            "codes": to_binaries(codes, counts),
+            "words": to_binaries(words, by_shard(is_sent.sum(axis=0, dtype=np.uint8))),
+            "sizes": to_binaries(sizes, counts * sizes.shape[1]),
+            "cells": to_binaries(cells, by_shard(sizes.sum(axis=1))),
+            "scored_ids": to_binaries(sums.doc_ids[by_document], documents),
+            "scores": to_binaries(sums.scores[by_document], documents),
         }
-    )
+        return pa.table(parcels).filter(counts + documents > 0)
+
+    def send(self, block: pa.RecordBatch) -> pa.Table:
+        """Address the documents' tokens to the first shard that they need."""
+        shares, leaving = [], []
+        for chunk in text_chunks([block]):
+            read = Tokens.of(chunk["text"])
+            codes, contexts = self.softmax.encode(read)
+            tokens = _Unscored(chunk["doc_id"].to_numpy().repeat(read.sizes), codes, *contexts)
+            stop = _home(*contexts)
+
+            # A crowd, or what follows two frequent words, would swamp its home. It stays if it can.
+            bucket = stop & (_CROWD_BUCKETS - 1)
+            stays = (stop == tokens.pairs) | (np.bincount(bucket) > _CROWD).take(bucket)
+            if self.all_hot:
+                stays[:] = True
+            else:
+                at = np.flatnonzero(stays)
+                stays[at] = ~self._need_shard(codes[at], *contexts.take(at, axis=1))
+            ready = tokens.where(stays)
+            features = (self.hot.features(ready.codes, context) for context in ready.contexts)
+            shares.append(self._score(ready, *features))
+
+            at = np.flatnonzero(tokens.have_two_words & ~stays)
+            at = at.compress(self._need_shard(codes[at], tokens.skipped[at]))
+            stop[at] = tokens.skipped[at]
+            at = np.flatnonzero(~stays)
+            leaving.append((*tokens.take(at), _shard(stop[at], self.shards)))
+        return self._parcels(shares, leaving)
+
+    def _unpacked(self, parcels: pa.Table) -> Iterator[tuple[pa.Table, _Unscored]]:
+        _, counts = from_binaries(parcels["codes"], np.int32)
+        for first, end in portions(counts, _PORTION_TOKENS):
+            yield parcels[first:end], _Unscored.unpacked(parcels[first:end], self.softmax)
+
+    def first_stop(self, parcels: pa.Table, stored: pa.Table) -> pa.Table:
+        """Score what a shard's rows and the hot ones allow. Other tokens take their rows along."""
+        if not len(parcels):
+            return parcels
+        keys, cells, sizes = _from_parts(stored)
+        here, sparse = _Rows.of(keys, cells, sizes), to_binaries(cells, np.append(0, sizes))
+        shard = parcels["shard"][0].as_py()
+        shares, leaving, carried = [_Sums.unpacked(parcels)], [], []
+
+        def score(tokens: _Unscored, contexts: tuple, *sources: _Rows) -> None:
+            features = (rows.features(tokens.codes, c) for rows, c in zip(sources, contexts))
+            shares.append(self._score(tokens, *features))
+
+        for _, tokens in self._unpacked(parcels):
+            two_words = tokens.have_two_words
+            simple, others = tokens.where(~two_words), tokens.where(two_words)
+            score(simple, (simple.last + simple.skipped, simple.pairs), here, here)
+            is_home = _shard(others.last, self.shards) == shard
+            at_home, away = others.where(is_home), others.where(~is_home)
+
+            # The skipped word may have this shard too, and its rows need not be hot then.
+            both = _shard(at_home.skipped, self.shards) == shard
+            goes_on = self._need_shard(away.codes, away.last, away.pairs)
+            for ready, sources in (
+                (at_home.where(both), (here, here, here)),
+                (at_home.where(~both), (here, self.hot, here)),
+                (away.where(~goes_on), (self.hot, here, self.hot)),
+            ):
+                score(ready, ready.contexts, *sources)
+
+            away = away.where(goes_on)
+            found, hot = (
+                np.stack([rows for _, rows in source.features(away.codes, away.skipped)], axis=1)
+                for source in (here, self.hot)
+            )
+            carried.append(sparse.take((found * (hot == 0)).ravel()))
+            leaving.append((*away, _shard(away.last, self.shards)))
+        return self._parcels(shares, leaving, pa.concat_arrays(carried))
+
+    def second_stop(self, parcels: pa.Table, stored: pa.Table) -> pa.Table:
+        """Score the tokens that come home with rows of their skipped word."""
+        if not len(parcels):
+            return parcels
+        here, shares = _Rows.of(*_from_parts(stored)), [_Sums.unpacked(parcels)]
+        for portion, tokens in self._unpacked(parcels):
+            sizes, _ = from_binaries(portion["sizes"], np.uint8)
+            carried = _dense(from_binaries(portion["cells"], _CELL)[0], sizes)
+            features = (
+                here.features(tokens.codes, tokens.last),
+                self.hot.features(tokens.codes, tokens.skipped),
+                [(carried, np.arange(n, len(sizes), FACTORS) + 1) for n in range(FACTORS)],
+                here.features(tokens.codes, tokens.pairs),
+            )
+            shares.append(self._score(tokens, *features))
+        return self._parcels(shares, [])
+
+
+def _add_up(parcels: pa.Table) -> pa.Table:
+    return pa.table(list(_Sums.total([_Sums.unpacked(parcels)])), ["doc_id", "slot_score"])
 
 
 def slot_scores(
@@ -306,62 +524,41 @@ def slot_scores(
 ) -> DataFrame:
     """Per `doc_id`, the sum `slot_score` of its tokens' `log_ratios` under all the weights.
 
-    At most `hot_keys` rows of the table are copied to every executor. The more often the training
-    `tokens` needed any other, the more waves the documents are dealt into, and each wave frees its
-    disk space before the next begins. Neither affects the result.
+    At most `hot_keys` rows of the table are copied to every executor. If the training `tokens` were
+    many or often needed other rows, the documents are dealt into a few waves, and each wave frees
+    its disk space before the next begins. Neither affects the result.
     """
     size, uses = table.agg(F.count("*"), F.zeroifnull(F.sum("frequency"))).first()
-    top = hottest(table.withColumn("uses", F.col("frequency")), hot_keys)
+    top = hottest(table.drop("place").withColumn("uses", F.col("frequency")), hot_keys)
     hot = _Rows.of(top["key"], *from_binaries(pa.array(top["weights"], pa.binary()), _CELL))
-    filter_words = bloom_filter(table, size)
-    shipped = docs.sparkSession.sparkContext.broadcast((softmax, hot, filter_words))
-
-    in_vain = (3 * FACTORS * tokens - uses) * false_positive_rate(filter_words)
-    requests = uses - top["uses"].sum() + in_vain
-    waves = math.ceil(requests / max(tokens / _TOKENS_PER_REQUEST, _FEW_REQUESTS)) or 1
-    shards = max(size // _SHARD_ROWS + 1, docs.rdd.getNumPartitions())
-
-    def ask(block: pa.RecordBatch) -> dict:
-        scored = (_score_hot(chunk["text"], *shipped.value) for chunk in text_chunks([block]))
-        missing, *pending = map(np.concatenate, zip(*scored))
-        keys = np.sort(missing.view(np.uint64))
-        keys = keys.compress(_changes(keys))
-        shard = (keys >> 64 - _PLACE_BITS).view(np.int64) * shards >> _PLACE_BITS
-        starts = np.flatnonzero(_changes(shard))
-        doc_ids, parts = block["doc_id"].to_numpy(), len(starts) + 1
-        name = mix(doc_ids.view(np.uint64)).view(np.int64).sum()
-        own = [array.tobytes() for array in (np.array([parts]), doc_ids, *pending)]
-        # The own part rides through the join under a shard that has no rows.
-        return {
-            "block": np.full(parts, name),
-            "shard": np.append(min(name, ~name), shard[starts]),
-            "keys": to_binaries(keys, np.diff([0, *starts, len(keys)])),
-            "sizes": [None] * parts,
-            "cells": [None] * parts,
-            "own": [own, *[None] * len(starts)],
-        }
 
-    def finish(parts: pa.Table) -> pa.Table:
-        model, hot, _ = shipped.value
-        own = parts["own"].drop_null().to_pylist()
-        if len(own) != 1 or np.frombuffer(own[0][0], np.int64)[0] != len(parts):
-            raise RuntimeError("The documents came in another order when a task was repeated.")
-        dtypes = (np.int64, float, np.int64, np.int32, np.int64)
-        doc_ids, scores, waiting, codes, words = map(np.frombuffer, own[0][1:], dtypes)
-        ratios = _score_waiting(codes, words, model, hot, _Rows.of(*_from_parts(parts)))
-        scores = scores + np.bincount(owners(waiting), ratios, len(scores))
-        return pa.table({"doc_id": doc_ids, "slot_score": scores})
-
-    place = F.shiftrightunsigned("key", 64 - _PLACE_BITS)
-    shard = F.shiftright(place * shards, _PLACE_BITS).alias("shard")
+    requests = tokens + uses - top["uses"].sum()
+    waves = min(math.ceil(requests / _FEW_REQUESTS), _MOST_WAVES) or 1
+    (text_bytes,) = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    shards = max(size // _SHARD_ROWS, text_bytes // waves // _SHARD_TEXT_BYTES) + 1
+    router = _Router(softmax, hot, len(hot.keys) == size, bloom_filter(table, size), shards)
+    shipped = docs.sparkSession.sparkContext.broadcast(router)
+
+    def send(block: pa.RecordBatch) -> dict:
+        parcels = shipped.value.send(block)
+        return {name: parcels[name].combine_chunks() for name in parcels.column_names}
+
+    def first_stop(parcels: pa.Table, rows: pa.Table) -> pa.Table:
+        return shipped.value.first_stop(parcels, rows)
+
+    def second_stop(parcels: pa.Table, rows: pa.Table) -> pa.Table:
+        return shipped.value.second_stop(parcels, rows)
+
+    shard = F.shiftright(F.col("place") * shards, _PLACE_BITS).alias("shard")
     by_shard = table.select(shard, "key", "weights").groupBy("shard")
     stored = materialize_and_release(by_shard.applyInArrow(_to_part, _PART)).groupBy("shard")
 
     def score_wave(wave: int) -> DataFrame:
         share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
-        asked = map_texts(share, ask, _BLOCK_PART, BATCH_BYTES // 2).groupBy("shard")
-        blocks = asked.cogroup(stored).applyInArrow(_answer, _BLOCK_PART).groupBy("block")
-        scores = blocks.applyInArrow(finish, "doc_id long, slot_score double")
+        parcels = map_texts(share, send, _PARCEL, BATCH_BYTES // 2)
+        for stop in (first_stop, second_stop):
+            parcels = parcels.groupBy("shard").cogroup(stored).applyInArrow(stop, _PARCEL)
+        scores = parcels.groupBy("shard").applyInArrow(_add_up, "doc_id long, slot_score double")
         return materialize_and_release(scores)
 
     return reduce(lambda done, scores: done.union(scores), map(score_wave, range(waves)))

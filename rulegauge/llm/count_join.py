@@ -53,11 +53,6 @@ def may_contain(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (words[keys & (len(words) - 1)] & bits) == bits
 
 
-def false_positive_rate(words: np.ndarray) -> float:
-    """The share of absent keys that a Bloom filter lets through."""
-    return np.mean((np.bitwise_count(words.view(np.uint64)) / 64) ** len(_FILTER_SHIFTS))
-
-
 def sum_by_document(
     docs: DataFrame,
     read_keys: KeyReader,

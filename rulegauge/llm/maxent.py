@@ -36,6 +36,9 @@ SLOT_ROWS = 3 * SLOTS * (1 + WIDTH)
 _HISTORY = 2
 _TOKENS_AT_ONCE = 2048
 
+# Written out for every token, since NumPy is slow to repeat a short row.
+_CELL_PAIRS = np.tile(np.arange(WIDTH // 2), _TOKENS_AT_ONCE)
+
 
 @dataclass(frozen=True)
 class Tokens:
@@ -64,7 +67,7 @@ class Tokens:
         return pd.DataFrame({"key": keys, "shared_slot": slots, "frequency": np.bincount(numbers)})
 
 
-def _branches(factor: int, codes: np.ndarray) -> np.ndarray:
+def branches(factor: int, codes: np.ndarray) -> np.ndarray:
     """Which of a feature's rows each token needs."""
     return factor * (1 + (codes & (SLOTS - 1)) // WIDTH)
 
@@ -76,17 +79,22 @@ def preceding_slots(codes: np.ndarray) -> np.ndarray:
 
 def row_keys(factor: int, codes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     """The key of the row that each token needs of its context."""
-    return mix((contexts + _branches(factor, codes)).view(np.uint64)).view(np.int64)
+    rows = contexts + branches(factor, codes) if factor else contexts
+    return mix(rows.view(np.uint64)).view(np.int64)
 
 
 def add_terms(
     sums: np.ndarray, rows: np.ndarray, outcomes: np.ndarray, expected: np.ndarray, counts=1
 ) -> None:
-    """Add the gradient's two terms, what was observed and what was expected, to their rows."""
+    """Add the gradient's two terms, what was observed and what was expected, to their rows.
+
+    The tokens are one slice of `Softmax.predict`.
+    """
     first = rows.astype(np.int64) * WIDTH
     np.add.at(sums[0].reshape(-1), first + outcomes, np.asarray(counts, sums.dtype))
     # Read as a complex number, two neighbouring cells are added for the price of one.
-    cells = (first[:, None] // 2 + np.arange(WIDTH // 2)).ravel()
+    cells = (first // 2).repeat(WIDTH // 2)
+    cells += _CELL_PAIRS[: len(cells)]
     np.add.at(sums[1].reshape(-1).view(np.complex64), cells, expected.ravel().view(np.complex64))
 
 
@@ -123,13 +131,17 @@ class Softmax:
         told by the code already, and gives `NO_CONTEXT`.
         """
         own = pd.Index(self.frequent).get_indexer(tokens.keys)
-        slots, keys = np.where(own >= 0, own, tokens.shared_slots), tokens.keys.view(np.uint64)
+        is_shared, keys = own < 0, tokens.keys
+        slots = (own + is_shared * (tokens.shared_slots + 1)).astype(np.int32)
+        history = (slots[:-2] * SLOTS + slots[1:-1]) * 2 + (keys[1:-1] == keys[:-2])
         last, second_last = tokens.at - 1, tokens.at - 2
-        history = (slots[second_last] * SLOTS + slots[last]) * 2 + (keys[last] == keys[second_last])
-        skipped = mix(keys[second_last])
-        contexts = np.stack([keys[last], skipped, keys[last] + skipped]).view(np.int64)
-        contexts[:2][own[np.stack([last, second_last])] >= 0] = NO_CONTEXT
-        return (history * SLOTS + slots[tokens.at]).astype(np.int32), contexts
+        contexts = np.empty((3, len(tokens.at)), np.int64)
+        contexts[0] = keys.take(last)
+        contexts[1] = mix(keys.take(second_last).view(np.uint64)).view(np.int64)
+        np.add(contexts[0], contexts[1], out=contexts[2])
+        contexts[0] *= is_shared.take(last)
+        contexts[1] *= is_shared.take(second_last)
+        return (history * SLOTS + slots[2:]).take(second_last), contexts
 
     def pairs(self, codes: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The third context of `encode`, from the codes and the sum of the other two."""
@@ -140,29 +152,38 @@ class Softmax:
     @staticmethod
     def _rows(factor: int, codes: np.ndarray) -> np.ndarray:
         second_last, last = codes // (2 * SLOTS * SLOTS), codes // SLOTS & (2 * SLOTS - 1)
-        return np.stack([last, 2 * SLOTS + second_last]) * (1 + WIDTH) + _branches(factor, codes)
+        return np.stack([last, 2 * SLOTS + second_last]) * (1 + WIDTH) + branches(factor, codes)
 
-    def predict(self, factor: int, codes: np.ndarray, features: Sequence[Feature] = ()) -> Iterator:
-        """Slices of the tokens, with one factor's true outcomes and the chances of all outcomes."""
+    def _odds(self, factor: int, codes: np.ndarray, features: Sequence[Feature]) -> Iterator:
+        """As `predict`, but with the odds and their sums in place of the chances."""
         by_class = self.mass.reshape(WIDTH, WIDTH).astype(np.float32)
+        of_classes = np.tile(by_class.sum(axis=1), (min(len(codes), _TOKENS_AT_ONCE), 1))
         classes, places = (codes & (SLOTS - 1)) // WIDTH, codes & (WIDTH - 1)
-        last, second_last = self._rows(factor, codes)
+        # The rows for the class lie far apart, but side by side they fit the CPU's cache.
+        stride = 1 if factor else 1 + WIDTH
+        of_slots = np.ascontiguousarray(self.weights[::stride])
+        last, second_last = self._rows(factor, codes).astype(np.int64) // stride
         for start in range(0, len(codes), _TOKENS_AT_ONCE):
             part = slice(start, start + _TOKENS_AT_ONCE)
-            odds = self.weights.take(last[part], axis=0)
-            for weights, rows in [(self.weights, second_last), *features]:
+            odds = of_slots.take(last[part], axis=0)
+            for weights, rows in [(of_slots, second_last), *features]:
                 odds += weights.take(rows[part], axis=0)
             np.exp(odds, out=odds)
-            odds *= by_class.take(classes[part], axis=0) if factor else by_class.sum(axis=1)
-            odds /= np.einsum("ij->i", odds)[:, None]
-            yield part, (places if factor else classes)[part], odds
+            odds *= by_class.take(classes[part], axis=0) if factor else of_classes[: len(odds)]
+            yield part, (places if factor else classes)[part], odds, np.einsum("ij->i", odds)
+
+    def predict(self, factor: int, codes: np.ndarray, features: Sequence[Feature] = ()) -> Iterator:
+        """Slices of the tokens, with one factor's true outcomes and the chances of all outcomes."""
+        for part, outcomes, odds, totals in self._odds(factor, codes, features):
+            odds /= totals[:, None]
+            yield part, outcomes, odds
 
     def log_ratios(self, codes: np.ndarray, features: Sequence[Sequence[Feature]]) -> np.ndarray:
         """Per token, log10(the slot's probability / its mass), given further features by factor."""
-        ratios = 1 / self.mass[codes % SLOTS]
+        ratios = 1 / self.mass.take(codes & (SLOTS - 1))
         for factor in range(FACTORS):
-            for part, outcomes, chances in self.predict(factor, codes, features[factor]):
-                ratios[part] *= chances[np.arange(len(outcomes)), outcomes]
+            for part, outcomes, odds, totals in self._odds(factor, codes, features[factor]):
+                ratios[part] *= odds.take(np.arange(0, odds.size, WIDTH) + outcomes) / totals
         return np.log10(ratios)
 
     def slot_scores(self, tokens: Tokens) -> np.ndarray:

@@ -7,7 +7,7 @@ import pytest
 
 from rulegauge.llm import context_weights
 from rulegauge.llm.lm_scoring import MaxEntModel
-from rulegauge.llm.maxent import OWN_SLOTS, SLOTS, Tokens
+from rulegauge.llm.maxent import FACTORS, OWN_SLOTS, SLOTS, WIDTH, Tokens, row_keys
 from tests.llm import made_up
 
 WRITER = made_up.Writer(11)
@@ -126,6 +126,69 @@ def test_scoring_in_waves_gives_the_same_scores(spark, model, monkeypatch):
     assert dict(in_waves.collect()) == pytest.approx(expected, rel=1e-9)
 
 
+@pytest.fixture(scope="module")
+def varied(spark):
+    """Texts with many more words than slots, their table, and a model of half of them."""
+    # Made up: numbered words with the frequencies of natural ones, in phrases that recur.
+    random = np.random.default_rng(16)
+    phrases = (20_000 ** random.random((3000, 3))).astype(int)
+    ranks = phrases[(3000 ** random.random((80, 150))).astype(int)]
+    texts = {n - 40: " ".join(f"w{rank}" for rank in row.flat) for n, row in enumerate(ranks)}
+    texts |= {40: None, 41: "unseen " * 200}
+    docs = made_up.corpus(spark, texts, []).select("doc_id", "text").coalesce(2)
+    return texts, docs, MaxEntModel.train(docs.where("doc_id < 0"))
+
+
+def looked_up_scores(model: MaxEntModel, texts: dict[int, str]) -> dict[int, float]:
+    """Each text's slot score, with every row looked up by itself in the whole table."""
+    rows, scores = model.contexts.collect(), {}
+    numbers = {row.key: n for n, row in enumerate(rows)}
+    weights = np.zeros((len(rows) + 1, WIDTH), np.float32)
+    for n, row in enumerate(rows):
+        for outcome, weight in np.frombuffer(row.weights, "u1, f4"):
+            weights[n, outcome] = weight
+    for doc, text in texts.items():
+        codes, contexts = model.softmax.encode(Tokens.of(pa.array([text], pa.string())))
+        keys = ([row_keys(n, codes, context) for context in contexts] for n in range(FACTORS))
+        features = [[(weights, [numbers.get(k, -1) for k in own]) for own in of] for of in keys]
+        scores[doc] = model.softmax.log_ratios(codes, features).sum()
+    return scores
+
+
+@pytest.fixture
+def bytes_per_wave(monkeypatch) -> list[int]:
+    sent, map_texts = [], context_weights.map_texts
+
+    def measured(*arguments):
+        dealt = map_texts(*arguments)
+        sent.append(dealt.toArrow().nbytes)
+        assert len(sent) <= 4, "Every further wave would shuffle the whole table again."
+        return dealt
+
+    monkeypatch.setattr(context_weights, "map_texts", measured)
+    return sent
+
+
+@pytest.mark.parametrize("hot_keys", [0, 300])
+def test_a_table_far_beyond_its_hot_rows_is_used_whole_in_few_waves(
+    varied, bytes_per_wave, monkeypatch, hot_keys
+):
+    texts, docs, learnt = varied
+    monkeypatch.setattr(context_weights, "_FEW_REQUESTS", 1)
+    monkeypatch.setattr(context_weights, "_SHARD_ROWS", learnt.contexts.count() // 5)
+    arguments = docs, learnt.softmax, learnt.contexts, learnt.tokens, hot_keys
+    rows = context_weights.slot_scores(*arguments).collect()
+    assert len(bytes_per_wave) == 4 and len(rows) == len(texts)
+    assert dict(rows) == pytest.approx(looked_up_scores(learnt, texts), rel=1e-9)
+
+
+def test_many_tokens_are_fitted_in_halves_to_the_same_weights(varied, bytes_per_wave):
+    _, docs, learnt = varied
+    halves = context_weights.fit_contexts(docs.where("doc_id < 0"), learnt.softmax, 5_000_000)
+    assert max(bytes_per_wave) < 0.6 * sum(bytes_per_wave)
+    assert sorted(halves.collect()) == sorted(learnt.contexts.collect())
+
+
 def test_empty_tables(spark, model):
     assert model.score(made_up.empty_corpus(spark)).collect() == []
     untrained = MaxEntModel.train(made_up.empty_corpus(spark))
