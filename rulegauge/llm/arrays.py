@@ -24,6 +24,26 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def unmix(values: np.ndarray) -> np.ndarray:
+    """The inverse of `mix`."""
+    values = (values ^ (values >> 31) ^ (values >> 62)) * 0x319642B2D24D8EC3
+    values = (values ^ (values >> 27) ^ (values >> 54)) * 0x96DE1B173F119089
+    return values ^ (values >> 30) ^ (values >> 60)
+
+
+def changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value begins a run of equal ones."""
+    begins = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=begins[1:])
+    return begins
+
+
+def grouped(numbers: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order that sorts numbers below `groups`, and how often each one occurs."""
+    order = np.argsort(numbers.astype(np.min_scalar_type(groups)), kind="stable")
+    return order, np.bincount(numbers, minlength=groups)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of the given sizes begin, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

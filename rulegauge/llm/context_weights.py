@@ -4,14 +4,15 @@ For training, tokens are counted and sent to the shard of their context. A shard
 context's tokens, and no gradient has to travel. For scoring, tokens go the same way, since a token
 stays the same size while the rows that it needs get more and longer with the corpus. Its *home* has
 the rows of its pair and of one word. Those of the other word are picked up on the way there, unless
-they are *hot*: so frequent that every executor has a copy.
+they are *hot*: so frequent that every executor has a copy. The vocabulary is kept in the same
+shards, so the texts are split only once for both.
 
 Keys are longer than the words that they stand for, so none travels that can be worked out on
 arrival, and neither does a weight of zero.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -19,21 +20,25 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulegauge.llm.arrays import (
     BATCH_BYTES,
     bounds_of,
+    changes,
     from_binaries,
+    grouped,
     map_texts,
     mix,
-    owners,
     portions,
     text_chunks,
     to_binaries,
 )
-from rulegauge.llm.count_join import bloom_filter, hottest, may_contain
+from rulegauge.llm.bundles import bundle, store_bundles
+from rulegauge.llm.count_join import hottest
+from rulegauge.llm.key_index import ShardFilters
 from rulegauge.llm.maxent import (
     FACTORS,
     NO_CONTEXT,
@@ -42,23 +47,32 @@ from rulegauge.llm.maxent import (
     Feature,
     Softmax,
     Tokens,
-    add_terms,
+    add_rows,
     branches,
+    moving_cells,
+    outcomes_of,
+    plain_keys,
     preceding_slots,
     row_keys,
-    scaled_step,
+)
+from rulegauge.llm.model_shards import (
+    CELL,
+    PLACE_BITS,
+    Rows,
+    WordCounts,
+    filters_of,
+    gains_of,
+    place_of,
+    shard_of,
+    to_parts,
 )
 from rulegauge.session import materialize_and_release
 
 _SHARD_TOKENS = 1 << 18
 _SHARD_ROWS = 1 << 17
 
-# The bits of a context's hash that tell its shard.
-_PLACE_BITS = 28
-
 # `scaled_step` is exactly zero for a row with fewer tokens than this, so it is not computed.
 _LEAST_TO_MOVE = 3
-_ROWS_AT_ONCE = 1024
 
 # Documents are scored in waves, unless their requests are few. Each wave shuffles the whole table.
 _MOST_WAVES = 4
@@ -69,28 +83,21 @@ _FEW_TOKENS = 1 << 22
 
 # The bytes of text whose tokens a shard gets in a wave, and how many tokens it unpacks at once.
 _SHARD_TEXT_BYTES = 1 << 22
-_PORTION_TOKENS = 1 << 16
+_PORTION_TOKENS = 1 << 18
 
 # A home is crowded if its bucket gets more of the tokens of one chunk of text than this.
 _CROWD = 48
 _CROWD_BUCKETS = 1 << 14
 
 _LARGE_COUNT = np.iinfo(np.uint8).max
-_CELL = np.dtype([("outcome", "u1"), ("weight", "f4")])
-
-# Many rows of one shard travel as a single part.
-_PART = "shard long, keys binary, sizes binary, cells binary"
 
-# What a task sends to a shard: tokens to score, and shares of the scores that are added up there.
-_PARCEL = """shard long, doc_ids binary, codes binary, words binary, sizes binary, cells binary,
-    scored_ids binary, scores binary"""
+_BUNDLE = "key array<long>, place array<long>, frequency array<long>, weights array<binary>"
 
-
-def _changes(values: np.ndarray) -> np.ndarray:
-    """Whether each value begins a run of equal ones."""
-    begins = np.ones(len(values), bool)
-    np.not_equal(values[1:], values[:-1], out=begins[1:])
-    return begins
+# What a task sends to a shard: tokens to score, words to look up, and shares of the figures that
+# are added up there. A run of tokens has one document's id, which inverts the code of the first.
+_PARCEL = """shard long, doc_ids binary, codes binary, last binary, skipped binary, sizes binary,
+    cells binary, asking_ids binary, words binary, scored_ids binary, figures binary"""
+_FIGURES = ("slot_score", "tokens", "known", "log_count")
 
 
 def _sort(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,15 +107,7 @@ def _sort(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """
     bits = len(hashes).bit_length()
     ranks = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
-    return (ranks >> 64 - _PLACE_BITS).view(np.int64), (ranks & (1 << bits) - 1).view(np.int64)
-
-
-def _place(hashes: np.ndarray) -> np.ndarray:
-    return (mix(hashes.view(np.uint64)) >> 64 - _PLACE_BITS).view(np.int64)
-
-
-def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
-    return _place(hashes) * shards >> _PLACE_BITS
+    return (ranks >> 64 - PLACE_BITS).view(np.int64), (ranks & (1 << bits) - 1).view(np.int64)
 
 
 def _home(*contexts: np.ndarray) -> np.ndarray:
@@ -116,9 +115,9 @@ def _home(*contexts: np.ndarray) -> np.ndarray:
     return reduce(lambda first, other: first + other * (first == NO_CONTEXT), contexts)
 
 
-def _shares_slot(codes: np.ndarray) -> np.ndarray:
+def _shares_slot(codes: np.ndarray) -> list[np.ndarray]:
     """For both words before each token, whether the code leaves open which word it is."""
-    return preceding_slots(codes) >= OWN_SLOTS
+    return [slots >= OWN_SLOTS for slots in preceding_slots(codes)]
 
 
 class _Counted(NamedTuple):
@@ -130,28 +129,31 @@ class _Counted(NamedTuple):
     counts: np.ndarray
 
     @classmethod
-    def of(cls, codes: np.ndarray, contexts: np.ndarray) -> "_Counted":
-        last, skipped, pairs = contexts
-        has_last = last != NO_CONTEXT
-        alone = np.flatnonzero(has_last & (skipped != NO_CONTEXT))
-        words = np.concatenate([np.where(has_last, last, skipped), skipped[alone]])
-        pairs = np.concatenate([pairs, np.full(len(alone), NO_CONTEXT)])
-        codes = np.concatenate([codes, codes[alone]])
-        return cls(words, pairs, codes, np.ones_like(codes))
-
-    def share(self, wave: int, waves: int) -> "_Counted":
+    def of(cls, codes: np.ndarray, contexts: tuple, wave: int, waves: int) -> "_Counted":
         """The tokens whose home is fitted in this wave. `waves` is a power of two."""
-        at = np.flatnonzero(_home(self.words, self.pairs) & (waves - 1) == wave)
-        return _Counted(*(column.take(at) for column in self))
+        last, skipped, pairs = contexts
+        words = _home(last, skipped)
+        paired = np.flatnonzero(_home(words, pairs) & (waves - 1) == wave)
+        two_words = (last != NO_CONTEXT) & (skipped != NO_CONTEXT)
+        alone = np.flatnonzero(two_words & (skipped & (waves - 1) == wave))
+        words = np.concatenate([words.take(paired), skipped.take(alone)])
+        pairs = np.concatenate([pairs.take(paired), np.full(len(alone), NO_CONTEXT)])
+        codes = np.concatenate([codes.take(paired), codes.take(alone)])
+        return cls(words, pairs, codes, np.ones(len(codes), np.int8))
+
+    def ranks(self) -> np.ndarray:
+        """Hashes that sort tokens by the places of their contexts, and equal tokens together."""
+        owner = mix(_home(self.words, self.pairs).view(np.uint64))
+        return owner ^ mix((self.pairs + self.codes).view(np.uint64)) >> PLACE_BITS
 
-    def merged(self) -> tuple[np.ndarray, "_Counted"]:
+    def merged(self, ranks: np.ndarray) -> tuple[np.ndarray, "_Counted"]:
         """The places of the tokens' contexts in order, and the tokens with equal ones added up."""
-        owner = mix(_home(self.words, self.pairs).view(np.uint64))
-        places, order = _sort(owner ^ mix((self.pairs + self.codes).view(np.uint64)) >> _PLACE_BITS)
+        places, order = _sort(ranks)
         words, pairs, codes, counts = (column.take(order) for column in self)
-        starts = np.flatnonzero(_changes(words) | _changes(pairs) | _changes(codes))
-        counts = np.diff((counts.cumsum() - counts)[starts], append=counts.sum())
-        return places[starts], _Counted(words[starts], pairs[starts], codes[starts], counts)
+        starts = np.flatnonzero(changes(words) | changes(pairs) | changes(codes))
+        counts = np.diff(bounds_of(counts).take(starts), append=counts.sum())
+        places, *columns = (column.take(starts) for column in (places, words, pairs, codes))
+        return places, _Counted(*columns, counts)
 
     def packed(self, shard: np.ndarray) -> dict:
         """A row per run of `shard`. A word is sent once, and inverts the code of its first token.
@@ -159,10 +161,10 @@ class _Counted(NamedTuple):
         A pair is sent only if it does not follow from the word and the code, and a count takes one
         byte unless it is large.
         """
-        starts = np.flatnonzero(_changes(shard))
+        starts = np.flatnonzero(changes(shard))
         sizes = np.diff(starts, append=len(shard))
-        is_new = _changes(self.words) | _changes(shard)
-        is_open = _shares_slot(self.codes).all(axis=0)
+        is_new = changes(self.words) | changes(shard)
+        is_open = np.logical_and(*_shares_slot(self.codes))
         is_large = self.counts >= _LARGE_COUNT
         return {
             "shard": shard[starts],
@@ -178,13 +180,19 @@ class _Counted(NamedTuple):
         marked, _ = from_binaries(parts["codes"], np.int32)
         codes = np.maximum(marked, ~marked)
         words = from_binaries(parts["words"], np.int64)[0][np.cumsum(marked < 0) - 1]
-        pairs, is_open = softmax.pairs(codes, words), _shares_slot(codes).all(axis=0)
+        pairs, is_open = softmax.pairs(codes, words), np.logical_and(*_shares_slot(codes))
         pairs[np.flatnonzero(is_open)] = from_binaries(parts["pairs"], np.int64)[0]
         counts = from_binaries(parts["counts"], np.uint8)[0].astype(np.int64)
         counts[counts == _LARGE_COUNT] = from_binaries(parts["large"], np.int64)[0]
         return cls(words, pairs, codes, counts)
 
 
+def _numbered(contexts: np.ndarray) -> np.ndarray:
+    """A number for each distinct context. A run of equal ones is looked up only once."""
+    begins = changes(contexts)
+    return pd.factorize(contexts.compress(begins))[0].take(begins.cumsum() - 1)
+
+
 def _recurring(numbers: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Keep the numbered groups of counted tokens that are large enough to move a row.
 
@@ -192,7 +200,7 @@ def _recurring(numbers: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...
     """
     frequency = np.bincount(numbers, counts)
     kept = np.flatnonzero(frequency >= _LEAST_TO_MOVE)
-    renumbered = np.full(len(frequency), -1, np.int32)
+    renumbered = np.full(len(frequency), -1)
     renumbered[kept] = np.arange(len(kept))
     numbers = renumbered.take(numbers)
     at = np.flatnonzero(numbers >= 0)
@@ -204,7 +212,7 @@ def _fit(softmax: Softmax, counted: _Counted) -> Iterator[pa.Table]:
     features = [[] for _ in range(FACTORS)]
     for contexts in (counted.words, counted.pairs):
         at = np.flatnonzero(contexts != NO_CONTEXT)
-        rows, _ = pd.factorize(contexts.take(at))
+        rows = _numbered(contexts.take(at))
 
         # Each factor divides the tokens of a row of the one before, so rare ones are not met again.
         for factor in range(FACTORS):
@@ -213,28 +221,30 @@ def _fit(softmax: Softmax, counted: _Counted) -> Iterator[pa.Table]:
             kept, rows, frequency = _recurring(rows, counted.counts.take(at))
             at = at.take(kept)
             codes, counts = counted.codes.take(at), counted.counts.take(at).astype(np.float32)
-            sums = np.zeros((2, len(frequency) + 1, WIDTH), np.float32)
-            fitted = [(weights, taken.take(at)) for weights, taken in features[factor]]
-            for part, outcomes, chances in softmax.predict(factor, codes, fitted):
-                chances *= counts[part, None]
-                add_terms(sums, rows[part], outcomes, chances, counts[part])
-            pieces = np.array_split(sums, len(frequency) // _ROWS_AT_ONCE + 1, axis=1)
-            weights = np.concatenate([scaled_step(*piece) for piece in pieces])
-            taken = np.full(len(contexts), len(frequency), np.int32)
-            taken[at] = rows
-            features[factor].append((weights, taken))
-
-            row, outcome = np.divmod(np.flatnonzero(weights != 0), WIDTH)
-            cells = np.zeros(len(row), _CELL)
-            cells["outcome"], cells["weight"] = outcome, weights[row, outcome]
-            moved, sizes = np.unique(row, return_counts=True)
+            observed, expected = np.zeros((2, len(frequency) * WIDTH), np.float32)
+            np.add.at(observed, rows * WIDTH + outcomes_of(factor, codes), counts)
+            fitted = [(gains, taken.take(at)) for gains, taken in features[factor]]
+            for part, odds, totals in softmax.odds(factor, codes, fitted):
+                odds *= (counts[part] / totals)[:, None]
+                add_rows(expected, rows[part], odds)
+
+            moving, weights = moving_cells(observed, expected)
+            cells = np.zeros(len(moving), CELL)
+            cells["outcome"], cells["weight"] = moving % WIDTH, weights
+            moved, sizes = np.unique(moving // WIDTH, return_counts=True)
+            if contexts is counted.words:
+                numbers, taken = np.zeros_like(frequency), np.zeros_like(contexts)
+                numbers[moved] = 1 + np.arange(len(moved))
+                taken[at] = numbers.take(rows)
+                features[factor].append((gains_of(cells, sizes), taken))
+
             users = np.zeros(len(frequency), np.int64)
             users[rows] = at
             users = users[moved]
             yield pa.table(
                 {
                     "key": row_keys(factor, counted.codes[users], contexts[users]),
-                    "place": _place(_home(counted.words[users], counted.pairs[users])),
+                    "place": place_of(_home(counted.words[users], counted.pairs[users])),
                     "frequency": frequency[moved],
                     "weights": to_binaries(cells, sizes),
                 }
@@ -248,83 +258,56 @@ def fit_contexts(texts: DataFrame, softmax: Softmax, tokens: int) -> DataFrame:
     and whether half of them free their disk space before the others begin. Neither affects the
     result.
     """
-    shipped = texts.sparkSession.sparkContext.broadcast(vars(softmax))
+    shipped = texts.sparkSession.sparkContext.broadcast(softmax)
     waves = 2 if tokens > _FEW_TOKENS else 1
     shards = tokens // waves // _SHARD_TOKENS + 1
     schema = "shard long, words binary, pairs binary, codes binary, counts binary, large binary"
 
     def fit(parts: pa.Table) -> pa.Table:
-        model = Softmax(**shipped.value)
-        _, counted = _Counted.unpacked(parts, model).merged()
-        return pa.concat_tables(_fit(model, counted))
+        counted = _Counted.unpacked(parts, shipped.value)
+        _, counted = counted.merged(counted.ranks())
+        return bundle(pa.concat_tables(_fit(shipped.value, counted)))
 
     def fit_wave(wave: int) -> DataFrame:
         def deal(block: pa.RecordBatch) -> dict:
-            model, chunks = Softmax(**shipped.value), text_chunks([block])
+            model, chunks = shipped.value, text_chunks([block])
             encoded = (model.encode(Tokens.of(chunk["text"])) for chunk in chunks)
-            parts = (_Counted.of(*chunk).share(wave, waves) for chunk in encoded)
-            places, counted = _Counted(*map(np.concatenate, zip(*parts))).merged()
-            return counted.packed(places * shards >> _PLACE_BITS)
+            parts = (_Counted.of(*chunk, wave, waves) for chunk in encoded)
+            ranks, *columns = map(np.concatenate, zip(*((part.ranks(), *part) for part in parts)))
+            places, counted = _Counted(*columns).merged(ranks)
+            return counted.packed(places * shards >> PLACE_BITS)
 
         dealt = map_texts(texts, deal, schema, BATCH_BYTES).groupBy("shard")
-        fitted = dealt.applyInArrow(fit, "key long, place long, frequency long, weights binary")
-        return materialize_and_release(fitted)
+        return store_bundles(dealt.applyInArrow(fit, _BUNDLE))
 
     return reduce(lambda done, rows: done.union(rows), map(fit_wave, range(waves)))
 
 
-def _dense(cells: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A row of zeros, and then the rows of weights with their zeros."""
-    weights = np.zeros((1 + len(sizes), WIDTH), np.float32)
-    weights[1:].put(owners(sizes) * WIDTH + cells["outcome"], cells["weight"])
-    return weights
-
-
-@dataclass(frozen=True)
-class _Rows:
-    """Some rows of the table, numbered from one. Every other key gets a first row of zeros."""
-
-    keys: pd.Index
-    weights: np.ndarray
-
-    @classmethod
-    def of(cls, keys: np.ndarray, cells: np.ndarray, sizes: np.ndarray) -> "_Rows":
-        return cls(pd.Index(keys, dtype=np.int64), _dense(cells, sizes))
-
-    def features(self, codes: np.ndarray, context: np.ndarray) -> list[Feature]:
-        """By factor, the rows of one context of each token."""
-        keys = (row_keys(factor, codes, context) for factor in range(FACTORS))
-        return [(self.weights, self.keys.get_indexer(of_factor) + 1) for of_factor in keys]
-
-
-def _to_part(rows: pa.Table) -> pa.Table:
-    cells, sizes = from_binaries(rows["weights"], _CELL)
-    arrays = {"keys": rows["key"].to_numpy(), "sizes": sizes.astype(np.uint8), "cells": cells}
-    return pa.table({"shard": rows["shard"][:1]} | {n: [a.tobytes()] for n, a in arrays.items()})
-
-
-def _from_parts(parts: pa.Table) -> list[np.ndarray]:
-    """The keys of the rows in `parts`, their cells, and how many of those each row has."""
-    dtypes = {"keys": np.int64, "cells": _CELL, "sizes": np.uint8}
-    return [from_binaries(parts[name], dtype)[0] for name, dtype in dtypes.items()]
-
-
 class _Sums(NamedTuple):
-    """Shares of documents' scores."""
+    """Shares of documents' `_FIGURES`."""
 
     doc_ids: np.ndarray
-    scores: np.ndarray
+    figures: np.ndarray
+
+    @classmethod
+    def of(cls, doc_ids: np.ndarray, **of_tokens: np.ndarray) -> "_Sums":
+        starts = np.flatnonzero(changes(doc_ids))
+        figures = np.zeros((len(starts), len(_FIGURES)))
+        for name, values in of_tokens.items():
+            figures[:, _FIGURES.index(name)] = np.add.reduceat(values, starts, dtype=float)
+        return cls(doc_ids.take(starts), figures)
 
     @classmethod
     def unpacked(cls, parcels: pa.Table) -> "_Sums":
         doc_ids, _ = from_binaries(parcels["scored_ids"], np.int64)
-        return cls(doc_ids, from_binaries(parcels["scores"], float)[0])
+        return cls(doc_ids, from_binaries(parcels["figures"], float)[0].reshape(-1, len(_FIGURES)))
 
     @classmethod
     def total(cls, shares: Iterable["_Sums"]) -> "_Sums":
-        doc_ids, scores = map(np.concatenate, zip(*shares))
-        numbers, distinct = pd.factorize(doc_ids, size_hint=_PORTION_TOKENS)
-        return cls(distinct, np.bincount(numbers, scores).astype(float))
+        doc_ids, figures = map(np.concatenate, zip(*shares))
+        numbers, distinct = pd.factorize(doc_ids, size_hint=len(doc_ids) // 4)
+        totals = [np.bincount(numbers, figure) for figure in figures.T]
+        return cls(distinct, np.stack(totals, axis=1, dtype=float))
 
 
 class _Unscored(NamedTuple):
@@ -338,12 +321,14 @@ class _Unscored(NamedTuple):
 
     @classmethod
     def unpacked(cls, parcels: pa.Table, softmax: Softmax) -> "_Unscored":
+        marked, _ = from_binaries(parcels["codes"], np.int32)
+        codes, runs = np.maximum(marked, ~marked), np.flatnonzero(marked < 0)
         doc_ids, _ = from_binaries(parcels["doc_ids"], np.int64)
-        codes, _ = from_binaries(parcels["codes"], np.int32)
-        both = np.full((len(codes), 2), NO_CONTEXT)
-        words, _ = from_binaries(parcels["words"], np.int64)
-        both.put(np.flatnonzero(_shares_slot(codes).T), words)
-        return cls(doc_ids, codes, *both.T.copy(), softmax.pairs(codes, np.add(*both.T)))
+        both = np.full((2, len(codes)), NO_CONTEXT)
+        for words, name, is_sent in zip(both, ("last", "skipped"), _shares_slot(codes)):
+            words[np.flatnonzero(is_sent)] = from_binaries(parcels[name], np.int64)[0]
+        pairs = softmax.pairs(codes, np.add(*both))
+        return cls(doc_ids.repeat(np.diff(runs, append=len(codes))), codes, *both, pairs)
 
     @property
     def contexts(self) -> tuple[np.ndarray, ...]:
@@ -359,11 +344,15 @@ class _Unscored(NamedTuple):
     def where(self, chosen: np.ndarray) -> "_Unscored":
         return self.take(np.flatnonzero(chosen))
 
+    def leaving(self, at: np.ndarray, stops: np.ndarray, shards: int) -> tuple[np.ndarray, ...]:
+        """What travels of some tokens, which is all but their pairs, and their stops' shards."""
+        return *(column.take(at) for column in self[:-1]), shard_of(stops.take(at), shards)
+
 
-def _grouped(shard: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that brings equal shards together, and how often each one occurs."""
-    order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
-    return order, np.bincount(shard, minlength=shards)
+def _by_shard(pieces: Sequence[tuple], width: int, shards: int) -> tuple:
+    """Join pieces of `width` columns and their rows' shards, and say how those are `grouped`."""
+    *columns, shard = map(np.concatenate, zip(np.zeros((width + 1, 0), np.int32), *pieces))
+    return columns, *grouped(shard, shards)
 
 
 @dataclass(frozen=True)
@@ -371,67 +360,90 @@ class _Router:
     """What every executor needs in order to score tokens or to send them on."""
 
     softmax: Softmax
-    hot: _Rows
+    hot: Rows
     all_hot: bool
-    filter_words: np.ndarray
+    hot_words: WordCounts
+    filters: ShardFilters
     shards: int
 
-    def _need_shard(self, codes: np.ndarray, *contexts: np.ndarray) -> np.ndarray:
-        """Whether the table may have a row for each token's `contexts` that is not hot."""
+    def _need_shard(self, codes: np.ndarray, home: np.ndarray, *contexts: np.ndarray) -> np.ndarray:
+        """Whether the shard of `home` may have a row for a token's `contexts` that is not hot."""
         needs = np.zeros(len(codes), bool)
         for context in contexts:
+            given = np.flatnonzero(context != NO_CONTEXT)
             for factor in range(FACTORS):
-                at = np.flatnonzero(~needs & (context != NO_CONTEXT))
-                keys = row_keys(factor, codes[at], context[at])
-                others = np.flatnonzero(self.hot.keys.get_indexer(keys) < 0)
-                needs[at[others]] = may_contain(self.filter_words, keys[others])
+                keys = plain_keys(factor, codes, context)
+                at = given.compress(self.hot.keys.find(keys.take(given)) == 0)
+                shard = shard_of(home.take(at), self.shards)
+                needs[at.compress(self.filters.may_contain(shard, keys.take(at)))] = True
         return needs
 
-    def _score(self, tokens: _Unscored, *features: list[Feature]) -> _Sums:
-        ratios = self.softmax.log_ratios(tokens.codes, list(zip(*features)))
-        starts = np.flatnonzero(_changes(tokens.doc_ids))
-        return _Sums(tokens.doc_ids[starts], np.add.reduceat(ratios, starts))
+    def _score(self, tokens: _Unscored, *features: Iterable[Feature]) -> _Sums:
+        ratios = self.softmax.ratios(tokens.codes, list(zip(*features)))
+        return _Sums.of(tokens.doc_ids, slot_score=np.log(ratios) / math.log(10))
 
     def _parcels(
-        self, shares: list[_Sums], leaving: list[tuple], carried: pa.Array | None = None
+        self,
+        shares: list[_Sums],
+        leaving: Sequence[tuple] = (),
+        asking: Sequence[tuple] = (),
+        carried: tuple[Rows, np.ndarray] | None = None,
     ) -> pa.Table:
-        """Pack sums, and tokens with their next shards and perhaps a `carried` row per factor."""
+        """Pack sums, tokens and words for their next shards.
+
+        `carried` has rows, and for each token and factor the number of one to take along.
+        """
         sums = _Sums.total(shares)
-        by_document, documents = _grouped(_shard(sums.doc_ids, self.shards), self.shards)
-        no_tokens = np.zeros((len(_Unscored._fields) + 1, 0), np.int32)
-        *columns, _, shard = map(np.concatenate, zip(no_tokens, *leaving))
-        order, counts = _grouped(shard, self.shards)
-        doc_ids, codes, *both = (column.take(order) for column in columns)
-        is_sent = _shares_slot(codes)
-        words = np.stack(both, axis=1).compress(is_sent.T.ravel())
-        cells, sizes = np.zeros(0, _CELL), np.zeros((len(order), 0), np.uint8)
+        by_document, documents = grouped(shard_of(sums.doc_ids, self.shards), self.shards)
+        (asking_ids, words), by_word, asked = _by_shard(asking, 2, self.shards)
+        (doc_ids, codes, *both), order, counts = _by_shard(leaving, 4, self.shards)
+        doc_ids, codes, bounds = doc_ids.take(order), codes.take(order), bounds_of(counts)
+        is_new = changes(doc_ids)
+        is_new[bounds[:-1][counts > 0]] = True
+        runs, last, skipped = map(np.flatnonzero, (is_new, *_shares_slot(codes)))
+        cells, sizes, rows_sent = np.zeros(0, CELL), np.zeros(0, int), np.zeros_like(counts)
         if carried is not None:
-            rows = FACTORS * order[:, None] + np.arange(FACTORS)
-            cells, sizes = from_binaries(carried.take(rows.ravel()), _CELL)
-            sizes = sizes.astype(np.uint8).reshape(rows.shape)
+            source, rows = carried
+            (cells, sizes), rows_sent = source.take(rows.take(order, 0).ravel()), FACTORS * counts
 
-        def by_shard(of_tokens: np.ndarray) -> np.ndarray:
-            return np.diff(bounds_of(of_tokens)[bounds_of(counts)])
+        def by_shard(at: np.ndarray) -> np.ndarray:
+            return np.diff(at.searchsorted(bounds))
 
         parcels = {
             "shard": np.arange(self.shards),
-            "doc_ids": to_binaries(doc_ids, counts),
-            "codes": to_binaries(codes, counts),
-            "words": to_binaries(words, by_shard(is_sent.sum(axis=0, dtype=np.uint8))),
-            "sizes": to_binaries(sizes, counts * sizes.shape[1]),
-            "cells": to_binaries(cells, by_shard(sizes.sum(axis=1))),
+            "doc_ids": to_binaries(doc_ids.take(runs), by_shard(runs)),
+            "codes": to_binaries(codes ^ -is_new.astype(np.int32), counts),
+            "last": to_binaries(both[0].take(order.take(last)), by_shard(last)),
+            "skipped": to_binaries(both[1].take(order.take(skipped)), by_shard(skipped)),
+            "sizes": to_binaries(sizes.astype(np.uint8), rows_sent),
+            "cells": to_binaries(cells, np.diff(bounds_of(sizes)[bounds_of(rows_sent)])),
+            "asking_ids": to_binaries(asking_ids.take(by_word), asked),
+            "words": to_binaries(words.take(by_word), asked),
             "scored_ids": to_binaries(sums.doc_ids[by_document], documents),
-            "scores": to_binaries(sums.scores[by_document], documents),
+            "figures": to_binaries(sums.figures.take(by_document, 0), len(_FIGURES) * documents),
         }
-        return pa.table(parcels).filter(counts + documents > 0)
+        return pa.table(parcels).filter(counts + asked + documents > 0)
+
+    def _look_up(self, doc_ids: np.ndarray, words: np.ndarray) -> tuple[_Sums, tuple]:
+        """The sums of the hot words, and the others that may be known, with their shards."""
+        logs = self.hot_words.log_counts(words)
+        at = np.flatnonzero(logs == 0)
+        shard = shard_of(words.take(at), self.shards)
+        kept = np.flatnonzero(self.filters.may_contain(shard, words.take(at)))
+        at = at.take(kept)
+        sums = _Sums.of(doc_ids, known=logs > 0, log_count=logs)
+        return sums, (doc_ids.take(at), words.take(at), shard.take(kept))
 
     def send(self, block: pa.RecordBatch) -> pa.Table:
         """Address the documents' tokens to the first shard that they need."""
-        shares, leaving = [], []
+        shares, leaving, asking = [], [], []
         for chunk in text_chunks([block]):
-            read = Tokens.of(chunk["text"])
+            doc_ids, read = chunk["doc_id"].to_numpy(), Tokens.of(chunk["text"])
             codes, contexts = self.softmax.encode(read)
-            tokens = _Unscored(chunk["doc_id"].to_numpy().repeat(read.sizes), codes, *contexts)
+            tokens = _Unscored(doc_ids.repeat(read.sizes), codes, *contexts)
+            of_hot_words, other_words = self._look_up(tokens.doc_ids, read.keys.take(read.at))
+            shares += [_Sums.of(doc_ids, tokens=read.sizes), of_hot_words]
+            asking.append(other_words)
             stop = _home(*contexts)
 
             # A crowd, or what follows two frequent words, would swamp its home. It stays if it can.
@@ -441,20 +453,26 @@ class _Router:
                 stays[:] = True
             else:
                 at = np.flatnonzero(stays)
-                stays[at] = ~self._need_shard(codes[at], *contexts.take(at, axis=1))
-            ready = tokens.where(stays)
+                crowd = tokens.take(at)
+                needs_home = self._need_shard(crowd.codes, stop.take(at), crowd.last, crowd.pairs)
+                needs_other = self._need_shard(crowd.codes, crowd.skipped, crowd.skipped)
+                stays[at] = ~(needs_home | needs_other)
+            wordless = stop == tokens.pairs
+            ready = tokens.where(stays & wordless)
+            shares.append(self._score(ready, self.hot.features(ready.codes, ready.pairs)))
+            ready = tokens.where(stays & ~wordless)
             features = (self.hot.features(ready.codes, context) for context in ready.contexts)
             shares.append(self._score(ready, *features))
 
             at = np.flatnonzero(tokens.have_two_words & ~stays)
-            at = at.compress(self._need_shard(codes[at], tokens.skipped[at]))
+            skipped = tokens.skipped.take(at)
+            at = at.compress(self._need_shard(codes.take(at), skipped, skipped))
             stop[at] = tokens.skipped[at]
-            at = np.flatnonzero(~stays)
-            leaving.append((*tokens.take(at), _shard(stop[at], self.shards)))
-        return self._parcels(shares, leaving)
+            leaving.append(tokens.leaving(np.flatnonzero(~stays), stop, self.shards))
+        return self._parcels(shares, leaving, asking)
 
     def _unpacked(self, parcels: pa.Table) -> Iterator[tuple[pa.Table, _Unscored]]:
-        _, counts = from_binaries(parcels["codes"], np.int32)
+        counts = pc.binary_length(parcels["codes"]).to_numpy() // np.dtype(np.int32).itemsize
         for first, end in portions(counts, _PORTION_TOKENS):
             yield parcels[first:end], _Unscored.unpacked(parcels[first:end], self.softmax)
 
@@ -462,81 +480,107 @@ class _Router:
         """Score what a shard's rows and the hot ones allow. Other tokens take their rows along."""
         if not len(parcels):
             return parcels
-        keys, cells, sizes = _from_parts(stored)
-        here, sparse = _Rows.of(keys, cells, sizes), to_binaries(cells, np.append(0, sizes))
-        shard = parcels["shard"][0].as_py()
+        here, shard = Rows.unpacked(stored), parcels["shard"][0].as_py()
         shares, leaving, carried = [_Sums.unpacked(parcels)], [], []
+        doc_ids, words = (from_binaries(parcels[n], np.int64)[0] for n in ("asking_ids", "words"))
+        logs = WordCounts.unpacked(stored).log_counts(words)
+        shares.append(_Sums.of(doc_ids, known=logs > 0, log_count=logs))
 
-        def score(tokens: _Unscored, contexts: tuple, *sources: _Rows) -> None:
+        def score(tokens: _Unscored, contexts: tuple, *sources: Rows) -> None:
             features = (rows.features(tokens.codes, c) for rows, c in zip(sources, contexts))
             shares.append(self._score(tokens, *features))
 
         for _, tokens in self._unpacked(parcels):
             two_words = tokens.have_two_words
-            simple, others = tokens.where(~two_words), tokens.where(two_words)
+            simple, others = tokens.where(~two_words), np.flatnonzero(two_words)
             score(simple, (simple.last + simple.skipped, simple.pairs), here, here)
-            is_home = _shard(others.last, self.shards) == shard
-            at_home, away = others.where(is_home), others.where(~is_home)
+            is_home = shard_of(tokens.last.take(others), self.shards) == shard
+            at_home, away = others.compress(is_home), others.compress(~is_home)
 
             # The skipped word may have this shard too, and its rows need not be hot then.
-            both = _shard(at_home.skipped, self.shards) == shard
-            goes_on = self._need_shard(away.codes, away.last, away.pairs)
+            both = shard_of(tokens.skipped.take(at_home), self.shards) == shard
+            last = tokens.last[away]
+            goes_on = self._need_shard(tokens.codes[away], last, last, tokens.pairs[away])
             for ready, sources in (
-                (at_home.where(both), (here, here, here)),
-                (at_home.where(~both), (here, self.hot, here)),
-                (away.where(~goes_on), (self.hot, here, self.hot)),
+                (tokens.take(at_home[both]), (here, here, here)),
+                (tokens.take(at_home[~both]), (here, self.hot, here)),
+                (tokens.take(away[~goes_on]), (self.hot, here, self.hot)),
             ):
                 score(ready, ready.contexts, *sources)
 
-            away = away.where(goes_on)
+            away = away[goes_on]
             found, hot = (
-                np.stack([rows for _, rows in source.features(away.codes, away.skipped)], axis=1)
+                np.stack(source.numbers(tokens.codes[away], tokens.skipped[away]), axis=1)
                 for source in (here, self.hot)
             )
-            carried.append(sparse.take((found * (hot == 0)).ravel()))
-            leaving.append((*away, _shard(away.last, self.shards)))
-        return self._parcels(shares, leaving, pa.concat_arrays(carried))
+            carried.append(found * (hot == 0))
+            leaving.append(tokens.leaving(away, tokens.last, self.shards))
+        return self._parcels(shares, leaving, carried=(here, np.concatenate(carried)))
 
     def second_stop(self, parcels: pa.Table, stored: pa.Table) -> pa.Table:
         """Score the tokens that come home with rows of their skipped word."""
         if not len(parcels):
             return parcels
-        here, shares = _Rows.of(*_from_parts(stored)), [_Sums.unpacked(parcels)]
+        here, shares = Rows.unpacked(stored), [_Sums.unpacked(parcels)]
         for portion, tokens in self._unpacked(parcels):
             sizes, _ = from_binaries(portion["sizes"], np.uint8)
-            carried = _dense(from_binaries(portion["cells"], _CELL)[0], sizes)
+            carried = gains_of(from_binaries(portion["cells"], CELL)[0], sizes)
             features = (
-                here.features(tokens.codes, tokens.last),
+                here.few_features(tokens.codes, tokens.last),
                 self.hot.features(tokens.codes, tokens.skipped),
                 [(carried, np.arange(n, len(sizes), FACTORS) + 1) for n in range(FACTORS)],
-                here.features(tokens.codes, tokens.pairs),
+                here.few_features(tokens.codes, tokens.pairs),
             )
             shares.append(self._score(tokens, *features))
-        return self._parcels(shares, [])
+        return self._parcels(shares)
 
 
 def _add_up(parcels: pa.Table) -> pa.Table:
-    return pa.table(list(_Sums.total([_Sums.unpacked(parcels)])), ["doc_id", "slot_score"])
+    doc_ids, figures = _Sums.total([_Sums.unpacked(parcels)])
+    return pa.table([doc_ids, *figures.T], ["doc_id", *_FIGURES])
+
+
+def _hottest_last(table: DataFrame, limit: int) -> dict[str, np.ndarray]:
+    """The `hottest` rows by rising `uses`, since later keys are the quickest to find again."""
+    top = hottest(table.withColumn("uses", F.col("frequency")), limit)
+    order = np.argsort(top["uses"])
+    return {name: column[order] for name, column in top.items()}
 
 
 def slot_scores(
-    docs: DataFrame, softmax: Softmax, table: DataFrame, tokens: int, hot_keys: int
+    docs: DataFrame,
+    softmax: Softmax,
+    table: DataFrame,
+    tokens: int,
+    hot_keys: int,
+    vocabulary: DataFrame | None = None,
 ) -> DataFrame:
     """Per `doc_id`, the sum `slot_score` of its tokens' `log_ratios` under all the weights.
 
-    At most `hot_keys` rows of the table are copied to every executor. If the training `tokens` were
-    many or often needed other rows, the documents are dealt into a few waves, and each wave frees
-    its disk space before the next begins. Neither affects the result.
+    A `vocabulary` adds the document's number of `tokens`, how many of them are `known`, and the sum
+    `log_count` of log10(frequency + 1) over them.
+
+    At most `hot_keys` rows of either table are copied to every executor. If the training `tokens`
+    were many or often needed other rows, the documents are dealt into a few waves, and each wave
+    frees its disk space before the next begins. Neither affects the result.
     """
+    figures = _FIGURES[:1] if vocabulary is None else _FIGURES
+    vocabulary = (table.limit(0) if vocabulary is None else vocabulary).select("key", "frequency")
+    types = vocabulary.count()
+    common = _hottest_last(vocabulary, hot_keys)
+    hot_words = WordCounts.of(common["key"], common["uses"])
+
     size, uses = table.agg(F.count("*"), F.zeroifnull(F.sum("frequency"))).first()
-    top = hottest(table.drop("place").withColumn("uses", F.col("frequency")), hot_keys)
-    hot = _Rows.of(top["key"], *from_binaries(pa.array(top["weights"], pa.binary()), _CELL))
+    top = _hottest_last(table.drop("place"), hot_keys)
+    hot = Rows.of(top.pop("key"), top.pop("weights"))
 
     requests = tokens + uses - top["uses"].sum()
     waves = min(math.ceil(requests / _FEW_REQUESTS), _MOST_WAVES) or 1
     (text_bytes,) = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
-    shards = max(size // _SHARD_ROWS, text_bytes // waves // _SHARD_TEXT_BYTES) + 1
-    router = _Router(softmax, hot, len(hot.keys) == size, bloom_filter(table, size), shards)
+    shards = max(max(size, types) // _SHARD_ROWS, text_bytes // waves // _SHARD_TEXT_BYTES) + 1
+    parts = to_parts(table, vocabulary, shards)
+    stored, filters = parts.groupBy("shard"), filters_of(parts, size + types, shards)
+    router = _Router(softmax, hot, len(hot.keys) == size, hot_words, filters, shards)
     shipped = docs.sparkSession.sparkContext.broadcast(router)
 
     def send(block: pa.RecordBatch) -> dict:
@@ -549,16 +593,13 @@ def slot_scores(
     def second_stop(parcels: pa.Table, rows: pa.Table) -> pa.Table:
         return shipped.value.second_stop(parcels, rows)
 
-    shard = F.shiftright(F.col("place") * shards, _PLACE_BITS).alias("shard")
-    by_shard = table.select(shard, "key", "weights").groupBy("shard")
-    stored = materialize_and_release(by_shard.applyInArrow(_to_part, _PART)).groupBy("shard")
-
     def score_wave(wave: int) -> DataFrame:
         share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
         parcels = map_texts(share, send, _PARCEL, BATCH_BYTES // 2)
         for stop in (first_stop, second_stop):
             parcels = parcels.groupBy("shard").cogroup(stored).applyInArrow(stop, _PARCEL)
-        scores = parcels.groupBy("shard").applyInArrow(_add_up, "doc_id long, slot_score double")
-        return materialize_and_release(scores)
+        schema = "doc_id long, " + ", ".join(f"{name} double" for name in _FIGURES)
+        scores = parcels.groupBy("shard").applyInArrow(_add_up, schema)
+        return materialize_and_release(scores.select("doc_id", *figures))
 
     return reduce(lambda done, scores: done.union(scores), map(score_wave, range(waves)))

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -11,40 +11,76 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulegauge.llm.arrays import map_batches, owners, text_chunks
+from rulegauge.llm.arrays import from_binaries, grouped, map_batches, text_chunks, to_binaries
+from rulegauge.llm.bundles import bundle, store_bundles
 from rulegauge.llm.context_weights import fit_contexts, slot_scores
-from rulegauge.llm.count_join import HOT_KEYS, sum_by_document
+from rulegauge.llm.count_join import HOT_KEYS
 from rulegauge.llm.maxent import OWN_SLOTS, SLOT_ROWS, SLOTS, WIDTH, Softmax, Tokens, scaled_step
 from rulegauge.llm.tables import identified
-from rulegauge.session import materialize_and_release, release_shuffles
+from rulegauge.session import release_shuffles, shuffle_partitions
 
 # The weights in a block of the gradient, and how many tasks' blocks are added up in one place.
 _BLOCK_WEIGHTS = 1 << 13
 _FAN_IN = 512
 
+# How many tokens a task gathers before it counts them, and before it works out their gradient.
+_COUNTED_TOKENS = 1 << 20
+_GRADIENT_TOKENS = 1 << 22
 
-def _count_words(texts: DataFrame) -> DataFrame:
-    """The `frequency` of each distinct token, which is known by its hash `key`."""
+_WORD = {"key": np.int64, "shared_slot": np.int16, "frequency": np.int64}
+
+
+def _gathered(chunks: Iterable[tuple[np.ndarray, ...]], tokens: int) -> Iterator[list[np.ndarray]]:
+    """Join the columns of consecutive chunks until they have so many tokens, or none is left."""
+    held, size = [], 0
+    for columns in chunks:
+        held.append(columns)
+        size += len(columns[0])
+        if size >= tokens:
+            joined, held, size = list(map(np.concatenate, zip(*held))), [], 0
+            yield joined
+    if held:
+        yield list(map(np.concatenate, zip(*held)))
+
+
+def _tally(keys: np.ndarray, slots: np.ndarray, counts: np.ndarray | None = None) -> dict:
+    """The columns of `_WORD` for the distinct keys."""
+    numbers, distinct = pd.factorize(keys, size_hint=len(keys) // 4)
+    shared_slots = np.zeros(len(distinct), _WORD["shared_slot"])
+    shared_slots[numbers] = slots
+    return dict(zip(_WORD, (distinct, shared_slots, np.bincount(numbers, counts).astype(np.int64))))
+
+
+def _count_words(texts: DataFrame, shards: int) -> DataFrame:
+    """A stored table with the `frequency` of each distinct token, known by its hash `key`."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chunks = (Tokens.of(chunk["text"]) for chunk in text_chunks([batch]))
-            counts = pd.concat(tokens.counts() for tokens in chunks).groupby("key", sort=False)
-            totals = counts.agg({"shared_slot": "first", "frequency": "sum"})
-            yield pa.RecordBatch.from_pandas(totals.reset_index())
+        read = (Tokens.of(chunk["text"]) for chunk in text_chunks(batches))
+        chunks = ((tokens.keys[tokens.at], tokens.shared_slots[tokens.at]) for tokens in read)
+        for columns in _gathered(chunks, _COUNTED_TOKENS):
+            words = _tally(*columns)
+            order, sizes = grouped(words["key"] % shards, shards)
+            parts = {name: to_binaries(words[name].take(order), sizes) for name in _WORD}
+            yield pa.record_batch({"shard": np.arange(shards), **parts}).filter(sizes > 0)
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        words = _tally(*(from_binaries(parts[name], dtype)[0] for name, dtype in _WORD.items()))
+        return bundle(pa.table({name: words[name].astype(np.int64) for name in _WORD}))
 
-    counts = map_batches(texts, count, "key long, shared_slot long, frequency long")
-    return counts.groupBy("key", "shared_slot").agg(F.sum("frequency").alias("frequency"))
+    parts = map_batches(texts, count, "shard long, " + ", ".join(f"{n} binary" for n in _WORD))
+    bundles = ", ".join(f"{name} array<long>" for name in _WORD)
+    return store_bundles(parts.groupBy("shard").applyInArrow(add_up, bundles))
 
 
 def _gradients(texts: DataFrame, softmax: Broadcast) -> DataFrame:
     """Per task and `block` of weights, how often their outcomes were observed and expected."""
 
     def accumulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Softmax(**softmax.value)
+        model = softmax.value
         sums = np.zeros((2, *model.weights.shape), np.float32)
-        for chunk in text_chunks(batches):
-            model.add_gradient(Tokens.of(chunk["text"]), sums)
+        chunks = ((model.codes(Tokens.of(chunk["text"])),) for chunk in text_chunks(batches))
+        for (codes,) in _gathered(chunks, _GRADIENT_TOKENS):
+            model.add_gradient(codes, sums)
         blocks = np.split(sums.reshape(2, -1), -(-model.weights.size // _BLOCK_WEIGHTS), axis=1)
         yield pa.record_batch({"block": range(len(blocks)), "sums": [b.tobytes() for b in blocks]})
 
@@ -66,7 +102,7 @@ def _update(texts: DataFrame, softmax: Softmax, tasks: int) -> np.ndarray:
         step = scaled_step(*_total(parts))
         return pa.table({"block": parts["block"][:1], "step": [step.tobytes()]})
 
-    shipped = texts.sparkSession.sparkContext.broadcast(vars(softmax))
+    shipped = texts.sparkSession.sparkContext.broadcast(softmax)
     gradients = _gradients(texts.coalesce(tasks), shipped)
     while (tasks := math.ceil(tasks / _FAN_IN)) > 1:
         lanes = gradients.withColumn("lane", F.spark_partition_id() % tasks)
@@ -101,7 +137,9 @@ class MaxEntModel:
         the contexts' weights stay tables, so they may be of any size. Odd rows count as in `score`.
         """
         docs = identified(docs.select("doc_id", "text"))
-        vocabulary = materialize_and_release(_count_words(docs.select("text")))
+        partitions = docs.rdd.getNumPartitions()
+        shards = 2 * partitions + shuffle_partitions(docs.sparkSession)
+        vocabulary = _count_words(docs.select("text"), shards)
         shared = vocabulary.groupBy("shared_slot").agg(F.sum("frequency"), F.count("*")).collect()
         frequent = vocabulary.orderBy(F.desc("frequency"), "key").take(OWN_SLOTS)
 
@@ -115,10 +153,11 @@ class MaxEntModel:
 
         weights = np.zeros((SLOT_ROWS, WIDTH), np.float32)
         softmax = Softmax(np.array([word.key for word in frequent], np.int64), mass, weights)
-        tasks = math.ceil(docs.rdd.getNumPartitions() / steps)
+        tasks = math.ceil(partitions / steps)
         for step in range(steps if frequent else 0):
             share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step)
-            weights += rate * _update(share.select("text"), softmax, tasks)
+            weights = weights + rate * _update(share.select("text"), softmax, tasks)
+            softmax = replace(softmax, weights=weights.astype(np.float32, copy=False))
         tokens, types = sum(s[1] for s in shared), sum(s[2] for s in shared)
         contexts = fit_contexts(docs.select("text"), softmax, tokens)
         return cls(vocabulary, tokens, types, softmax, contexts)
@@ -134,17 +173,9 @@ class MaxEntModel:
         other columns are ignored, and an empty table gives an empty result.
         """
         docs = identified(docs.select(F.col("doc_id").cast("long"), "text"))
-
-        def read_tokens(chunk: pa.RecordBatch) -> tuple:
-            tokens = Tokens.of(chunk["text"])
-            return owners(tokens.sizes), tokens.keys[tokens.at], {"tokens": tokens.sizes}
-
-        table = self.vocabulary.select("key", "frequency").withColumns(
-            {"log_count": F.log10(F.col("frequency") + 1), "known": F.lit(1.0)}
+        sums = slot_scores(
+            docs, self.softmax, self.contexts, self.tokens, hot_keys, self.vocabulary
         )
-        sums = sum_by_document(docs, read_tokens, ["tokens"], table, hot_keys)
-        slots = slot_scores(docs, self.softmax, self.contexts, self.tokens, hot_keys)
-        sums = sums.join(slots, "doc_id")
         log_total = math.log10(self.tokens + self.types + 1)
         return sums.select(
             "doc_id",

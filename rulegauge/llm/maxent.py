@@ -8,17 +8,21 @@ Each feature of the preceding words has one row of weights per factor, so a toke
 short rows, however large the vocabulary is. The slots of the last two words are few, and their rows
 form an array. The *contexts* (either word, if it shares its slot, and the pair of both) grow with
 the corpus, and their rows are known by 64-bit keys.
+
+A weight's *gain* is its exponential. Multiplying gains takes one exponential per weight, where
+adding weights would take one per token and outcome.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rulegauge.llm.arrays import mix, owners, ranges
+from rulegauge.llm.arrays import changes, grouped, mix, owners, ranges
+from rulegauge.llm.key_index import KeyIndex
 from rulegauge.llm.words import split_words
 
 # The number of classes, and of slots in each. Half of the classes hold the frequent words.
@@ -36,8 +40,14 @@ SLOT_ROWS = 3 * SLOTS * (1 + WIDTH)
 _HISTORY = 2
 _TOKENS_AT_ONCE = 2048
 
+# From its low bits up, a token's code has its place in its class, that class, whether the last word
+# is a repeat, the last word's slot, and the slot of the word before it.
+_WIDTH_BITS = WIDTH.bit_length() - 1
+_SLOT_BITS = 2 * _WIDTH_BITS
+
 # Written out for every token, since NumPy is slow to repeat a short row.
 _CELL_PAIRS = np.tile(np.arange(WIDTH // 2), _TOKENS_AT_ONCE)
+_FIRST_CELLS = WIDTH * np.arange(_TOKENS_AT_ONCE)
 
 
 @dataclass(frozen=True)
@@ -53,49 +63,73 @@ class Tokens:
     def of(cls, texts: pa.Array) -> "Tokens":
         """The words of each text with A-Z lower-cased, and then one token for its end."""
         words = split_words(pc.ascii_lower(texts)).framed(_HISTORY)
-        keys, last = words.hashes.view(np.int64), words.last_bytes.astype(np.int64)
+        keys, last = words.hashes.view(np.int64), words.last_bytes
         ending = 2 * (last & (WIDTH // 4 - 1)) + (last >= ord("a"))
-        shared_slots = OWN_SLOTS + ending * WIDTH + (keys & (WIDTH - 1))
+        places = keys.astype(np.int16) & (WIDTH - 1)
+        shared_slots = OWN_SLOTS + ending.astype(np.int16) * WIDTH + places
         sizes = words.sizes - _HISTORY
         return cls(keys, shared_slots, ranges(words.bounds[:-1] + _HISTORY, sizes), sizes)
 
-    def counts(self) -> pd.DataFrame:
-        """Each distinct token's `key`, `shared_slot` and `frequency`."""
-        numbers, keys = pd.factorize(self.keys[self.at])
-        slots = np.zeros(len(keys), np.int64)
-        slots[numbers] = self.shared_slots[self.at]
-        return pd.DataFrame({"key": keys, "shared_slot": slots, "frequency": np.bincount(numbers)})
 
+def outcomes_of(factor: int, codes: np.ndarray) -> np.ndarray:
+    """What a factor predicts of each token: first its class, then its place in the class."""
+    return (codes if factor else codes >> _WIDTH_BITS) & (WIDTH - 1)
 
-def branches(factor: int, codes: np.ndarray) -> np.ndarray:
+
+def branches(factor: int, codes: np.ndarray) -> np.ndarray | int:
     """Which of a feature's rows each token needs."""
-    return factor * (1 + (codes & (SLOTS - 1)) // WIDTH)
+    return 1 + outcomes_of(0, codes) if factor else 0
 
 
-def preceding_slots(codes: np.ndarray) -> np.ndarray:
+def preceding_slots(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The slots of each token's last word, and of the word before it."""
-    return np.stack([codes // (2 * SLOTS) & (SLOTS - 1), codes // (2 * SLOTS * SLOTS)])
+    return (codes >> _SLOT_BITS + 1) & (SLOTS - 1), codes >> 2 * _SLOT_BITS + 1
 
 
-def row_keys(factor: int, codes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """The key of the row that each token needs of its context."""
-    rows = contexts + branches(factor, codes) if factor else contexts
-    return mix(rows.view(np.uint64)).view(np.int64)
+def _slot_features(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the two features that each token's preceding slots give."""
+    return (codes >> _SLOT_BITS) & (2 * SLOTS - 1), 2 * SLOTS + (codes >> 2 * _SLOT_BITS + 1)
 
 
-def add_terms(
-    sums: np.ndarray, rows: np.ndarray, outcomes: np.ndarray, expected: np.ndarray, counts=1
-) -> None:
-    """Add the gradient's two terms, what was observed and what was expected, to their rows.
+def plain_keys(factor: int, codes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """The row that each token needs of its context. A context's rows are neighbours."""
+    return contexts + branches(factor, codes) if factor else contexts
 
-    The tokens are one slice of `Softmax.predict`.
-    """
-    first = rows.astype(np.int64) * WIDTH
-    np.add.at(sums[0].reshape(-1), first + outcomes, np.asarray(counts, sums.dtype))
+
+def row_keys(factor: int, codes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """The `plain_keys`, spread evenly for a table."""
+    return mix(plain_keys(factor, codes, contexts).view(np.uint64)).view(np.int64)
+
+
+def add_rows(sums: np.ndarray, rows: np.ndarray, expected: np.ndarray) -> None:
+    """Add what was expected of each token to its row, for one slice of `Softmax.odds`."""
     # Read as a complex number, two neighbouring cells are added for the price of one.
-    cells = (first // 2).repeat(WIDTH // 2)
+    cells = (rows * (WIDTH // 2)).repeat(WIDTH // 2)
     cells += _CELL_PAIRS[: len(cells)]
-    np.add.at(sums[1].reshape(-1).view(np.complex64), cells, expected.ravel().view(np.complex64))
+    np.add.at(sums.reshape(-1).view(np.complex64), cells, expected.ravel().view(np.complex64))
+
+
+def _add_terms(sums: np.ndarray, gains: np.ndarray, codes: np.ndarray, factor: int) -> None:
+    """Add what was observed and what was expected to the rows of one branch, for sorted `codes`.
+
+    The odds after two features are the product of their gains. So matrix products give the totals
+    of all pairs of features, and then each feature's expectation over all of its tokens.
+    """
+    starts = np.flatnonzero(changes(codes >> _SLOT_BITS))
+    outcomes, used, pairs = outcomes_of(factor, codes), [], 0
+    for features in _slot_features(codes):
+        observed = np.bincount(features * WIDTH + outcomes, minlength=gains.size).reshape(-1, WIDTH)
+        sums[0] += observed
+        occurs = observed.any(axis=1)
+        used.append(np.flatnonzero(occurs))
+        pairs = pairs * len(used[-1]) + (occurs.cumsum() - 1).take(features.take(starts))
+    last, second_last = (gains[features] for features in used)
+    shares = last @ second_last.T
+    totals = shares.take(pairs)
+    shares.fill(0)
+    shares.put(pairs, np.diff(starts, append=len(codes)) / totals)
+    sums[1, used[0]] += last * (shares @ second_last)
+    sums[1, used[1]] += second_last * (shares.T @ last)
 
 
 def scaled_step(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
@@ -108,7 +142,15 @@ def scaled_step(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
     return np.log1p((gradient - np.clip(gradient, -chance, chance)) / (expected + 2))
 
 
-# Rows of weights, and the number of the row that each token takes.
+def moving_cells(observed: np.ndarray, expected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where `scaled_step` of flat arrays is not zero, and what it is there."""
+    # Chance explains a gradient of two at least, and few cells have a larger one.
+    at = np.flatnonzero(np.abs(observed - expected) > 2)
+    steps = scaled_step(observed.take(at), expected.take(at))
+    return at.compress(steps != 0), steps.compress(steps != 0)
+
+
+# Rows of gains, and the number of the row that each token takes.
 Feature = tuple[np.ndarray, np.ndarray]
 
 
@@ -124,24 +166,42 @@ class Softmax:
     mass: np.ndarray
     weights: np.ndarray
 
-    def encode(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Per token, a code of its slot and the two before, and its three contexts.
+    def __reduce__(self) -> tuple:
+        """What is cached is quicker to work out again than to send."""
+        return Softmax, (self.frequent, self.mass, self.weights)
+
+    @cached_property
+    def _own_slots(self) -> KeyIndex:
+        return KeyIndex(self.frequent)
+
+    @cached_property
+    def _gains(self) -> np.ndarray:
+        """The gains by branch and feature. Those of the last word include the outcomes' mass."""
+        by_class = self.mass.reshape(WIDTH, WIDTH).astype(np.float32)
+        gains = np.exp(self.weights.reshape(-1, 1 + WIDTH, WIDTH).swapaxes(0, 1), order="C")
+        gains[:, : 2 * SLOTS] *= np.vstack([by_class.sum(axis=1), by_class])[:, None]
+        return gains
+
+    def codes(self, tokens: Tokens) -> np.ndarray:
+        """Per token, a code of its slot and the two before."""
+        own, keys = self._own_slots.find(tokens.keys).astype(np.int32), tokens.keys
+        slots = own - 1 + (own == 0) * (tokens.shared_slots.astype(np.int32) + 1)
+        history = (slots[:-2] * SLOTS + slots[1:-1]) * 2 + (keys[1:-1] == keys[:-2])
+        return (history * SLOTS + slots[2:]).take(tokens.at - 2)
+
+    def encode(self, tokens: Tokens) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+        """The tokens' `codes`, and their three contexts.
 
         Those are the last word, the word before it, and both. A word with a slot of its own is
         told by the code already, and gives `NO_CONTEXT`.
         """
-        own = pd.Index(self.frequent).get_indexer(tokens.keys)
-        is_shared, keys = own < 0, tokens.keys
-        slots = (own + is_shared * (tokens.shared_slots + 1)).astype(np.int32)
-        history = (slots[:-2] * SLOTS + slots[1:-1]) * 2 + (keys[1:-1] == keys[:-2])
-        last, second_last = tokens.at - 1, tokens.at - 2
-        contexts = np.empty((3, len(tokens.at)), np.int64)
-        contexts[0] = keys.take(last)
-        contexts[1] = mix(keys.take(second_last).view(np.uint64)).view(np.int64)
-        np.add(contexts[0], contexts[1], out=contexts[2])
-        contexts[0] *= is_shared.take(last)
-        contexts[1] *= is_shared.take(second_last)
-        return (history * SLOTS + slots[2:]).take(second_last), contexts
+        codes, at = self.codes(tokens), tokens.at - 2
+        last = tokens.keys[1:].take(at)
+        skipped = mix(tokens.keys.take(at).view(np.uint64)).view(np.int64)
+        pairs = last + skipped
+        for words, slots in zip((last, skipped), preceding_slots(codes)):
+            words *= slots >= OWN_SLOTS
+        return codes, (last, skipped, pairs)
 
     def pairs(self, codes: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The third context of `encode`, from the codes and the sum of the other two."""
@@ -149,53 +209,45 @@ class Softmax:
         last, second_last = preceding_slots(codes)
         return words + (keys.take(last) + mix(keys).take(second_last)).view(np.int64)
 
-    @staticmethod
-    def _rows(factor: int, codes: np.ndarray) -> np.ndarray:
-        second_last, last = codes // (2 * SLOTS * SLOTS), codes // SLOTS & (2 * SLOTS - 1)
-        return np.stack([last, 2 * SLOTS + second_last]) * (1 + WIDTH) + branches(factor, codes)
-
-    def _odds(self, factor: int, codes: np.ndarray, features: Sequence[Feature]) -> Iterator:
-        """As `predict`, but with the odds and their sums in place of the chances."""
-        by_class = self.mass.reshape(WIDTH, WIDTH).astype(np.float32)
-        of_classes = np.tile(by_class.sum(axis=1), (min(len(codes), _TOKENS_AT_ONCE), 1))
-        classes, places = (codes & (SLOTS - 1)) // WIDTH, codes & (WIDTH - 1)
-        # The rows for the class lie far apart, but side by side they fit the CPU's cache.
-        stride = 1 if factor else 1 + WIDTH
-        of_slots = np.ascontiguousarray(self.weights[::stride])
-        last, second_last = self._rows(factor, codes).astype(np.int64) // stride
+    def odds(self, factor: int, codes: np.ndarray, features: Sequence[Feature]) -> Iterator:
+        """Slices of the tokens, with the odds of all of one factor's outcomes and their totals."""
+        of_slots = self._gains.reshape(-1, WIDTH)
+        first_rows = branches(factor, codes) * self._gains.shape[1]
+        last, second_last = ((first_rows + n).astype(np.int64) for n in _slot_features(codes))
         for start in range(0, len(codes), _TOKENS_AT_ONCE):
             part = slice(start, start + _TOKENS_AT_ONCE)
             odds = of_slots.take(last[part], axis=0)
-            for weights, rows in [(of_slots, second_last), *features]:
-                odds += weights.take(rows[part], axis=0)
-            np.exp(odds, out=odds)
-            odds *= by_class.take(classes[part], axis=0) if factor else of_classes[: len(odds)]
-            yield part, (places if factor else classes)[part], odds, np.einsum("ij->i", odds)
-
-    def predict(self, factor: int, codes: np.ndarray, features: Sequence[Feature] = ()) -> Iterator:
-        """Slices of the tokens, with one factor's true outcomes and the chances of all outcomes."""
-        for part, outcomes, odds, totals in self._odds(factor, codes, features):
-            odds /= totals[:, None]
-            yield part, outcomes, odds
+            for gains, rows in [(of_slots, second_last), *features]:
+                odds *= gains.take(rows[part], axis=0)
+            yield part, odds, np.einsum("ij->i", odds)
 
-    def log_ratios(self, codes: np.ndarray, features: Sequence[Sequence[Feature]]) -> np.ndarray:
-        """Per token, log10(the slot's probability / its mass), given further features by factor."""
+    def ratios(self, codes: np.ndarray, features: Sequence[Sequence[Feature]]) -> np.ndarray:
+        """Per token, the slot's probability / its mass, given further features by factor."""
         ratios = 1 / self.mass.take(codes & (SLOTS - 1))
         for factor in range(FACTORS):
-            for part, outcomes, odds, totals in self._odds(factor, codes, features[factor]):
-                ratios[part] *= odds.take(np.arange(0, odds.size, WIDTH) + outcomes) / totals
-        return np.log10(ratios)
+            outcomes = outcomes_of(factor, codes)
+            for part, odds, totals in self.odds(factor, codes, features[factor]):
+                ratios[part] *= odds.take(_FIRST_CELLS[: len(odds)] + outcomes[part]) / totals
+        return ratios
+
+    def log_ratios(self, codes: np.ndarray, features: Sequence[Sequence[Feature]]) -> np.ndarray:
+        """The log10 of `ratios`, for features that come with weights in place of gains."""
+        gains = [[(np.exp(weights), rows) for weights, rows in of_factor] for of_factor in features]
+        return np.log10(self.ratios(codes, gains))
 
     def slot_scores(self, tokens: Tokens) -> np.ndarray:
         """Per text, the sum of its tokens' `log_ratios` from the preceding slots alone."""
-        ratios = self.log_ratios(self.encode(tokens)[0], [()] * FACTORS)
+        ratios = self.log_ratios(self.codes(tokens), [()] * FACTORS)
         return np.bincount(owners(tokens.sizes), ratios)
 
-    def add_gradient(self, tokens: Tokens, sums: np.ndarray) -> None:
-        """Add the two terms of the log likelihood's gradient, each shaped like the weights."""
-        codes, _ = self.encode(tokens)
-        for factor in range(FACTORS):
-            rows = self._rows(factor, codes)
-            for part, outcomes, chances in self.predict(factor, codes):
-                for row in rows[:, part]:
-                    add_terms(sums, row, outcomes, chances)
+    def add_gradient(self, codes: np.ndarray, sums: np.ndarray) -> None:
+        """Add the two terms of the log likelihood's gradient, each shaped like the weights.
+
+        Much of the work is per call, so it pays to bring millions of tokens at once.
+        """
+        by_branch = np.moveaxis(sums.reshape(2, -1, 1 + WIDTH, WIDTH), 2, 0)
+        codes = np.sort(codes)
+        _add_terms(by_branch[0], self._gains[0], codes, factor=0)
+        order, sizes = grouped(outcomes_of(0, codes), WIDTH)
+        for branch, at in enumerate(np.split(order, sizes.cumsum()[:-1]), start=1):
+            _add_terms(by_branch[branch], self._gains[branch], codes.take(at), factor=1)

@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rulegauge.llm import context_weights
 from rulegauge.llm.lm_scoring import MaxEntModel
@@ -189,6 +190,71 @@ def test_many_tokens_are_fitted_in_halves_to_the_same_weights(varied, bytes_per_
     assert sorted(halves.collect()) == sorted(learnt.contexts.collect())
 
 
+def test_scoring_more_tokens_takes_no_more_exponentials(model, monkeypatch):
+    tokens = Tokens.of(pa.array(list(TRAINING.values())))
+    expected, taken, exp = model.softmax.slot_scores(tokens), [], np.exp
+
+    def counted(values, **options):
+        taken.append(values.size)
+        return exp(values, **options)
+
+    monkeypatch.setattr(np, "exp", counted)
+    assert np.array_equal(model.softmax.slot_scores(tokens), expected)
+    assert sum(taken) == 0
+
+
+def test_a_text_is_read_once_for_its_size_and_once_for_all_its_scores(spark, model):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    docs = made_up.corpus(spark, TRAINING, []).withColumn("text", counted("text"))
+    assert len(model.score(docs, hot_keys=10).collect()) == len(TRAINING)
+    assert reads.value == 2 * len(TRAINING)
+
+
+def test_the_gradient_equals_its_sum_over_single_tokens(varied):
+    texts, _, learnt = varied
+    softmax, mass = learnt.softmax, learnt.softmax.mass.reshape(WIDTH, WIDTH)
+    codes, _ = softmax.encode(Tokens.of(pa.array([texts[n] for n in range(25, 42)])))
+    expected = np.zeros((2, *softmax.weights.shape))
+    for code in codes.tolist():
+        history, slot = divmod(code, SLOTS)
+        (second_last, last), (group, place) = divmod(history, 2 * SLOTS), divmod(slot, WIDTH)
+        for branch, outcome, prior in (0, group, mass.sum(axis=1)), (1 + group, place, mass[group]):
+            rows = np.array([last, 2 * SLOTS + second_last]) * (1 + WIDTH) + branch
+            odds = prior * np.exp(softmax.weights[rows].sum(axis=0, dtype=float))
+            expected[0, rows, outcome] += 1
+            expected[1, rows] += odds / odds.sum()
+    found = np.zeros(expected.shape, np.float32)
+    for part in np.array_split(codes, 2):
+        softmax.add_gradient(part, found)
+    assert np.allclose(found, expected, rtol=1e-5, atol=0)
+
+
+def test_the_model_does_not_depend_on_how_many_tokens_a_task_gathers(varied, settings, monkeypatch):
+    _, docs, learnt = varied
+    monkeypatch.setattr("rulegauge.llm.lm_scoring._COUNTED_TOKENS", 3000)
+    monkeypatch.setattr("rulegauge.llm.lm_scoring._GRADIENT_TOKENS", 2000)
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        piecemeal = MaxEntModel.train(docs.where("doc_id < 0"))
+    assert sorted(piecemeal.vocabulary.collect()) == sorted(learnt.vocabulary.collect())
+    assert np.allclose(piecemeal.softmax.weights, learnt.softmax.weights, atol=1e-4)
+
+
+def test_words_in_many_shards_give_the_unigram_figures(varied, monkeypatch):
+    texts, docs, learnt = varied
+    monkeypatch.setattr(context_weights, "_SHARD_ROWS", learnt.types // 7)
+    expected = unigram_figures([text for doc, text in texts.items() if doc < 0], texts)
+    rows = learnt.score(docs, hot_keys=20).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        assert row[1:4] == pytest.approx(expected[row.doc_id], rel=1e-9)
+
+
 def test_empty_tables(spark, model):
     assert model.score(made_up.empty_corpus(spark)).collect() == []
     untrained = MaxEntModel.train(made_up.empty_corpus(spark))
